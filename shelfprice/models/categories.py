@@ -35,7 +35,8 @@ def discover_categories(products: DataFrame, categories: int = 60, vocabulary_si
         points = _as_points(articles, vocabulary)
         is_known = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
         weighted = materialize(points.filter(is_known).groupBy("features").count())
-        model = KMeans(k=categories, seed=seed, weightCol="count", maxIter=10).fit(weighted)
+        # The block solver fails when there are fewer distinct points than clusters.
+        model = KMeans(k=categories, seed=seed, weightCol="count", maxIter=10, solver="row").fit(weighted)
         names += [_name(centre, vocabulary) for centre in model.clusterCenters()]
         category = F.when(is_known, F.col("prediction") + 1).otherwise(0)
         assigned = materialize(model.transform(points).select(BARCODE, "descripcion", category.alias("category_id")))

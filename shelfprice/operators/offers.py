@@ -119,6 +119,12 @@ def answer_requests(products: DataFrame, stores: DataFrame, requests: DataFrame)
     )
 
 
+def answer_barcode(products: DataFrame, stores: DataFrame, barcode: str) -> DataFrame:
+    """Return the one reply that `answer_requests` would give for `barcode`, reading only that barcode's rows."""
+    request = products.sparkSession.range(1).toDF("request_id").withColumn("codigo_barras", F.lit(barcode))
+    return answer_requests(fetch_barcode(products, barcode), stores, request).drop("request_id")
+
+
 def cheapest_offers(products: DataFrame, stores: DataFrame) -> DataFrame:
     """Return per `codigo_barras` its number of `offers`, and the store, name and price shown for the cheapest."""
     best = (

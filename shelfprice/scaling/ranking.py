@@ -31,12 +31,13 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     """
     in_ranges = df.repartitionByRange(task_count(df.sparkSession), *keys, *order)
     rows = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
-    slice_key = [*keys, "_slice"]
-    rows_before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("count")
-    offsets = rows.groupBy(*slice_key).count().select(*slice_key, rows_before.alias("_offset"))
-    position = F.row_number().over(Window.partitionBy(*slice_key).orderBy(*order))
-    numbered = rows.withColumn(name, position).join(offsets, slice_key)
-    return numbered.select(*df.columns, (F.col(name) + F.col("_offset")).cast("int").alias(name))
+    # Joining on a struct lets null keys match each other.
+    rows = rows.withColumn("_part", F.struct(*keys, "_slice"))
+    in_group = Window.partitionBy(*(f"_part.{key}" for key in keys)).orderBy("_part._slice")
+    rows_before = F.sum("count").over(in_group) - F.col("count")
+    offsets = rows.groupBy("_part").count().select("_part", rows_before.alias("_offset"))
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    return numbered.join(offsets, "_part").select(*df.columns, (F.col(name) + F.col("_offset")).cast("int").alias(name))
 
 
 def with_latest(
@@ -52,15 +53,15 @@ def with_latest(
     `order` starts with a timestamp. A key's timeline is scanned an hour at a time, and only one value
     per hour is handed on to later hours, so a busy key is spread over many tasks.
     """
-    rows = events.withColumns({"_hour": F.struct(F.to_date(order[0]), F.hour(order[0])), "_value": value})
-    hour_key = [*keys, "_hour"]
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hour = F.struct(F.struct(*keys).alias("key"), F.to_date(order[0]), F.hour(order[0]))
+    rows = events.withColumns({"_hour": hour, "_value": value})
+    earlier_hours = Window.partitionBy("_hour.key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
-        rows.groupBy(*hour_key)
+        rows.groupBy("_hour")
         .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_closing"))
-        .select(*hour_key, F.last("_closing", ignorenulls=True).over(earlier_hours).alias("_opening"))
+        .select("_hour", F.last("_closing", ignorenulls=True).over(earlier_hours).alias("_opening"))
     )
-    this_hour = Window.partitionBy(*hour_key).orderBy(*order)
+    this_hour = Window.partitionBy("_hour").orderBy(*order)
     so_far = this_hour.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     latest = F.coalesce(F.last("_value", ignorenulls=True).over(so_far), "_opening")
-    return rows.join(handed_on, hour_key).select(*events.columns, latest.alias(name))
+    return rows.join(handed_on, "_hour").select(*events.columns, latest.alias(name))

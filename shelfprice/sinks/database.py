@@ -4,15 +4,12 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shelfprice.sources.files import qualified
 
 URL_SETTING = "spark.shelfprice.jdbc.url"
 
 _LOAD_ATTEMPTS = 3
-_DERBY_VARCHAR_LIMIT = 32672
 
 
 class Database:
