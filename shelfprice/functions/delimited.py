@@ -15,22 +15,10 @@ _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
 
 def split_fields(record: Column) -> Column:
-    """Cut a record at the pipes outside quoted fields. The fields keep their quotes; see `unquoted`."""
+    """Return the values of a record or header, untrimmed. Pipes inside a quoted field do not separate."""
     field = rf'\|((?:"{_INSIDE_QUOTES})?+[^|]*+)'
-    quote_aware = F.regexp_extract_all(F.concat(F.lit("|"), record), F.lit(field), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, r"\|"))
-
-
-def unquoted(field: Column) -> Column:
-    """Return a field's value. Only a leading quote opens a quotation, and text after its end is kept."""
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
-
-
-def header_names(header: Column) -> Column:
-    """Return the column names of a header record, untrimmed."""
-    return F.transform(split_fields(header), unquoted)
+    as_written = F.regexp_extract_all(F.concat(F.lit("|"), record), F.lit(field), 1)
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, r"\|"))
 
 
 def chain_column(names: Column) -> Column:
@@ -43,3 +31,10 @@ def column_index(names: Column, name: Column) -> Column:
     """Return the zero-based place of the last column called `name`, or null if there is none."""
     from_end = F.array_position(F.reverse(names), name)
     return F.when(from_end > 0, F.size(names) - from_end).cast("int")
+
+
+def _unquoted(field: Column) -> Column:
+    """Return a field's value. Only a leading quote opens a quotation, and text after its end is kept."""
+    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import total
-from shelfprice.functions.delimited import chain_column, header_names
+from shelfprice.functions.delimited import chain_column, split_fields
 from shelfprice.operators.validation import RECORD_COUNTS, file_report, staged_records
 from shelfprice.rules import ALLOWED_CHAINS, PRODUCTS_FILE
 from shelfprice.scaling.workspace import materialize, scratch
@@ -47,7 +47,7 @@ def validate_uploads(uploads: DataFrame, allowed_chains: Sequence[int] = ALLOWED
     report = materialize(file_report(records, allowed_chains, ["file_id"]))
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(chain_column(header_names(F.col("header"))).isNull(), "no_chain_column")
+        .when(chain_column(split_fields(F.col("header"))).isNull(), "no_chain_column")
         .when(F.col("quarantined"), "quarantined")
         .when(F.col("loaded") == 0, "no_valid_rows")
         .otherwise("loaded")

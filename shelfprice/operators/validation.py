@@ -5,6 +5,7 @@ value that the typed tables cannot, which *quarantines* its file: a file loads w
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +25,15 @@ _PARSERS = {CHAIN: parse_id, BANNER: parse_id, PRICE: parse_price}
 
 def parse_fields(raw: DataFrame) -> DataFrame:
     """Trim and type the six product fields. What cannot be read becomes null, and no record is dropped."""
-    return _trim_fields(raw).withColumns({field: parse(F.col(field)) for field, parse in _PARSERS.items()})
+    return raw.withColumns(_trimmed_fields()).withColumns(_typed_fields())
 
 
 def check_records(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
     """Return `parse_fields` with a verdict: `reject_reason`, null for a valid record, and `unstorable`."""
-    rows = _trim_fields(raw).withColumns({f"_{field}": parse(F.col(field)) for field, parse in _PARSERS.items()})
-    values = {field: F.col(f"_{field}" if field in _PARSERS else field) for field in PRODUCT_FIELDS}
-    checked = with_columns_once(rows, values | {"reject_reason": _reject_reason(values, allowed_chains)})
-    overflows = F.col(BANNER).isNull() | F.col(PRICE).isNull()
-    unstorable = F.col("reject_reason").isNull() & (overflows | holds_nul(BARCODE, DESCRIPTION, BRAND))
+    rows = raw.withColumns(_trimmed_fields()).withColumns(_typed_fields(prefix="typed_"))
+    checked = with_columns_once(rows, _judged_fields(tuple(allowed_chains)))
+    overflows = F.isnull(BANNER) | F.isnull(PRICE)
+    unstorable = F.isnull("reject_reason") & (overflows | holds_nul(BARCODE, DESCRIPTION, BRAND))
     return checked.select(*raw.columns, "reject_reason", unstorable.alias("unstorable"))
 
 
@@ -106,17 +106,29 @@ def rejects_by_reason(report: DataFrame, file_key: Sequence[str] = SOURCE_FILE)
     return rows.select(*file_key, "reason", "rejected", "records", "valid")
 
 
-def _trim_fields(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({field: trimmed(F.col(field)) for field in PRODUCT_FIELDS})
+# These expressions take hundreds of calls into the JVM to build, so each is built once.
+@cache
+def _trimmed_fields() -> dict[str, Column]:
+    return {field: trimmed(F.col(field)) for field in PRODUCT_FIELDS}
 
 
-def _reject_reason(values: dict[str, Column], allowed_chains: Sequence[int]) -> Column:
-    """Name the first rule that a record breaks. Size breaks none, so a null value sends us back to its text."""
+@cache
+def _typed_fields(prefix: str = "") -> dict[str, Column]:
+    return {prefix + field: parse(F.col(field)) for field, parse in _PARSERS.items()}
+
+
+@cache
+def _judged_fields(allowed_chains: tuple[int, ...]) -> dict[str, Column]:
+    """Return the final fields, and the first rule that they break.
+
+    Size breaks no rule, so where a typed value is null its text decides.
+    """
+    values = {field: F.col(f"typed_{field}" if field in _PARSERS else field) for field in PRODUCT_FIELDS}
 
     def is_unreadable(field, is_well_formed):
         return values[field].isNull() & ~is_well_formed(F.col(field))
 
-    return (
+    reason = (
         F.when(values[BARCODE].isNull(), "sin_id_producto")
         .when(is_unreadable(CHAIN, is_integer), "otros")
         .when(values[CHAIN].isNull() | ~values[CHAIN].isin(*allowed_chains), "id_comercio_no_permitido")
@@ -124,3 +136,4 @@ def _reject_reason(values: dict[str, Column], allowed_chains: Sequence[int]) ->
         .when(is_unreadable(PRICE, is_amount), "sin_precio")
         .when(values[DESCRIPTION].isNull(), "sin_descripcion")
     )
+    return values | {"reject_reason": reason}

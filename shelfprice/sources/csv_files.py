@@ -14,7 +14,7 @@ from typing import BinaryIO, TextIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.functions.delimited import chain_column, column_index, header_names, split_fields, unquoted
+from shelfprice.functions.delimited import chain_column, column_index, split_fields
 from shelfprice.functions.parsing import empty_to_null
 from shelfprice.functions.paths import file_name, path_id
 from shelfprice.scaling.workspace import materialize
@@ -59,7 +59,7 @@ def product_records(blocks: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
     A file without a chain column gives no records.
     """
-    names = header_names(F.col("header"))
+    names = split_fields(F.col("header"))
     headers = {field: F.lit(field) for field in PRODUCT_FIELDS} | {CHAIN: chain_column(names)}
     records = _bound_records(blocks.filter(headers[CHAIN].isNotNull()), file_key, headers)
     return records.select(*file_key, "row_no", *(empty_to_null(F.col(field)).alias(field) for field in PRODUCT_FIELDS))
@@ -77,7 +77,7 @@ def store_records(blocks: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 def header_layouts(blocks: DataFrame) -> DataFrame:
     """Summarize the headers of product uploads: how common each is, its chain column and the columns it lacks."""
-    files = first_blocks(blocks).filter(F.col("header") != "").withColumn("names", header_names(F.col("header")))
+    files = first_blocks(blocks).filter(F.col("header") != "").withColumn("names", split_fields(F.col("header")))
     layouts = files.groupBy(F.array_join("names", "|").alias("header")).agg(
         F.count("*").alias("files"),
         F.min("file_id").alias("first_file_id"),
@@ -91,14 +91,11 @@ def header_layouts(blocks: DataFrame) -> DataFrame:
 
 def _bound_records(blocks: DataFrame, file_key: Sequence[str], headers: Mapping[str, Column]) -> DataFrame:
     """Explode blocks into records, and take each field from the column that `headers` names for it."""
-    named = blocks.withColumn("names", header_names(F.col("header")))
+    named = blocks.withColumn("names", split_fields(F.col("header")))
     indexes = F.struct(*(column_index(F.col("names"), header).alias(field) for field, header in headers.items()))
-    records = named.withColumn("indexes", indexes).select("*", F.posexplode("records").alias("offset", "record"))
-    records = records.withColumns(
-        {"row_no": F.col("first_row_no") + F.col("offset"), "fields": split_fields(F.col("record"))}
-    )
-    records = records.withColumns({field: F.get("fields", F.col("indexes")[field]) for field in headers})
-    return records.withColumns({field: unquoted(F.col(field)) for field in headers})
+    bound = named.withColumn("indexes", indexes).select(*file_key, "indexes", "first_row_no", F.posexplode("records"))
+    records = bound.withColumns({"row_no": F.col("first_row_no") + F.col("pos"), "fields": split_fields(F.col("col"))})
+    return records.withColumns({field: F.get("fields", F.col("indexes")[field]) for field in headers})
 
 
 def status_block(status: str) -> dict:
