@@ -7,15 +7,16 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfprice.jobs.ingest import ingest
-from shelfprice.jobs.refresh import refresh_market, served_tables
+from shelfprice.jobs.database import publish_to_database, read_from_database
+from shelfprice.jobs.ingest import ingest, read_ingested
+from shelfprice.jobs.refresh import read_market, refresh_market
 from shelfprice.jobs.staging import load_uploads
 from shelfprice.operators import offers, search
 from shelfprice.plans.registry import all_queries
 from shelfprice.rules import ALLOWED_CHAINS, DEFAULT_SEARCH_LIMIT, STATUS_FOUND, WEEKDAY_FEEDS
 from shelfprice.session import build_session
+from shelfprice.sinks.database import URL_SETTING, Database
 from shelfprice.sources.archives import stream_archives
 from shelfprice.sources.csv_files import find_uploads
 from shelfprice.sources.tables import read_served, read_table
@@ -27,59 +28,80 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfprice").setLevel(logging.INFO)
-    return args.command(build_session(), args)
+    return args.command(args)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+def _ingest(args: argparse.Namespace) -> int:
     """Load daily archives into one store table and one price table each. Fails if none is readable."""
-    summary = ingest(spark, args.paths, args.target, args.chains)
-    summary.drop("archive_id").show(truncate=False)
+    summary = ingest(build_session(), args.paths, args.target, args.chains, args.quarantine)
+    summary.show(truncate=False)
     return int(summary.filter("readable").isEmpty())
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> int:
+def _load(args: argparse.Namespace) -> int:
     """Validate loose product files, write a clean copy of each and append it to staging."""
-    load_uploads(find_uploads(spark, args.paths), args.target, args.chains).show(truncate=False)
+    load_uploads(find_uploads(build_session(), args.paths), args.target, args.chains).show(truncate=False)
     return 0
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+def _refresh(args: argparse.Namespace) -> int:
     """Serve the weekday's archive of one market. Fails, and changes nothing, if there is no readable one."""
-    archives = read_table(spark, args.data_dir, "feed_archives")
+    archives = read_table(build_session(), args.data_dir, "feed_archives")
     return refresh_market(archives, args.market, args.at, args.target, args.chains, args.feeds)
 
 
-def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
+def _watch(args: argparse.Namespace) -> int:
     """Serve each market the newest of the archives that land in a folder."""
+    spark = build_session()
     job = SnapshotRefresh(spark, args.target, args.chains)
     job.start(stream_archives(spark, args.landing), args.every).awaitTermination()
     return 0
 
 
-def _lookup(spark: SparkSession, args: argparse.Namespace) -> int:
+def _publish(args: argparse.Namespace) -> int:
+    """Replace the store and price tables of the configured database, and print control totals."""
+    spark = build_session()
+    publish_to_database(Database.configured(spark), *_served(spark, args)).show(truncate=False)
+    return 0
+
+
+def _lookup(args: argparse.Namespace) -> int:
     """Print a barcode's price comparison as JSON. Fails if no store offers it."""
-    reply = offers.answer_barcode(*_served(spark, args), args.barcode).first()
+    reply = offers.answer_barcode(*_served(build_session(), args), args.barcode).first()
     print(reply.body)
     return int(reply.status != STATUS_FOUND)
 
 
-def _search(spark: SparkSession, args: argparse.Namespace) -> int:
+def _search(args: argparse.Namespace) -> int:
     """Find products by a part of their description, the most widely available first."""
-    products, _ = _served(spark, args)
+    products, _ = _served(build_session(), args)
     return _emit(search.search(products, args.term, args.limit), args)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+def _query(args: argparse.Namespace) -> int:
     """Run a ready-made query on a folder of Parquet tables."""
-    return _emit(all_queries()[args.name](spark, args.data_dir), args)
+    query = all_queries()[args.name]
+    if args.target and "target" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} publishes no tables, so it takes no --target.")
+    options = {"target": args.target} if args.target else {}
+    return _emit(query(build_session(), args.data_dir, **options), args)
+
+
+def _list(_: argparse.Namespace) -> int:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:<27} {inspect.getdoc(query).splitlines()[0]}")
+    return 0
 
 
 def _served(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    if args.tables:
-        return read_served(spark, args.tables)
-    snapshot = served_tables(spark, args.served).snapshot()
-    in_market = F.col("market_id") == args.market
-    return snapshot["products"].filter(in_market), snapshot["stores"].filter(in_market)
+    if args.ingested:
+        return read_ingested(spark, args.ingested, args.archive)
+    if args.served:
+        return read_market(spark, args.served, args.market)
+    if args.database:
+        return read_from_database(Database.configured(spark))
+    return read_served(spark, args.tables)
 
 
 def _emit(result: DataFrame, args: argparse.Namespace) -> int:
@@ -95,23 +117,36 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def _parser() -> argparse.ArgumentParser:
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--target", required=True, help="folder of the published tables")
-    loading.add_argument("--chains", type=int, nargs="+", default=ALLOWED_CHAINS, help="the chains to load")
+def _loading_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--target", required=True, help="folder of the published tables")
+    options.add_argument("--chains", type=int, nargs="+", default=ALLOWED_CHAINS, help="the chains to load")
+    return options
 
-    reading = argparse.ArgumentParser(add_help=False)
-    source = reading.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help="folder with productos.parquet and comercios.parquet")
-    source.add_argument("--served", help="the target of refresh or watch")
-    reading.add_argument("--market", type=int, default=0, help="the market to read with --served")
 
-    emitting = argparse.ArgumentParser(add_help=False)
-    emitting.add_argument("--output", help="new folder for the whole result, as Parquet")
-    emitting.add_argument("--show", type=int, default=100, help="rows to print without --output")
+def _reading_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--ingested", metavar="FOLDER", help="the target of ingest")
+    source.add_argument("--served", metavar="FOLDER", help="the target of refresh or watch")
+    source.add_argument("--tables", metavar="FOLDER", help="folder with productos.parquet and comercios.parquet")
+    source.add_argument("--database", action="store_true", help=f"the database that {URL_SETTING} names")
+    options.add_argument("--archive", type=int, help="the archive id to read with --ingested, by default the newest")
+    options.add_argument("--market", type=int, default=0, help="the market to read with --served")
+    return options
 
+
+def _output_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output", help="new folder for the whole result, as Parquet")
+    options.add_argument("--show", type=int, default=100, help="rows to print without --output")
+    return options
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfprice", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    loading, reading, output = _loading_options(), _reading_options(), _output_options()
 
     def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         about = inspect.getdoc(command)
@@ -119,7 +154,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("ingest", _ingest, loading).add_argument("paths", nargs="+", help="ZIP files, or folders of them")
+    ingesting = add("ingest", _ingest, loading)
+    ingesting.add_argument("paths", nargs="+", help="ZIP files, or folders of them")
+    ingesting.add_argument(
+        "--no-quarantine", dest="quarantine", action="store_false", help="drop an unstorable record, not its file"
+    )
+
     add("load", _load, loading).add_argument("paths", nargs="+", help="CSV files, or folders of them")
 
     refresh = add("refresh", _refresh, loading)
@@ -132,14 +172,18 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("landing", help="folder in which archives land")
     watch.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
 
+    add("publish", _publish, reading)
     add("lookup", _lookup, reading).add_argument("barcode")
 
-    searching = add("search", _search, reading, emitting)
+    searching = add("search", _search, reading, output)
     searching.add_argument("term", help="%% stands for any text and _ for one character")
     searching.add_argument("--limit", type=int, default=DEFAULT_SEARCH_LIMIT)
     searching.add_argument("--no-limit", dest="limit", action="store_const", const=None)
 
-    query = add("query", _query, emitting)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query = add("query", _query, output)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="a name that the list command shows")
     query.add_argument("data_dir", help="folder of Parquet tables")
+    query.add_argument("--target", help="folder for the tables that the query publishes, where a stream resumes")
+
+    add("list", _list)
     return parser

@@ -1,5 +1,8 @@
 """Turn the text of a feed field into a typed value, or into null."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 INFINITY_PATTERN = r"[+-]?(?i:inf|infinity)"
+# A double holds these 15 digits without loss.
+_SHORT_DECIMAL_PATTERN = r"[0-9]{1,8}(?:\.[0-9]{1,7})?"
+# Shelf notation: points between thousands and a comma before the cents, or else a point before the cents.
+_COMMA_CENTS_PATTERN = r"(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:,[0-9]{1,2})?"
+_POINT_CENTS_PATTERN = r"[0-9]+\.[0-9]{1,2}"
 
 
 def trimmed(text: Column) -> Column:
@@ -42,14 +50,27 @@ def parse_id(text: Column) -> Column:
 
 
 def parse_price(text: Column) -> Column:
-    """Read a price to the nearest cent, halves away from zero, giving null if it is no number or too large."""
+    """Read a price to the nearest cent, halves away from zero, giving null if it is no number or too large.
+
+    The text stands for the nearest double. That changes nothing for an everyday price, which is cast directly.
+    """
     # Spark's cast alone would also take Java literals such as 1.5f and 0x1p3.
-    return F.when(_is_wholly(text, NUMBER_PATTERN), text.try_cast("double").try_cast(PRICE_TYPE))
+    any_number = F.when(_is_wholly(text, NUMBER_PATTERN), text.try_cast("double").try_cast(PRICE_TYPE))
+    return F.when(_is_wholly(text, _SHORT_DECIMAL_PATTERN), text.try_cast(PRICE_TYPE)).otherwise(any_number)
+
+
+def parse_local_price(text: Column) -> Column:
+    """Read a price as it is written on a shelf, such as `$99.90`, `12,50` or `$ 1.234,50`, or else give null."""
+    amount = F.regexp_replace(text, r"\A\$ ?", "")
+    plain = F.when(_is_wholly(amount, _POINT_CENTS_PATTERN), amount).when(
+        _is_wholly(amount, _COMMA_CENTS_PATTERN), F.translate(amount, ",.", ".")
+    )
+    return plain.try_cast(PRICE_TYPE)
 
 
 def holds_nul(*names: str) -> Column:
     """Tell whether any of the named texts holds U+0000, which database text columns refuse."""
-    return F.concat_ws("", *names).contains("\0")
+    return reduce(or_, (F.col(name).isNotNull() & F.col(name).contains("\0") for name in names))
 
 
 def _is_wholly(text: Column, pattern: str) -> Column:

@@ -46,7 +46,10 @@ def publish_snapshots(
     """Publish each day's stores and products together, in date order. Readers are served the latest day."""
     tables = snapshot_tables(raw_products.sparkSession, target)
     with scratch(raw_products.sparkSession):
-        loads = {"stores": daily_stores(raw_stores, allowed_chains), "products": _sorted_catalog(raw_products, allowed_chains)}
+        loads = {
+            "stores": daily_stores(raw_stores, allowed_chains),
+            "products": _sorted_catalog(raw_products, allowed_chains),
+        }
         tables.replace_days(loads, _days(raw_products, raw_stores))
     return tables
 

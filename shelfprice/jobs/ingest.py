@@ -2,116 +2,45 @@
 
 import logging
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.operators.catalog import cheapest
-from shelfprice.operators.stores import accepted_stores, last_wins
-from shelfprice.operators.validation import RECORD_COUNTS, file_report, staged_records
-from shelfprice.rules import ALLOWED_CHAINS, PRODUCTS_FILE, STORES_FILE
-from shelfprice.scaling.joins import lookup_join
-from shelfprice.scaling.ranking import with_latest
-from shelfprice.scaling.workspace import materialize, scratch
-from shelfprice.schemas import PRICE, PRODUCT_KEY, PRODUCT_SCHEMA, STORE_SCHEMA
-from shelfprice.sinks.layout import clustered_by_barcode
+from shelfprice.jobs.archive_load import SUMMARY_COUNTS, ArchiveLoad
+from shelfprice.operators.catalog import sorted_catalog
+from shelfprice.operators.validation import RECORD_COUNTS
+from shelfprice.rules import ALLOWED_CHAINS
+from shelfprice.scaling.workspace import scratch
+from shelfprice.schemas import PRODUCT_SCHEMA, STORE_SCHEMA, count_columns
 from shelfprice.sinks.versioned import KeyedTables
-from shelfprice.sources.archives import INNER_ZIP, blocks_of, find_archives, open_archives, unpack, zip_status
-from shelfprice.sources.csv_files import first_blocks, keep_blocks, product_records, store_records
+from shelfprice.sources.archives import find_archives
 
 log = logging.getLogger(__name__)
 
-SUMMARY_COUNTS = ("zips_selected", "zips_skipped", "zips_processed", "rows_staged", "rows_rejected", "stores", "products")
-
-
-class ArchiveLoad:
-    """Everything that follows from a stored table of opened archives. Each part is computed once, when first used."""
-
-    def __init__(self, opened: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS):
-        self.opened = opened
-        self.allowed_chains = allowed_chains
-
-    @classmethod
-    def of(cls, archives: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> "ArchiveLoad":
-        """Open a file table of archives."""
-        return cls(materialize(open_archives(archives, allowed_chains)), allowed_chains)
-
-    @cached_property
-    def blocks(self) -> DataFrame:
-        """The CSV files of all selected inner ZIPs."""
-        return keep_blocks(unpack(self.opened))
-
-    @cached_property
-    def records(self) -> DataFrame:
-        """The raw product records."""
-        return product_records(blocks_of(self.blocks, PRODUCTS_FILE), INNER_ZIP)
-
-    @cached_property
-    def product_files(self) -> DataFrame:
-        """The record counts and quarantine verdict of each product file that has records."""
-        return materialize(file_report(self.records, self.allowed_chains, INNER_ZIP))
-
-    @cached_property
-    def staged(self) -> DataFrame:
-        """The typed, valid records of the loadable product files."""
-        quarantined = materialize(self.product_files.filter("quarantined").select(*INNER_ZIP))
-        return staged_records(self.records, self.allowed_chains, quarantined)
-
-    @cached_property
-    def products(self) -> DataFrame:
-        """Each archive's cheapest record per store and barcode."""
-        return materialize(cheapest(self.staged, within=["archive_id"]))
-
-    @cached_property
-    def stores(self) -> DataFrame:
-        """Each archive's store table."""
-        return materialize(archive_stores(self.blocks, self.allowed_chains))
-
-    def inner_zips(self) -> DataFrame:
-        """Report on each selected inner ZIP: the state of its two files, and what became of its product records."""
-        report = zip_status(self.blocks).join(self.product_files, INNER_ZIP, "left")
-        return report.fillna(0, RECORD_COUNTS).fillna({"quarantined": False})
-
-    def summary(self) -> DataFrame:
-        """Return the opened archives with their `SUMMARY_COUNTS` in place of their members."""
-        is_found = F.col("status").isin("ok", "bad_encoding")
-        parts = [
-            (first_blocks(blocks_of(self.blocks, PRODUCTS_FILE)), {"zips_processed": F.count_if(is_found)}),
-            (self.product_files, {"rows_staged": F.sum("loaded"), "rows_rejected": F.sum("rejected")}),
-            (self.stores, {"stores": F.count("*")}),
-            (self.products, {"products": F.count("*")}),
-        ]
-        roles = F.col("members.role")
-        summary = self.opened.withColumns(
-            {f"zips_{role}": F.size(roles) - F.size(F.array_remove(roles, role)) for role in ("selected", "skipped")}
-        ).drop("members")
-        for rows, counts in parts:
-            counted = rows.groupBy("archive_id").agg(*(count.alias(name) for name, count in counts.items()))
-            summary = summary.join(counted, "archive_id", "left")
-        return summary.withColumns({name: F.zeroifnull(name).cast("bigint") for name in SUMMARY_COUNTS})
-
-
-def archive_stores(blocks: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
-    """Return each archive's stores. The last record wins, by the inner ZIP's path and then by position."""
-    records = store_records(blocks_of(blocks, STORES_FILE), INNER_ZIP)
-    return last_wins(accepted_stores(records, allowed_chains), ["member", "row_no"], within=["archive_id"])
+_FILE_STATES = "products_status string, products_path string, stores_status string, stores_path string"
+_SCHEMAS = {
+    "archives": (
+        f"archive_id bigint, path string, snapshot_folder string, readable boolean, {count_columns(SUMMARY_COUNTS)}"
+    ),
+    "inner_zips": (
+        f"archive_id bigint, member string, {_FILE_STATES}, quarantined boolean, {count_columns(RECORD_COUNTS)}"
+    ),
+    "stores": f"archive_id bigint, {STORE_SCHEMA}",
+    "products": f"archive_id bigint, {PRODUCT_SCHEMA}",
+}
 
 
 def ingested_tables(spark: SparkSession, target: str) -> KeyedTables:
-    """Open the tables that `ingest` publishes at `target`."""
-    statuses = "products_status string, products_path string, stores_status string, stores_path string"
-    schemas = {
-        "archives": ", ".join(["path string, readable boolean", *(f"{name} bigint" for name in SUMMARY_COUNTS)]),
-        "inner_zips": ", ".join([f"member string, {statuses}, quarantined boolean", *(f"{name} bigint" for name in RECORD_COUNTS)]),
-        "stores": STORE_SCHEMA,
-        "products": PRODUCT_SCHEMA,
-    }
-    return KeyedTables(spark, target, {name: f"archive_id bigint, {rest}" for name, rest in schemas.items()}, ["archive_id"])
+    """Open what `ingest` publishes at `target`: `stores`, `products`, and reports on `archives` and `inner_zips`."""
+    return KeyedTables(spark, target, _SCHEMAS, ["archive_id"])
 
 
 def ingest(
-    spark: SparkSession, paths: Sequence[str], target: str, allowed_chains: Sequence[int] = ALLOWED_CHAINS
+    spark: SparkSession,
+    paths: Sequence[str],
+    target: str,
+    allowed_chains: Sequence[int] = ALLOWED_CHAINS,
+    quarantine: bool = True,
 ) -> DataFrame:
     """Load the archives at or below `paths` into `ingested_tables`, and return one summary row for each.
 
@@ -120,51 +49,39 @@ def ingest(
     """
     tables = ingested_tables(spark, target)
     with scratch(spark):
-        load = ArchiveLoad.of(find_archives(spark, paths), allowed_chains)
+        load = ArchiveLoad.of(find_archives(spark, paths), allowed_chains, quarantine)
         version = tables.publish(
             {
                 "archives": load.summary(),
                 "inner_zips": load.inner_zips(),
                 "stores": load.stores,
-                "products": clustered_by_barcode(load.products, "archive_id"),
+                "products": sorted_catalog(load.candidates, within=["archive_id"]),
             }
         )
     summary = tables.read_version("archives", version)
-    _log_outcome(summary, tables.read_version("inner_zips", version))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Ingest finished: %s", _run_totals(summary, tables.read_version("inner_zips", version)))
     return summary
 
 
-def change_counts(load: ArchiveLoad) -> DataFrame:
-    """Count how each readable archive's prices differ from those of the one that its market landed before."""
-    readable = load.opened.filter("readable").select("archive_id", "market_id", "landed_at")
-    chained = with_latest(
-        readable, ["market_id"], ["landed_at", "archive_id"], F.col("archive_id"), "previous_archive_id", include_current=False
-    )
-    pairs = materialize(chained.filter(F.col("previous_archive_id").isNotNull()).drop("landed_at"))
-
-    # An archive's records count twice: as the new side of its own pair, and as the old side of the next.
-    sides = pairs.select(F.col("archive_id").alias("pair"), F.explode(F.array("archive_id", "previous_archive_id")).alias("archive_id"))
-    is_new = F.col("archive_id") == F.col("pair")
-    old, new = F.col("old"), F.col("new")
-    tests = {"added": old.isNull(), "removed": new.isNull(), "repriced": old != new, "same_price": old == new}
-    counts = (
-        lookup_join(load.staged, sides, ["archive_id"])
-        .groupBy("pair", *PRODUCT_KEY)
-        .agg(F.min(F.when(~is_new, F.col(PRICE))).alias("old"), F.min(F.when(is_new, F.col(PRICE))).alias("new"))
-        .groupBy(F.col("pair").alias("archive_id"))
-        .agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
-    )
-    compared = pairs.join(counts, "archive_id", "left").fillna(0, list(tests))
-    return compared.withColumn("stale", F.col("added") + F.col("removed") + F.col("repriced") == 0)
+def read_ingested(spark: SparkSession, target: str, archive_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read one ingested archive's price table and store table, by default those of the latest dated snapshot."""
+    tables = ingested_tables(spark, target).snapshot()
+    if archive_id is None:
+        readable = tables["archives"].filter("readable")
+        archive_id = readable.agg(F.max_by("archive_id", F.struct("snapshot_folder", "path"))).first()[0]
+    is_chosen = F.col("archive_id") == F.lit(archive_id)
+    return tables["products"].filter(is_chosen), tables["stores"].filter(is_chosen)
 
 
-def _log_outcome(summary: DataFrame, inner_zips: DataFrame) -> None:
-    if not log.isEnabledFor(logging.INFO):
-        return
-    sums = (F.sum(name).alias(name) for name in SUMMARY_COUNTS)
-    totals = summary.agg(F.count("*").alias("archives"), F.count_if(~F.col("readable")).alias("unreadable"), *sums)
+def _run_totals(summary: DataFrame, inner_zips: DataFrame) -> dict[str, int]:
+    totals = summary.agg(
+        F.count("*").alias("archives"),
+        F.count_if(~F.col("readable")).alias("unreadable"),
+        *(F.sum(name).alias(name) for name in SUMMARY_COUNTS),
+    )
     problems = inner_zips.agg(
         F.count_if(F.col("products_status") == "corrupt").alias("corrupt_zips"),
         F.count_if("quarantined").alias("quarantined_files"),
     )
-    log.info("Ingest finished: %s", totals.first().asDict() | problems.first().asDict())
+    return totals.first().asDict() | problems.first().asDict()

@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.jobs.ingest import ArchiveLoad
+from shelfprice.jobs.archive_load import ArchiveLoad
+from shelfprice.operators.catalog import sorted_catalog
 from shelfprice.rules import ALLOWED_CHAINS, WEEKDAY_FEEDS
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.ranking import with_latest
 from shelfprice.scaling.workspace import materialize, scratch
 from shelfprice.schemas import PRODUCT_SCHEMA, STORE_SCHEMA, TABLES
-from shelfprice.sinks.layout import clustered_by_barcode
 from shelfprice.sinks.versioned import AppendTables, KeyedTables
 from shelfprice.sources.schedule import select_feeds
 
@@ -36,6 +36,13 @@ def served_tables(spark: SparkSession, target: str) -> KeyedTables:
     return KeyedTables(spark, target, keyed, ["market_id"])
 
 
+def read_market(spark: SparkSession, target: str, market_id: int) -> tuple[DataFrame, DataFrame]:
+    """Read the price table and the store table that one market is served, both from the same load."""
+    tables = served_tables(spark, target).snapshot()
+    in_market = F.col("market_id") == market_id
+    return tables["products"].filter(in_market), tables["stores"].filter(in_market)
+
+
 def snapshot_date() -> Column:
     """Return the date, as text, that an opened archive is for: its folder's name, or else the day it landed."""
     return F.coalesce("snapshot_folder", F.to_date("landed_at").cast("string")).alias("snapshot_date")
@@ -43,12 +50,13 @@ def snapshot_date() -> Column:
 
 def serve(served: KeyedTables, load: ArchiveLoad, markets: DataFrame, label: str) -> None:
     """Replace the stores and products of some markets in one commit. `markets` holds one `load.summary` row each."""
-    owners = markets.select("archive_id", "market_id")
+    owners = markets.select("market_id", "archive_id")
+    candidates = lookup_join(load.candidates, owners, ["archive_id"])
     served.publish(
         {
             "markets": markets.withColumn("snapshot_date", snapshot_date()),
             "stores": lookup_join(load.stores, owners, ["archive_id"]),
-            "products": clustered_by_barcode(lookup_join(load.products, owners, ["archive_id"]), "market_id"),
+            "products": sorted_catalog(candidates, within=owners.columns),
         },
         label,
     )

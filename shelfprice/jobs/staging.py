@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import total
-from shelfprice.functions.delimited import chain_column, split_fields
 from shelfprice.operators.validation import RECORD_COUNTS, file_report, staged_records
 from shelfprice.rules import ALLOWED_CHAINS, PRODUCTS_FILE
 from shelfprice.scaling.workspace import materialize, scratch
-from shelfprice.schemas import BARCODE, PRICE, PRODUCT_SCHEMA
+from shelfprice.schemas import BARCODE, PRICE, PRODUCT_SCHEMA, count_columns
 from shelfprice.sinks.exports import write_clean_csv
 from shelfprice.sinks.versioned import AppendTables, Tables
 from shelfprice.sources.csv_files import csv_blocks, first_blocks, keep_blocks, product_records, uploads_named
 
-_FILE_COUNTS = ("loaded", "rejected", *RECORD_COUNTS)
-
 
 def record_staging(spark: SparkSession, target: str) -> AppendTables:
     """Open the `staging` table that `stage_records` appends to."""
-    return AppendTables(spark, target, {"staging": f"source_file string, row_no bigint, feed_date date, {PRODUCT_SCHEMA}"})
+    schemas = {"staging": f"source_file string, row_no bigint, feed_date date, {PRODUCT_SCHEMA}"}
+    return AppendTables(spark, target, schemas)
 
 
 def stage_records(raw: DataFrame, target: str, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> AppendTables:
@@ -33,8 +31,11 @@ def stage_records(raw: DataFrame, target: str, allowed_chains: Sequence[int] = A
 
 def upload_staging(spark: SparkSession, target: str) -> AppendTables:
     """Open the tables that uploads are loaded into: their rows in `staging`, and one row for each in `files`."""
-    files = ", ".join(["file_id bigint, file_path string, status string", *(f"{name} bigint" for name in _FILE_COUNTS)])
-    return AppendTables(spark, target, {"files": files, "staging": f"file_id bigint, row_no bigint, {PRODUCT_SCHEMA}"})
+    schemas = {
+        "files": f"file_id bigint, file_path string, status string, {count_columns(RECORD_COUNTS)}",
+        "staging": f"file_id bigint, row_no bigint, {PRODUCT_SCHEMA}",
+    }
+    return AppendTables(spark, target, schemas)
 
 
 def validate_uploads(uploads: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> Tables:
@@ -47,12 +48,12 @@ def validate_uploads(uploads: DataFrame, allowed_chains: Sequence[int] = ALLOWED
     report = materialize(file_report(records, allowed_chains, ["file_id"]))
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(chain_column(split_fields(F.col("header"))).isNull(), "no_chain_column")
+        .when(F.col("chain_column").isNull(), "no_chain_column")
         .when(F.col("quarantined"), "quarantined")
         .when(F.col("loaded") == 0, "no_valid_rows")
         .otherwise("loaded")
     )
-    files = first_blocks(blocks).join(report, "file_id", "left").fillna(0, _FILE_COUNTS).withColumn("status", status)
+    files = first_blocks(blocks).join(report, "file_id", "left").fillna(0, RECORD_COUNTS).withColumn("status", status)
     quarantined = report.filter("quarantined").select("file_id")
     return {"files": files, "staging": staged_records(records, allowed_chains, quarantined)}
 
@@ -69,6 +70,8 @@ def load_uploads(uploads: DataFrame, target: str, allowed_chains: Sequence[int]
     write_clean_csv(staged, f"{target}/clean/version={version}", partition_by=["file_id"])
     tables.commit(version, "load")
 
-    totals = staged.groupBy("file_id").agg(F.count_distinct(BARCODE).alias("barcodes"), total(PRICE).alias("price_total"))
+    totals = staged.groupBy("file_id").agg(
+        F.count_distinct(BARCODE).alias("barcodes"), total(PRICE).alias("price_total")
+    )
     files = tables.read_version("files", version).select("file_id", "status", "loaded", "rejected")
     return files.join(totals, "file_id", "left").fillna(0)

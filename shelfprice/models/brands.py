@@ -56,7 +56,8 @@ def _clues(words: Column) -> Column:
 
 def _own_names(training: DataFrame) -> DataFrame:
     """Count each brand's own name, whole or cut short, as seen twice with it, since descriptions tend to quote it."""
-    brands = training.select("actual_brand").distinct().withColumn("name", F.array_join(name_words(F.col("actual_brand")), " "))
+    name = F.array_join(name_words(F.col("actual_brand")), " ")
+    brands = training.select("actual_brand").distinct().withColumn("name", name)
     lengths = F.sequence(F.least(F.length("name"), F.lit(_SHORTEST_ABBREVIATION)), F.length("name"))
     cuts = brands.withColumn("length", F.explode(F.concat(lengths, lengths)))
     return cuts.select(F.left("name", "length").alias("clue"), "actual_brand")

@@ -18,7 +18,9 @@ _HEAD_WORD_BONUS = 2
 _NAME_WORDS = 3
 
 
-def discover_categories(products: DataFrame, categories: int = 60, vocabulary_size: int = 2048, seed: int = 0) -> DataFrame:
+def discover_categories(
+    products: DataFrame, categories: int = 60, vocabulary_size: int = 2048, seed: int = 0
+) -> DataFrame:
     """Put every barcode in one of at most `categories` clusters, each named after its leading words.
 
     This is k-means on the commonest words of each barcode's usual description. A barcode without any

@@ -31,9 +31,10 @@ def match_listings(products: DataFrame) -> DataFrame:
     """Name, for each held-out chain and barcode, the most likely same article among other chains' listings."""
     spellings = materialize(_spellings(products))
     pairs = _candidates(spellings)
-    for side in ("own", "other"):
-        details = spellings.select(F.col("spelling").alias(f"{side}_spelling"), F.struct(*spellings.columns).alias(side))
-        pairs = lookup_join(pairs, details, [f"{side}_spelling"])
+    details = spellings.select("spelling", F.struct(*spellings.drop("spelling").columns))
+    # A spelling has few candidates of its own, but may be the candidate of many.
+    pairs = lookup_join(pairs, details.toDF("other_spelling", "other"), ["other_spelling"])
+    pairs = pairs.join(details.toDF("own_spelling", "own"), "own_spelling")
     own, other = F.col("own"), F.col("other")
     features = _features(own, other)
     pairs = materialize(
@@ -93,7 +94,8 @@ def _keyed(spellings: DataFrame) -> DataFrame:
     """File every spelling under its keys, with its chain and price `step`."""
     uses = spellings.select("spelling", F.explode("stems").alias("stem")).filter(F.length("stem") == _STEM_LENGTH)
     counted = lookup_join(uses, materialize(uses.groupBy("stem").count()), ["stem"])
-    by_rarity = counted.groupBy("spelling").agg(F.sort_array(F.collect_list(F.struct("count", "stem")))["stem"].alias("rare"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "stem")))["stem"]
+    by_rarity = counted.groupBy("spelling").agg(rarest_first.alias("rare"))
 
     kind, size, brand = F.get("stems", 0), F.col("size"), F.col("brand")
     rare = [F.get("rare", index) for index in range(_RARE_STEMS)]
@@ -116,7 +118,7 @@ def _candidates(spellings: DataFrame) -> DataFrame:
     keyed = materialize(_keyed(spellings))
     rungs = keyed.groupBy(*rung).agg(F.min("spelling").alias("spelling"))
 
-    def nearest_rival(*order):
+    def nearest_rival(*order: str | Column) -> Column:
         ladder = Window.partitionBy("key").orderBy(*order)
         at_chain_change = F.when(F.lag(CHAIN).over(ladder) != F.col(CHAIN), F.lag("spelling").over(ladder))
         return F.last(at_chain_change, ignorenulls=True).over(ladder.rowsBetween(Window.unboundedPreceding, 0))
@@ -128,10 +130,10 @@ def _candidates(spellings: DataFrame) -> DataFrame:
 
 
 def _features(own: Column, other: Column) -> dict[str, Column]:
-    def common(field):
+    def common(field: str) -> Column:
         return F.size(F.array_intersect(own[field], other[field]))
 
-    def unexplained(one, another):
+    def unexplained(one: Column, another: Column) -> Column:
         """Count the words of one side that neither abbreviate a word of the other nor spell one out."""
         spare = F.array_except(another["words"], one["words"])
         strays = F.filter(
@@ -140,7 +142,7 @@ def _features(own: Column, other: Column) -> dict[str, Column]:
         )
         return F.least(F.size(strays), F.lit(4))
 
-    def flag(condition):
+    def flag(condition: Column) -> Column:
         return F.coalesce(condition, F.lit(False)).cast("int")
 
     price_gap = F.least(F.abs(own["log_price"] - other["log_price"]), F.lit(0.5))

@@ -4,14 +4,15 @@ The model is ln(price) = barcode level + store effect, fitted by Tukey's median
 hundredfold typing errors do not move it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import middle
-from shelfprice.operators.comparison import price_ladders, range_gaps
+from shelfprice.operators.comparison import range_gaps
 from shelfprice.scaling.joins import lookup_join
+from shelfprice.scaling.partitioning import spread
 from shelfprice.scaling.workspace import materialize
-from shelfprice.schemas import BANNER, BARCODE, CHAIN, PRODUCT_KEY, STORE
+from shelfprice.schemas import BANNER, BARCODE, CHAIN, MEDIAN_TYPE, PRODUCT_KEY, STORE
 
 
 def estimate_missing_prices(prices: DataFrame, sweeps: int = 3) -> DataFrame:
@@ -20,37 +21,27 @@ def estimate_missing_prices(prices: DataFrame, sweeps: int = 3) -> DataFrame:
     About a fifth of the prices are held out of training and come back as `actual_price`.
     `baseline_price` is the barcode's median training price.
     """
-    last_character = F.ascii(F.right(BARCODE, F.lit(1)))
-    is_held_out = (F.col(CHAIN) % 5 + F.col(BANNER) % 5 + last_character) % 5 == 0
     prices = materialize(prices)
-    training = prices.filter(~is_held_out)
+    training, held_out = prices.filter(~_is_held_out()), prices.filter(_is_held_out())
+    effects = _store_effects(training, sweeps)
 
-    effects = training.select(*STORE).distinct().withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps):
-        contested = _barcode_levels(training, effects).filter(F.size("entries") >= 2).select("level", F.inline("entries"))
-        typical = F.percentile_approx(F.col("log_price") - F.col("level"), 0.5)
-        refitted = contested.groupBy(*STORE).agg(typical.alias("effect"))
-        effects = materialize(effects.drop("effect").join(refitted, STORE, "left").fillna({"effect": 0.0}))
-
-    gaps = lookup_join(range_gaps(training.select(*PRODUCT_KEY), effects), effects, STORE)
-    return (
-        gaps.join(_barcode_levels(training, effects), BARCODE)
-        .join(price_ladders(training), BARCODE)
-        .join(prices.filter(is_held_out), PRODUCT_KEY, "left")
-        .select(
-            *STORE,
-            BARCODE,
-            F.col("price").alias("actual_price"),
-            F.col("median_price").alias("baseline_price"),
-            F.exp(F.col("level") + F.col("effect")).alias("estimated_price"),
-        )
+    baseline = middle(F.sort_array("entries.price")).cast(MEDIAN_TYPE).alias("baseline_price")
+    barcodes = _barcode_levels(training, effects).select(BARCODE, "level", baseline, "entries")
+    carried = barcodes.select("*", F.inline("entries")).select(BARCODE, "level", "baseline_price", *STORE)
+    gaps = lookup_join(range_gaps(carried, effects), effects, STORE)
+    return gaps.join(held_out, PRODUCT_KEY, "left").select(
+        *STORE,
+        BARCODE,
+        F.col("price").alias("actual_price"),
+        "baseline_price",
+        F.exp(F.col("level") + F.col("effect")).alias("estimated_price"),
     )
 
 
 def held_out_errors(estimates: DataFrame) -> DataFrame:
     """Return the median absolute log error on held-out prices, for the model and for the baseline."""
 
-    def median_error(guess):
+    def median_error(guess: str) -> Column:
         return F.percentile_approx(F.abs(F.log(guess) - F.log("actual_price")), 0.5)
 
     return estimates.agg(
@@ -60,10 +51,28 @@ def held_out_errors(estimates: DataFrame) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    """Pick a fifth of the prices, spread evenly over both stores and barcodes."""
+    last_character = F.ascii(F.right(BARCODE, F.lit(1)))
+    return (F.col(CHAIN) % 5 + F.col(BANNER) % 5 + last_character) % 5 == 0
+
+
+def _store_effects(training: DataFrame, sweeps: int) -> DataFrame:
+    """Fit each store's `effect` by turns with the barcode levels, starting from zero."""
+    effects = materialize(training.select(*STORE).distinct().withColumn("effect", F.lit(0.0)))
+    for _ in range(sweeps):
+        entries = _barcode_levels(training, effects).select("level", F.size("entries").alias("n"), F.inline("entries"))
+        # A barcode of one store says nothing about that store.
+        residual = F.when(F.col("n") >= 2, F.log("price") - F.col("level"))
+        effects = materialize(
+            entries.groupBy(*STORE).agg(F.zeroifnull(F.percentile_approx(residual, 0.5)).alias("effect"))
+        )
+    return effects
+
+
 def _barcode_levels(training: DataFrame, effects: DataFrame) -> DataFrame:
     """Return each barcode's `entries`, one per store, and its `level`: their median once store effects are removed."""
-    log_price = F.log("price")
-    entry = F.struct((log_price - F.col("effect")).alias("adjusted"), log_price.alias("log_price"), *STORE)
-    rows = lookup_join(training, effects, STORE).repartition(BARCODE)
+    entry = F.struct((F.log("price") - F.col("effect")).alias("adjusted"), "price", *STORE)
+    rows = spread(lookup_join(training, effects, STORE), BARCODE)
     barcodes = rows.groupBy(BARCODE).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return barcodes.withColumn("level", middle(F.col("entries.adjusted")))

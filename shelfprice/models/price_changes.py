@@ -72,7 +72,8 @@ def _examples(history: DataFrame) -> DataFrame:
         (price < earlier * 0.9).alias("plunged"),
         F.when(continues, F.lead(PRICE).over(timeline) != price).cast("int").alias("changes"),
     )
-    moves = materialize(moves.withColumn("own_odds", _log_odds(F.sum("changes").over(key), F.count("changes").over(key))))
+    own_odds = _log_odds(F.sum("changes").over(key), F.count("changes").over(key))
+    moves = materialize(moves.withColumn("own_odds", own_odds))
     examples = moves
     for name, group in _GROUPS.items():
         examples = _with_group_odds(examples, moves, group, name)

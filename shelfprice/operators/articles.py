@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import most_voted
 from shelfprice.functions.barcodes import barcode_status, padded, without_leading_zeros
-from shelfprice.functions.text import last_size, measure
+from shelfprice.functions.text import last_size, measure, words
 from shelfprice.scaling.components import connected_components
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import with_columns_once
 from shelfprice.scaling.workspace import materialize
-from shelfprice.schemas import BARCODE, BRAND, DESCRIPTION, PRICE
+from shelfprice.schemas import BARCODE, BRAND, DESCRIPTION, PRICE, PRICE_TYPE, STORE
 
 
 def canonical_texts(products: DataFrame) -> DataFrame:
@@ -47,6 +47,31 @@ def with_unit_prices(products: DataFrame) -> DataFrame:
     return measured.withColumn("unit_price", F.try_divide(F.col(PRICE).cast("double"), "quantity"))
 
 
+def cheaper_substitutes(offered: DataFrame) -> DataFrame:
+    """For each offer, name the cheapest article of the same kind and pack size at its store, if that costs less.
+
+    The kind is the first word of the description. Offers without a kind, a size or a positive price are left out.
+    """
+    shelf = [*STORE, "kind", "unit", "quantity"]
+    sized = with_unit_prices(offered.filter(F.col(PRICE) > 0)).withColumn("kind", F.get(words(F.col(DESCRIPTION)), 0))
+    items = materialize(sized.select(*shelf, BARCODE, F.col(PRICE).alias("price"))).dropna(subset=shelf)
+    cheapest = items.groupBy(*shelf).agg(F.min(F.struct("price", BARCODE)).alias("cheapest"))
+    saving = F.col("price") - F.col("cheapest.price")
+    return (
+        lookup_join(items, cheapest, shelf)
+        .filter(saving > 0)
+        .select(
+            *STORE,
+            BARCODE,
+            "kind",
+            "price",
+            F.col("cheapest")[BARCODE].alias("substitute"),
+            F.col("cheapest.price").alias("substitute_price"),
+            saving.cast(PRICE_TYPE).alias("saving"),
+        )
+    )
+
+
 def identity_groups(products: DataFrame, max_shared: int = 10) -> DataFrame:
     """Group barcodes that stand for one article, however long the chain of links between them.
 

@@ -24,7 +24,9 @@ SMALL_BASKET = 5000
 def basket_items(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Return one row per basket and barcode with its price `ladder`, which is null if no store prices it."""
     scans = requests.filter(F.col("client_id").isNotNull())
-    items = scans.select("client_id", F.to_date("requested_at").alias("basket_date"), F.col("codigo_barras").alias(BARCODE))
+    items = scans.select(
+        "client_id", F.to_date("requested_at").alias("basket_date"), F.col("codigo_barras").alias(BARCODE)
+    )
     return lookup_join(items.distinct(), price_ladders(prices).select(BARCODE, "ladder"), [BARCODE], "left")
 
 
@@ -41,7 +43,8 @@ def cheapest_store(requests: DataFrame, prices: DataFrame) -> DataFrame:
     )
     merit = F.struct(-F.col("covered"), "total", *STORE, "covered", "split_total")
     chosen = visits.groupBy(*BASKET).agg(F.sum("items").alias("basket_size"), F.min(merit).alias("best"))
-    return chosen.select(*BASKET, "basket_size", *(f"best.{name}" for name in (*STORE, "covered", "total", "split_total")))
+    details = (f"best.{name}" for name in (*STORE, "covered", "total", "split_total"))
+    return chosen.select(*BASKET, "basket_size", *details)
 
 
 def store_cover(requests: DataFrame, prices: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
@@ -53,7 +56,8 @@ def store_cover(requests: DataFrame, prices: DataFrame, small_basket: int = SMAL
     items = materialize(basket_items(requests, prices).withColumn("stops_made", F.lit(0)))
     plans = []
     while True:
-        outsize = materialize(items.groupBy(*BASKET).agg(F.count("ladder").alias("n")).filter(F.col("n") > small_basket))
+        sizes = items.groupBy(*BASKET).agg(F.count("ladder").alias("priced"))
+        outsize = materialize(sizes.filter(F.col("priced") > small_basket))
         plans.append(_plan_in_row(lookup_join(items, outsize, BASKET, "left_anti")))
         if outsize.isEmpty():
             return reduce(DataFrame.unionByName, plans)
@@ -81,14 +85,14 @@ def _plan_in_row(items: DataFrame) -> DataFrame:
     )
     stop_type = f"struct<left: int, subtotal: {TOTAL_TYPE}, {CHAIN}: bigint, {BANNER}: bigint, bought: bigint>"
 
-    def progress(ladders, stops):
+    def progress(ladders: Column, stops: Column) -> Column:
         return F.struct(ladders.alias("ladders"), stops.alias("stops"))
 
-    def shop_at(state, stop):
+    def shop_at(state: Column, stop: Column) -> Column:
         left = F.filter(state["ladders"], lambda ladder: _price_at(ladder, stop).isNull())
         return progress(left, F.array_append(state["stops"], stop))
 
-    def advance(state, _):
+    def advance(state: Column, _: Column) -> Column:
         # Holds the best stop, or nothing once the basket is empty.
         best = F.slice(F.sort_array(_possible_stops(state["ladders"])), 1, 1)
         return F.aggregate(best, state, shop_at)
@@ -102,13 +106,13 @@ def _plan_in_row(items: DataFrame) -> DataFrame:
 def _possible_stops(ladders: Column) -> Column:
     """Describe a stop at each store that prices some of the items, in a struct that sorts best first."""
 
-    def stop_at(store):
-        def add(sums, ladder):
+    def stop_at(store: Column) -> Column:
+        def add(sums: Column, ladder: Column) -> Column:
             price = _price_at(ladder, store)
             subtotal = (sums["subtotal"] + F.zeroifnull(price)).cast(TOTAL_TYPE)
             return F.struct((sums["left"] + price.isNull().cast("int")).alias("left"), subtotal.alias("subtotal"))
 
-        def finish(sums):
+        def finish(sums: Column) -> Column:
             bought = (F.size(ladders) - sums["left"]).cast("bigint").alias("bought")
             key = (store[name].alias(name) for name in STORE)
             return F.struct(sums["left"].alias("left"), sums["subtotal"].alias("subtotal"), *key, bought)
@@ -116,7 +120,8 @@ def _possible_stops(ladders: Column) -> Column:
         nothing = F.struct(F.lit(0).alias("left"), F.lit(0).cast(TOTAL_TYPE).alias("subtotal"))
         return F.aggregate(ladders, nothing, add, finish)
 
-    return F.transform(F.array_distinct(F.transform(F.flatten(ladders), lambda offer: offer.dropFields("price"))), stop_at)
+    stores = F.array_distinct(F.transform(F.flatten(ladders), lambda offer: offer.dropFields("price")))
+    return F.transform(stores, stop_at)
 
 
 def _price_at(ladder: Column, store: Column) -> Column:

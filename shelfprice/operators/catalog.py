@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.operators.validation import staged_records
+from shelfprice.operators.validation import check_records, is_storable, staged_records
 from shelfprice.rules import ALLOWED_CHAINS
 from shelfprice.schemas import BARCODE, BRAND, DESCRIPTION, PRICE, PRODUCT_FIELDS, PRODUCT_KEY, PRODUCT_VALUES, STORE
 
+_BEST_VALUES = [f"best.{value}" for value in PRODUCT_VALUES]
+
 
 def cheapest(products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep the cheapest row per store and barcode, and per value of `within`.
@@ -17,14 +19,24 @@ def cheapest(products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     so a staple that fills a third of the feed shrinks to a few rows before the shuffle.
     """
     best = products.groupBy(*PRODUCT_KEY, *within).agg(_best_row().alias("best"))
-    return best.select(*within, *STORE, BARCODE, *(f"best.{value}" for value in PRODUCT_VALUES))
+    return best.select(*within, *STORE, BARCODE, *_BEST_VALUES)
+
+
+def sorted_catalog(candidates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Return `cheapest` arranged so that, for each value of `within`, every written file and page has few barcodes.
+
+    One range shuffle serves both the choice and the layout. It moves every row, so `candidates` should
+    already be down to a few rows per key.
+    """
+    order = [*within, *PRODUCT_KEY]
+    return cheapest(candidates.repartitionByRange(*order), within).sortWithinPartitions(*order)
 
 
 def latest_cheapest(products: DataFrame) -> DataFrame:
     """Keep, per store and barcode, the cheapest row of its latest `feed_date`. Works on streams too."""
     newest_first = -F.unix_date("feed_date")
     best = products.groupBy(*PRODUCT_KEY).agg(_best_row(newest_first, F.col("feed_date")).alias("best"))
-    return best.select(*STORE, BARCODE, *(f"best.{value}" for value in PRODUCT_VALUES), "best.feed_date")
+    return best.select(*STORE, BARCODE, *_BEST_VALUES, "best.feed_date")
 
 
 def daily_catalog(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
@@ -37,6 +49,27 @@ def lowest_prices(products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return products.groupBy(*PRODUCT_KEY, *within).agg(F.min(PRICE).alias("price"))
 
 
+def daily_prices(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
+    """Return the `price` of every `daily_catalog` row, without its texts."""
+    return lowest_prices(staged_records(raw, allowed_chains), within=["feed_date"])
+
+
+def condense_files(raw: DataFrame, allowed_chains: Sequence[int], file_key: Sequence[str]) -> DataFrame:
+    """Check raw records and reduce each file, in the same pass, to what its catalog and its report need.
+
+    Storable records become the file's cheapest row per store and barcode. The others become one row
+    per verdict, with a null key. Every row has the `weight` and `row_no` that `summarize_files` takes.
+    """
+    key = [F.when(is_storable(), F.col(name)).alias(name) for name in PRODUCT_KEY]
+    verdict = ["reject_reason", "unstorable"]
+    return (
+        check_records(raw, allowed_chains)
+        .groupBy(*key, *file_key, *verdict)
+        .agg(F.count("*").alias("weight"), F.min("row_no").alias("row_no"), _best_row().alias("best"))
+        .select(*file_key, *verdict, "weight", "row_no", *STORE, BARCODE, *_BEST_VALUES)
+    )
+
+
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Mark each row of a merged price table with its `action`: kept, inserted, updated or confirmed."""
     values = F.struct(*PRODUCT_VALUES)

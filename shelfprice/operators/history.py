@@ -4,9 +4,8 @@ Every window here runs over one store's barcode, which has at most one row per d
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import geometric_mean
@@ -16,6 +15,11 @@ from shelfprice.scaling.joins import lookup_join
 from shelfprice.schemas import BARCODE, BRAND, CHAIN, DESCRIPTION, PRICE, PRICE_TYPE, PRODUCT_KEY, STORE
 
 
+def price_timeline() -> WindowSpec:
+    """Return the window over one store's prices for one barcode, in date order."""
+    return Window.partitionBy(*PRODUCT_KEY).orderBy("feed_date")
+
+
 def with_load_calendar(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's place among the dates found in `rows`: `load_no`, `previous_date` and `next_date`.
 
@@ -35,10 +39,10 @@ def load_differences(catalog: DataFrame) -> DataFrame:
     texts = F.struct(DESCRIPTION, BRAND)
     rows = with_load_calendar(catalog).withColumns(
         {
-            "was_there": F.lag("feed_date").over(_timeline()).eqNullSafe(F.col("previous_date")),
-            "stays": F.lead("feed_date").over(_timeline()).eqNullSafe(F.col("next_date")),
-            "old_price": F.lag(PRICE).over(_timeline()),
-            "old_texts": F.lag(texts).over(_timeline()),
+            "was_there": F.lag("feed_date").over(price_timeline()).eqNullSafe(F.col("previous_date")),
+            "stays": F.lead("feed_date").over(price_timeline()).eqNullSafe(F.col("next_date")),
+            "old_price": F.lag(PRICE).over(price_timeline()),
+            "old_texts": F.lag(texts).over(price_timeline()),
         }
     )
     change = (
@@ -47,14 +51,15 @@ def load_differences(catalog: DataFrame) -> DataFrame:
         .when(texts != F.col("old_texts"), "retexted")
     )
 
-    def event(*values):
+    def event(*values: Column) -> Column:
         names = ("feed_date", "previous_date", "change", "old_price", "new_price")
         return F.struct(*(value.alias(name) for value, name in zip(values, names)))
 
     # A row tells both how it differs from the load before, and whether the next load drops it.
     today, old_price = F.col("feed_date"), F.when(F.col("was_there"), F.col("old_price"))
     arrival = event(today, F.col("previous_date"), change, old_price, F.col(PRICE))
-    departure = event(F.col("next_date"), today, F.when(~F.col("stays"), "removed"), F.col(PRICE), F.lit(None).cast(PRICE_TYPE))
+    removal = F.when(~F.col("stays"), "removed")
+    departure = event(F.col("next_date"), today, removal, F.col(PRICE), F.lit(None).cast(PRICE_TYPE))
     events = rows.select(*PRODUCT_KEY, F.inline(F.array(arrival, departure))).filter(F.col("change").isNotNull())
     return events.select("feed_date", "previous_date", *STORE, BARCODE, "change", "old_price", "new_price")
 
@@ -74,10 +79,10 @@ def price_intervals(prices: DataFrame) -> DataFrame:
 def chained_index(prices: DataFrame) -> DataFrame:
     """Track each chain's price level from 100, linking days by the geometric mean of matched price ratios."""
     rows = with_load_calendar(prices.filter("price > 0"), within=[CHAIN])
-    is_matched = F.lag("feed_date").over(_timeline()) == F.col("previous_date")
+    is_matched = F.lag("feed_date").over(price_timeline()) == F.col("previous_date")
     price, old_price = F.col("price"), F.col("old_price")
     links = (
-        rows.withColumn("old_price", F.when(is_matched, F.lag("price").over(_timeline())))
+        rows.withColumn("old_price", F.when(is_matched, F.lag("price").over(price_timeline())))
         .groupBy(CHAIN, "feed_date", "previous_date")
         .agg(
             F.count(old_price).alias("matched"),
@@ -90,53 +95,22 @@ def chained_index(prices: DataFrame) -> DataFrame:
     return links.withColumn("price_index", 100 * growth)
 
 
-def bargains(prices: DataFrame, days: int = 7, min_discount: float = 0.1) -> DataFrame:
-    """Find prices at least `min_discount` below the lowest that the same store asked in the `days` before."""
-    recent = Window.partitionBy(*PRODUCT_KEY).orderBy(F.unix_date("feed_date")).rangeBetween(-days, -1)
-    rows = prices.filter("price > 0").select(
-        "feed_date",
-        *STORE,
-        BARCODE,
-        "price",
-        F.min("price").over(recent).alias("recent_low"),
-        F.count("*").over(recent).alias("days_seen"),
-    )
-    price, low = F.col("price"), F.col("recent_low")
-    found = rows.filter(price <= low * F.lit(1 - Decimal(str(min_discount))))
-    return found.withColumn("discount", 1 - price.cast("double") / low.cast("double"))
-
-
-def price_jumps(prices: DataFrame, min_change: float = 0.1) -> DataFrame:
-    """Find prices that differ by at least the share `min_change` from the store's previous price."""
-    steps = prices.select(
-        *STORE,
-        BARCODE,
-        "feed_date",
-        F.lag("feed_date").over(_timeline()).alias("previous_date"),
-        F.lag("price").over(_timeline()).alias("old_price"),
-        F.col("price").alias("new_price"),
-    )
-    old_price = F.col("old_price")
-    return steps.filter(F.abs(F.col("new_price") - old_price) >= old_price * F.lit(Decimal(str(min_change))))
-
-
 def answer_as_of(requests: DataFrame, prices: DataFrame, stores: DataFrame, load_dates: DataFrame) -> DataFrame:
     """Answer each barcode request from the daily snapshot that was in force when it was made.
 
     The snapshot depends only on the request's day, so the as-of step runs on a calendar and the
     requests themselves need nothing but equi-joins.
     """
-    asked = requests.select("request_id", F.col("codigo_barras").alias(BARCODE), serving_day(F.col("requested_at")).alias("day"))
-    days = asked.select("day").unionByName(load_dates.select("feed_date"), allowMissingColumns=True).distinct()
-    calendar = days.agg(F.collect_list("day").alias("days"), F.collect_list("feed_date").alias("loads"))
-    in_force = F.array_max(F.filter("loads", lambda load: load <= F.col("day")))
-    calendar = calendar.select("loads", F.explode("days").alias("day")).select("day", in_force.alias("feed_date"))
-
-    ranges = at_listed_stores(prices, stores, within=["feed_date"]).groupBy("feed_date", BARCODE).agg(
-        F.count("*").alias("offers"), F.min("price").alias("lowest_price"), F.max("price").alias("highest_price")
+    asked = requests.select(
+        "request_id", F.col("codigo_barras").alias(BARCODE), serving_day(F.col("requested_at")).alias("day")
     )
     # The calendar has one row per day.
-    dated = asked.distinct().join(F.broadcast(calendar), "day")
+    dated = asked.distinct().join(F.broadcast(_loads_in_force(asked.select("day"), load_dates)), "day")
+    ranges = (
+        at_listed_stores(prices, stores, within=["feed_date"])
+        .groupBy("feed_date", BARCODE)
+        .agg(F.count("*").alias("offers"), F.min("price").alias("lowest_price"), F.max("price").alias("highest_price"))
+    )
     return lookup_join(dated, ranges, ["feed_date", BARCODE], "left").select(
         "request_id",
         "feed_date",
@@ -147,5 +121,9 @@ def answer_as_of(requests: DataFrame, prices: DataFrame, stores: DataFrame, load
     )
 
 
-def _timeline() -> WindowSpec:
-    return Window.partitionBy(*PRODUCT_KEY).orderBy("feed_date")
+def _loads_in_force(days: DataFrame, load_dates: DataFrame) -> DataFrame:
+    """Return each distinct `day` with the `feed_date` of the latest load up to it, or null before the first."""
+    dates = days.unionByName(load_dates.select("feed_date"), allowMissingColumns=True).distinct()
+    calendar = dates.agg(F.collect_list("day").alias("days"), F.collect_list("feed_date").alias("loads"))
+    in_force = F.array_max(F.filter("loads", lambda load: load <= F.col("day")))
+    return calendar.select("loads", F.explode("days").alias("day")).select("day", in_force.alias("feed_date"))

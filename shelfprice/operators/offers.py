@@ -25,7 +25,9 @@ from shelfprice.schemas import (
     PRICE,
     STORE,
 )
-from shelfprice.sinks.layout import fetch_barcode
+
+# Every request is joined to a whole document, so those for a popular barcode are shared out finely.
+_REQUESTS_PER_SLICE = 10_000
 
 
 def named_stores(stores: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +45,8 @@ def at_listed_stores(products: DataFrame, stores: DataFrame, within: Sequence[st
 def with_listed_flag(products: DataFrame, stores: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `listed`, which is false for orphans."""
     key = [*within, *STORE]
-    return lookup_join(products, stores.select(*key, F.lit(True).alias("listed")), key, "left").fillna({"listed": False})
+    listed = stores.select(*key, F.lit(True).alias("listed"))
+    return lookup_join(products, listed, key, "left").fillna({"listed": False})
 
 
 def catalog_offers(catalog: DataFrame, stores: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -56,14 +59,27 @@ def offers(products: DataFrame, stores: DataFrame) -> DataFrame:
     return catalog_offers(cheapest(products), stores)
 
 
+def offer_rows(products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Return all `offers` as the flat rows that lookups give."""
+    return offers(products, stores).select(
+        F.col(BARCODE).alias("codigo_barras"),
+        F.col(DESCRIPTION).alias("descripcion"),
+        F.col(BRAND).alias("marca"),
+        F.col(PRICE).cast("double").alias("precio_lista"),
+        *STORE,
+        "comercio_nombre",
+        "comercio_url",
+    )
+
+
 def lookup(products: DataFrame, stores: DataFrame, barcode: str) -> DataFrame:
     """List one barcode's offers, ordered by chain and banner."""
-    return _offer_rows(offers(fetch_barcode(products, barcode), stores)).orderBy(*STORE)
+    return offer_rows(products.filter(F.col(BARCODE) == barcode), stores).orderBy(*STORE)
 
 
 def lookup_all(products: DataFrame, stores: DataFrame, requests: DataFrame) -> DataFrame:
     """List the offers of every requested barcode, once however often it was requested."""
-    return _offer_rows(offers(_requested(products, requests), stores))
+    return offer_rows(_requested(products, requests), stores)
 
 
 def documents(offered: DataFrame, within: Sequence[str] = (), prefixes: NamePrefixes = NAME_PREFIXES) -> DataFrame:
@@ -109,7 +125,7 @@ def answer_requests(products: DataFrame, stores: DataFrame, requests: DataFrame)
     )
     asked = requests.select("request_id", "codigo_barras").distinct()
     miss = json_text(F.struct(F.lit(NOT_FOUND_MESSAGE).alias("error"), F.col("codigo_barras").alias(BARCODE)))
-    return lookup_join(asked, replies, ["codigo_barras"], "left").select(
+    return lookup_join(asked, replies, ["codigo_barras"], "left", _REQUESTS_PER_SLICE).select(
         "request_id",
         "codigo_barras",
         reply_status(F.col("offers")).alias("status"),
@@ -122,7 +138,7 @@ def answer_requests(products: DataFrame, stores: DataFrame, requests: DataFrame)
 def answer_barcode(products: DataFrame, stores: DataFrame, barcode: str) -> DataFrame:
     """Return the one reply that `answer_requests` would give for `barcode`, reading only that barcode's rows."""
     request = products.sparkSession.range(1).toDF("request_id").withColumn("codigo_barras", F.lit(barcode))
-    return answer_requests(fetch_barcode(products, barcode), stores, request).drop("request_id")
+    return answer_requests(products.filter(F.col(BARCODE) == barcode), stores, request).drop("request_id")
 
 
 def cheapest_offers(products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -174,15 +190,3 @@ def orphans(products: DataFrame, stores: DataFrame) -> DataFrame:
 def _requested(products: DataFrame, requests: DataFrame) -> DataFrame:
     barcodes = requests.select(F.col("codigo_barras").alias(BARCODE)).distinct()
     return lookup_join(products, barcodes, [BARCODE], "left_semi")
-
-
-def _offer_rows(offered: DataFrame) -> DataFrame:
-    return offered.select(
-        F.col(BARCODE).alias("codigo_barras"),
-        F.col(DESCRIPTION).alias("descripcion"),
-        F.col(BRAND).alias("marca"),
-        F.col(PRICE).cast("double").alias("precio_lista"),
-        *STORE,
-        "comercio_nombre",
-        "comercio_url",
-    )

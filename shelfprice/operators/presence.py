@@ -41,9 +41,10 @@ def probe_filters(filters: DataFrame, requests: DataFrame) -> DataFrame:
     chain_numbers = F.explode(F.sequence(F.lit(1), F.lit(chain_count))).alias("chain_no")
     questions = requests.select("codigo_barras").distinct().select("codigo_barras", chain_numbers)
     placed = _with_place(lookup_join(questions, numbered, ["chain_no"]), F.col("codigo_barras"))
-    words = filters.select(CHAIN, "page", F.posexplode("words").alias("slot", "word"))
+    words = materialize(filters.select(CHAIN, "page", F.posexplode("words").alias("slot", "word")))
     may_stock = F.zeroifnull("word").bitwiseAND(F.col("mask")) == F.col("mask")
-    return placed.join(words, [CHAIN, "page", "slot"], "left").select("codigo_barras", CHAIN, may_stock.alias("may_stock"))
+    probed = lookup_join(placed, words, [CHAIN, "page", "slot"], "left")
+    return probed.select("codigo_barras", CHAIN, may_stock.alias("may_stock"))
 
 
 def _with_place(rows: DataFrame, barcode: Column) -> DataFrame:

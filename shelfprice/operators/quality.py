@@ -1,41 +1,18 @@
-"""Reports on the raw feed: what arrived, what the loading rules cost, and what could be recovered."""
+"""Reports on the raw feed: what arrived, whether its parts agree, and how far the served prices lag behind it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.functions.aggregates import most_voted
-from shelfprice.functions.parsing import trimmed
-from shelfprice.operators.validation import (
-    check_records,
-    classify,
-    parse_fields,
-    quarantined_files,
-    staged_records,
-    storable_records,
-)
+from shelfprice.functions.aggregates import geometric_mean
+from shelfprice.operators.offers import demand
+from shelfprice.operators.validation import check_records, classify
 from shelfprice.rules import ALLOWED_CHAINS
 from shelfprice.scaling.joins import lookup_join
-from shelfprice.scaling.partitioning import with_columns_once
 from shelfprice.scaling.ranking import top_per_group
 from shelfprice.scaling.workspace import materialize
-from shelfprice.schemas import BANNER, BARCODE, CHAIN, DESCRIPTION, MEDIAN_TYPE, PRICE, PRODUCT_FIELDS, PRODUCT_KEY, STORE
-
-RECORD_ID = ["source_file", "row_no"]
-
-
-def quarantine_salvage(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
-    """List the catalog rows that would be `restored` or `cheaper` if only unstorable records were dropped."""
-    quarantined = quarantined_files(raw, allowed_chains).withColumn("quarantined", F.lit(True))
-    records = lookup_join(storable_records(raw, allowed_chains), quarantined, ["source_file"], "left")
-    lenient, strict = F.min(PRICE), F.min(F.when(F.col("quarantined").isNull(), F.col(PRICE)))
-    compared = records.groupBy("feed_date", *STORE, BARCODE).agg(
-        F.when(strict.isNull(), "restored").when(lenient < strict, "cheaper").alias("gain"),
-        lenient.alias("lenient_price"),
-        strict.alias("strict_price"),
-    )
-    return compared.filter(F.col("gain").isNotNull())
+from shelfprice.schemas import BARCODE, CHAIN, MEDIAN_TYPE, PRICE, PRODUCT_FIELDS, PRODUCT_KEY, RECORD_ID, STORE
 
 
 def delivery_completeness(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
@@ -52,9 +29,10 @@ def delivery_completeness(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWE
         )
     )
     delivered = parts.withColumn("quarantined", F.bool_or("unstorable").over(Window.partitionBy("source_file")))
-    days = parts.agg(F.sequence(F.min("feed_date"), F.max("feed_date")).alias("days"))
-    expected = days.select(F.explode("days").alias("feed_date")).withColumn(
-        CHAIN, F.explode(F.lit(list(allowed_chains)).cast("array<bigint>"))
+    expected = (
+        parts.agg(F.sequence(F.min("feed_date"), F.max("feed_date")).alias("days"))
+        .select(F.explode("days").alias("feed_date"))
+        .withColumn(CHAIN, F.explode(F.lit(list(allowed_chains)).cast("array<bigint>")))
     )
     report = (
         delivered.filter(F.col(CHAIN).isNotNull())
@@ -68,42 +46,49 @@ def delivery_completeness(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWE
             F.max("landed_at").alias("last_landed_at"),
         )
     )
-    status = F.when(F.col("records") == 0, "missing").when(F.col("staged") == 0, "unusable")
-    return report.withColumn("status", status.when(F.col("late_files") > 0, "late").otherwise("ok"))
-
-
-def allowlist_impact(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
-    """Measure what each chain outside the allow-list would add: stores, new barcodes and lower prices."""
-    needed = [*PRODUCT_KEY, PRICE, DESCRIPTION]
-    usable = with_columns_once(parse_fields(raw), {name: F.col(name) for name in needed}).dropna(subset=needed)
-    listings = materialize(usable.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("records"), F.min(PRICE).alias("price")))
-    is_allowed = F.col(CHAIN).isin(*allowed_chains)
-    admitted = listings.filter(is_allowed).groupBy(BARCODE).agg(F.min("price").alias("admitted_price"))
-    outside = listings.filter(~is_allowed)
-    sizes = outside.groupBy(CHAIN).agg(F.sum("records").alias("records"), F.count_distinct(BANNER).alias("stores"))
-    gains = (
-        lookup_join(outside.groupBy(CHAIN, BARCODE).agg(F.min("price").alias("price")), admitted, [BARCODE], "left")
-        .groupBy(CHAIN)
-        .agg(
-            F.count("*").alias("barcodes"),
-            F.count_if(F.col("admitted_price").isNull()).alias("new_barcodes"),
-            F.count_if(F.col("price") < F.col("admitted_price")).alias("cheaper_barcodes"),
-        )
+    status = (
+        F.when(F.col("records") == 0, "missing")
+        .when(F.col("staged") == 0, "unusable")
+        .when(F.col("late_files") > 0, "late")
+        .otherwise("ok")
+    )
+    return report.withColumn("status", status)
+
+
+def store_coverage(prices: DataFrame, stores: DataFrame) -> DataFrame:
+    """Reconcile each day's store table with that day's prices.
+
+    A store's `status` is ok, no_prices, or undeclared if it has prices but no store record, so that
+    lookups hide them. `last_declared` is the latest day so far with a record that could stand in.
+    """
+    store_day = ["feed_date", *STORE]
+    declared = stores.select(*store_day, F.col("feed_date").alias("declared"))
+    priced = prices.groupBy(*store_day).agg(F.count("*").alias("products"))
+    status = F.when(F.isnull("declared"), "undeclared").when(F.isnull("products"), "no_prices").otherwise("ok")
+    return declared.join(priced, store_day, "full").select(
+        *store_day,
+        F.zeroifnull("products").alias("products"),
+        status.alias("status"),
+        F.max("declared").over(Window.partitionBy(*STORE).orderBy("feed_date")).alias("last_declared"),
     )
-    return sizes.join(gains, CHAIN)
 
 
-def recover_barcodes(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
-    """Propose, for each record without a barcode, the one that its chain most often sends with that description."""
-    article = [CHAIN, DESCRIPTION]
-    blank = parse_fields(raw.filter(trimmed(F.col(BARCODE)).isNull())).select(*RECORD_ID, *article)
-    lost = materialize(blank.distinct()).filter(F.col(CHAIN).isin(*allowed_chains) & F.col(DESCRIPTION).isNotNull())
-    votes = staged_records(raw, allowed_chains).groupBy(*article, BARCODE).count()
-    proposals = votes.groupBy(*article).agg(
-        F.count("*").alias("candidates"), most_voted(BARCODE, "count").alias(BARCODE), F.max("count").alias("evidence")
+def staleness(served_prices: DataFrame, feed_prices: DataFrame, requests: DataFrame) -> DataFrame:
+    """Measure per store how far its served prices lag behind the latest positive ones in the daily `feed_prices`.
+
+    Of the `served` prices, the feed has `compared`, and `outdated` of those differ. `requests` counts the
+    lookups of the outdated barcodes, and `drift` is the geometric mean of feed price over served price.
+    """
+    latest = feed_prices.filter("price > 0").groupBy(*PRODUCT_KEY).agg(F.max_by("price", "feed_date").alias("latest"))
+    compared = lookup_join(served_prices, demand(requests), [BARCODE], "left").join(latest, PRODUCT_KEY, "left")
+    is_outdated = F.col("latest") != F.col("price")
+    return compared.groupBy(*STORE).agg(
+        F.count("*").alias("served"),
+        F.count("latest").alias("compared"),
+        F.count_if(is_outdated).alias("outdated"),
+        F.zeroifnull(F.sum(F.when(is_outdated, F.col("requests")))).alias("requests"),
+        geometric_mean(F.col("latest"), F.col("price")).alias("drift"),
     )
-    proposed = lookup_join(lost, proposals, article, "left").fillna(0, ["candidates", "evidence"])
-    return proposed.select(*RECORD_ID, *article, "candidates", BARCODE, "evidence")
 
 
 def branch_spread(staged: DataFrame) -> DataFrame:
@@ -114,10 +99,13 @@ def branch_spread(staged: DataFrame) -> DataFrame:
     group = [*PRODUCT_KEY, "feed_date"]
     records = staged.filter(F.col(PRICE) > 0).select(*RECORD_ID, *group, PRICE).distinct()
     histogram = records.groupBy(*group, PRICE).count()
+
     by_price = Window.partitionBy(*group).orderBy(PRICE)
     whole_group = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # How many more records are at or below this price than above it.
     surplus = 2 * F.sum("count").over(by_price) - F.sum("count").over(whole_group)
-    lower, upper = (F.min(F.when(F.col("surplus") >= least, F.col(PRICE))) for least in (0, 1))
+    lower_middle = F.min(F.when(F.col("surplus") >= 0, F.col(PRICE)))
+    upper_middle = F.min(F.when(F.col("surplus") > 0, F.col(PRICE)))
     spreads = (
         histogram.withColumn("surplus", surplus)
         .groupBy("feed_date", *STORE, BARCODE)
@@ -126,7 +114,7 @@ def branch_spread(staged: DataFrame) -> DataFrame:
             F.count("*").alias("distinct_prices"),
             F.min_by("count", PRICE).alias("at_lowest"),
             F.min(PRICE).alias("min_price"),
-            ((lower + upper) / 2).cast(MEDIAN_TYPE).alias("median_price"),
+            ((lower_middle + upper_middle) / 2).cast(MEDIAN_TYPE).alias("median_price"),
             F.max(PRICE).alias("max_price"),
         )
     )

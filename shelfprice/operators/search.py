@@ -4,12 +4,15 @@ A result is a barcode under one spelling of its description and brand, with its
 widely available come first. Stores are not checked, so a search also finds orphans.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.wildcards import literal_text, matches, term_regex
 from shelfprice.operators.comparison import store_prices
 from shelfprice.operators.offers import named_stores
+from shelfprice.operators.term_join import join_terms, term_probes
 from shelfprice.rules import DEFAULT_SEARCH_LIMIT
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import spread
@@ -19,14 +22,19 @@ from shelfprice.schemas import BARCODE, BRAND, DESCRIPTION, PRICE, STORE
 
 RESULT_COLUMNS = ["codigo_barras", "descripcion", "marca", "precio_minimo", "precio_maximo", "cantidad_comercios"]
 
-# Lengths of the substrings by which words are indexed. A fragment is looked up by the longest that it can fill.
-_GRAM_WIDTHS = (1, 2, 4, 8)
+# Terms are first tried on these shares of the catalog, its most available part, if it has enough rows.
+TIER_SHARES = (0.001, 0.03)
+SMALLEST_TIER = 5_000
+
+# Every search is joined to a page of results, so those of a popular term are shared out finely.
+_SEARCHES_PER_SLICE = 10_000
 
 
 def price_summary(products: DataFrame) -> DataFrame:
     """Return the price range and row count of every barcode, description and brand. A bound of zero shows as null."""
-    spelling = [F.col(BARCODE).alias("codigo_barras"), F.col(DESCRIPTION).alias("descripcion"), F.col(BRAND).alias("marca")]
-    return products.groupBy(*spelling).agg(
+    return products.groupBy(
+        F.col(BARCODE).alias("codigo_barras"), F.col(DESCRIPTION).alias("descripcion"), F.col(BRAND).alias("marca")
+    ).agg(
         F.nullifzero(F.min(PRICE)).cast("double").alias("precio_minimo"),
         F.nullifzero(F.max(PRICE)).cast("double").alias("precio_maximo"),
         F.count("*").alias("cantidad_comercios"),
@@ -40,107 +48,94 @@ def search(products: DataFrame, term: str, limit: int | None = DEFAULT_SEARCH_LI
     return ranked.select("result_no", *RESULT_COLUMNS).orderBy("result_no")
 
 
-def distinct_searches(requests: DataFrame) -> DataFrame:
-    """Return each logged search once, with the default in place of a missing `limite`."""
-    return requests.select("search_id", "termino", "limite").fillna({"limite": DEFAULT_SEARCH_LIMIT}).distinct()
-
-
-def distinct_terms(searches: DataFrame, **keys: Column) -> tuple[DataFrame, int]:
-    """Return a table of the distinct values of `keys`, each with its largest `limite`, and the largest of all."""
-    wanted = searches.filter(F.col("termino").isNotNull() & (F.col("limite") > 0))
-    terms = materialize(wanted.withColumns(keys).groupBy(*keys).agg(F.max("limite").alias("limite")))
-    return terms, terms.agg(F.max("limite")).first()[0] or 0
-
-
 def answer_searches(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every logged search with its own term and limit. Equal terms are evaluated once."""
     searches = distinct_searches(requests)
-    answers = lookup_join(searches, _term_results(products, searches), ["termino"])
-    return answers.filter(F.col("result_no") <= F.col("limite")).select("search_id", "result_no", *RESULT_COLUMNS)
+    answers = hand_out(searches, term_results(products, searches))
+    return answers.select("search_id", "result_no", *RESULT_COLUMNS)
 
 
 def best_offers_per_search(products: DataFrame, stores: DataFrame, requests: DataFrame) -> DataFrame:
     """Find the cheapest store price among the barcodes that each logged search returns."""
     searches = distinct_searches(requests)
     question = ["termino", "limite"]
-    results = searches.select(*question).distinct().join(_term_results(products, searches), "termino")
-    barcodes = results.filter(F.col("result_no") <= F.col("limite")).groupBy(*question, "codigo_barras").count()
+    barcodes = _pages(searches, term_results(products, searches)).groupBy(*question, "codigo_barras").count()
 
     prices = store_prices(products, stores).withColumnRenamed(BARCODE, "codigo_barras")
-    offer = F.struct("price", "codigo_barras", *STORE, "comercio_nombre")
-    cheapest = lookup_join(prices, named_stores(stores), STORE).groupBy("codigo_barras").agg(F.min(offer).alias("offer"))
+    cheapest = (
+        lookup_join(prices, named_stores(stores), STORE)
+        .groupBy("codigo_barras")
+        .agg(F.min(F.struct("price", "codigo_barras", *STORE, "comercio_nombre")).alias("offer"))
+    )
     outcomes = (
         lookup_join(barcodes, cheapest, ["codigo_barras"], "left")
         .groupBy(*question)
         .agg(F.sum("count").alias("results"), F.count("offer").alias("priced_barcodes"), F.min("offer").alias("offer"))
     )
-    return lookup_join(searches, materialize(outcomes), question, "left").select(
+    return lookup_join(searches, outcomes, question, "left").select(
         "search_id",
-        *(F.zeroifnull(name).alias(name) for name in ("results", "priced_barcodes")),
+        F.zeroifnull("results").alias("results"),
+        F.zeroifnull("priced_barcodes").alias("priced_barcodes"),
         *(f"offer.{name}" for name in ("codigo_barras", *STORE, "price", "comercio_nombre")),
     )
 
 
-def _most_available_first() -> list[Column]:
-    return [F.desc("cantidad_comercios"), F.asc("codigo_barras"), F.asc("descripcion"), F.asc_nulls_last("marca")]
+def distinct_searches(requests: DataFrame) -> DataFrame:
+    """Return each logged search once, with the default in place of a missing `limite`."""
+    return requests.select("search_id", "termino", "limite").fillna({"limite": DEFAULT_SEARCH_LIMIT}).distinct()
 
 
-def _term_results(products: DataFrame, searches: DataFrame) -> DataFrame:
-    """Rank the results of every distinct term, without testing every term against every description.
+def distinct_terms(searches: DataFrame) -> tuple[DataFrame, int]:
+    """Return a table of the terms that want results, each with its largest `limite`, and the largest of all."""
+    wanted = searches.filter(F.col("termino").isNotNull() & (F.col("limite") > 0))
+    terms = materialize(wanted.groupBy("termino").agg(F.max("limite").alias("limite")))
+    return terms, terms.agg(F.max("limite")).first()[0] or 0
+
+
+def term_results(products: DataFrame, searches: DataFrame) -> DataFrame:
+    """Number the results of every distinct term, as far as its largest limit.
 
-    A *fragment* is a run of a term's literal characters without spaces. A description can match only
-    if each fragment lies inside one of its words. So a term is joined to the words that hold its rarest
-    fragment, through them to descriptions, and only those are tested against the whole term.
+    A broad term matches much of the catalog, but its first results are all among the most widely
+    available products. Those are tried first, and only terms that they do not satisfy go on to the rest.
     """
-    terms, largest_limit = distinct_terms(searches, termino=F.col("termino"))
-    terms = terms.withColumns({"literal": literal_text(F.col("termino")), "regex": term_regex(F.col("termino"))})
-    summary = spread(materialize(price_summary(products)), "codigo_barras", "descripcion")
-    # Every description also holds the empty word, through which terms without any fragment reach it.
-    postings = summary.withColumn("word", F.explode(F.array_union(F.split("descripcion", " "), F.lit([""]))))
-
-    candidates = lookup_join(postings, materialize(_words_to_try(terms, postings)), ["word"])
-    text = F.col("descripcion")
-    is_first_hit = F.col("word") == _first_word_holding(text, F.col("fragment"))
-    found = candidates.filter(is_first_hit & matches(text, F.col("literal"), F.col("regex")))
-    results = found.select("termino", "limite", *RESULT_COLUMNS)
-    ranked = top_per_group(results, ["termino"], _most_available_first(), largest_limit, "result_no")
-    return materialize(ranked.filter(F.col("result_no") <= F.col("limite")).drop("limite"))
-
-
-def _words_to_try(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """Return each term with its rarest `fragment`, once for every `word` that holds it."""
-    pieces = F.array_remove(F.array_distinct(F.split("literal", " ")), "")
-    fragments = terms.select("termino", F.explode_outer(pieces).alias("fragment")).fillna({"fragment": ""})
-    holders = materialize(_words_holding(fragments.select("fragment").distinct(), postings.groupBy("word").count()))
-    frequencies = holders.groupBy("fragment").agg(F.sum("count").alias("frequency"))
-    # A fragment that no word holds has a null frequency. It sorts first and leaves its term without words.
-    rarest = (
-        lookup_join(fragments, frequencies, ["fragment"], "left")
-        .groupBy("termino")
-        .agg(F.min(F.struct("frequency", "fragment"))["fragment"].alias("fragment"))
-    )
-    return lookup_join(holders.drop("count"), terms.join(rarest, "termino"), ["fragment"])
-
-
-def _words_holding(fragments: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Pair each fragment with the words that contain it, by an equi-join on short substrings."""
-    widths = F.lit(list(_GRAM_WIDTHS))
-    key_width = F.array_max(F.filter(widths, lambda width: width <= F.greatest(F.length("fragment"), F.lit(1))))
-    keyed = fragments.withColumn("gram", F.left("fragment", key_width))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("word") - F.col("width") + 1, F.lit(1)))
-    grams = (
-        spread(vocabulary, "word")
-        .withColumn("width", F.explode(widths))
-        .withColumn("start", F.explode(starts))
-        .select("word", "count", F.substring("word", F.col("start"), F.col("width")).alias("gram"))
-    )
-    hits = lookup_join(grams, keyed, ["gram"]).filter(F.col("word").contains(F.col("fragment")))
-    return hits.select("fragment", "word", "count").distinct()
+    terms, largest_limit = distinct_terms(searches)
+    summary = materialize(price_summary(products))
+    probes = term_probes(terms, summary, "descripcion")
+
+    def ranked_matches(rows: DataFrame, open_probes: DataFrame) -> DataFrame:
+        found = join_terms(spread(rows, "codigo_barras", "descripcion"), "descripcion", open_probes)
+        ranked = top_per_group(found, ["termino"], _most_available_first(), largest_limit, "result_no")
+        return materialize(ranked.filter(F.col("result_no") <= F.col("limite")))
+
+    results = []
+    for availability in _tier_thresholds(summary):
+        found = ranked_matches(summary.filter(F.col("cantidad_comercios") >= availability), probes)
+        satisfied = found.filter(F.col("result_no") == F.col("limite")).select("termino")
+        results.append(lookup_join(found, satisfied, ["termino"], "left_semi"))
+        probes = lookup_join(probes, satisfied, ["termino"], "left_anti")
+    results.append(ranked_matches(summary, probes))
+    return reduce(DataFrame.unionByName, results).drop("limite")
+
+
+def hand_out(searches: DataFrame, results: DataFrame) -> DataFrame:
+    """Give every search the `results` of its term whose `result_no` is within its own limit."""
+    return lookup_join(searches, _pages(searches, results), ["termino", "limite"], rows_per_slice=_SEARCHES_PER_SLICE)
+
+
+def _pages(searches: DataFrame, results: DataFrame) -> DataFrame:
+    """Cut each term's results to every limit that it was asked with, so one huge limit slows no other search."""
+    questions = searches.select("termino", "limite").distinct()
+    return lookup_join(results, questions, ["termino"]).filter(F.col("result_no") <= F.col("limite"))
+
+
+def _most_available_first() -> list[Column]:
+    return [F.desc("cantidad_comercios"), F.asc("codigo_barras"), F.asc("descripcion"), F.asc_nulls_last("marca")]
 
 
-def _first_word_holding(text: Column, fragment: Column) -> Column:
-    """Return the first word of `text` that holds `fragment`. Keeping only that hit avoids a shuffle to drop repeats."""
-    position = F.instr(text, fragment)
-    head = F.substring_index(F.left(text, position - 1), " ", -1)
-    tail = F.substring_index(F.substr(text, position), " ", 1)
-    return F.when(fragment == "", "").otherwise(F.concat(head, tail))
+def _tier_thresholds(summary: DataFrame) -> list[float]:
+    """Return the availability that a product needs to be in each tier, highest first."""
+    rows = summary.count()
+    quantiles = [1 - share for share in TIER_SHARES if share * rows >= SMALLEST_TIER]
+    if not quantiles:
+        return []
+    return sorted(set(summary.approxQuantile("cantidad_comercios", quantiles, min(TIER_SHARES) / 2)), reverse=True)

@@ -36,9 +36,9 @@ def similar_descriptions(products: DataFrame, threshold: float = 0.8) -> DataFra
 
     worded = texts.filter("size > 0")
     pairs = _candidates(_remainder_signatures(worded, least).union(_rare_word_signatures(worded, least)), least)
+    details = texts.select("text_id", F.struct("barcodes", DESCRIPTION, "words"))
     for side in ("a", "b"):
-        details = texts.select(F.col("text_id").alias(f"id_{side}"), F.struct("barcodes", DESCRIPTION, "words").alias(side))
-        pairs = lookup_join(pairs, details, [f"id_{side}"])
+        pairs = lookup_join(pairs, details.toDF(f"id_{side}", side), [f"id_{side}"])
     shared = F.size(F.array_intersect("a.words", "b.words"))
     either = F.size("a.words") + F.size("b.words") - shared
     similar = pairs.filter(shared >= either * least).select(
@@ -66,7 +66,7 @@ def _remainder_signatures(texts: DataFrame, least: Column) -> DataFrame:
     hashed = texts.filter(may_lose <= _MAX_LOST).withColumn("hashes", F.array_prepend(hashes, F.lit(0).cast("bigint")))
     hashed = hashed.withColumn("whole", F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
 
-    def up_to(last):
+    def up_to(last: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
 
     losses = (

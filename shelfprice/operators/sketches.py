@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfprice.schemas import BARCODE, CHAIN, PRICE, STORE
 
 QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
+# Tasks' counters are first merged in this many groups, so that no one task has to merge them all.
+_MERGE_GROUPS = 256
 
 
 def barcode_sketches(staged: DataFrame, precision: int = 14) -> DataFrame:
@@ -45,7 +47,13 @@ def frequent_barcodes(requests: DataFrame, share: float = 0.002) -> DataFrame:
     estimates err by less than a fifth of `share`, which leaves room on both sides of the cut-off.
     """
     reported, counters = math.ceil(2 / share), math.ceil(20 / share)
-    top = F.call_function("approx_top_k", F.col("codigo_barras"), F.lit(reported), F.lit(counters))
-    summary = requests.agg(top.alias("top"), F.count("*").alias("total_rows"))
+    groups = requests.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+    sketches = groups.agg(
+        F.expr(f"approx_top_k_accumulate(codigo_barras, {counters})").alias("sketch"), F.count("*").alias("rows")
+    )
+    summary = sketches.agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})").alias("top"),
+        F.sum("rows").alias("total_rows"),
+    )
     items = summary.select(F.inline("top").alias("codigo_barras", "estimate"), "total_rows")
     return items.filter(F.col("estimate") >= F.col("total_rows") * (0.75 * share))

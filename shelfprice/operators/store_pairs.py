@@ -1,4 +1,4 @@
-"""Stores against each other: head-to-head figures, and the price levels that reconcile them.
+"""Stores against each other, head to head.
 
 Listing every pair of stores for every barcode would multiply the price table. Instead each task lays
 a chunk of barcodes out as a barcode-by-store matrix and reduces it with matrix products, so that only
@@ -10,43 +10,55 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.workspace import materialize
-from shelfprice.schemas import BANNER, BARCODE, CHAIN, STORE
+from shelfprice.schemas import BARCODE, STORE
 
 STORE_A = [f"{name}_a" for name in STORE]
 STORE_B = [f"{name}_b" for name in STORE]
-# Up to this many stores the price levels are solved as one dense system of at most 8 MB.
-DENSE_STORE_LIMIT = 1000
 
-_TOTALS = {"shared": "bigint", "a_cheaper": "bigint", "b_cheaper": "bigint", "log_gap": "double"}
-_TOTALS |= {"weight": "double", "weighted_log_gap": "double"}
+_TOTALS = {
+    "shared": "bigint",
+    "contested": "bigint",
+    "a_cheaper": "bigint",
+    "b_cheaper": "bigint",
+    "log_gap": "double",
+    "weight": "double",
+    "weighted_log_gap": "double",
+}
 _MATRIX_CELLS = 2_000_000
 
 
 def pair_totals(prices: DataFrame) -> DataFrame:
     """Return sums over the barcodes that stores a and b both price, for every a up to and including b.
 
+    `shared` counts these barcodes, and `contested` those of them that two or more stores price.
     `log_gap` sums ln(a's price / b's price). In `weight` and `weighted_log_gap`, each barcode counts
     for one over the number of stores that price it.
     """
     entry = F.struct(*STORE, F.col("price").cast("double").alias("price"))
     barcodes = prices.repartition(BARCODE).groupBy(BARCODE).agg(F.collect_list(entry).alias("prices")).select("prices")
-    schema = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(STORE_A + STORE_B, "bigint") | _TOTALS).items())
-    partial_totals = barcodes.mapInArrow(_partial_totals, schema)
+    columns = dict.fromkeys(STORE_A + STORE_B, "bigint") | _TOTALS
+    partial_totals = barcodes.mapInArrow(_partial_totals, ", ".join(map(" ".join, columns.items())))
     return partial_totals.groupBy(*STORE_A, *STORE_B).agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
+def is_one_store() -> Column:
+    """Tell whether a row of `pair_totals` pairs a store with itself, and so describes its whole range."""
+    return F.array(*STORE_A) == F.array(*STORE_B)
+
+
 def head_to_head(prices: DataFrame) -> DataFrame:
     """Compare every two stores that share a barcode: how much of their range, who is cheaper, and by what ratio."""
     totals = materialize(pair_totals(prices))
-    # What a store shares with itself is its whole range.
-    ranges = totals.filter(_is_one_store()).select(*STORE_A, "shared")
-    pairs = totals.filter(~_is_one_store())
-    pairs = pairs.join(ranges.toDF(*STORE_A, "range_a"), STORE_A).join(ranges.toDF(*STORE_B, "range_b"), STORE_B)
+    ranges = totals.filter(is_one_store()).select(*STORE_A, "shared")
+    pairs = (
+        totals.filter(~is_one_store())
+        .join(ranges.toDF(*STORE_A, "range_a"), STORE_A)
+        .join(ranges.toDF(*STORE_B, "range_b"), STORE_B)
+    )
     shared = F.col("shared")
     return pairs.select(
         *STORE_A,
@@ -60,30 +72,6 @@ def head_to_head(prices: DataFrame) -> DataFrame:
     )
 
 
-def price_levels(prices: DataFrame, dense_limit: int = DENSE_STORE_LIMIT) -> DataFrame:
-    """Estimate each store's overall `price_level`, corrected for the range that it carries.
-
-    This is the least-squares fit of ln(price) = barcode effect + store effect. Eliminating the barcode
-    effects leaves one equation per store, L x = gap, where L is the Laplacian of the pair weights. So
-    the price table is read once. The solution of least norm averages zero over each connected set.
-    """
-    totals = materialize(pair_totals(prices))
-    pairs = totals.filter(~_is_one_store())
-    a, b = (F.struct(F.col(chain).alias(CHAIN), F.col(banner).alias(BANNER)) for chain, banner in (STORE_A, STORE_B))
-    gap = F.col("weighted_log_gap")
-    links = pairs.select(a, b, "weight", gap).union(pairs.select(b, a, "weight", -gap)).toDF("store", "other", "weight", "gap")
-
-    is_small = totals.filter(_is_one_store()).count() <= dense_limit
-    effects = _solve_dense(links) if is_small else _solve_by_conjugate_gradients(links)
-    contested = prices.join(prices.groupBy(BARCODE).count().filter("count >= 2"), BARCODE, "left_semi")
-    used = contested.groupBy(*STORE).agg(F.count("*").alias("barcodes"))
-    return used.join(effects.select("store.*", F.exp("effect").alias("price_level")), STORE)
-
-
-def _is_one_store():
-    return F.array(*STORE_A) == F.array(*STORE_B)
-
-
 def _partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from _chunk_totals(batch["prices"])
@@ -100,49 +88,26 @@ def _chunk_totals(barcodes: pa.ListArray) -> Iterator[pa.RecordBatch]:
 
     price = np.full((len(barcodes), len(stores)), np.nan)
     price[pc.list_parent_indices(barcodes).to_numpy(), columns.ravel()] = amounts
-    priced, log_price = (price > 0).astype(float), np.nan_to_num(np.log(price))
-    weighted = priced / priced.sum(axis=1, keepdims=True)
+    totals = _matrix_totals(price)
+    a, b = np.nonzero(np.triu(totals["shared"]))
+    values = [*stores[a].T, *stores[b].T, *(totals[name][a, b] for name in _TOTALS)]
+    yield pa.record_batch(values, [*STORE_A, *STORE_B, *_TOTALS])
+
+
+def _matrix_totals(price: np.ndarray) -> dict[str, np.ndarray]:
+    """Turn a barcode-by-store matrix of prices, NaN where there is none, into one store-by-store matrix per total."""
+    priced = (price > 0).astype(float)
+    log_price = np.nan_to_num(np.log(price))
+    stores_pricing = priced.sum(axis=1, keepdims=True)
+    weighted = priced / stores_pricing
     cheaper = np.stack([(own[own > 0, None] < price[own > 0]).sum(axis=0) for own in price.T])
-    shared, logs, weighted_logs = priced.T @ priced, log_price.T @ priced, log_price.T @ weighted
-    totals = [shared.astype("int64"), cheaper, cheaper.T, logs - logs.T, priced.T @ weighted, weighted_logs - weighted_logs.T]
-    a, b = np.nonzero(np.triu(shared))
-    yield pa.record_batch([*stores[a].T, *stores[b].T, *(total[a, b] for total in totals)], [*STORE_A, *STORE_B, *_TOTALS])
-
-
-def _solve_dense(links: DataFrame) -> DataFrame:
-    """Solve for the store effects locally. The caller has checked the number of stores."""
-    table = links.select("store.*", "other.*", "weight", "gap").toArrow()
-    chain, banner, other_chain, other_banner, weight, gap = (column.to_numpy() for column in table.columns)
-    stores, rows = np.unique(np.column_stack([chain, banner]), axis=0, return_inverse=True)
-    # Every link is there in both directions, so the other ends are numbered alike.
-    _, columns = np.unique(np.column_stack([other_chain, other_banner]), axis=0, return_inverse=True)
-    weights = np.zeros((len(stores), len(stores)))
-    weights[rows.ravel(), columns.ravel()] = weight
-    laplacian = np.diag(weights.sum(axis=1)) - weights
-    effects = np.linalg.pinv(laplacian, rcond=1e-13, hermitian=True) @ np.bincount(rows.ravel(), gap, len(stores))
-    solved = links.sparkSession.createDataFrame(pa.table([*stores.T, effects], [*STORE, "effect"]))
-    return solved.select(F.struct(*STORE).alias("store"), "effect")
-
-
-def _solve_by_conjugate_gradients(links: DataFrame, tolerance: float = 1e-11) -> DataFrame:
-    """Solve for the store effects with one join and aggregate per step. Starting at zero gives the least norm."""
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    state = materialize(
-        links.groupBy("store").agg(
-            F.sum("weight").alias("degree"),
-            F.lit(0.0).alias("effect"),
-            F.sum("gap").alias("residual"),
-            F.sum("gap").alias("direction"),
-        )
-    )
-    error, scale = state.agg(F.sum(residual**2), F.sum(F.col("degree") ** 2)).first()
-    while error and error > scale * tolerance**2:
-        neighbours = lookup_join(links, state.select(F.col("store").alias("other"), direction), ["other"])
-        pull = neighbours.groupBy("store").agg(F.sum(F.col("weight") * direction).alias("pull"))
-        state = state.join(pull, "store").withColumn("image", F.col("degree") * direction - F.col("pull"))
-        state = materialize(state.drop("pull"))
-        step = error / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
-        previous_error, error = error, state.agg(F.sum(residual**2)).first()[0]
-        state = state.withColumn("direction", residual + error / previous_error * direction)
-    return state.select("store", "effect")
+    logs, weighted_logs = log_price.T @ priced, log_price.T @ weighted
+    return {
+        "shared": (priced.T @ priced).astype("int64"),
+        "contested": (priced.T @ (priced * (stores_pricing > 1))).astype("int64"),
+        "a_cheaper": cheaper,
+        "b_cheaper": cheaper.T,
+        "log_gap": logs - logs.T,
+        "weight": priced.T @ weighted,
+        "weighted_log_gap": weighted_logs - weighted_logs.T,
+    }

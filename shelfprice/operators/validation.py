@@ -1,11 +1,12 @@
-"""Judging raw product records: which are valid, why the others are not, and which files can be loaded.
+"""Checking raw product records: which are valid, why the others are not, and which files can be loaded.
 
 A *rejected* record lacks something and is dropped alone. An *unstorable* record is valid but holds a
 value that the typed tables cannot, which *quarantines* its file: a file loads whole or not at all.
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BANNER, BARCODE, BRAND, CHAIN, DESCRIPTION, PRICE, PRODUCT_FIELDS
 
 SOURCE_FILE = ("source_file",)
-RECORD_COUNTS = ("records", "valid", "unstorable", *REJECT_REASONS)
+RECORD_COUNTS = ("records", "valid", "unstorable", *REJECT_REASONS, "loaded", "rejected")
 
 _PARSERS = {CHAIN: parse_id, BANNER: parse_id, PRICE: parse_price}
 
@@ -31,10 +32,13 @@ def parse_fields(raw: DataFrame) -> DataFrame:
 def check_records(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
     """Return `parse_fields` with a verdict: `reject_reason`, null for a valid record, and `unstorable`."""
     rows = raw.withColumns(_trimmed_fields()).withColumns(_typed_fields(prefix="typed_"))
-    checked = with_columns_once(rows, _judged_fields(tuple(allowed_chains)))
-    overflows = F.isnull(BANNER) | F.isnull(PRICE)
-    unstorable = F.isnull("reject_reason") & (overflows | holds_nul(BARCODE, DESCRIPTION, BRAND))
-    return checked.select(*raw.columns, "reject_reason", unstorable.alias("unstorable"))
+    checked = with_columns_once(rows, _checked_fields(tuple(allowed_chains)))
+    return checked.select(*raw.columns, "reject_reason", _is_unstorable().alias("unstorable"))
+
+
+def is_storable() -> Column:
+    """Tell whether a row of `check_records` is both valid and storable."""
+    return F.col("reject_reason").isNull() & ~F.col("unstorable")
 
 
 def classify(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
@@ -45,17 +49,14 @@ def classify(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) ->
 
 def storable_records(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
     """Return the typed records that are valid and storable, whatever else their files hold."""
-    checked = check_records(raw, allowed_chains)
-    return checked.filter(F.col("reject_reason").isNull() & ~F.col("unstorable")).select(*raw.columns)
+    return check_records(raw, allowed_chains).filter(is_storable()).select(*raw.columns)
 
 
 def quarantined_files(
     raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS, file_key: Sequence[str] = SOURCE_FILE
 ) -> DataFrame:
-    """Return a materialized list of the files that hold an unstorable record."""
-    # No shorter banner or plain price can overflow, so this scan parses very few records.
-    may_overflow = (F.octet_length(BANNER) > 9) | (F.octet_length(PRICE) > 8) | F.col(PRICE).rlike("[eEfF]")
-    suspects = raw.filter(may_overflow | holds_nul(BARCODE, DESCRIPTION, BRAND))
+    """Return a materialized list of the files that hold an unstorable record. Very few records are parsed for it."""
+    suspects = raw.filter(_may_be_unstorable())
     return materialize(check_records(suspects, allowed_chains).filter("unstorable").select(*file_key).distinct())
 
 
@@ -73,29 +74,35 @@ def staged_records(
 def file_report(
     raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS, file_key: Sequence[str] = SOURCE_FILE
 ) -> DataFrame:
-    """Account for every record of each file.
+    """Check raw records and account for all those of each file. See `summarize_files` for the columns."""
+    return summarize_files(check_records(raw, allowed_chains).withColumn("weight", F.lit(1)), file_key)
+
 
-    Has the `RECORD_COUNTS`, `first_unstorable_row` and `quarantined`, and then `loaded` and `rejected`,
-    which are both 0 for a quarantined file.
+def summarize_files(checked: DataFrame, file_key: Sequence[str], quarantine: bool = True) -> DataFrame:
+    """Total checked records per file. Each row stands for `weight` records, the first of them at `row_no`.
+
+    The result has the `RECORD_COUNTS`, `first_unstorable_row` and `quarantined`. A quarantined file has
+    0 `loaded` and 0 `rejected`. With `quarantine` false, an unstorable record counts as one more reject.
     """
+
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
     reason = F.col("reject_reason")
-    counts = (
-        check_records(raw, allowed_chains)
-        .groupBy(*file_key)
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(reason.isNull()).alias("valid"),
-            F.count_if("unstorable").alias("unstorable"),
-            *(F.count_if(reason == name).alias(name) for name in REJECT_REASONS),
-            F.min(F.when(F.col("unstorable"), F.col("row_no"))).alias("first_unstorable_row"),
-        )
+    counts = checked.groupBy(*file_key).agg(
+        F.sum("weight").alias("records"),
+        records_where(reason.isNull()).alias("valid"),
+        records_where(F.col("unstorable")).alias("unstorable"),
+        *(records_where(reason == name).alias(name) for name in REJECT_REASONS),
+        F.min(F.when(F.col("unstorable"), F.col("row_no"))).alias("first_unstorable_row"),
     )
-    quarantined = F.col("unstorable") > 0
+    quarantined = F.lit(quarantine) & (F.col("unstorable") > 0)
+    storable = F.col("valid") - F.col("unstorable")
     return counts.withColumns(
         {
             "quarantined": quarantined,
-            "loaded": F.when(quarantined, 0).otherwise(F.col("valid")),
-            "rejected": F.when(quarantined, 0).otherwise(F.col("records") - F.col("valid")),
+            "loaded": F.when(quarantined, 0).otherwise(storable),
+            "rejected": F.when(quarantined, 0).otherwise(F.col("records") - storable),
         }
     )
 
@@ -106,7 +113,7 @@ def rejects_by_reason(report: DataFrame, file_key: Sequence[str] = SOURCE_FILE)
     return rows.select(*file_key, "reason", "rejected", "records", "valid")
 
 
-# These expressions take hundreds of calls into the JVM to build, so each is built once.
+# The expressions below take hundreds of calls into the JVM to build, so each is built once.
 @cache
 def _trimmed_fields() -> dict[str, Column]:
     return {field: trimmed(F.col(field)) for field in PRODUCT_FIELDS}
@@ -118,22 +125,33 @@ def _typed_fields(prefix: str = "") -> dict[str, Column]:
 
 
 @cache
-def _judged_fields(allowed_chains: tuple[int, ...]) -> dict[str, Column]:
+def _checked_fields(allowed_chains: tuple[int, ...]) -> dict[str, Column]:
     """Return the final fields, and the first rule that they break.
 
     Size breaks no rule, so where a typed value is null its text decides.
     """
     values = {field: F.col(f"typed_{field}" if field in _PARSERS else field) for field in PRODUCT_FIELDS}
-
-    def is_unreadable(field, is_well_formed):
-        return values[field].isNull() & ~is_well_formed(F.col(field))
-
     reason = (
         F.when(values[BARCODE].isNull(), "sin_id_producto")
-        .when(is_unreadable(CHAIN, is_integer), "otros")
+        .when(values[CHAIN].isNull() & ~is_integer(F.col(CHAIN)), "otros")
         .when(values[CHAIN].isNull() | ~values[CHAIN].isin(*allowed_chains), "id_comercio_no_permitido")
-        .when(is_unreadable(BANNER, is_integer), "sin_id_bandera")
-        .when(is_unreadable(PRICE, is_amount), "sin_precio")
+        .when(values[BANNER].isNull() & ~is_integer(F.col(BANNER)), "sin_id_bandera")
+        .when(values[PRICE].isNull() & ~is_amount(F.col(PRICE)), "sin_precio")
         .when(values[DESCRIPTION].isNull(), "sin_descripcion")
     )
     return values | {"reject_reason": reason}
+
+
+@cache
+def _is_unstorable() -> Column:
+    """On typed fields: a valid record's banner or price is null only if it overflowed."""
+    overflows = F.isnull(BANNER) | F.isnull(PRICE)
+    return F.isnull("reject_reason") & (overflows | holds_nul(BARCODE, DESCRIPTION, BRAND))
+
+
+@cache
+def _may_be_unstorable() -> Column:
+    """On fields as sent: only a long number, an exponent or an infinity can overflow."""
+    is_long = (F.octet_length(BANNER) > 9) | (F.octet_length(PRICE) > 8)
+    has_exponent_or_inf = reduce(or_, (F.col(PRICE).contains(letter) for letter in "eEfF"))
+    return is_long | has_exponent_or_inf | holds_nul(BARCODE, DESCRIPTION, BRAND)

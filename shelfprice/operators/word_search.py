@@ -1,114 +1,92 @@
-"""Forgiving search: whole words in any order, case and accents aside, and suggestions for misspelt ones."""
+"""Forgiving search: whole words in any order, case and accents aside, and what it would rescue."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.text import word_set
-from shelfprice.operators.search import distinct_searches, distinct_terms
+from shelfprice.operators.search import distinct_searches, distinct_terms, hand_out, term_results
 from shelfprice.scaling.joins import lookup_join
-from shelfprice.scaling.partitioning import spread, with_columns_once
+from shelfprice.scaling.partitioning import spread
 from shelfprice.scaling.ranking import top_per_group
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BARCODE, DESCRIPTION, PRICE, STORE
 
-MIN_SUGGESTED_LENGTH = 4
-MAX_EDITS = 2
-# Up to this length a misspelt word is matched through deletions, whose number grows with the length squared.
-_SHORT_WORD = 14
-
 
 def search_by_words(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every logged search with the barcodes described by all of its words, those in most stores first."""
-    searches = distinct_searches(requests).withColumn("term", F.array_join(word_set(F.col("termino")), " "))
-    terms, largest_limit = distinct_terms(searches, term=F.col("term"))
+    searches = distinct_searches(requests).withColumn("termino", _wording(F.col("termino")))
+    terms, largest_limit = distinct_terms(searches)
+    postings = _postings(products)
+    descriptions = materialize(_matching_descriptions(postings, _with_rarest_word(terms, postings)))
+
     listings = products.groupBy(DESCRIPTION, BARCODE, *STORE).agg(F.min(PRICE).alias("price"))
-    matched = lookup_join(listings, materialize(_matching_descriptions(products, terms)), [DESCRIPTION])
-    barcodes = matched.groupBy(F.col(BARCODE).alias("codigo_barras"), "term", "limite").agg(
-        F.min(DESCRIPTION).alias("descripcion"),
-        F.count_distinct(*STORE).alias("stores"),
-        F.min("price").alias("min_price"),
+    barcodes = (
+        lookup_join(listings, descriptions, [DESCRIPTION])
+        .groupBy(F.col(BARCODE).alias("codigo_barras"), "termino", "limite")
+        .agg(
+            F.min(DESCRIPTION).alias("descripcion"),
+            F.count_distinct(*STORE).alias("stores"),
+            F.min("price").alias("min_price"),
+        )
     )
-    within_limit = F.col("result_no") <= F.col("limite")
-    ranked = top_per_group(barcodes, ["term"], [F.desc("stores"), "codigo_barras"], largest_limit, "result_no")
-    answers = lookup_join(searches, materialize(ranked.filter(within_limit).drop("limite")), ["term"])
-    return answers.filter(within_limit).select(
+    ranked = top_per_group(barcodes, ["termino"], [F.desc("stores"), "codigo_barras"], largest_limit, "result_no")
+    results = materialize(ranked.filter(F.col("result_no") <= F.col("limite")).drop("limite"))
+    return hand_out(searches, results).select(
         "search_id", "result_no", "codigo_barras", "descripcion", "stores", "min_price"
     )
 
 
-def suggest_words(products: DataFrame, requests: DataFrame) -> DataFrame:
-    """Suggest the nearest catalog word, at most two edits away, for each searched word that no description has.
+def search_misses(products: DataFrame, requests: DataFrame) -> DataFrame:
+    """List the logged terms for which the wildcard search finds nothing, with their `searches` and the `cause`.
 
-    Ties go to the word that describes most `barcodes`, then to the smallest.
+    The cause is no_words, unknown_word (one that no description has, which is named), words_apart (no
+    description has them all), or spelling (only case, accents, spacing or order stand in the way).
     """
-    spellings = spread(products.select(BARCODE, DESCRIPTION).distinct(), BARCODE, DESCRIPTION)
-    vocabulary = materialize(_word_counts(spellings, DESCRIPTION, BARCODE).toDF("suggestion", "barcodes"))
-    searched = _word_counts(requests, "termino", "search_id").toDF("word", "searches")
-    long_enough = searched.filter(F.length("word") >= MIN_SUGGESTED_LENGTH)
-    unknown = materialize(long_enough.join(vocabulary, F.col("word") == F.col("suggestion"), "left_anti"))
-
-    probes = materialize(_neighbour_keys(unknown.select("word"), "word", slack=0).distinct())
-    index = _neighbour_keys(spread(vocabulary, "suggestion"), "suggestion", slack=MAX_EDITS)
-    # Beyond the threshold, levenshtein gives -1.
-    pairs = lookup_join(index, probes, ["key"]).withColumn("distance", F.levenshtein("word", "suggestion", MAX_EDITS))
-    choice = F.struct("distance", -F.col("barcodes"), "suggestion", "barcodes")
-    best = pairs.filter("distance >= 0").groupBy("word").agg(F.min(choice).alias("best"))
-    return unknown.join(best, "word", "left").select("word", "searches", "best.suggestion", "best.distance", "best.barcodes")
-
-
-def described_words(products: DataFrame) -> DataFrame:
-    """Return every distinct description with its set of `words`."""
-    descriptions = spread(products.select(DESCRIPTION).distinct(), DESCRIPTION)
-    return with_columns_once(descriptions, {"words": word_set(F.col(DESCRIPTION))})
-
-
-def _matching_descriptions(products: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pair each term with the descriptions that have all its words, trying only those with its rarest one."""
-    postings = materialize(described_words(products)).withColumn("word", F.explode("words"))
-    term_words = F.split("term", " ")
-    # A word that no description has gets a null count. It sorts first and leaves its term without matches.
-    anchors = (
-        lookup_join(terms.withColumn("word", F.explode(term_words)), postings.groupBy("word").count(), ["word"], "left")
-        .groupBy("term", "limite")
-        .agg(F.min(F.struct("count", "word"))["word"].alias("word"))
+    demand = distinct_searches(requests).dropna(subset="termino").groupBy("termino").agg(F.count("*").alias("searches"))
+    answered = term_results(products, demand.withColumn("limite", F.lit(1)))
+    missed = materialize(demand.join(answered, "termino", "left_anti").withColumn("wording", _wording(F.col("termino"))))
+
+    postings = _postings(products)
+    anchors = _with_rarest_word(missed.select(F.col("wording").alias("termino")).distinct(), postings)
+    rescued = _matching_descriptions(postings, anchors).groupBy("termino").agg(F.count("*").alias("descriptions"))
+    findings = anchors.join(rescued, "termino", "left").withColumnRenamed("termino", "wording")
+
+    cause = (
+        F.when(F.col("wording") == "", "no_words")
+        .when(F.col("frequency").isNull(), "unknown_word")
+        .when(F.col("descriptions").isNull(), "words_apart")
+        .otherwise("spelling")
+    )
+    return lookup_join(missed, findings, ["wording"]).select(
+        "termino",
+        "searches",
+        cause.alias("cause"),
+        F.when(cause == "unknown_word", F.col("word")).alias("unknown_word"),
+        F.zeroifnull("descriptions").alias("descriptions"),
     )
-    candidates = lookup_join(postings, materialize(anchors), ["word"])
-    return candidates.filter(F.size(F.array_except(term_words, "words")) == 0).select("term", "limite", DESCRIPTION)
-
-
-def _word_counts(rows: DataFrame, text: str, owner: str) -> DataFrame:
-    """Count for each word of the `text` column the distinct values of `owner` that use it."""
-    uses = rows.select(F.explode(word_set(F.col(text))).alias("word"), owner)
-    return uses.groupBy("word").agg(F.count_distinct(owner))
 
 
-def _neighbour_keys(rows: DataFrame, word: str, slack: int) -> DataFrame:
-    """Give words keys such that a probe (`slack` 0) shares one with every indexed word within two edits of it."""
-    length = F.length(word)
-    by_deletion = _deletion_keys(rows.filter(length <= _SHORT_WORD + slack), F.col(word))
-    return by_deletion.union(_segment_keys(rows.filter(length > _SHORT_WORD - slack), F.col(word), slack))
+def _wording(term: Column) -> Column:
+    """Reduce a term to its sorted, distinct words, so that terms which ask the same are equal."""
+    return F.array_join(word_set(term), " ")
 
 
-def _deletion_keys(rows: DataFrame, word: Column) -> DataFrame:
-    """Words within two edits become equal after dropping at most two characters from each."""
+def _postings(products: DataFrame) -> DataFrame:
+    """Return every distinct description with its set of `words`, once for each `word` of them."""
+    descriptions = spread(products.select(DESCRIPTION).distinct(), DESCRIPTION)
+    worded = materialize(descriptions.withColumn("words", word_set(F.col(DESCRIPTION))))
+    return worded.withColumn("word", F.explode("words"))
 
-    def without(text, position):
-        return F.when(position == 0, text).otherwise(F.overlay(text, F.lit(""), position, 1))
 
-    later = rows.withColumn("later", F.explode(F.sequence(F.lit(0), F.length(word))))
-    both = later.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0)))))
-    return both.select(*rows.columns, F.xxhash64(without(without(word, F.col("later")), F.col("earlier"))).alias("key"))
+def _with_rarest_word(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add each term's rarest `word` and its `frequency`, which is null if no description has it."""
+    frequencies = postings.groupBy("word").agg(F.count("*").alias("frequency"))
+    words = lookup_join(terms.withColumn("word", F.explode(F.split("termino", " "))), frequencies, ["word"], "left")
+    rarest = words.groupBy(*terms.columns).agg(F.min(F.struct("frequency", "word")).alias("rarest"))
+    return materialize(rarest.select(*terms.columns, "rarest.*"))
 
 
-def _segment_keys(rows: DataFrame, word: Column, slack: int) -> DataFrame:
-    """Two edits spare one third of a probe, which the other word then holds at nearly the same place."""
-    leeway = F.sequence(F.lit(-slack), F.lit(slack))
-    cuts = (
-        rows.withColumn("growth", F.explode(leeway))
-        .withColumn("shift", F.explode(leeway))
-        .withColumn("third", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
-    )
-    probe_length = F.length(word) + F.col("growth")
-    width = F.floor(probe_length / (MAX_EDITS + 1)).cast("int")
-    segment = F.substring(word, F.col("third") * width + F.col("shift") + 1, width)
-    return cuts.select(*rows.columns, F.xxhash64(segment, probe_length, "third").alias("key"))
+def _matching_descriptions(postings: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Pair each term with the descriptions that have all its words, trying only those with its rarest one."""
+    lacking = F.array_except(F.split("termino", " "), "words")
+    return lookup_join(postings, anchors, ["word"]).filter(F.size(lacking) == 0).drop("word", "words", "frequency")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.operators import articles, presence, similarity
+from shelfprice.operators.offers import offers
 from shelfprice.scaling.workspace import new_folder
 from shelfprice.schemas import BARCODE
 from shelfprice.sinks.exports import export_parquet
-from shelfprice.sources.tables import read_table
+from shelfprice.sources.tables import read_served, read_table
 
 
 def canonical_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,11 @@ def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("id", BARCODE, "unit", "quantity", "unit_price")
 
 
+def cheaper_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest for each offer a cheaper article of the same kind and pack size at the same store."""
+    return articles.cheaper_substitutes(offers(*read_served(spark, data_dir)))
+
+
 def barcode_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group barcodes that stand for one article, through lost leading zeros or shared descriptions."""
     return articles.identity_groups(read_table(spark, data_dir, "productos"))

@@ -1,6 +1,6 @@
 """Plain SQL for the exact queries of `articles`."""
 
-from shelfprice.plans.shared_sql import words_of
+from shelfprice.plans.shared_sql import OFFERS, words_of
 
 CANONICAL_PRODUCTS = """
 WITH voted AS (
@@ -25,12 +25,13 @@ WITH audited AS (
     FROM productos GROUP BY id_producto)
 SELECT *, greatest(count(padded) OVER (PARTITION BY padded), 1) AS spellings FROM audited"""
 
-# These patterns have no lookahead, so they take in the character after the unit. That cannot start a size.
-UNIT_PRICES = r"""
+# DuckDB's patterns have no lookahead, so this takes in the character after the unit. That cannot start a size.
+_SIZE = r"([0-9]+(?:[.,][0-9]+)?) ?([kK][gG]|[gG][rR]?|[lL][tT]?|[mM][lL]|[cC]{2}|[uU][nN]?)(?:[^\pL\p{Nd}]|$)"
+
+UNIT_PRICES = f"""
 WITH sizes AS (
-    SELECT *, '([0-9]+(?:[.,][0-9]+)?) ?([kK][gG]|[gG][rR]?|[lL][tT]?|[mM][lL]|[cC]{2}|[uU][nN]?)(?:[^\pL\p{Nd}]|$)' AS size,
-           nullif(replace(regexp_extract_all(productos_descripcion, size, 1)[-1], ',', '.')::DOUBLE, 0) AS amount,
-           lower(regexp_extract_all(productos_descripcion, size, 2)[-1]) AS written
+    SELECT *, lower(regexp_extract_all(productos_descripcion, '{_SIZE}', 2)[-1]) AS written,
+           nullif(replace(regexp_extract_all(productos_descripcion, '{_SIZE}', 1)[-1], ',', '.')::DOUBLE, 0) AS amount
     FROM productos)
 SELECT id, id_producto,
        CASE WHEN amount IS NULL THEN NULL WHEN written IN ('kg', 'gr', 'g') THEN 'kg'
@@ -39,6 +40,18 @@ SELECT id, id_producto,
        productos_precio_lista::DOUBLE / quantity AS unit_price
 FROM sizes"""
 
+CHEAPER_SUBSTITUTES = f"""
+WITH {OFFERS},
+items AS (
+    SELECT id_comercio, id_bandera, id_producto, productos_precio_lista AS price, unit, quantity,
+           regexp_extract(lower(strip_accents(replace(productos_descripcion, chr(0), ' '))), '[a-z0-9]+') AS kind
+    FROM offers JOIN ({UNIT_PRICES}) USING (id, id_producto))
+SELECT id_comercio, id_bandera, id_producto, kind, price, first_value(id_producto) OVER shelf AS substitute,
+       first_value(price) OVER shelf AS substitute_price, (price - substitute_price)::DECIMAL(10, 2) AS saving
+FROM items WHERE price > 0 AND unit IS NOT NULL AND kind <> ''
+WINDOW shelf AS (PARTITION BY id_comercio, id_bandera, kind, unit, quantity ORDER BY price, id_producto)
+QUALIFY saving > 0"""
+
 BARCODE_IDENTITY_GROUPS = """
 WITH RECURSIVE traits AS (
     SELECT DISTINCT id_producto, 'number ' || ltrim(id_producto, '0') AS trait FROM productos

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfprice.models.price_levels import price_levels
 from shelfprice.operators import baskets, comparison, store_pairs
 from shelfprice.rules import ALLOWED_CHAINS
 from shelfprice.sources.tables import read_served, read_table
@@ -24,7 +25,7 @@ def store_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each store's overall price level, corrected for the range that it carries."""
-    return store_pairs.price_levels(_store_prices(spark, data_dir))
+    return price_levels(_store_prices(spark, data_dir))
 
 
 def chain_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

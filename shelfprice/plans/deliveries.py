@@ -1,9 +1,11 @@
 """Queries on deliveries as they arrive: nested ZIP archives and loose CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfprice.jobs import ingest, refresh, staging
-from shelfprice.jobs.ingest import ArchiveLoad
+from shelfprice.jobs.archive_load import SUMMARY_COUNTS, ArchiveLoad, archive_stores
+from shelfprice.operators import republication
 from shelfprice.rules import PRODUCTS_FILE, STORES_FILE
 from shelfprice.scaling.partitioning import spread
 from shelfprice.scaling.workspace import new_folder, scratch_path
@@ -27,13 +29,18 @@ def ingest_archive_stores(spark: SparkSession, data_dir: str, target: str | None
     target = target or new_folder(spark, "archive-stores")
     blocks = csv_files.keep_blocks(archives.unpack(_opened_archives(spark, data_dir), [STORES_FILE]))
     export_parquet(blocks.filter("status <> 'ok'").select(*INNER_ZIP, "status"), f"{target}/problems")
-    return export_parquet(ingest.archive_stores(blocks), f"{target}/stores")
+    return export_parquet(archive_stores(blocks), f"{target}/stores")
 
 
 def import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per archive the ZIPs chosen and processed, the rows staged and rejected, and the rows kept."""
     load = ArchiveLoad.of(read_table(spark, data_dir, "feed_archives"))
-    return load.summary().select("archive_id", "readable", *ingest.SUMMARY_COUNTS)
+    return load.summary().select("archive_id", "readable", *SUMMARY_COUNTS)
+
+
+def archive_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the product records of every selected inner ZIP: loaded, quarantined, or rejected and why."""
+    return ArchiveLoad.of(read_table(spark, data_dir, "feed_archives")).inner_zips()
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +60,26 @@ def archive_product_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.product_records(spread(blocks, *INNER_ZIP, "first_row_no"), INNER_ZIP)
 
 
+def archive_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the store records of all chains out of the archives, as sent."""
+    blocks = archives.unpack(_opened_archives(spark, data_dir), [STORES_FILE])
+    return csv_files.store_records(spread(blocks, *INNER_ZIP, "first_row_no"), INNER_ZIP)
+
+
 def archive_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each archive with its market's previous one, to catch stale republications and sudden losses."""
-    return ingest.change_counts(ArchiveLoad.of(read_table(spark, data_dir, "feed_archives")))
+    load = ArchiveLoad.of(read_table(spark, data_dir, "feed_archives"))
+    return republication.change_counts(load.opened.filter("readable"), load.candidates)
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archives and uploads that repeat an earlier one byte for byte, each with its original."""
+
+    def repeats(kind: str) -> DataFrame:
+        copies = republication.repeated_deliveries(read_table(spark, data_dir, f"feed_{kind}s"), f"{kind}_id")
+        return copies.select(F.lit(kind).alias("kind"), "*")
+
+    return repeats("archive").union(repeats("file"))
 
 
 def weekday_feed_select(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.jobs.daily import feed_dates
-from shelfprice.operators import history
-from shelfprice.operators.catalog import daily_catalog, lowest_prices
+from shelfprice.operators import history, price_moves
+from shelfprice.operators.catalog import daily_catalog, daily_prices
 from shelfprice.operators.stores import daily_stores
-from shelfprice.operators.validation import staged_records
 from shelfprice.scaling.workspace import materialize, new_folder
 from shelfprice.sinks.exports import export_parquet
 from shelfprice.sources.tables import read_raw_products, read_table
@@ -30,7 +29,17 @@ def daily_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_vs_recent_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find prices at least a tenth below anything that the same store asked in the previous week."""
-    return history.bargains(_daily_prices(spark, data_dir))
+    return price_moves.bargains(_daily_prices(spark, data_dir))
+
+
+def price_cut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every price cut of a tenth or more to its end, to tell promotions from lasting reductions."""
+    return price_moves.cut_outcomes(_daily_prices(spark, data_dir))
+
+
+def price_rise_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which chains raise a barcode's price first, and which follow within three days."""
+    return price_moves.rise_leaders(_daily_prices(spark, data_dir))
 
 
 def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +54,4 @@ def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lowest_prices(staged_records(read_raw_products(spark, data_dir)), within=["feed_date"])
+    return daily_prices(read_raw_products(spark, data_dir))

@@ -57,6 +57,38 @@ FROM prices today JOIN prices earlier USING ({PRODUCT_KEY})
 WHERE today.price > 0 AND earlier.price > 0 AND today.feed_date - earlier.feed_date BETWEEN 1 AND 7
 GROUP BY 1, 2, 3, 4, 5 HAVING today.price <= 0.9 * recent_low"""
 
+_STEPS = f"""{_DAILY_PRICES},
+steps AS (
+    SELECT {PRODUCT_KEY}, feed_date, lag(price) OVER (PARTITION BY {PRODUCT_KEY} ORDER BY feed_date) AS old_price,
+           price AS new_price
+    FROM prices WHERE price > 0)"""
+
+PRICE_CUT_OUTCOMES = f"""
+WITH {_STEPS}
+SELECT cut.*, later.feed_date AS ended_on, later.new_price AS next_price,
+       CASE WHEN next_price IS NULL THEN 'running' WHEN next_price >= cut.old_price THEN 'reverted'
+            WHEN next_price > cut.new_price THEN 'partly_reverted' ELSE 'cut_again' END AS outcome
+FROM steps cut LEFT JOIN steps later
+    ON later.id_comercio = cut.id_comercio AND later.id_bandera = cut.id_bandera AND later.id_producto = cut.id_producto
+    AND later.feed_date > cut.feed_date AND later.new_price <> cut.new_price
+WHERE cut.new_price <= 0.9 * cut.old_price
+QUALIFY row_number() OVER (
+    PARTITION BY cut.id_comercio, cut.id_bandera, cut.id_producto, cut.feed_date ORDER BY later.feed_date) = 1"""
+
+PRICE_RISE_LEADERS = f"""
+WITH {_STEPS},
+rises AS (SELECT DISTINCT id_comercio, id_producto, feed_date FROM steps WHERE new_price > old_price),
+roles AS (
+    SELECT own.id_comercio, own.id_producto, own.feed_date, sign(min(rival.feed_date - own.feed_date)) AS earliest
+    FROM rises own LEFT JOIN rises rival
+        ON rival.id_producto = own.id_producto AND rival.id_comercio <> own.id_comercio
+        AND abs(rival.feed_date - own.feed_date) <= 3
+    GROUP BY ALL)
+SELECT id_comercio, count(*) AS rises, count(*) FILTER (earliest < 0) AS followed,
+       count(*) FILTER (earliest = 0) AS joint, count(*) FILTER (earliest > 0) AS led,
+       count(*) FILTER (earliest IS NULL) AS alone
+FROM roles GROUP BY id_comercio"""
+
 LOOKUP_AS_OF = f"""
 WITH {_DAILY_PRICES}, {DAILY_STORES}, {LOAD_DATES},
 asked AS (

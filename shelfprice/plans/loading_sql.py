@@ -40,6 +40,10 @@ CLEAN_CSV_EXPORT = f"WITH {STAGED_RECORDS} SELECT {PRODUCT_FIELDS}, count(*) AS
 
 DAILY_CATALOG = f"WITH {DAILY_PRODUCTS} SELECT * FROM daily_products"
 
+CHEAPEST_PER_PRODUCT = f"""
+SELECT {PRODUCT_FIELDS} FROM productos
+QUALIFY row_number() OVER (PARTITION BY {PRODUCT_KEY} ORDER BY {CHEAPEST_FIRST}) = 1"""
+
 SNAPSHOT_REPLACE = f"""
 WITH {DAILY_PRODUCTS}, {DAILY_STORES}, {LOAD_DATES}
 SELECT d.feed_date, (SELECT count(*) FROM daily_stores s WHERE s.feed_date = d.feed_date) AS stores,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.operators import offers, search, word_search
+from shelfprice.operators import offers, search, spelling, word_search
 from shelfprice.operators.catalog import daily_catalog
 from shelfprice.operators.stores import daily_stores
 from shelfprice.rules import DEFAULT_SEARCH_LIMIT
@@ -16,6 +16,11 @@ def lookup_barcode(spark: SparkSession, data_dir: str, barcode: str = "200000000
     return offers.lookup(*read_served(spark, data_dir), barcode)
 
 
+def product_store_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every offer that a lookup could return, as flat rows with the store's name and web address."""
+    return offers.offer_rows(*read_served(spark, data_dir))
+
+
 def product_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every barcode's nested price comparison as JSON, and return the documents."""
     documents = offers.documents(offers.offers(*read_served(spark, data_dir)))
@@ -79,7 +84,12 @@ def search_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a catalog word for every searched word that no description has."""
-    return word_search.suggest_words(*_products_and_searches(spark, data_dir))
+    return spelling.suggest_words(*_products_and_searches(spark, data_dir))
+
+
+def search_miss_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the searched terms that find nothing, and whether a forgiving search or a wider range would help."""
+    return word_search.search_misses(*_products_and_searches(spark, data_dir))
 
 
 def _products_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

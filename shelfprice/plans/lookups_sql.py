@@ -11,7 +11,7 @@ from shelfprice.plans.shared_sql import (
     words_of,
 )
 
-_OFFER_ROWS = f"""
+PRODUCT_STORE_JOIN = f"""
 WITH {OFFERS}
 SELECT id_producto AS codigo_barras, productos_descripcion AS descripcion, productos_marca AS marca,
        productos_precio_lista::DOUBLE AS precio_lista, id_comercio, id_bandera,
@@ -28,9 +28,9 @@ _DOCUMENT = f"""
 
 _MOST_AVAILABLE_FIRST = "cantidad_comercios DESC, codigo_barras, descripcion, marca NULLS LAST"
 
-LOOKUP_BARCODE = f"{_OFFER_ROWS} WHERE id_producto = '2000000000176' ORDER BY id_comercio, id_bandera"
+LOOKUP_BARCODE = f"{PRODUCT_STORE_JOIN} WHERE id_producto = '2000000000176' ORDER BY id_comercio, id_bandera"
 
-BARCODE_BATCH_LOOKUP = f"{_OFFER_ROWS} WHERE id_producto IN (SELECT r.codigo_barras FROM barcode_requests r)"
+BARCODE_BATCH_LOOKUP = f"{PRODUCT_STORE_JOIN} WHERE id_producto IN (SELECT r.codigo_barras FROM barcode_requests r)"
 
 PRODUCT_DOCUMENTS = f"WITH {OFFERS} SELECT {_DOCUMENT} FROM offers GROUP BY id_producto"
 
@@ -102,3 +102,23 @@ unmatched AS (
 SELECT word, searches, suggestion, levenshtein(word, suggestion)::INTEGER AS distance, barcodes
 FROM unmatched LEFT JOIN vocabulary ON levenshtein(word, suggestion) <= 2
 QUALIFY row_number() OVER (PARTITION BY word ORDER BY distance, barcodes DESC, suggestion) = 1"""
+
+SEARCH_MISS_CAUSES = rf"""
+WITH described AS MATERIALIZED (
+    SELECT *, {words_of("description")} AS words
+    FROM (SELECT DISTINCT productos_descripcion AS description FROM productos)),
+terms AS MATERIALIZED (
+    SELECT termino, count(DISTINCT search_id) AS searches, {words_of("termino")} AS wanted
+    FROM search_requests WHERE termino IS NOT NULL GROUP BY termino),
+answered AS (SELECT DISTINCT termino FROM terms JOIN described ON description LIKE ('%' || termino || '%') ESCAPE '\'),
+rescued AS (
+    SELECT termino, count(*) AS found FROM terms JOIN described ON len(wanted) > 0 AND list_has_all(words, wanted)
+    GROUP BY termino),
+strange AS (
+    SELECT termino, min(word) AS unknown_word FROM (SELECT termino, unnest(wanted) AS word FROM terms)
+    WHERE word NOT IN (SELECT unnest(words) FROM described) GROUP BY termino)
+SELECT termino, searches,
+       CASE WHEN len(wanted) = 0 THEN 'no_words' WHEN unknown_word IS NOT NULL THEN 'unknown_word'
+            WHEN found IS NULL THEN 'words_apart' ELSE 'spelling' END AS cause,
+       unknown_word, coalesce(found, 0) AS descriptions
+FROM terms ANTI JOIN answered USING (termino) LEFT JOIN rescued USING (termino) LEFT JOIN strange USING (termino)"""

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.operators import quality, sketches
+from shelfprice.operators import quality, recovery, sketches
+from shelfprice.operators.catalog import daily_prices
+from shelfprice.operators.comparison import store_prices
+from shelfprice.operators.stores import daily_stores
 from shelfprice.operators.validation import staged_records
 from shelfprice.scaling.workspace import new_folder
 from shelfprice.sinks.exports import export_parquet
-from shelfprice.sources.tables import read_raw_products, read_table
+from shelfprice.sources.tables import read_raw_products, read_served, read_table
 
 
 def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the catalog would gain if only unstorable records were dropped, not their whole files."""
-    return quality.quarantine_salvage(read_raw_products(spark, data_dir))
+    return recovery.quarantine_salvage(read_raw_products(spark, data_dir))
 
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +24,32 @@ def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allowlist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each chain outside the allow-list would add to the catalog."""
-    return quality.allowlist_impact(read_raw_products(spark, data_dir))
+    return recovery.allowlist_impact(read_raw_products(spark, data_dir))
 
 
 def barcode_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a barcode for records that lack one, from their chain's other records with that description."""
-    return quality.recover_barcodes(read_raw_products(spark, data_dir))
+    return recovery.recover_barcodes(read_raw_products(spark, data_dir))
+
+
+def rejected_price_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the prices rejected for a peso sign or a decimal comma, and check them against that day's catalog."""
+    return recovery.repair_prices(read_raw_products(spark, data_dir))
+
+
+def store_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each day which stores sent prices without a store record, or a store record without prices."""
+    stores = daily_stores(read_table(spark, data_dir, "raw_comercios"))
+    return quality.store_coverage(daily_prices(read_raw_products(spark, data_dir)), stores)
+
+
+def served_price_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per store how many served prices the feed has since changed, and how many lookups they touch."""
+    return quality.staleness(
+        store_prices(*read_served(spark, data_dir)),
+        daily_prices(read_raw_products(spark, data_dir)),
+        read_table(spark, data_dir, "barcode_requests"),
+    )
 
 
 def branch_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """Plain SQL for the exact queries of `quality`."""
 
-from shelfprice.plans.shared_sql import CHECKED_RECORDS, DAILY_PRODUCTS, PRODUCT_KEY, STAGED_RECORDS
+from shelfprice.plans.shared_sql import (
+    CHECKED_RECORDS,
+    DAILY_PRODUCTS,
+    DAILY_STORES,
+    PRODUCT_KEY,
+    STAGED_RECORDS,
+    STORE_PRICES,
+)
 
 QUARANTINE_SALVAGE = f"""
 WITH {DAILY_PRODUCTS},
@@ -44,11 +51,53 @@ WITH {STAGED_RECORDS},
 lost AS (
     SELECT DISTINCT source_file, row_no, id_comercio, productos_descripcion FROM checked
     WHERE id_producto IS NULL AND id_comercio IN (9, 10, 12, 15) AND productos_descripcion IS NOT NULL),
-tallies AS (SELECT id_comercio, productos_descripcion, id_producto AS barcode, count(*) AS votes FROM staged GROUP BY ALL)
+tallies AS (
+    SELECT id_comercio, productos_descripcion, id_producto AS barcode, count(*) AS votes FROM staged GROUP BY ALL)
 SELECT lost.*, count(barcode) AS candidates, first(barcode ORDER BY votes DESC, barcode) AS id_producto,
        coalesce(max(votes), 0) AS evidence
 FROM lost LEFT JOIN tallies USING (id_comercio, productos_descripcion) GROUP BY ALL"""
 
+REJECTED_PRICE_REPAIR = rf"""
+WITH {DAILY_PRODUCTS},
+repaired AS (
+    SELECT DISTINCT source_file, row_no, feed_date, {PRODUCT_KEY}, price_text AS sent_price,
+           try_cast(CASE WHEN regexp_full_match(price_text, '\$ ?\d+\.\d\d?') THEN ltrim(price_text, '$ ')
+                         WHEN regexp_full_match(price_text, '(\$ ?)?(\d+|\d\d?\d?(\.\d\d\d)+)(,\d\d?)?')
+                         THEN replace(replace(ltrim(price_text, '$ '), '.', ''), ',', '.')
+                    END AS DECIMAL(10, 2)) AS repaired_price
+    FROM checked WHERE reject_reason = 'sin_precio')
+SELECT repaired.*, productos_precio_lista AS catalog_price,
+       repaired_price <= 2 * catalog_price AND catalog_price <= 2 * repaired_price AS plausible
+FROM repaired LEFT JOIN daily_products USING (feed_date, {PRODUCT_KEY}) WHERE repaired_price IS NOT NULL"""
+
+STORE_FEED_COVERAGE = f"""
+WITH {DAILY_PRODUCTS}, {DAILY_STORES},
+seen AS (
+    SELECT feed_date, id_comercio, id_bandera, count(id_producto) AS products
+    FROM daily_stores FULL JOIN daily_products USING (feed_date, id_comercio, id_bandera) GROUP BY ALL),
+dated AS (
+    SELECT *, (SELECT max(d.feed_date) FROM daily_stores d
+               WHERE d.id_comercio = s.id_comercio AND d.id_bandera = s.id_bandera AND d.feed_date <= s.feed_date
+              ) AS last_declared
+    FROM seen s)
+SELECT feed_date, id_comercio, id_bandera, products,
+       CASE WHEN last_declared IS DISTINCT FROM feed_date THEN 'undeclared' WHEN products = 0 THEN 'no_prices'
+            ELSE 'ok' END AS status,
+       last_declared
+FROM dated"""
+
+SERVED_PRICE_STALENESS = f"""
+WITH {DAILY_PRODUCTS}, {STORE_PRICES},
+feed AS (
+    SELECT {PRODUCT_KEY}, last(productos_precio_lista ORDER BY feed_date) AS latest
+    FROM daily_products WHERE productos_precio_lista > 0 GROUP BY ALL),
+demand AS (SELECT codigo_barras AS id_producto, count(DISTINCT request_id) AS asked FROM barcode_requests GROUP BY ALL)
+SELECT id_comercio, id_bandera, count(*) AS served, count(latest) AS compared,
+       count(*) FILTER (latest <> price) AS outdated,
+       coalesce(sum(asked) FILTER (latest <> price), 0)::BIGINT AS requests,
+       exp(avg(ln(latest::DOUBLE / price::DOUBLE))) AS drift
+FROM prices LEFT JOIN feed USING ({PRODUCT_KEY}) LEFT JOIN demand USING (id_producto) GROUP BY ALL"""
+
 BRANCH_PRICE_SPREAD = f"""
 WITH {STAGED_RECORDS},
 reported AS (

@@ -26,7 +26,8 @@ CHEAPEST_FIRST = "productos_precio_lista, productos_descripcion, productos_marca
 STORE_TEXTS = "comercio_razon_social, comercio_bandera_nombre, comercio_bandera_url"
 STORE_NAME = "coalesce(nullif(comercio_bandera_nombre, ''), comercio_razon_social)"
 DISPLAY_NAME = f"""
-    CASE WHEN id_comercio = 10 AND {STORE_NAME} IN ('Express', 'Market') THEN 'Carrefour ' ELSE '' END || {STORE_NAME}"""
+    CASE WHEN id_comercio = 10 AND {STORE_NAME} IN ('Express', 'Market') THEN 'Carrefour ' ELSE '' END
+    || {STORE_NAME}"""
 DISPLAY_PRICE = "'$' || printf('%.0f', productos_precio_lista::DOUBLE)::BIGINT"
 
 CHECKED_RECORDS = f"""

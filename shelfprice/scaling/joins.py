@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.scaling.partitioning import estimated_bytes, task_count
-from shelfprice.scaling.workspace import materialize
 
+# A key with more rows than this is shared among several tasks.
 ROWS_PER_SLICE = 200_000
-# Any key outside this many heaviest holds less than a ten-thousandth of the rows, and needs no splitting.
+# Any key outside this many heaviest holds less than a ten-thousandth of the rows, and is joined unsplit.
 HEAVIEST_KEYS = 10_000
 
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_TYPICAL_ROW_BYTES = 50
+_SAMPLED_PER_SLICE = 100
+_SIZE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Tell whether `df` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= threshold
+    return estimated_bytes(df) <= _broadcast_threshold(df.sparkSession)
 
 
 def lookup_join(
@@ -28,37 +33,53 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join `facts`, where keys may be hot, to `lookup`. `how` is inner, left, left_semi or left_anti.
 
-    A lookup within the broadcast threshold is broadcast, so the facts are not shuffled at all. If both
-    sides are beyond it, the join is salted. Materialize a lookup that multiplies its input rows before
-    passing it here, so that its size is measured and not estimated.
+    A lookup within the broadcast threshold is broadcast, so the facts are not shuffled at all. With a
+    larger one, every key that has more than `rows_per_slice` facts is salted. Pass a lower number when
+    each fact brings a lot of work or output. The result is always that of the plain join.
+
+    Materialize a lookup that multiplies its input rows before passing it here, so that its size is
+    measured and not estimated.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup join cannot be of type {how!r}.")
+    keys = list(keys)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    if fits_broadcast(facts):
-        return facts.join(lookup, list(keys), how)
-    return _salted_join(facts, lookup, list(keys), how, rows_per_slice)
+        return facts.join(F.broadcast(lookup), keys, how)
+    if estimated_bytes(facts) > rows_per_slice * _TYPICAL_ROW_BYTES:
+        hot_keys = _hot_keys(facts, keys, rows_per_slice)
+        if hot_keys.num_rows:
+            schema = facts.select(*keys).schema.add("_slices", "long")
+            return _salted_join(facts, lookup, keys, how, facts.sparkSession.createDataFrame(hot_keys, schema))
+    return facts.join(lookup, keys, how)
+
+
+def _hot_keys(facts: DataFrame, keys: list[str], rows_per_slice: int) -> pa.Table:
+    """Return at most `HEAVIEST_KEYS` keys that outgrow one slice, with the number of `_slices` that each needs.
 
+    Keys are counted in a sample. A wrong count only makes slices uneven, and never changes the result.
+    """
+    fraction = min(1.0, _SAMPLED_PER_SLICE / rows_per_slice)
+    counts = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+    heaviest = counts.filter(F.col("_rows") > rows_per_slice).orderBy(F.desc("_rows")).limit(HEAVIEST_KEYS)
+    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(4 * task_count(facts.sparkSession)))
+    return heaviest.select(*keys, slices.alias("_slices")).toArrow()
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_slice: int) -> DataFrame:
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
     """Cut each hot key's facts into slices, and copy its lookup rows to every slice."""
-    hot = _hot_keys(facts, keys, rows_per_slice)
-    if hot.isEmpty():
-        return facts.join(lookup, keys, how)
 
-    def with_salt(side, salt):
-        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_slices")
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_slices")
 
     slices = F.coalesce("_slices", F.lit(1))
     # The salt comes from the row's own values, so a retried task sends each row to the same slice.
     salted = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), slices))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:
-    """Return at most `HEAVIEST_KEYS` keys that outgrow one slice, with the number of slices that each needs."""
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > rows_per_slice)
-    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(4 * task_count(facts.sparkSession)))
-    return materialize(counts.orderBy(F.desc("_rows")).limit(HEAVIEST_KEYS).select(*keys, slices.alias("_slices")))
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """Read the threshold in bytes from a setting such as 10485760b, 64MB or -1."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    number = setting.rstrip("kmgtp")
+    return int(number) * _SIZE_UNITS[setting.removeprefix(number)]

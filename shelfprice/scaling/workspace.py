@@ -8,13 +8,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+from shelfprice.storage import OwnFolder
 
-
-def hadoop_path(spark: SparkSession, path: str):
-    """Return the Hadoop file system that serves `path`, and the path as Hadoop names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+_scratch_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,32 +33,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
     """Gather the tables materialized inside the block in a new folder, and remove that folder at its end."""
-    folder = new_folder(spark, "scratch")
+    folder = OwnFolder(spark, new_folder(spark, "scratch"))
     token = _scratch_folder.set(folder)
     try:
         yield
     finally:
         _scratch_folder.reset(token)
-        file_system, location = hadoop_path(spark, folder)
-        file_system.delete(location, True)
+        folder.remove()
 
 
 def scratch_path(spark: SparkSession) -> str:
     """Return an unused path that lasts until the enclosing `scratch` block ends, or else the application."""
-    if folder := _scratch_folder.get():
-        return f"{folder}/{uuid.uuid4().hex}"
-    path = new_folder(spark, "scratch")
-    file_system, location = hadoop_path(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return f"{path}/table"
+    folder = _scratch_folder.get()
+    if folder is None:
+        folder = OwnFolder(spark, new_folder(spark, "scratch"))
+        folder.remove_at_exit()
+    return f"{folder.path}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `df` once into a scratch Parquet table and return a scan of it.
 
     This cuts the lineage like a checkpoint. Unlike one, it keeps column pruning and tells the
-    planner the table's real size, so that joins with it are planned on facts.
+    planner the table's real size, so that joins with it need not rely on an estimate.
     """
     spark = df.sparkSession
     path = scratch_path(spark)

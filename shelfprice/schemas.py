@@ -5,6 +5,8 @@ and one of its banners (store brands). Barcodes are text, since leading zeros ma
 carry no zone and hold UTC.
 """
 
+from collections.abc import Iterable
+
 CHAIN = "id_comercio"
 BANNER = "id_bandera"
 BARCODE = "id_producto"
@@ -22,6 +24,8 @@ STORE_FIELDS = [*STORE, *STORE_TEXTS]
 PRODUCT_KEY = [BARCODE, *STORE]
 PRODUCT_VALUES = [PRICE, DESCRIPTION, BRAND]
 PRODUCT_FIELDS = [*STORE, BARCODE, *PRODUCT_VALUES]
+# Raw rows that agree in these are copies of one record.
+RECORD_ID = ["source_file", "row_no"]
 
 PRICE_TYPE = "decimal(10,2)"
 MEDIAN_TYPE = "decimal(11,3)"
@@ -45,3 +49,8 @@ TABLES = {
     "barcode_requests": f"request_id bigint, {_LOG_TIMES}, client_id bigint, codigo_barras string",
     "search_requests": f"search_id bigint, {_LOG_TIMES}, termino string, limite int",
 }
+
+
+def count_columns(names: Iterable[str]) -> str:
+    """Return the schema of columns that hold counts."""
+    return ", ".join(f"{name} bigint" for name in names)

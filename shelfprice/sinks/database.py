@@ -3,13 +3,16 @@
 import uuid
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.sources.files import qualified
+from shelfprice.storage import qualified
 
-URL_SETTING = "spark.shelfprice.jdbc.url"
+_SETTINGS_PREFIX = "spark.shelfprice.jdbc."
+URL_SETTING = f"{_SETTINGS_PREFIX}url"
 
 _LOAD_ATTEMPTS = 3
+_ROWS_PER_TRIP = 10_000
 
 
 class Database:
@@ -21,6 +24,21 @@ class Database:
         self.connections = connections
         self.options = options
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Database":
+        """Return the database that the session names in `URL_SETTING`.
+
+        Other settings under `spark.shelfprice.jdbc.`, such as user and password, become its options.
+        """
+        options = {
+            name.removeprefix(_SETTINGS_PREFIX): spark.conf.get(name)
+            for name in spark.conf.getAll
+            if name.startswith(_SETTINGS_PREFIX)
+        }
+        if "url" not in options:
+            raise ValueError(f"Set {URL_SETTING} to the JDBC URL of the database.")
+        return cls(spark, **options)
+
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """Return a Derby database in `folder`. It needs no server, but only this process sees it."""
@@ -34,57 +52,74 @@ class Database:
         """Replace the contents of the named tables, creating them if absent.
 
         Executors fill staging tables in parallel, and one transaction then moves everything over.
-        Readers never see a part of a load, and the tables keep their indexes and grants.
+        Readers never see a part of a load, and existing tables keep their indexes and grants.
         """
-        staging = {}
+        staging = {name: f"{name}_load_{uuid.uuid4().hex[:8]}" for name in tables}
         try:
             for name, rows in tables.items():
-                self._append(rows.limit(0), name)
-                staging[name] = f"{name}_load_{uuid.uuid4().hex[:8]}"
                 self._stage(rows, staging[name])
-            self._transact(
-                statement
-                for name, staged in staging.items()
-                for statement in (f"DELETE FROM {name}", f"INSERT INTO {name} SELECT * FROM {staged}")
-            )
+            self._transact(self._takeover(staging))
         finally:
-            self._transact(f"DROP TABLE {staged}" for staged in staging.values())
+            self._transact([f"DROP TABLE {staged}" for staged in staging.values() if self.has_table(staged)])
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, over several connections if `split_by` names an integer column to divide it by."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.options)
-        rows = reader.load(dbtable=table)
-        if split_by is None:
-            return rows
-        bounds = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}) bounds'
-        low, high = reader.load(dbtable=bounds).first()
-        if low is None:
-            return rows
-        return reader.load(
-            dbtable=table, partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections
+        reader = self.spark.read.format("jdbc").options(
+            url=self.url,
+            fetchsize=_ROWS_PER_TRIP,
+            # Derby keeps unbounded text as CLOB, which it cannot compare.
+            pushDownPredicate=not self._is_derby,
+            **self.options,
         )
+        if split_by is not None:
+            bounds = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}) bounds'
+            low, high = reader.load(dbtable=bounds).first()
+            if low is not None:
+                reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+        return reader.load(dbtable=table, numPartitions=self.connections)
+
+    def has_table(self, table: str) -> bool:
+        """Tell whether a table of this name can be read."""
+        try:
+            self.read(table)
+        except Py4JJavaError:
+            return False
+        return True
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     def _stage(self, rows: DataFrame, table: str) -> None:
         """Load a staging table. A task lost just after it committed inserts its rows twice, so the count is checked."""
         expected = rows.count()
+        writer = rows.write.format("jdbc").options(url=self.url, batchsize=_ROWS_PER_TRIP, **self.options)
         for _ in range(_LOAD_ATTEMPTS):
-            self._append(rows, table)
+            writer.save(mode="append", dbtable=table, numPartitions=self.connections)
             if self.read(f"(SELECT COUNT(*) AS total FROM {table}) counted").first()[0] == expected:
                 return
             self._transact([f"TRUNCATE TABLE {table}"])
         raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it.")
 
-    def _append(self, rows: DataFrame, table: str) -> None:
-        writer = rows.write.format("jdbc").options(url=self.url, batchsize=10_000, **self.options)
-        writer.save(mode="append", dbtable=table, numPartitions=self.connections)
+    def _takeover(self, staging: Mapping[str, str]) -> list[str]:
+        """Return the statements that put staged rows in service. A table that is new is just renamed.
+
+        Tables are emptied last to first and filled first to last, so a foreign key may point to an earlier one.
+        """
+        existing = [name for name in staging if self.has_table(name)]
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        return [
+            *(f"DELETE FROM {name}" for name in reversed(existing)),
+            *(f"INSERT INTO {name} SELECT * FROM {staging[name]}" for name in existing),
+            *(rename.format(staged, name) for name, staged in staging.items() if name not in existing),
+        ]
 
     def _transact(self, statements: Iterable[str]) -> None:
         """Run SQL statements as one transaction."""
-        jvm = self.spark._jvm
-        settings = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
-            self.url, "unused", jvm.PythonUtils.toScalaMap(self.options)
-        )
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(settings).apply(-1)
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.options)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
             for statement in statements:

@@ -7,28 +7,26 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfprice.scaling.workspace import hadoop_path
-from shelfprice.sources.files import locate, qualified
+from shelfprice.storage import create_folder, locate, qualified
 
 
 def land_files(deliveries: DataFrame, id_column: str, file_name: str, folder: str) -> None:
     """Write each row's `content` to `<folder>/<id_column>=<id>/<file_name>`, from the task that reads the row."""
-    spark = deliveries.sparkSession
-    uri = qualified(spark, folder)
-    file_system, location = hadoop_path(spark, uri)
-    file_system.mkdirs(location)
+    uri = qualified(deliveries.sparkSession, folder)
+    create_folder(deliveries.sparkSession, uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = locate(uri)
+        file_system, root = locate(uri)
         for batch in batches:
             for number, content in zip(*batch.columns):
                 parent = posixpath.join(root, f"{id_column}={number}")
-                storage.create_dir(parent)
+                file_system.create_dir(parent)
                 # A hidden name until the file is whole, so that a lost or repeated task does no harm.
                 unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}")
-                with storage.open_output_stream(unfinished) as file:
+                with file_system.open_output_stream(unfinished) as file:
                     file.write(content.as_buffer())
-                storage.move(unfinished, posixpath.join(parent, file_name))
+                file_system.move(unfinished, posixpath.join(parent, file_name))
             yield batch.select([id_column])
 
-    deliveries.select(id_column, "content").mapInArrow(write, f"{id_column} bigint").count()
+    landed = deliveries.select(id_column, "content").mapInArrow(write, f"{id_column} bigint")
+    landed.write.format("noop").mode("append").save()

@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.scaling.partitioning import task_count
-from shelfprice.schemas import BANNER, BARCODE, CHAIN, PRODUCT_FIELDS, PRODUCT_KEY, TABLES
+from shelfprice.schemas import BANNER, BARCODE, CHAIN, PRODUCT_FIELDS, TABLES
 
 # Within the barcode range of a row group, a Bloom filter rules out the barcodes that it lacks.
 LOOKUP_OPTIONS = {f"parquet.bloom.filter.enabled#{BARCODE}": "true", "parquet.bloom.filter.max.bytes": str(128 << 10)}
 
 
-def clustered_by_barcode(products: DataFrame, *leading: str) -> DataFrame:
-    """Arrange products so that, within each value of `leading`, every file and page covers few barcodes."""
-    order = [*leading, *PRODUCT_KEY]
-    return products.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
 def write_lookup_table(products: DataFrame, path: str) -> None:
     """Write the served price table to a new folder so that lookups by barcode or by store skip most of it.
 

@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.ranking import top_per_group
-from shelfprice.scaling.workspace import hadoop_path
 from shelfprice.sinks.layout import LOOKUP_OPTIONS
+from shelfprice.storage import OwnFolder, create_empty_file, list_names
 
 Tables = Mapping[str, DataFrame]
 
@@ -54,32 +54,29 @@ class AppendTables:
         commits = self.commits()
         sequence = int(commits[-1].version.partition("_")[0]) + 1 if commits else 1
         version = f"{sequence:010d}_{uuid.uuid4().hex[:12]}"
+        folders = {name: OwnFolder(self.spark, self._folder(name, version)) for name in self.schemas}
 
         @inheritable_thread_target(self.spark)
         def write_table(name: str) -> None:
             rows = tables[name].select(*StructType.fromDDL(self.schemas[name]).names)
-            rows.write.options(**LOOKUP_OPTIONS).partitionBy(*self.partition_by).parquet(self._folder(name, version))
+            rows.write.options(**LOOKUP_OPTIONS).partitionBy(*self.partition_by).parquet(folders[name].path)
 
         try:
             with ThreadPoolExecutor(len(self.schemas)) as pool:
                 list(pool.map(write_table, self.schemas))
         except Exception:
-            for name in self.schemas:
-                file_system, folder = hadoop_path(self.spark, self._folder(name, version))
-                file_system.delete(folder, True)
+            for folder in folders.values():
+                folder.remove()
             raise
         return version
 
     def commit(self, version: str, label: str) -> None:
         """Make a written version visible."""
-        file_system, marker = hadoop_path(self.spark, f"{self.root}/_commits/{version}.{label}")
-        file_system.createNewFile(marker)
+        create_empty_file(self.spark, f"{self.root}/_commits/{version}.{label}")
 
     def commits(self) -> list[Commit]:
         """List all commits, oldest first."""
-        file_system, folder = hadoop_path(self.spark, f"{self.root}/_commits")
-        markers = file_system.listStatus(folder) if file_system.exists(folder) else []
-        return sorted(Commit(*marker.getPath().getName().split(".", 1)) for marker in markers)
+        return sorted(Commit(*marker.split(".", 1)) for marker in list_names(self.spark, f"{self.root}/_commits"))
 
     def version_of(self, label: str) -> str | None:
         """Return the version last published under `label`, if any, so that a repeated step can be skipped."""

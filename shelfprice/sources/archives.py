@@ -20,14 +20,24 @@ from shelfprice.functions.paths import dated_folder, file_name, path_id, zip_cha
 from shelfprice.rules import ALLOWED_CHAINS, PRODUCTS_FILE, STORES_FILE
 from shelfprice.scaling.partitioning import spread
 from shelfprice.schemas import CHAIN
-from shelfprice.sources.csv_files import BLOCK_COLUMNS, first_blocks, read_blocks, status_block
-from shelfprice.sources.files import list_files, read_files
+from shelfprice.sources.csv_files import BLOCK_COLUMNS, first_blocks, read_blocks, status_block, with_header_names
+from shelfprice.sources.files import READ_BYTES, SizedRow, list_files, read_files
 
 INNER_ZIP = ["archive_id", "member"]
 
 _IN_MEMORY_BYTES = 64 << 20
 # What a damaged, encrypted or unsupported ZIP makes the standard library raise.
-_DAMAGE = (BadZipFile, EOFError, OSError, OverflowError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
+_DAMAGE = (
+    BadZipFile,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+    lzma.LZMAError,
+    struct.error,
+    zlib.error,
+)
 
 
 def find_archives(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -97,7 +107,7 @@ def unpack(opened: DataFrame, names: Sequence[str] = (PRODUCTS_FILE, STORES_FILE
     members = opened.select("archive_id", *location, F.inline("members")).filter("role = 'selected'")
     inner_zips = spread(members.select(*INNER_ZIP, *location, "content"), *INNER_ZIP)
 
-    def read(stream: BinaryIO, row: dict) -> Iterator[tuple[dict, int]]:
+    def read(stream: BinaryIO, row: dict) -> Iterator[SizedRow]:
         inner = _intact_zip(_open_member(ZipFile(stream), row["member"]) if location else stream)
         for name in names:
             for block, size in _csv_blocks(inner, name):
@@ -105,7 +115,8 @@ def unpack(opened: DataFrame, names: Sequence[str] = (PRODUCTS_FILE, STORES_FILE
                 if not records:
                     break
 
-    return read_files(inner_zips, read, f"csv_name string, csv_path string, {BLOCK_COLUMNS}").drop(*location)
+    blocks = read_files(inner_zips, read, f"csv_name string, csv_path string, {BLOCK_COLUMNS}")
+    return with_header_names(blocks.drop(*location))
 
 
 def blocks_of(blocks: DataFrame, name: str) -> DataFrame:
@@ -137,7 +148,7 @@ def _with_role(entry: Column, folder: Column, allowed_chains: Sequence[int]) ->
     )
 
 
-def _list_archive(stream: BinaryIO, row: dict) -> Iterator[tuple[dict, int]]:
+def _list_archive(stream: BinaryIO, row: dict) -> Iterator[SizedRow]:
     """Yield an archive's entries. Inner ZIPs bring their bytes along only if no path leads back to them."""
     archive = _intact_zip(stream)
     if archive is None:
@@ -156,7 +167,7 @@ def _intact_zip(stream: BinaryIO) -> ZipFile | None:
         for info in archive.infolist():
             if not info.is_dir():
                 with archive.open(info) as member:
-                    while member.read(1 << 20):
+                    while member.read(READ_BYTES):
                         pass
     except _DAMAGE:
         return None
@@ -169,7 +180,7 @@ def _open_member(archive: ZipFile, path: str) -> BinaryIO:
     return io.BytesIO(archive.read(path)) if is_small else archive.open(path)
 
 
-def _csv_blocks(inner: ZipFile | None, name: str) -> Iterator[tuple[dict, int]]:
+def _csv_blocks(inner: ZipFile | None, name: str) -> Iterator[SizedRow]:
     """Yield the blocks of the file called `name` that lies under the fewest folders, then comes first by path."""
     if inner is None:
         yield status_block("corrupt"), 0

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from shelfprice.functions.delimited import chain_column, column_index, split_fields
 from shelfprice.functions.parsing import empty_to_null
 from shelfprice.functions.paths import file_name, path_id
+from shelfprice.scaling.partitioning import with_columns_once
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BRAND, CHAIN, PRODUCT_FIELDS, STORE_FIELDS
-from shelfprice.sources.files import list_files, read_files
+from shelfprice.sources.files import READ_BYTES, SizedRow, list_files, read_files
 
 BLOCK_CHARS = 128 << 10
 BLOCK_COLUMNS = "status string, header string, first_row_no bigint, records array<string>"
 
+# Row groups this small let several tasks share the blocks of one large file.
+_BLOCK_TABLE_OPTIONS = {"parquet.block.size": str(4 << 20), "parquet.enable.dictionary": "false"}
 # A record runs to the end of its line, or further while a quote opened at the start of a field is unclosed.
 _RECORD = re.compile(r'(?:[^"\n]+|(?<![^|\n])"[^"]*(?:""[^"]*)*"?|")+')
 
@@ -40,17 +43,23 @@ def uploads_named(uploads: DataFrame, name: str) -> DataFrame:
 
 
 def csv_blocks(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Cut every file of a file table into blocks. See `read_blocks`."""
-    return read_files(files, lambda stream, _: read_blocks(stream, block_chars), BLOCK_COLUMNS)
+    """Cut every file of a file table into blocks. See `read_blocks` and `with_header_names`."""
+    return with_header_names(read_files(files, lambda stream, _: read_blocks(stream, block_chars), BLOCK_COLUMNS))
+
+
+def with_header_names(blocks: DataFrame) -> DataFrame:
+    """Add the column `names` in each block's header, and the `chain_column` among them, which may be null."""
+    named = with_columns_once(blocks, {"names": split_fields(F.col("header"))})
+    return named.withColumn("chain_column", chain_column(F.col("names")))
 
 
 def keep_blocks(blocks: DataFrame) -> DataFrame:
-    """Materialize blocks for several readers, in row groups small enough to share a large file among tasks."""
-    return materialize(blocks, {"parquet.block.size": str(4 << 20), "parquet.enable.dictionary": "false"})
+    """Materialize blocks that several steps are going to read."""
+    return materialize(blocks, _BLOCK_TABLE_OPTIONS)
 
 
 def first_blocks(blocks: DataFrame) -> DataFrame:
-    """Return one row per file, with its `status` and `header` but no records."""
+    """Return one row per file, with its `status` and header but no records."""
     return blocks.filter("first_row_no = 1").drop("first_row_no", "records")
 
 
@@ -59,9 +68,8 @@ def product_records(blocks: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
     A file without a chain column gives no records.
     """
-    names = split_fields(F.col("header"))
-    headers = {field: F.lit(field) for field in PRODUCT_FIELDS} | {CHAIN: chain_column(names)}
-    records = _bound_records(blocks.filter(headers[CHAIN].isNotNull()), file_key, headers)
+    headers = {field: F.lit(field) for field in PRODUCT_FIELDS} | {CHAIN: F.col("chain_column")}
+    records = _bound_records(blocks.filter(F.col("chain_column").isNotNull()), file_key, headers)
     return records.select(*file_key, "row_no", *(empty_to_null(F.col(field)).alias(field) for field in PRODUCT_FIELDS))
 
 
@@ -77,25 +85,16 @@ def store_records(blocks: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
 def header_layouts(blocks: DataFrame) -> DataFrame:
     """Summarize the headers of product uploads: how common each is, its chain column and the columns it lacks."""
-    files = first_blocks(blocks).filter(F.col("header") != "").withColumn("names", split_fields(F.col("header")))
+    files = first_blocks(blocks).filter(F.col("header") != "")
     layouts = files.groupBy(F.array_join("names", "|").alias("header")).agg(
         F.count("*").alias("files"),
         F.min("file_id").alias("first_file_id"),
         F.min_by("names", "file_id").alias("names"),
+        F.min_by("chain_column", "file_id").alias("chain_column"),
     )
-    chain = chain_column(F.col("names"))
     missing = F.array_except(F.lit([field for field in PRODUCT_FIELDS if field != CHAIN]), "names")
-    complete = chain.isNotNull() & (F.size(F.array_remove(missing, BRAND)) == 0)
-    return layouts.withColumns({"chain_column": chain, "missing_columns": missing, "complete": complete}).drop("names")
-
-
-def _bound_records(blocks: DataFrame, file_key: Sequence[str], headers: Mapping[str, Column]) -> DataFrame:
-    """Explode blocks into records, and take each field from the column that `headers` names for it."""
-    named = blocks.withColumn("names", split_fields(F.col("header")))
-    indexes = F.struct(*(column_index(F.col("names"), header).alias(field) for field, header in headers.items()))
-    bound = named.withColumn("indexes", indexes).select(*file_key, "indexes", "first_row_no", F.posexplode("records"))
-    records = bound.withColumns({"row_no": F.col("first_row_no") + F.col("pos"), "fields": split_fields(F.col("col"))})
-    return records.withColumns({field: F.get("fields", F.col("indexes")[field]) for field in headers})
+    complete = F.col("chain_column").isNotNull() & (F.size(F.array_remove(missing, BRAND)) == 0)
+    return layouts.withColumns({"missing_columns": missing, "complete": complete}).drop("names")
 
 
 def status_block(status: str) -> dict:
@@ -103,7 +102,7 @@ def status_block(status: str) -> dict:
     return {"status": status, "first_row_no": 1}
 
 
-def read_blocks(stream: BinaryIO, block_chars: int = BLOCK_CHARS) -> Iterator[tuple[dict, int]]:
+def read_blocks(stream: BinaryIO, block_chars: int = BLOCK_CHARS) -> Iterator[SizedRow]:
     """Yield the blocks of one seekable CSV file, each with its size.
 
     Every file gives exactly one block whose `first_row_no` is 1. Its `status` is ok, or bad_encoding
@@ -124,10 +123,24 @@ def read_blocks(stream: BinaryIO, block_chars: int = BLOCK_CHARS) -> Iterator[tu
         yield status_block("ok") | {"header": header}, 0
 
 
+def _bound_records(blocks: DataFrame, file_key: Sequence[str], headers: Mapping[str, Column]) -> DataFrame:
+    """Explode blocks into records, and take each field from the column that `headers` names for it."""
+    indexes = F.struct(*(column_index(F.col("names"), header).alias(field) for field, header in headers.items()))
+    records = blocks.withColumn("indexes", indexes).select(
+        *file_key, "indexes", "first_row_no", F.posexplode("records").alias("offset", "record")
+    )
+    split = records.withColumns(
+        {"row_no": F.col("first_row_no") + F.col("offset"), "fields": split_fields(F.col("record"))}
+    )
+    return split.withColumns({field: F.get("fields", F.col("indexes")[field]) for field in headers})
+
+
 def _is_utf8(stream: BinaryIO) -> bool:
+    decoder = codecs.getincrementaldecoder("utf-8")()
     try:
-        for _ in codecs.iterdecode(iter(lambda: stream.read(1 << 20), b""), "utf-8"):
-            pass
+        while chunk := stream.read(READ_BYTES):
+            decoder.decode(chunk)
+        decoder.decode(b"", final=True)
     except UnicodeDecodeError:
         return False
     return True

@@ -7,8 +7,8 @@ named by path are streamed by the task that needs them, so they may be of any si
 import io
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,13 +18,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfprice.scaling.partitioning import spread
-from shelfprice.scaling.workspace import hadoop_path
+from shelfprice.storage import locate, qualified
 
-_READ_BYTES = 1 << 20
+READ_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
+_ROW_OVERHEAD_BYTES = 1 << 10
 
-# Takes an open file and its row, and yields output rows, each with its rough size in bytes.
-FileReader = Callable[[BinaryIO, dict], Iterator[tuple[dict, int]]]
+# An output row of a file reader, with its rough size in bytes.
+SizedRow = tuple[dict, int]
+# Takes an open file and its row of the file table.
+FileReader = Callable[[BinaryIO, dict], Iterator[SizedRow]]
 
 
 class StorageError(Exception):
@@ -53,49 +56,43 @@ class _StoredFile(io.RawIOBase):
             raise StorageError(str(error)) from error
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """Return `path` as a full URI, which means the same on every executor."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Return the file system that serves a `qualified` URI inside a task, and the path within it."""
-    scheme, rest = uri.split(":", 1)
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Return a file table of `paths` and everything below them, hidden files aside.
 
     Spark's binaryFile source leaves out empty files, but an empty delivery has to be reported. So the
-    entries of each path are listed here, and tasks share out the folders among them.
+    top level of each path is listed first, and tasks then share out the folders found there.
     """
-    roots = F.lit([qualified(spark, path) for path in paths]).cast("array<string>")
-    entries = spark.range(1, numPartitions=1).select(F.explode(roots).alias("path"), F.lit(False).alias("is_file"))
-    entries = entries.mapInArrow(lambda batches: _list_entries(batches, recursive=False), entries.schema)
-    entries = spread(entries, "path").mapInArrow(lambda batches: _list_entries(batches, recursive=True), entries.schema)
+    uris = F.lit([qualified(spark, path) for path in paths]).cast("array<string>")
+    roots = spark.range(1, numPartitions=1).select(F.explode(uris).alias("path"), F.lit(False).alias("is_file"))
+    top_level = roots.mapInArrow(partial(_list_entries, recursive=False), roots.schema)
+    entries = spread(top_level, "path").mapInArrow(partial(_list_entries, recursive=True), roots.schema)
     return spread(entries.filter("is_file").select("path"), "path").distinct()
 
 
 def read_files(files: DataFrame, reader: FileReader, columns: str) -> DataFrame:
-    """Run `reader` over every file of a file table. Its `columns` take the place of `content`."""
-    kept = files.drop("content").schema
-    schema = StructType([*kept, *StructType.fromDDL(columns)])
+    """Run `reader` over every file of a file table. Its `columns` take the place of `content`.
+
+    Rows are handed back in batches of bounded size, however large a file is.
+    """
+    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
+    def output_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[SizedRow]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                with _open(file.pop("content", None), file.get("path")) as stream:
+                    yield from ((file | row, size) for row, size in reader(stream, file))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, pending_bytes = [], 0
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            with _open(file.pop("content", None), file.get("path")) as stream:
-                for row, size in reader(stream, file):
-                    rows.append(file | row)
-                    pending_bytes += size + 1024
-                    if pending_bytes >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, pending_bytes = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        pending, pending_bytes = [], 0
+        for row, size in output_rows(batches):
+            pending.append(row)
+            pending_bytes += size + _ROW_OVERHEAD_BYTES
+            if pending_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                pending, pending_bytes = [], 0
+        if pending:
+            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return files.mapInArrow(read, schema)
 
@@ -107,8 +104,8 @@ def _open(content: bytes | None, uri: str | None) -> Iterator[BinaryIO]:
         return
     file_system, path = locate(uri)
     with file_system.open_input_file(path) as file:
-        is_small = file.size() <= _READ_BYTES
-        yield io.BytesIO(file.read()) if is_small else io.BufferedReader(_StoredFile(file), _READ_BYTES)
+        is_small = file.size() <= READ_BYTES
+        yield io.BytesIO(file.read()) if is_small else io.BufferedReader(_StoredFile(file), READ_BYTES)
 
 
 def _list_entries(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:

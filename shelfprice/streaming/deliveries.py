@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.jobs.ingest import ArchiveLoad
+from shelfprice.jobs.archive_load import ArchiveLoad
 from shelfprice.jobs.refresh import serve, served_tables, snapshot_date
 from shelfprice.jobs.staging import upload_staging, validate_uploads
 from shelfprice.operators.stores import accepted_stores, last_record
@@ -67,7 +67,8 @@ class StoreUploads(UpsertJob):
     """Keeps a store table current from uploaded store files. The record that landed last wins, whenever it is read."""
 
     def __init__(self, spark: SparkSession, target: str, allowed_chains: Sequence[int] = ALLOWED_CHAINS):
-        super().__init__(KeyedTables(spark, target, {"stores": f"{STORE_SCHEMA}, file_id bigint, accepted bigint"}, STORE))
+        schemas = {"stores": f"{STORE_SCHEMA}, file_id bigint, accepted bigint"}
+        super().__init__(KeyedTables(spark, target, schemas, STORE))
         self.allowed_chains = allowed_chains
 
     def transform(self, stream: DataFrame) -> DataFrame:

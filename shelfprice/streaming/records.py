@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.times import floor_time
 from shelfprice.operators.catalog import latest_cheapest
-from shelfprice.operators.history import price_jumps
+from shelfprice.operators.price_moves import price_jumps
 from shelfprice.operators.validation import check_records, storable_records
 from shelfprice.rules import ALLOWED_CHAINS
 from shelfprice.schemas import PRICE, PRICE_TYPE, PRODUCT_KEY, PRODUCT_KEY_SCHEMA, PRODUCT_SCHEMA

@@ -65,7 +65,8 @@ class TrendingBarcodes(StreamJob):
         changed = materialize(batch)
         windows = changed.select("window_start").distinct()
         standing = self.result().join(windows, "window_start", "left_semi").drop("place")
-        counts = standing.unionByName(changed).groupBy("window_start", "codigo_barras").agg(F.max("requests").alias("requests"))
+        contenders = standing.unionByName(changed)
+        counts = contenders.groupBy("window_start", "codigo_barras").agg(F.max("requests").alias("requests"))
         leaders = top_per_group(counts, ["window_start"], [F.desc("requests"), "codigo_barras"], self.top)
         self.tables.publish({"windows": windows, "leaders": leaders}, label)
         self.tables.compact(beyond=MAX_VERSIONS)

@@ -8,9 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelfprice.operators import baskets, similarity, store_pairs, word_search
+from shelfprice.models.price_levels import price_levels
+from shelfprice.operators import baskets, search, similarity, spelling, store_pairs
 from shelfprice.operators.comparison import store_prices
-from shelfprice.plans import comparisons
+from shelfprice.plans import comparisons, lookups, lookups_sql
 from shelfprice.plans.shared_sql import STORE_PRICES
 from shelfprice.sources.tables import read_served, read_table
 from tests.support.builders import june, served_products, table
@@ -71,7 +72,7 @@ def test_price_levels_of_separate_and_barely_connected_stores(spark, dense_limit
     rng = random.Random(8)
     shared = [(1, 2)] * 40 + [(2, 3), (3, 4), (1, 2, 3), (7, 8), (7, 8), (9,), (1,)]
     prices = [(9, banner, str(code), rng.uniform(1, 50)) for code, banners in enumerate(shared) for banner in banners]
-    levels = store_pairs.price_levels(spark.createDataFrame(prices, PRICE_COLUMNS), dense_limit)
+    levels = price_levels(spark.createDataFrame(prices, PRICE_COLUMNS), dense_limit)
     assert_same_rows(levels, least_squares_levels(prices))
 
 
@@ -81,6 +82,13 @@ def test_pair_totals_do_not_depend_on_the_size_of_the_matrices(spark, awkward_di
     assert_same_rows(comparisons.store_pair_comparison(spark, awkward_dir), whole)
 
 
+def test_trying_the_most_available_products_first_changes_no_answer(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(search, "TIER_SHARES", (0.05, 0.4))
+    monkeypatch.setattr(search, "SMALLEST_TIER", 1)
+    expected = run_sql(data_dir, lookups_sql.ANSWER_SEARCH_REQUESTS)[1]
+    assert_same_rows(lookups.answer_search_requests(spark, data_dir), expected)
+
+
 def mutated(rng, items, alphabet, edits):
     items = list(items)
     for _ in range(edits):
@@ -125,4 +133,4 @@ def test_suggestions_miss_no_word_of_any_length(spark):
         expected.append((word, 1, nearest, distance, 1) if distance <= 2 else (word, 1, None, None, None))
     products = served_products(spark, [(9, 1, "7", 1, word) for word in vocabulary])
     requests = table(spark, "search_requests", [(number, june(1), june(1), word, 0) for number, word in enumerate(typed)])
-    assert_same_rows(word_search.suggest_words(products, requests), expected)
+    assert_same_rows(spelling.suggest_words(products, requests), expected)

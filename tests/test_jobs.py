@@ -9,9 +9,11 @@ import pytest
 
 from shelfprice.cli import main
 from shelfprice.jobs import daily, staging, upserts
-from shelfprice.jobs.ingest import ingest, ingested_tables
+from shelfprice.jobs.ingest import ingest, ingested_tables, read_ingested
 from shelfprice.jobs.refresh import refresh_market, served_tables
+from shelfprice.plans.registry import all_queries
 from shelfprice.scaling.workspace import shared_folder
+from shelfprice.sinks.database import URL_SETTING, Database
 from tests.support.awkward_tables import write_table
 from tests.support.builders import PRODUCT_HEADER, chain_zip, daily_archive, june, raw_rows, table, zipped
 from tests.support.frames import plan_of, rows_of
@@ -42,7 +44,10 @@ def test_ingest_reports_problems_and_loads_the_rest(spark, tmp_path, target):
     before = set(os.listdir(shared_folder(spark)))
 
     summary = ingest(spark, paths, target)
-    assert rows_of(summary.drop("archive_id", "path")) == [(False, 0, 0, 0, 0, 0, 0, 0), (True, 3, 1, 2, 2, 1, 2, 1)]
+    assert rows_of(summary.drop("archive_id", "path")) == [
+        (None, False, 0, 0, 0, 0, 0, 0, 0),
+        ("2025-06-01", True, 3, 1, 2, 2, 1, 2, 1),
+    ]
     tables = ingested_tables(spark, target)
     problems = tables.read("inner_zips").select("products_status", "quarantined", "sin_id_producto")
     assert rows_of(problems) == [("corrupt", False, 0), ("ok", False, 1), ("ok", True, 0)]
@@ -54,6 +59,26 @@ def test_ingest_reports_problems_and_loads_the_rest(spark, tmp_path, target):
     assert tables.read("stores").count() == 0
 
 
+def test_without_quarantine_only_the_unstorable_record_is_lost(spark, tmp_path, target):
+    (tmp_path / "feed.zip").write_bytes(daily_archive("2025-06-01", ["9|1|7|5|a|", "9|1|8|1e9|a|", "9|1||5|a|"]))
+    summary = ingest(spark, [str(tmp_path / "feed.zip")], target, quarantine=False)
+    assert rows_of(summary.select("rows_staged", "rows_rejected", "products")) == [(1, 2, 1)]
+    products, _ = read_ingested(spark, target)
+    assert rows_of(products.select(*PRICES)) == [("7", 5)]
+
+
+def test_the_newest_ingested_archive_is_published_to_a_database_and_looked_up(spark, tmp_path, target, setting, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.zip").write_bytes(daily_archive("2025-06-02", ["9|1|7|12|yerba|"]))
+    (tmp_path / "in" / "b.zip").write_bytes(daily_archive("2025-06-01", ["9|1|7|10|yerba|"]))
+    setting(URL_SETTING, Database.embedded(spark, str(tmp_path / "database")).url)
+    assert main(["ingest", str(tmp_path / "in"), "--target", target]) == 0
+    assert main(["publish", "--ingested", target]) == 0
+    capsys.readouterr()
+    assert main(["lookup", "7", "--database"]) == 0
+    assert json.loads(capsys.readouterr().out)["comercios"][0]["precio_producto"] == "$12"
+
+
 def test_refresh_keeps_serving_through_failed_runs(spark, tmp_path, target):
     rows = [
         (1, 5, "domingo", june(1, 11), daily_archive("2025-06-01", ["9|1|7|10|a|", "9|1|8|10|b|"])),
@@ -145,3 +170,17 @@ def test_watching_a_folder_then_looking_up_and_searching(spark, tmp_path, target
 def test_any_query_runs_by_name(spark, awkward_dir, target):
     assert main(["query", "barcode_audit", awkward_dir, "--output", target]) == 0
     assert spark.read.parquet(target).filter("status = 'valid'").count() == 3
+
+
+def test_a_query_publishes_to_the_target_that_it_is_given(spark, awkward_dir, target):
+    assert main(["query", "file_quarantine", awkward_dir, "--target", target]) == 0
+    assert rows_of(spark.read.parquet(target).select("quarantined").distinct()) == [(True,)]
+    with pytest.raises(SystemExit, match="takes no --target"):
+        main(["query", "price_summary", awkward_dir, "--target", target])
+
+
+def test_every_query_is_listed_and_documented(capsys):
+    assert main(["list"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in readme] == []
