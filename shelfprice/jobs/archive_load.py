@@ -14,7 +14,7 @@ from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import PRODUCT_FIELDS, PRODUCT_KEY
 from shelfprice.sources.archives import INNER_ZIP, blocks_of, open_archives, unpack, zip_status
-from shelfprice.sources.csv_files import first_blocks, keep_blocks, product_records, store_records
+from shelfprice.sources.csv_files import first_blocks, product_records, store_records
 
 SUMMARY_COUNTS = (
     "zips_selected",
@@ -44,7 +44,7 @@ class ArchiveLoad:
         cls, archives: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS, quarantine: bool = True
     ) -> "ArchiveLoad":
         """Open a file table of archives."""
-        return cls(materialize(open_archives(archives, allowed_chains)), allowed_chains, quarantine)
+        return cls(materialize(open_archives(archives, allowed_chains), large_rows=True), allowed_chains, quarantine)
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -91,7 +91,7 @@ class ArchiveLoad:
         """Both CSV files of every selected inner ZIP. Store records have their own column, to be read alone."""
         is_store_file, records = F.col("csv_name") == STORES_FILE, F.col("records")
         apart = {"records": F.when(~is_store_file, records), "store_records": F.when(is_store_file, records)}
-        return keep_blocks(unpack(self.opened).withColumns(apart))
+        return materialize(unpack(self.opened).withColumns(apart), large_rows=True)
 
     @cached_property
     def _condensed(self) -> DataFrame:

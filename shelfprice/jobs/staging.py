@@ -12,7 +12,7 @@ from shelfprice.scaling.workspace import materialize, scratch
 from shelfprice.schemas import BARCODE, PRICE, PRODUCT_SCHEMA, count_columns
 from shelfprice.sinks.exports import write_clean_csv
 from shelfprice.sinks.versioned import AppendTables, Tables
-from shelfprice.sources.csv_files import csv_blocks, first_blocks, keep_blocks, product_records, uploads_named
+from shelfprice.sources.csv_files import csv_blocks, first_blocks, product_records, uploads_named
 
 
 def record_staging(spark: SparkSession, target: str) -> AppendTables:
@@ -43,7 +43,7 @@ def validate_uploads(uploads: DataFrame, allowed_chains: Sequence[int] = ALLOWED
 
     A file's `status` is bad_encoding, no_chain_column, quarantined, no_valid_rows or loaded.
     """
-    blocks = keep_blocks(csv_blocks(uploads_named(uploads, PRODUCTS_FILE)))
+    blocks = materialize(csv_blocks(uploads_named(uploads, PRODUCTS_FILE)), large_rows=True)
     records = product_records(blocks, ["file_id"])
     report = materialize(file_report(records, allowed_chains, ["file_id"]))
     status = (

@@ -13,6 +13,9 @@ from shelfprice.scaling.workspace import scratch
 from shelfprice.schemas import PRODUCT_KEY, PRODUCT_SCHEMA, STORE, STORE_SCHEMA
 from shelfprice.sinks.versioned import KeyedTables
 
+# Readers merge the loads as they read, so a table is compacted once it has more than this many.
+MAX_UNMERGED_LOADS = 7
+
 
 def store_table(spark: SparkSession, target: str) -> KeyedTables:
     """Open a table of `stores` that takes upserts."""
@@ -22,6 +25,7 @@ def store_table(spark: SparkSession, target: str) -> KeyedTables:
 def upsert_stores(table: KeyedTables, raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> None:
     """Insert or overwrite every store that `raw` has an accepted record for. Other stores stay."""
     table.publish({"stores": last_wins(accepted_stores(raw, allowed_chains), DELIVERY_ORDER)}, "upsert")
+    table.compact(beyond=MAX_UNMERGED_LOADS)
 
 
 def price_table(spark: SparkSession, target: str) -> KeyedTables:
@@ -41,3 +45,4 @@ def merge_prices(table: KeyedTables, raw: DataFrame, allowed_chains: Sequence[in
     with scratch(raw.sparkSession):
         latest = latest_cheapest(staged_records(raw, allowed_chains))
         table.publish({"products": latest.withColumnRenamed("feed_date", "last_feed_date")}, "merge")
+    table.compact(beyond=MAX_UNMERGED_LOADS)

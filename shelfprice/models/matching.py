@@ -1,13 +1,11 @@
 """Matching one chain's products to other chains' by text and price, for when barcodes cannot be trusted.
 
-Every spelling of a listing is filed under several keys made of its rare words, its kind, its brand and
-its pack size. Under one key only price tells listings apart, so the candidates are the other chains'
-next cheaper and next dearer listing. Sorting finds them without forming pairs. A logistic regression,
-which sees barcodes only as its labels, then picks among the candidates of all keys.
+Every spelling of a listing is filed under three keys, which combine its pack size with its word stems,
+its initials or its brand. Under one key only price tells listings apart, so the candidates are the other
+chains' next cheaper and next dearer listing. Sorting finds them without forming pairs. A logistic
+regression, which sees barcodes only as its labels, then picks among the candidates of all keys.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from shelfprice.schemas import BARCODE, BRAND, CHAIN, DESCRIPTION, PRICE
 
 # Words are compared by stems of this many letters, which survive the usual abbreviations.
 _STEM_LENGTH = 5
-_RARE_STEMS = 3
 # Prices are sorted in steps of half a percent, so a key has a bounded number of rungs however full it is.
 _STEPS_PER_LOG_UNIT = 200
 
@@ -92,30 +89,19 @@ def _spellings(products: DataFrame) -> DataFrame:
 
 def _keyed(spellings: DataFrame) -> DataFrame:
     """File every spelling under its keys, with its chain and price `step`."""
-    uses = spellings.select("spelling", F.explode("stems").alias("stem")).filter(F.length("stem") == _STEM_LENGTH)
-    counted = lookup_join(uses, materialize(uses.groupBy("stem").count()), ["stem"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "stem")))["stem"]
-    by_rarity = counted.groupBy("spelling").agg(rarest_first.alias("rare"))
-
-    kind, size, brand = F.get("stems", 0), F.col("size"), F.col("brand")
-    rare = [F.get("rare", index) for index in range(_RARE_STEMS)]
-    keys = [
-        F.xxhash64(F.sort_array("words"), size),
-        F.xxhash64(kind, size, brand),
-        F.xxhash64(kind, size),
-        F.xxhash64(kind, rare[0]),
-        *(F.xxhash64(kind, size, stem) for stem in rare),
-        *(F.xxhash64(kind, size, F.least(*stems), F.greatest(*stems)) for stems in combinations(rare, 2)),
-    ]
+    kind = F.get("stems", 0)
+    # Each key survives another kind of difference: short filler words, deep abbreviations, or a rewording.
+    long_stems = F.sort_array(F.filter("stems", lambda stem: F.length(stem) == _STEM_LENGTH))
+    initials = F.sort_array(F.transform("words", lambda word: F.left(word, F.lit(1))))
+    keys = F.array(*(F.xxhash64("size", *parts) for parts in ([long_stems], [kind, initials], [kind, "brand"])))
     step = F.zeroifnull(F.floor(F.col("log_price") * _STEPS_PER_LOG_UNIT))
-    filed = spellings.join(by_rarity, "spelling", "left")
-    return filed.select("spelling", CHAIN, step.alias("step"), F.explode(F.array_distinct(F.array(*keys))).alias("key"))
+    return spellings.select("spelling", CHAIN, step.alias("step"), F.explode(F.array_distinct(keys)).alias("key"))
 
 
 def _candidates(spellings: DataFrame) -> DataFrame:
     """Pair each spelling with the nearest in price from another chain, below and above, under each of its keys."""
     rung = ["key", "step", CHAIN]
-    keyed = materialize(_keyed(spellings))
+    keyed = _keyed(spellings)
     rungs = keyed.groupBy(*rung).agg(F.min("spelling").alias("spelling"))
 
     def nearest_rival(*order: str | Column) -> Column:
@@ -124,7 +110,7 @@ def _candidates(spellings: DataFrame) -> DataFrame:
         return F.last(at_chain_change, ignorenulls=True).over(ladder.rowsBetween(Window.unboundedPreceding, 0))
 
     rivals = F.array(nearest_rival("step", CHAIN), nearest_rival(F.desc("step"), F.desc(CHAIN)))
-    neighbours = rungs.select(*rung, rivals.alias("rivals"))
+    neighbours = materialize(rungs.select(*rung, rivals.alias("rivals")))
     pairs = lookup_join(keyed, neighbours, rung).select("spelling", F.explode("rivals")).dropna()
     return materialize(spread(pairs.toDF("own_spelling", "other_spelling"), "own_spelling").distinct())
 

@@ -88,4 +88,5 @@ def repair_prices(raw: DataFrame, factor: int = 2, allowed_chains: Sequence[int]
     catalog = daily_prices(raw, allowed_chains).withColumnRenamed("price", "catalog_price")
     price, usual = F.col("repaired_price"), F.col("catalog_price")
     plausible = (price <= usual * factor) & (usual <= price * factor)
-    return lookup_join(repaired, catalog, listing, "left").select(*repaired.columns, usual, plausible.alias("plausible"))
+    compared = lookup_join(repaired, catalog, listing, "left")
+    return compared.select(*repaired.columns, usual, plausible.alias("plausible"))

@@ -46,14 +46,15 @@ def frequent_barcodes(requests: DataFrame, share: float = 0.002) -> DataFrame:
     Each task keeps a fixed number of counters (Misra-Gries), so only those are shuffled. Their
     estimates err by less than a fifth of `share`, which leaves room on both sides of the cut-off.
     """
-    reported, counters = math.ceil(2 / share), math.ceil(20 / share)
-    groups = requests.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
-    sketches = groups.agg(
-        F.expr(f"approx_top_k_accumulate(codigo_barras, {counters})").alias("sketch"), F.count("*").alias("rows")
+    total_rows, counters = requests.count(), math.ceil(20 / share)
+    summaries = (
+        requests.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k(codigo_barras, {counters}, {counters})").alias("top"))
     )
-    summary = sketches.agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})").alias("top"),
-        F.sum("rows").alias("total_rows"),
+    estimates = (
+        summaries.select(F.inline("top").alias("codigo_barras", "estimate"))
+        .groupBy("codigo_barras")
+        .agg(F.sum("estimate").alias("estimate"), F.lit(total_rows).cast("bigint").alias("total_rows"))
     )
-    items = summary.select(F.inline("top").alias("codigo_barras", "estimate"), "total_rows")
-    return items.filter(F.col("estimate") >= F.col("total_rows") * (0.75 * share))
+    return estimates.filter(F.col("estimate") >= 0.75 * share * total_rows)

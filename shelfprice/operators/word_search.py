@@ -44,7 +44,8 @@ def search_misses(products: DataFrame, requests: DataFrame) -> DataFrame:
     """
     demand = distinct_searches(requests).dropna(subset="termino").groupBy("termino").agg(F.count("*").alias("searches"))
     answered = term_results(products, demand.withColumn("limite", F.lit(1)))
-    missed = materialize(demand.join(answered, "termino", "left_anti").withColumn("wording", _wording(F.col("termino"))))
+    missed = materialize(demand.join(answered, "termino", "left_anti"))
+    missed = missed.withColumn("wording", _wording(F.col("termino")))
 
     postings = _postings(products)
     anchors = _with_rarest_word(missed.select(F.col("wording").alias("termino")).distinct(), postings)

@@ -8,7 +8,7 @@ from shelfprice.jobs.archive_load import SUMMARY_COUNTS, ArchiveLoad, archive_st
 from shelfprice.operators import republication
 from shelfprice.rules import PRODUCTS_FILE, STORES_FILE
 from shelfprice.scaling.partitioning import spread
-from shelfprice.scaling.workspace import new_folder, scratch_path
+from shelfprice.scaling.workspace import materialize, new_folder, scratch_path
 from shelfprice.sinks.exports import export_parquet
 from shelfprice.sinks.landing import land_files
 from shelfprice.sources import archives, csv_files
@@ -27,7 +27,7 @@ def ingest_archives(spark: SparkSession, data_dir: str, target: str | None = Non
 def ingest_archive_stores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return each archive's store table, beside a list of the inner ZIPs without a readable store file."""
     target = target or new_folder(spark, "archive-stores")
-    blocks = csv_files.keep_blocks(archives.unpack(_opened_archives(spark, data_dir), [STORES_FILE]))
+    blocks = materialize(archives.unpack(_opened_archives(spark, data_dir), [STORES_FILE]), large_rows=True)
     export_parquet(blocks.filter("status <> 'ok'").select(*INNER_ZIP, "status"), f"{target}/problems")
     return export_parquet(archive_stores(blocks), f"{target}/stores")
 
@@ -75,11 +75,11 @@ def archive_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the archives and uploads that repeat an earlier one byte for byte, each with its original."""
 
-    def repeats(kind: str) -> DataFrame:
-        copies = republication.repeated_deliveries(read_table(spark, data_dir, f"feed_{kind}s"), f"{kind}_id")
+    def repeats(kind: str, table: str, id_column: str) -> DataFrame:
+        copies = republication.repeated_deliveries(read_table(spark, data_dir, table), id_column)
         return copies.select(F.lit(kind).alias("kind"), "*")
 
-    return repeats("archive").union(repeats("file"))
+    return repeats("archive", "feed_archives", "archive_id").union(repeats("file", "feed_files", "file_id"))
 
 
 def weekday_feed_select(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Running one again with the same `target` resumes it, and takes in only the files
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.scaling.workspace import new_folder
-from shelfprice.sources.tables import read_raw_products, read_served, stream_table
+from shelfprice.sources.tables import read_served, stream_table
 from shelfprice.streaming.deliveries import SnapshotRefresh, StoreUploads, UploadStaging
 from shelfprice.streaming.records import CurrentPrices, PriceAlerts, RejectMonitor
 from shelfprice.streaming.requests import BarcodeAnswers, ShoppingVisits, TrendingBarcodes
@@ -33,19 +33,19 @@ def stream_store_files(spark: SparkSession, data_dir: str, target: str | None =
 def stream_current_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each store's current price per barcode as raw records arrive."""
     job = CurrentPrices(spark, target or new_folder(spark, "current-prices"))
-    return job.catch_up(read_raw_products(spark, data_dir, streaming=True))
+    return job.catch_up(stream_table(spark, data_dir, "raw_productos"))
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Count valid and rejected records by hour and reason as they arrive, ignoring redeliveries."""
     job = RejectMonitor(spark, target or new_folder(spark, "reject-monitor"))
-    return job.catch_up(read_raw_products(spark, data_dir, streaming=True))
+    return job.catch_up(stream_table(spark, data_dir, "raw_productos"))
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Raise alerts as a daily price moves by a tenth or more, and revise them when late records arrive."""
     job = PriceAlerts(spark, target or new_folder(spark, "price-alerts"))
-    return job.catch_up(read_raw_products(spark, data_dir, streaming=True))
+    return job.catch_up(stream_table(spark, data_dir, "raw_productos"))
 
 
 def stream_barcode_answers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

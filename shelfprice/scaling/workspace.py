@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.storage import OwnFolder
 
+# Row groups of 4 MB, measured every few rows, so that a handful of large rows can be shared among tasks.
+_LARGE_ROW_OPTIONS = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.enable.dictionary": "false",
+}
+
 _scratch_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -51,13 +59,14 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder.path}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute `df` once into a scratch Parquet table and return a scan of it.
 
     This cuts the lineage like a checkpoint. Unlike one, it keeps column pruning and tells the
-    planner the table's real size, so that joins with it need not rely on an estimate.
+    planner the table's real size, so that joins with it need not rely on an estimate. Set
+    `large_rows` for rows that hold whole files or large parts of them.
     """
     spark = df.sparkSession
     path = scratch_path(spark)
-    df.write.options(**(options or {})).parquet(path)
+    df.write.options(**(_LARGE_ROW_OPTIONS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -18,15 +18,12 @@ from shelfprice.functions.delimited import chain_column, column_index, split_fie
 from shelfprice.functions.parsing import empty_to_null
 from shelfprice.functions.paths import file_name, path_id
 from shelfprice.scaling.partitioning import with_columns_once
-from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BRAND, CHAIN, PRODUCT_FIELDS, STORE_FIELDS
 from shelfprice.sources.files import READ_BYTES, SizedRow, list_files, read_files
 
 BLOCK_CHARS = 128 << 10
 BLOCK_COLUMNS = "status string, header string, first_row_no bigint, records array<string>"
 
-# Row groups this small let several tasks share the blocks of one large file.
-_BLOCK_TABLE_OPTIONS = {"parquet.block.size": str(4 << 20), "parquet.enable.dictionary": "false"}
 # A record runs to the end of its line, or further while a quote opened at the start of a field is unclosed.
 _RECORD = re.compile(r'(?:[^"\n]+|(?<![^|\n])"[^"]*(?:""[^"]*)*"?|")+')
 
@@ -53,11 +50,6 @@ def with_header_names(blocks: DataFrame) -> DataFrame:
     return named.withColumn("chain_column", chain_column(F.col("names")))
 
 
-def keep_blocks(blocks: DataFrame) -> DataFrame:
-    """Materialize blocks that several steps are going to read."""
-    return materialize(blocks, _BLOCK_TABLE_OPTIONS)
-
-
 def first_blocks(blocks: DataFrame) -> DataFrame:
     """Return one row per file, with its `status` and header but no records."""
     return blocks.filter("first_row_no = 1").drop("first_row_no", "records")

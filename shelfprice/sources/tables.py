@@ -2,12 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.scaling.partitioning import estimated_bytes, spread
 from shelfprice.schemas import TABLES
 
-_WORTH_A_SHUFFLE_BYTES = 512 << 10
-_ROW_GROUP_BYTES = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
@@ -26,15 +22,6 @@ def read_served(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, "productos"), read_table(spark, data_dir, "comercios")
 
 
-def read_raw_products(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    """Read the raw product records so that every core takes part in parsing them.
-
-    Parsing costs several times what the scan does. A table too small to give each core a row group
-    is therefore dealt out first. A larger one is parsed where it is read.
-    """
-    records = read_table(spark, data_dir, "raw_productos")
-    enough_bytes = spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
-    too_few_splits = _WORTH_A_SHUFFLE_BYTES < estimated_bytes(records) < enough_bytes
-    if streaming:
-        records = stream_table(spark, data_dir, "raw_productos")
-    return spread(records, "source_file", "row_no") if too_few_splits else records
+def read_raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the product records as the chains sent them."""
+    return read_table(spark, data_dir, "raw_productos")

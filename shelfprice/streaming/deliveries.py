@@ -33,7 +33,7 @@ class SnapshotRefresh(StreamJob):
         self.failures = AppendTables(spark, f"{target}/failures", {"unreadable": unreadable})
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        opened = materialize(open_archives(batch, self.allowed_chains))
+        opened = materialize(open_archives(batch, self.allowed_chains), large_rows=True)
         if not self.failures.version_of(label):
             self.failures.publish({"unreadable": opened.filter("NOT readable")}, label)
 

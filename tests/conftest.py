@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from shelfprice.scaling import joins
 from shelfprice.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
+from tests.support.settings import SMALL_JOB_SETTINGS
 
 pytest.register_assert_rewrite("tests.support.frames")
 
@@ -15,17 +17,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
-        "spark.driver.memory": "3g",
-        # Hundreds of tiny jobs: small buffers and the quick compiler serve them best.
-        "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 "
-        "-XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and off the whole hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SMALL_JOB_SETTINGS | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -71,3 +67,11 @@ def setting(spark):
 def without_broadcasts(setting):
     """Make every lookup too large to broadcast, as it would be on a cluster-sized input."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def all_keys_hot(without_broadcasts, monkeypatch):
+    """Make every lookup join salt each key that has more than two rows."""
+    hot_keys = joins._hot_keys
+    monkeypatch.setattr(joins, "_TYPICAL_ROW_BYTES", 0)
+    monkeypatch.setattr(joins, "_hot_keys", lambda facts, keys, _: hot_keys(facts, keys, rows_per_slice=2))

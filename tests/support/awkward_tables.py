@@ -28,25 +28,52 @@ LONG_TEXT = " ".join(f"lote{number}" for number in range(40))
 BARCODES = ["2000000000176", "02000000000176", "2000000000177", "96385074", "0012", "12", "15", "20", "35", "int-7"]
 ODD_BARCODES = ["", " 12", "0", "000", "ñ", "\uffe0", "😀", "1" * 15, "12\n", "\u0661\u0662"]
 DESCRIPTIONS = [
+    # One article in several spellings.
     *("leche entera 1 L", "LECHE ENTERA X1LT", "Leche  entera, 1 l", "leche entera fresca 1 l", "dulce de leche 400gr"),
-    *("azúcar 1,5 kg", "azu\u0301car 1.5 KG", "leche leche lechera", "té 6 u. x 0 g", "agua 2 l 500 cc", "1.2.3 kg", "3 gas"),
-    *('"DON" SATUR', "a|b", 'say ""x""', "c\\tapa", "100%", "0% grasa", "a_b", "line\nbreak", "cr\rhere", "cr\r\nlf", "\\"),
-    *("mate 🧉 1 un", "(x)[y].*", "5 lé", LONG_TEXT, f"{LONG_TEXT} extra", " ".join(LONG_TEXT.split()[:32])),
+    *("azúcar 1,5 kg", "azúcar 1.5 KG", "leche leche lechera"),
+    # Doubtful pack sizes.
+    *("té 6 u. x 0 g", "agua 2 l 500 cc", "1.2.3 kg", "3 gas"),
+    # Characters that mean something in CSV, wildcards or regular expressions.
+    *('"DON" SATUR', "a|b", 'say ""x""', "c\\tapa", "100%", "0% grasa", "a_b", "line\nbreak", "cr\rhere", "cr\r\nlf"),
+    *("\\", "mate 🧉 1 un", "(x)[y].*", "5 lé"),
+    # Long and nearly equal.
+    *(LONG_TEXT, f"{LONG_TEXT} extra", " ".join(LONG_TEXT.split()[:32])),
 ]
-BRANDS = [None, None, "", "Ñu", "ñu", "ÑU ", "Straße", "A", "a", "😀", "\uffe0"]
+BRANDS = [None, None, "", "Ñu", "ñu", "ÑU ", "Straße", "A", "a", "😀", "￠"]
 TERMS = [
-    *(None, "", " ", "%", "_", "__", "%%", "\\", "100\\", "\\\\", "\\%", "\\_", "0\\%", "\\leche", "leche", "leche", "LECHE"),
-    *("l_che%1", "e%e%e", "e e", "  ", "🧉", "e _ 1", "🧉_1", "line_break", "line%k", "(x)[y].*", "x)%].", "e", "lechera"),
-    *("entera leche", "azucar", "AZÚCAR", "lehce", "enterra", "lote3", "lote399", "zzzzzz", "lote1 lote2", "a|b", '"DON"'),
+    # Wildcards and escapes.
+    *(None, "", " ", "%", "_", "__", "%%", "\\", "100\\", "\\\\", "\\%", "\\_", "0\\%", "\\leche"),
+    *("leche", "leche", "LECHE", "l_che%1", "e%e%e", "e e", "  ", "🧉", "e _ 1", "🧉_1", "line_break", "line%k"),
+    *("(x)[y].*", "x)%].", "e", "lechera"),
+    # Word order, accents and typing errors.
+    *("entera leche", "azucar", "AZÚCAR", "lehce", "enterra", "lote3", "lote399", "zzzzzz", "lote1 lote2"),
+    *("a|b", '"DON"'),
 ]
+CHAIN_ZIPS = [
+    "a_comercio-lista-9.zip",
+    "b_comercio-lista-9.zip",
+    "comercio-x-010.zip",
+    "ñ_comercio-lista-12_comercio-lista-2.zip",
+]
+STRAY_ZIPS = [
+    "comercio-lista-2.zip",
+    "comercio-lista-9.ZIP",
+    "sub/comercio-lista-9.zip",
+    f"comercio-a-{'9' * 20}.zip",
+    "other.zip",
+]
+ODD_NUMBERS = ["1.005", "15e-2", "12,50", "nan", ".5", "5.", "1.5f", "0x1p3", "1e-400"]
 # For each raw field: the values that it usually takes, and the odd ones.
 RAW_VALUES = {
-    "id_comercio": (["9", "9", "10", "12", "2"], [None, "", "+9", "09", " 15\u3000", "9.0", "x", "9" * 25, "1_0", "\u0669", "\x009", "-9"]),
+    "id_comercio": (
+        ["9", "9", "10", "12", "2"],
+        [None, "", "+9", "09", " 15\u3000", "9.0", "x", "9" * 25, "1_0", "\u0669", "\x009", "-9"],
+    ),
     "id_bandera": (["1", "2", "10"], [None, " ", "-1", "0", "+01", "1.0", "2147483647", "0" * 30 + "2", "\u200b1"]),
     "id_producto": (BARCODES[:7], [None, "", "\u00a0", " 12\x1f", "\ufeff12", "~", "😀"]),
     "productos_precio_lista": (
         ["100", "100.00", "90", "110", "99.99", "100.50"],
-        [None, "", "0", "-3.2", "1.005", "15e-2", "12,50", "nan", ".5", "5.", "1.5f", "0x1p3", "1e-400", "99999999.994", "\t7\x85"],
+        [None, "", "0", "-3.2", *ODD_NUMBERS, "99999999.994", "\t7\x85"],
     ),
     "productos_descripcion": (DESCRIPTIONS[:3], [None, "", " \u2003", "\x01x\x02", *DESCRIPTIONS]),
     "productos_marca": (BRANDS, [" ", "#", '"', "\\N"]),
@@ -54,7 +81,17 @@ RAW_VALUES = {
     "comercio_bandera_nombre": (["Express", "Market", ""], [None, "  ", "Market ", "a\x00"]),
     "comercio_bandera_url": (["http://a.example", "http://b.example"], [None, ""]),
 }
-UNSTORABLE = [(1, "2147483648"), (3, "-INF"), (3, "1e999"), (3, "99999999.995"), (3, "1E8"), (2, "\0"), (4, "a\0"), (5, "\0")]
+# Values that quarantine a file, each with its place among the product fields.
+UNSTORABLE = [
+    (1, "2147483648"),
+    (3, "-INF"),
+    (3, "1e999"),
+    (3, "99999999.995"),
+    (3, "1E8"),
+    (2, "\0"),
+    (4, "a\0"),
+    (5, "\0"),
+]
 
 
 def write_awkward_tables(folder, seed=1):
@@ -96,14 +133,18 @@ def _products(rng):
         barcode = BARCODES[0] if number % 3 == 0 else rng.choice(barcodes)
         price = Decimal(rng.choice(prices[:8] if number % 5 else prices))
         description = "VARIOS" if number % 16 == 0 else rng.choice(texts[barcode])
-        rows.append((number, rng.choice([9, 10, 12, 2]), rng.choice([-1, 2, 10]), barcode, price, description, rng.choice(BRANDS)))
+        store = rng.choice([9, 10, 12, 2]), rng.choice([-1, 2, 10])
+        rows.append((number, *store, barcode, price, description, rng.choice(BRANDS)))
     return [*rows, (999, 77, 1, "orphan", Decimal(5), "", None)]
 
 
 def _stores(rng):
     keys = [(9, -1), (9, 2), (9, 10), (10, -1), (10, 2), (10, 10), (12, 2), (2, 2), (15, 1)]
     names = ["Express", "  ", None, "", "Market", "Market ", "Doce", "Dos", "Sin productos"]
-    return [(*key, "Express" if key[0] == 10 else None, name, rng.choice([None, "", "u"])) for key, name in zip(keys, names)]
+    return [
+        (chain, banner, "Express" if chain == 10 else None, name, rng.choice([None, "", "u"]))
+        for (chain, banner), name in zip(keys, names)
+    ]
 
 
 def _records(rng, fields, count):
@@ -128,8 +169,10 @@ def _barcode_requests(rng):
     barcodes = BARCODES * 2 + ODD_BARCODES + ["orphan", "unknown", *map(str, range(700, 725))]
     rows = []
     for number in range(700):
-        moment = _moment(rng, 10, 50) + timedelta(hours=rng.choice([10, 20, 60, 84]), microseconds=rng.choice([0, 0, 0, 1, -1]))
-        rows.append((number, moment, moment + timedelta(days=number % 3), rng.choice([None, 1, 1, 1, *range(2, 9)]), rng.choice(barcodes)))
+        moment = _moment(rng, 10, 50) + timedelta(hours=rng.choice([10, 20, 60, 84]))
+        moment += timedelta(microseconds=rng.choice([0, 0, 0, 1, -1]))
+        client = rng.choice([None, 1, 1, 1, *range(2, 9)])
+        rows.append((number, moment, moment + timedelta(days=number % 3), client, rng.choice(barcodes)))
     return _with_repeats(rng, rows)
 
 
@@ -157,9 +200,12 @@ def _csv_file(rng, fields):
 
 
 def _uploads(rng):
-    kinds = [("productos.csv", PRODUCT_FIELDS)] * 4 + [("comercio.csv", STORE_FIELDS)] * 3 + [("Productos.csv", PRODUCT_FIELDS)]
-    chosen = enumerate(rng.choices(kinds, k=90), -3)
-    return [(number, rng.choice(["", "in/a b/"]) + name, _moment(rng, 60, 3), _csv_file(rng, fields)) for number, (name, fields) in chosen]
+    names = rng.choices(["productos.csv"] * 4 + ["comercio.csv"] * 3 + ["Productos.csv"], k=90)
+    rows = []
+    for number, name in enumerate(names, -3):
+        fields = STORE_FIELDS if name == "comercio.csv" else PRODUCT_FIELDS
+        rows.append((number, rng.choice(["", "in/a b/"]) + name, _moment(rng, 60, 3), _csv_file(rng, fields)))
+    return rows
 
 
 def _inner_zip(rng):
@@ -170,15 +216,20 @@ def _inner_zip(rng):
     return rng.choice([zipped(files)] * 9 + [zipped(files)[:-30], with_wrong_checksum(files), b""])
 
 
+def _archive(rng):
+    folder = rng.choice(["2025-06-01/", "2025-06-02/", "2025-06-02/", "2025-13-45/", "", "datos/"])
+    members = [(folder + name, _inner_zip(rng)) for name in rng.choices(CHAIN_ZIPS, k=4) + rng.sample(STRAY_ZIPS, 2)]
+    members += rng.choice([[], [], [], [("2025-06-03/", "")], [("2025-05-01/notes.txt", "x")], [("2026-01-01", "x")]])
+    return rng.choice([zipped(members)] * 10 + [zipped(members)[:200], with_wrong_checksum(dict(members))])
+
+
 def _archives(rng):
-    names = ["a_comercio-lista-9.zip", "b_comercio-lista-9.zip", "comercio-x-010.zip", "ñ_comercio-lista-12_comercio-lista-2.zip"]
-    strays = ["comercio-lista-2.zip", "comercio-lista-9.ZIP", "sub/comercio-lista-9.zip", f"comercio-a-{'9' * 20}.zip", "other.zip"]
-    contents = [b"", b"<html>busy</html>", zipped({}), zipped({"2025-06-09/": ""})]
-    for _ in range(32):
-        folder = rng.choice(["2025-06-01/", "2025-06-02/", "2025-06-02/", "2025-13-45/", "", "datos/"])
-        members = [(folder + name, _inner_zip(rng)) for name in rng.choices(names, k=4) + rng.sample(strays, 2)]
-        members += rng.choice([[], [], [], [("2025-06-03/", "")], [("2025-05-01/notes.txt", "x")], [("2026-01-01", "a file")]])
-        contents.append(rng.choice([zipped(members)] * 10 + [zipped(members)[:200], with_wrong_checksum(dict(members))]))
+    without_files = [b"", b"<html>busy</html>", zipped({}), zipped({"2025-06-09/": ""})]
+    contents = without_files + [_archive(rng) for _ in range(32)]
     feeds = ["domingo", "lunes", "martes", "martes", "miercoles", "sabado"]
-    rows = [(number, rng.randint(1, 6), rng.choice(feeds), _moment(rng, 180, 24), content) for number, content in enumerate(contents)]
-    return [*rows, *((100 + row[0], *row[1:]) for row in rows[4:7])]
+    rows = [
+        (number, rng.randint(1, 6), rng.choice(feeds), _moment(rng, 180, 24), content)
+        for number, content in enumerate(contents)
+    ]
+    copies = [(100 + number, *rest) for number, *rest in rows[4:7]]
+    return rows + copies

@@ -27,8 +27,8 @@ def with_wrong_checksum(members):
 
 
 def chain_zip(products=(), stores=()):
-    files = {"productos.csv": "\n".join([PRODUCT_HEADER, *products]), "comercio.csv": "\n".join([STORE_HEADER, *stores])}
-    return zipped(files)
+    files = {"productos.csv": [PRODUCT_HEADER, *products], "comercio.csv": [STORE_HEADER, *stores]}
+    return zipped({name: "\n".join(lines) for name, lines in files.items()})
 
 
 def daily_archive(day, products=(), stores=("9|1|Nueve SA|Uno|",)):
@@ -42,7 +42,8 @@ def june(day, hour=0, minute=0, second=0):
 def raw_rows(source_file, day, lines, width=6):
     """Return rows of a raw table for pipe-separated `lines`, delivered at noon on that day of June."""
     padded = ([*line.split("|"), *[None] * width][:width] for line in lines)
-    return [(source_file, number, date(2025, 6, day), june(day, 12), *fields) for number, fields in enumerate(padded, 1)]
+    delivery = date(2025, 6, day), june(day, 12)
+    return [(source_file, number, *delivery, *fields) for number, fields in enumerate(padded, 1)]
 
 
 def table(spark, name, rows):

@@ -33,7 +33,7 @@ def greedy_stops(data_dir):
             wanted[scan["client_id"], scan["requested_at"].date()].add(scan["codigo_barras"])
     for basket, left in wanted.items():
         for stop_no in range(1, len(shelves) + 1):
-            options = [(store, [shelf[barcode] for barcode in left if barcode in shelf]) for store, shelf in shelves.items()]
+            options = [(store, [shelf[code] for code in left if code in shelf]) for store, shelf in shelves.items()]
             store, paid = min(options, key=lambda option: (-len(option[1]), sum(option[1]), option[0]))
             left = left.difference(shelves[store])
             if paid:
@@ -46,7 +46,8 @@ def test_basket_cover_is_the_greedy_plan(spark, data_dir):
 
 @pytest.mark.parametrize("small_basket", [0, 8])
 def test_outsize_baskets_get_the_same_plan(spark, awkward_dir, small_basket):
-    requests, prices = read_table(spark, awkward_dir, "barcode_requests"), store_prices(*read_served(spark, awkward_dir))
+    requests = read_table(spark, awkward_dir, "barcode_requests")
+    prices = store_prices(*read_served(spark, awkward_dir))
     assert_same_rows(baskets.store_cover(requests, prices, small_basket), greedy_stops(awkward_dir))
 
 
@@ -60,7 +61,8 @@ def least_squares_levels(prices):
     blocks = [np.array([[*(store == each for each in stores), value] for store, value in group]) for group in groups]
     centred = np.vstack([block - block.mean(axis=0) for block in blocks])
     effects = np.linalg.lstsq(centred[:, :-1], centred[:, -1], rcond=1e-10)[0]
-    return [(*store, count, np.exp(effect)) for store, count, effect in zip(stores, np.vstack(blocks).sum(axis=0), effects)]
+    counts = np.vstack(blocks).sum(axis=0)
+    return [(*store, count, np.exp(effect)) for store, count, effect in zip(stores, counts, effects)]
 
 
 def test_price_levels_are_the_least_squares_fit(spark, data_dir):
@@ -132,5 +134,6 @@ def test_suggestions_miss_no_word_of_any_length(spark):
         distance, nearest = min((edit_distance(word, known), known) for known in vocabulary)
         expected.append((word, 1, nearest, distance, 1) if distance <= 2 else (word, 1, None, None, None))
     products = served_products(spark, [(9, 1, "7", 1, word) for word in vocabulary])
-    requests = table(spark, "search_requests", [(number, june(1), june(1), word, 0) for number, word in enumerate(typed)])
+    searches = [(number, june(1), june(1), word, 0) for number, word in enumerate(typed)]
+    requests = table(spark, "search_requests", searches)
     assert_same_rows(spelling.suggest_words(products, requests), expected)

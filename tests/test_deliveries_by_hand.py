@@ -6,6 +6,7 @@ from itertools import pairwise
 import pytest
 
 from shelfprice.plans import deliveries, deliveries_sql, streams
+from shelfprice.rules import REJECT_REASONS
 from shelfprice.schemas import PRODUCT_FIELDS
 from tests.support import by_hand
 from tests.support.frames import assert_same_rows, run_sql, table_rows
@@ -37,7 +38,11 @@ def test_archive_manifest(spark, data_dir, archives):
 
 
 def test_inner_zip_status(spark, data_dir, archives):
-    expected = [(a.id, path, *a.product_csvs[path][:2], *a.store_csvs[path][:2]) for a in archives for path in a.store_csvs]
+    expected = [
+        (archive.id, path, *archive.product_csvs[path][:2], *archive.store_csvs[path][:2])
+        for archive in archives
+        for path in archive.store_csvs
+    ]
     assert_same_rows(deliveries.inner_zip_status(spark, data_dir), expected)
 
 
@@ -51,6 +56,28 @@ def test_archive_product_scan(spark, data_dir, archives):
     assert_same_rows(deliveries.archive_product_scan(spark, data_dir), expected)
 
 
+def test_archive_store_scan(spark, data_dir, archives):
+    expected = [
+        (archive.id, path, row_no, *record)
+        for archive in archives
+        for path, (_, _, content) in archive.store_csvs.items()
+        for row_no, record in enumerate(by_hand.store_records(content), 1)
+    ]
+    assert_same_rows(deliveries.archive_store_scan(spark, data_dir), expected)
+
+
+def test_archive_file_report(spark, data_dir, archives):
+    expected = []
+    for archive in archives:
+        for (path, (status, _, content)), load in zip(archive.product_csvs.items(), archive.loads):
+            counts = len(by_hand.product_records(content)), len(load.staged), load.rejected
+            expected.append((archive.id, path, status, load.status == "quarantined", *counts))
+    report = deliveries.archive_file_report(spark, data_dir).collect()
+    columns = ["archive_id", "member", "products_status", "quarantined", "records", "loaded", "rejected"]
+    assert_same_rows([[row[name] for name in columns] for row in report], expected)
+    assert all(row.records == row.valid + sum(row[reason] for reason in REJECT_REASONS) for row in report)
+
+
 def test_ingest_archives(spark, data_dir, archives):
     expected = [(archive.id, *row) for archive in archives for row in archive.products.values()]
     assert_same_rows(deliveries.ingest_archives(spark, data_dir), expected)
@@ -59,7 +86,12 @@ def test_ingest_archives(spark, data_dir, archives):
 def test_ingest_archive_stores(spark, data_dir, archives, target):
     expected = [(archive.id, *row) for archive in archives for row in archive.stores.values()]
     assert_same_rows(deliveries.ingest_archive_stores(spark, data_dir, target), expected)
-    problems = [(a.id, path, status) for a in archives for path, (status, _, _) in a.store_csvs.items() if status != "ok"]
+    problems = [
+        (archive.id, path, status)
+        for archive in archives
+        for path, (status, _, _) in archive.store_csvs.items()
+        if status != "ok"
+    ]
     assert_same_rows(spark.read.parquet(f"{target}/problems"), problems)
 
 
@@ -115,7 +147,9 @@ def test_snapshot_refresh_stream(spark, data_dir, archives):
 )
 def test_csv_scans(spark, data_dir, query, name, read):
     files = uploads(data_dir, name)
-    expected = [(file_id, row_no, *record) for file_id, content in files for row_no, record in enumerate(read(content), 1)]
+    expected = [
+        (file_id, row_no, *record) for file_id, content in files for row_no, record in enumerate(read(content), 1)
+    ]
     assert_same_rows(query(spark, data_dir), expected)
 
 
@@ -129,7 +163,8 @@ def test_csv_header_audit(spark, data_dir):
     for text, files in layouts.items():
         file_id, header = files[0]
         chain, missing = by_hand.chain_header(header), [name for name in PRODUCT_FIELDS[1:] if name not in header]
-        expected.append((text, len(files), file_id, chain, missing, bool(chain) and set(missing) <= {"productos_marca"}))
+        complete = bool(chain) and set(missing) <= {"productos_marca"}
+        expected.append((text, len(files), file_id, chain, missing, complete))
     assert_same_rows(deliveries.csv_header_audit(spark, data_dir), expected)
 
 

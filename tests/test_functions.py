@@ -44,9 +44,16 @@ def test_prices(spark):
     assert_maps(spark, parsing.parse_price, {sent: Decimal(kept) for sent, kept in good.items()} | bad)
 
 
+def test_prices_in_shelf_notation(spark):
+    good = {"$99": "99", "$ 99.9": "99.9", "12,50": "12.5", "1.234,50": "1234.5", "$1.234": "1234", "$1.23": "1.23"}
+    bad = dict.fromkeys(["1.6162,00", "1,234", "$", "$$9", "9$", "-1,50", "100.000.000,00", None])
+    assert_maps(spark, parsing.parse_local_price, {sent: Decimal(kept) for sent, kept in good.items()} | bad)
+
+
 def test_display_prices_tie_to_even(spark):
     cases = {"1200.50": "$1200", "101.50": "$102", "-3.20": "$-3", "-0.40": "$0", "99999999.99": "$100000000"}
-    assert_maps(spark, display.display_price, {Decimal(price): shown for price, shown in cases.items()}, "decimal(10,2)")
+    cases = {Decimal(price): shown for price, shown in cases.items()}
+    assert_maps(spark, display.display_price, cases, "decimal(10,2)")
 
 
 def test_name_prefixes_are_a_parameter(spark):
@@ -62,7 +69,8 @@ def test_words_agree_with_unicode_decomposition_for_every_character(spark):
         return re.findall("[a-z0-9]+", "".join(kept).lower())
 
     # Characters that every Unicode version since 3.2 classifies alike, so that the JVM's version does not matter.
-    stable = [char for char in map(chr, range(0xD800)) if unicodedata.ucd_3_2_0.category(char) == unicodedata.category(char)]
+    old_category = unicodedata.ucd_3_2_0.category
+    stable = [char for char in map(chr, range(0xD800)) if old_category(char) == unicodedata.category(char)]
     values = [f"a{char}b" for char in stable if unicodedata.category(char) != "Cn"]
     assert applied(spark, text.words, values) == [folded(value) for value in values]
 

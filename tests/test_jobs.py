@@ -144,7 +144,9 @@ def test_upserting_stores_again_changes_nothing(spark, raw_stores, target):
         assert rows_of(stores.read("stores")) == [(9, 1, " C ", "", None), (9, 2, "B", "b", "u")]
 
 
-def test_late_and_repeated_merges_never_undo_newer_prices(spark, raw_products, target):
+@pytest.mark.parametrize("unmerged_loads", [1, 7], ids=["compacted", "merged_on_read"])
+def test_late_and_repeated_merges_never_undo_newer_prices(spark, raw_products, target, monkeypatch, unmerged_loads):
+    monkeypatch.setattr(upserts, "MAX_UNMERGED_LOADS", unmerged_loads)
     prices = upserts.price_table(spark, target)
     newer, older = raw_products(2, "9|1|7|9|a"), raw_products(1, "9|1|7|5|a", "9|1|8|5|a")
     for load in (older, newer, older):

@@ -86,7 +86,8 @@ def test_cross_chain_matching(spark, data_dir, sample_dir, target):
         chains[barcode.lstrip("0")].add(chain)
     held_out = [(chain, barcode) for chain, barcode in listings if barcode.endswith(("0", "5"))]
     rows = predictions.cross_chain_matching(spark, data_dir, target).collect()
-    assert_same_rows([row[:3] for row in rows], [(chain, code, len(chains[code.lstrip("0")]) > 1) for chain, code in held_out])
+    expected = [(chain, barcode, len(chains[barcode.lstrip("0")]) > 1) for chain, barcode in held_out]
+    assert_same_rows([row[:3] for row in rows], expected)
     guessed = [row for row in rows if row.match_comercio is not None]
     assert all(row[3:] in listings and row.match_comercio != row.id_comercio for row in guessed)
     right = sum(row.id_producto.lstrip("0") == row.match_producto.lstrip("0") for row in guessed)
@@ -96,7 +97,11 @@ def test_cross_chain_matching(spark, data_dir, sample_dir, target):
 
 
 def test_matching_goes_by_text_and_not_by_barcode(spark):
-    rows = [(9, 1, "10", 100, "yerba mate suave 1 kg"), (10, 1, "10", 900, "jabón blanco 200 g"), (10, 1, "77", 104, "YERBA MATE SUA X1KG")]
+    rows = [
+        (9, 1, "10", 100, "yerba mate suave 1 kg"),
+        (10, 1, "10", 900, "jabón blanco 200 g"),
+        (10, 1, "77", 104, "YERBA MATE SUA X1KG"),
+    ]
     assert rows_of(matching.match_listings(served_products(spark, rows)))[0] == (9, "10", True, 10, "77")
 
 
@@ -126,13 +131,15 @@ def test_the_target_date_is_not_learnt(spark, awkward_dir):
 
 @pytest.mark.parametrize(("days", "rows"), [(2, 0), (3, 1)])
 def test_a_forecast_needs_three_loads(spark, days, rows):
-    raw = table(spark, "raw_productos", [row for day in range(1, days + 1) for row in raw_rows(str(day), day, ["9|1|7|5|a"])])
+    records = [row for day in range(1, days + 1) for row in raw_rows(str(day), day, ["9|1|7|5|a"])]
+    raw = table(spark, "raw_productos", records)
     assert price_changes.forecast_changes(materialize(daily_catalog(raw))).count() == rows
 
 
 def test_categories_cover_every_barcode_and_keep_kinds_together(spark, data_dir, sample_dir):
     rows = predictions.product_category_discovery(spark, data_dir).collect()
-    assert sorted(row.id_producto for row in rows) == sorted({row[BARCODE] for row in table_rows(data_dir, "productos")})
+    barcodes = {row[BARCODE] for row in table_rows(data_dir, "productos")}
+    assert sorted(row.id_producto for row in rows) == sorted(barcodes)
     sizes = Counter(row.category_id for row in rows)
     assert all(row.category and row.category_size == sizes[row.category_id] for row in rows)
     if data_dir == sample_dir:

@@ -8,18 +8,37 @@ import pytest
 from shelfprice.plans.registry import all_queries
 from tests.support.frames import assert_same_rows, run_sql
 
+# Between them, these join on text, dates, numbers and several columns at once, in every way.
+JOIN_HEAVY_QUERIES = [
+    "answer_search_requests",
+    "basket_cheapest_store",
+    "cheaper_substitutes",
+    "lookup_as_of",
+    "orphan_products",
+    "similar_descriptions",
+    "stream_session_baskets",
+]
 
-def queries_with_sql():
-    for name, query in all_queries().items():
-        beside = f"{query.__module__}_sql"
-        if statement := find_spec(beside) and getattr(import_module(beside), name.upper(), None):
-            yield pytest.param(query, statement, id=name)
 
+def statement_for(name):
+    """Return the constant of that name in the SQL module beside the query's own, if there is one."""
+    beside = f"{all_queries()[name].__module__}_sql"
+    return find_spec(beside) and getattr(import_module(beside), name.upper(), None)
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    columns, expected = run_sql(data_dir, statement)
-    result = query(spark, data_dir)
+
+def assert_matches_sql(spark, data_dir, name):
+    columns, expected = run_sql(data_dir, statement_for(name))
+    result = all_queries()[name](spark, data_dir)
     assert result.columns == columns
     assert expected
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if statement_for(name)])
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", JOIN_HEAVY_QUERIES)
+def test_salting_changes_no_result(spark, awkward_dir, all_keys_hot, name):
+    assert_matches_sql(spark, awkward_dir, name)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.scaling.components import connected_components
-from shelfprice.scaling.joins import lookup_join
+from shelfprice.scaling.joins import fits_broadcast, lookup_join
 from shelfprice.scaling.ranking import top_per_group, with_latest
 from shelfprice.scaling.workspace import materialize, scratch, shared_folder
 from tests.support.builders import june
@@ -35,7 +35,8 @@ def test_salted_join_equals_plain_join(spark, skewed, without_broadcasts, how):
 def test_salted_join_shares_a_hot_key_among_tasks(spark, skewed, without_broadcasts, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     joined = lookup_join(skewed, spark.range(40).toDF("key"), ["key"], rows_per_slice=100)
-    tasks = Counter(row.task for row in joined.select("key", F.spark_partition_id().alias("task")).collect() if row.key == 0)
+    placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    tasks = Counter(row.task for row in placed if row.key == 0)
     assert max(tasks.values()) < tasks.total() / 2
 
 
@@ -43,6 +44,12 @@ def test_small_lookup_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, spark.range(5).toDF("key"), ["key"]))
 
 
+@pytest.mark.parametrize(("threshold", "fits"), [("8000b", True), ("7999", False), ("8KB", True), ("7k", False)])
+def test_the_broadcast_threshold_is_read_in_any_unit(spark, setting, threshold, fits):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert fits_broadcast(spark.range(1000)) is fits
+
+
 def test_lookup_join_refuses_joins_that_salting_would_falsify(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed, skewed, ["key"], "full")
@@ -62,14 +69,17 @@ def test_top_per_group(skewed, limit):
 def test_latest_value_is_carried_across_hours(spark, include_current):
     rng = random.Random(3)
     moments = sorted(june(1) + timedelta(minutes=25 * rng.randrange(150)) for _ in range(200))
-    events = [(rng.randrange(3), moment, number, rng.choice([None, None, -number])) for number, moment in enumerate(moments)]
+    events = [
+        (rng.randrange(3), moment, number, rng.choice([None, None, -number])) for number, moment in enumerate(moments)
+    ]
     latest, expected = {}, []
     for key, moment, number, value in events:
         before = latest.get(key)
         latest[key] = before if value is None else value
         expected.append((key, moment, number, value, latest[key] if include_current else before))
     frame = spark.createDataFrame(events, "key int, moment timestamp_ntz, number int, value int")
-    assert_same_rows(with_latest(frame, ["key"], ["moment", "number"], F.col("value"), "latest", include_current), expected)
+    carried = with_latest(frame, ["key"], ["moment", "number"], F.col("value"), "latest", include_current)
+    assert_same_rows(carried, expected)
 
 
 @pytest.mark.parametrize("chunk_size", [1, 25, 1000])

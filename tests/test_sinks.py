@@ -132,7 +132,8 @@ def test_lookup_layout_keeps_every_row_and_each_listing_in_one_file(spark, data_
 
     barcode, store = fetch_barcode(table, "2000000000176"), fetch_store(table, 10, 2)
     assert_same_rows(barcode.drop("data_file"), [row for row in rows if row["id_producto"] == "2000000000176"])
-    assert_same_rows(store.drop("data_file"), [row for row in rows if (row["id_comercio"], row["id_bandera"]) == (10, 2)])
+    at_store = [row for row in rows if (row["id_comercio"], row["id_bandera"]) == (10, 2)]
+    assert_same_rows(store.drop("data_file"), at_store)
     assert "EqualTo(id_producto,2000000000176)" in plan_of(barcode)
     assert "PartitionFilters: [isnotnull(id_comercio" in plan_of(store)
 

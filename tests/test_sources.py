@@ -34,8 +34,15 @@ def test_any_text_is_split_as_the_standard_csv_reader_does(spark, block_chars):
 def test_every_file_has_exactly_one_first_block(spark):
     contents = [b"", b"\n\n", b"a|b", b"a\n1\n2\n3\n", b"a\n1\n" * 50 + b"\xc3", b"\xef\xbb"]
     first = csv_files.first_blocks(blocks_of(spark, contents, block_chars=2))
-    statuses = [("ok", None), ("ok", ""), ("ok", "a|b"), ("ok", "a"), ("bad_encoding", None), ("bad_encoding", None)]
-    assert rows_of(first) == [(file_id, *status) for file_id, status in enumerate(statuses)]
+    assert first.columns == ["file_id", "status", "header", "names", "chain_column"]
+    assert rows_of(first) == [
+        (0, "ok", None, None, None),
+        (1, "ok", "", ("",), None),
+        (2, "ok", "a|b", ("a", "b"), None),
+        (3, "ok", "a", ("a",), None),
+        (4, "bad_encoding", None, None, None),
+        (5, "bad_encoding", None, None, None),
+    ]
 
 
 def test_a_field_may_be_far_longer_than_a_block(spark):
