@@ -22,6 +22,11 @@ def store_table(spark: SparkSession, target: str) -> KeyedTables:
     return KeyedTables(spark, target, {"stores": STORE_SCHEMA}, STORE)
 
 
+def seed_stores(table: KeyedTables, stores: DataFrame) -> DataFrame:
+    """Copy a served store table in, unless that has been done, and return the copy."""
+    return table.read_version("stores", table.publish_once({"stores": stores}, "seed"))
+
+
 def upsert_stores(table: KeyedTables, raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> None:
     """Insert or overwrite every store that `raw` has an accepted record for. Other stores stay."""
     table.publish({"stores": last_wins(accepted_stores(raw, allowed_chains), DELIVERY_ORDER)}, "upsert")
@@ -35,9 +40,9 @@ def price_table(spark: SparkSession, target: str) -> KeyedTables:
 
 
 def seed_prices(table: KeyedTables, products: DataFrame) -> DataFrame:
-    """Copy a served price table in, one undated row per store and barcode, and return the copy."""
+    """Copy a served price table in as one undated row per key, unless that has been done, and return the copy."""
     undated = cheapest(products).withColumn("last_feed_date", F.lit(None).cast("date"))
-    return table.read_version("products", table.publish({"products": undated}, "seed"))
+    return table.read_version("products", table.publish_once({"products": undated}, "seed"))
 
 
 def merge_prices(table: KeyedTables, raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> None:

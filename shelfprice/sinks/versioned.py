@@ -49,6 +49,10 @@ class AppendTables:
         self.commit(version, label)
         return version
 
+    def publish_once(self, tables: Tables, label: str) -> str:
+        """Return the version that was published under `label`, publishing `tables` first if there is none."""
+        return self.version_of(label) or self.publish(tables, label)
+
     def write(self, tables: Tables) -> str:
         """Write a version that no reader sees yet, and return its name. If that fails, it is removed again."""
         commits = self.commits()

@@ -34,8 +34,7 @@ class SnapshotRefresh(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         opened = materialize(open_archives(batch, self.allowed_chains), large_rows=True)
-        if not self.failures.version_of(label):
-            self.failures.publish({"unreadable": opened.filter("NOT readable")}, label)
+        self.failures.publish_once({"unreadable": opened.filter("NOT readable")}, label)
 
         rank = ["snapshot_date", "landed_at", "archive_id"]
         arrivals = opened.filter("readable").withColumn("snapshot_date", snapshot_date())

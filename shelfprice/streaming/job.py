@@ -108,7 +108,7 @@ class RevisingJob(StreamJob):
         """Work out the report from all the condensed facts of some groups."""
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        version = self.history.version_of(label) or self.history.publish({"facts": self.condense(batch)}, label)
+        version = self.history.publish_once({"facts": self.condense(batch)}, label)
         facts = self.history.read_version("facts", version)
         touched = facts.select(*self.tables.key).distinct()
         if len(self.history.commits()) > 1:

@@ -144,6 +144,14 @@ def test_upserting_stores_again_changes_nothing(spark, raw_stores, target):
         assert rows_of(stores.read("stores")) == [(9, 1, " C ", "", None), (9, 2, "B", "b", "u")]
 
 
+def test_seeding_again_does_not_undo_an_upsert(spark, raw_stores, target):
+    stores, served = upserts.store_table(spark, target), table(spark, "comercios", [(9, 1, "old", "old", None)])
+    upserts.seed_stores(stores, served)
+    upserts.upsert_stores(stores, raw_stores(1, "9|1|new|new|"))
+    assert rows_of(upserts.seed_stores(stores, served)) == rows_of(served)
+    assert rows_of(stores.read("stores")) == [(9, 1, "new", "new", "")]
+
+
 @pytest.mark.parametrize("unmerged_loads", [1, 7], ids=["compacted", "merged_on_read"])
 def test_late_and_repeated_merges_never_undo_newer_prices(spark, raw_products, target, monkeypatch, unmerged_loads):
     monkeypatch.setattr(upserts, "MAX_UNMERGED_LOADS", unmerged_loads)
