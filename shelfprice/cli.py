@@ -17,6 +17,7 @@ from shelfprice.plans.registry import all_queries
 from shelfprice.rules import ALLOWED_CHAINS, DEFAULT_SEARCH_LIMIT, STATUS_FOUND, WEEKDAY_FEEDS
 from shelfprice.session import build_session
 from shelfprice.sinks.database import URL_SETTING, Database
+from shelfprice.sinks.versioned import NotPublishedError
 from shelfprice.sources.archives import stream_archives
 from shelfprice.sources.csv_files import find_uploads
 from shelfprice.sources.tables import read_served, read_table
@@ -25,10 +26,14 @@ from shelfprice.streaming.deliveries import SnapshotRefresh
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfprice").setLevel(logging.INFO)
-    return args.command(args)
+    try:
+        return args.command(args)
+    except NotPublishedError as error:
+        parser.error(str(error))
 
 
 def _ingest(args: argparse.Namespace) -> int:

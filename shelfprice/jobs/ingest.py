@@ -12,7 +12,7 @@ from shelfprice.operators.validation import RECORD_COUNTS
 from shelfprice.rules import ALLOWED_CHAINS
 from shelfprice.scaling.workspace import scratch
 from shelfprice.schemas import PRODUCT_SCHEMA, STORE_SCHEMA, count_columns
-from shelfprice.sinks.versioned import KeyedTables
+from shelfprice.sinks.versioned import KeyedTables, NotPublishedError
 from shelfprice.sources.archives import find_archives
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ _SCHEMAS = {
 
 def ingested_tables(spark: SparkSession, target: str) -> KeyedTables:
     """Open what `ingest` publishes at `target`: `stores`, `products`, and reports on `archives` and `inner_zips`."""
-    return KeyedTables(spark, target, _SCHEMAS, ["archive_id"])
+    return KeyedTables(spark, target, _SCHEMAS, ["archive_id"], precedence=["readable"])
 
 
 def ingest(
@@ -45,7 +45,8 @@ def ingest(
     """Load the archives at or below `paths` into `ingested_tables`, and return one summary row for each.
 
     Unreadable archives, corrupt inner ZIPs and quarantined files are reported and do not stop the rest.
-    All tables become visible together. Loading an archive again replaces its earlier rows.
+    All tables become visible together. Loading an archive again replaces its earlier rows, unless it
+    has become unreadable.
     """
     tables = ingested_tables(spark, target)
     with scratch(spark):
@@ -67,10 +68,13 @@ def ingest(
 def read_ingested(spark: SparkSession, target: str, archive_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Read one ingested archive's price table and store table, by default those of the latest dated snapshot."""
     tables = ingested_tables(spark, target).snapshot()
-    if archive_id is None:
-        readable = tables["archives"].filter("readable")
-        archive_id = readable.agg(F.max_by("archive_id", F.struct("snapshot_folder", "path"))).first()[0]
-    is_chosen = F.col("archive_id") == F.lit(archive_id)
+    eligible = tables["archives"].filter("readable")
+    if archive_id is not None:
+        eligible = eligible.filter(F.col("archive_id") == archive_id)
+    chosen = eligible.orderBy(F.desc("snapshot_folder"), F.desc("path")).first()
+    if chosen is None:
+        raise NotPublishedError(f"No such archive has been ingested into {target}.")
+    is_chosen = F.col("archive_id") == chosen.archive_id
     return tables["products"].filter(is_chosen), tables["stores"].filter(is_chosen)
 
 

@@ -14,7 +14,7 @@ from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.ranking import with_latest
 from shelfprice.scaling.workspace import materialize, scratch
 from shelfprice.schemas import PRODUCT_SCHEMA, STORE_SCHEMA, TABLES
-from shelfprice.sinks.versioned import AppendTables, KeyedTables
+from shelfprice.sinks.versioned import AppendTables, KeyedTables, NotPublishedError
 from shelfprice.sources.schedule import select_feeds
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,8 @@ def read_market(spark: SparkSession, target: str, market_id: int) -> tuple[DataF
     """Read the price table and the store table that one market is served, both from the same load."""
     tables = served_tables(spark, target).snapshot()
     in_market = F.col("market_id") == market_id
+    if tables["markets"].filter(in_market).isEmpty():
+        raise NotPublishedError(f"Market {market_id} is not served from {target}.")
     return tables["products"].filter(in_market), tables["stores"].filter(in_market)
 
 

@@ -25,7 +25,8 @@ def price_levels(prices: DataFrame, dense_limit: int = DENSE_STORE_LIMIT) -> Dat
     totals = materialize(pair_totals(prices))
     stores = totals.filter(is_one_store()).select(*STORE_A, "contested").toDF(*STORE, "barcodes")
     links = _links(totals.filter(~is_one_store()))
-    effects = _solve_dense(links) if stores.count() <= dense_limit else _solve_by_conjugate_gradients(links)
+    store_count = stores.count()
+    effects = _solve_dense(links) if store_count <= dense_limit else _solve_by_conjugate_gradients(links, store_count)
     return stores.join(effects.select("store.*", F.exp("effect").alias("price_level")), STORE)
 
 
@@ -55,7 +56,7 @@ def _solve_dense(links: DataFrame) -> DataFrame:
     return solved.select(F.struct(*STORE).alias("store"), "effect")
 
 
-def _solve_by_conjugate_gradients(links: DataFrame, tolerance: float = 1e-11) -> DataFrame:
+def _solve_by_conjugate_gradients(links: DataFrame, store_count: int, tolerance: float = 1e-11) -> DataFrame:
     """Solve for the store effects with one join and aggregate per step. Starting at zero gives the least norm."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     state = materialize(
@@ -67,13 +68,16 @@ def _solve_by_conjugate_gradients(links: DataFrame, tolerance: float = 1e-11) ->
         )
     )
     error, scale = state.agg(F.sum(residual**2), F.sum(F.col("degree") ** 2)).first()
-    while error and error > scale * tolerance**2:
+    # Exact arithmetic would need at most one step per store.
+    for _ in range(10 * store_count):
+        if not error or error <= scale * tolerance**2:
+            return state.select("store", "effect")
         state = materialize(_with_image(state, links))
         step = error / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
         previous_error, error = error, state.agg(F.sum(residual**2)).first()[0]
         state = state.withColumn("direction", residual + error / previous_error * direction)
-    return state.select("store", "effect")
+    raise ArithmeticError("The store effects did not converge.")
 
 
 def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def store_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which header layouts the chains send, which column is taken as the chain, and which are absent."""
     uploads = csv_files.uploads_named(read_table(spark, data_dir, "feed_files"), PRODUCTS_FILE)
-    return csv_files.header_layouts(csv_files.csv_blocks(uploads))
+    return csv_files.header_layouts(uploads)
 
 
 def load_product_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

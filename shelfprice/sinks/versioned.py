@@ -26,6 +26,10 @@ Tables = Mapping[str, DataFrame]
 _COMPACTED = "compacted"
 
 
+class NotPublishedError(LookupError):
+    """What a reader asked for has not been published at that place."""
+
+
 class Commit(NamedTuple):
     """A published version, and the label under which it was published. Versions sort oldest first."""
 

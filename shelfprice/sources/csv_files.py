@@ -9,6 +9,7 @@ import codecs
 import io
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from typing import BinaryIO, TextIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from shelfprice.sources.files import READ_BYTES, SizedRow, list_files, read_file
 BLOCK_CHARS = 128 << 10
 BLOCK_COLUMNS = "status string, header string, first_row_no bigint, records array<string>"
 
+# A block size for when only the header is wanted. A longer header is still read whole.
+_HEADER_CHARS = 256
 # A record runs to the end of its line, or further while a quote opened at the start of a field is unclosed.
 _RECORD = re.compile(r'(?:[^"\n]+|(?<![^|\n])"[^"]*(?:""[^"]*)*"?|")+')
 
@@ -75,9 +78,10 @@ def store_records(blocks: DataFrame, file_key: Sequence[str]) -> DataFrame:
     return records.select(*file_key, "row_no", *values)
 
 
-def header_layouts(blocks: DataFrame) -> DataFrame:
+def header_layouts(uploads: DataFrame) -> DataFrame:
     """Summarize the headers of product uploads: how common each is, its chain column and the columns it lacks."""
-    files = first_blocks(blocks).filter(F.col("header") != "")
+    openings = read_files(uploads, lambda stream, _: islice(read_blocks(stream, _HEADER_CHARS), 1), BLOCK_COLUMNS)
+    files = with_header_names(openings.filter(F.col("header") != ""))
     layouts = files.groupBy(F.array_join("names", "|").alias("header")).agg(
         F.count("*").alias("files"),
         F.min("file_id").alias("first_file_id"),

@@ -11,6 +11,7 @@ from shelfprice.jobs.staging import upload_staging, validate_uploads
 from shelfprice.operators.stores import accepted_stores, last_record
 from shelfprice.rules import ALLOWED_CHAINS, STORES_FILE
 from shelfprice.scaling.joins import lookup_join
+from shelfprice.scaling.partitioning import spread
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import STORE, STORE_SCHEMA
 from shelfprice.sinks.versioned import AppendTables, KeyedTables
@@ -72,9 +73,9 @@ class StoreUploads(UpsertJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         upload = ["landed_at", "file_id"]
-        records = store_records(csv_blocks(uploads_named(stream, STORES_FILE)), upload)
+        blocks = spread(csv_blocks(uploads_named(stream, STORES_FILE)), "file_id", "first_row_no")
         return (
-            accepted_stores(records, self.allowed_chains)
+            accepted_stores(store_records(blocks, upload), self.allowed_chains)
             .groupBy(*STORE)
             .agg(last_record([*upload, "row_no"]).alias("last"), F.count("*").alias("accepted"))
             .select(*STORE, "last.*", "accepted")

@@ -12,6 +12,7 @@ from shelfprice.scaling.ranking import top_per_group
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BANNER, BARCODE, CHAIN, TOTAL_TYPE
 from shelfprice.sinks.versioned import AppendTables, KeyedTables
+from shelfprice.streaming.deduplication import first_deliveries
 from shelfprice.streaming.job import MAX_VERSIONS, RevisingJob, StreamJob
 
 
@@ -27,7 +28,7 @@ class BarcodeAnswers(StreamJob):
         self.offers = materialize(cheapest_offers(products, stores))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("request_id", "codigo_barras").dropDuplicates(["request_id"])
+        return first_deliveries(stream.select("request_id", "codigo_barras"), "request_id")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         answers = lookup_join(materialize(batch), self.offers, ["codigo_barras"], "left").fillna({"offers": 0})
@@ -54,8 +55,7 @@ class TrendingBarcodes(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.select("request_id", "requested_at", "codigo_barras")
-            .dropDuplicates(["request_id"])
+            first_deliveries(stream.select("request_id", "requested_at", "codigo_barras"), "request_id")
             .groupBy(F.window("requested_at", f"{self.hours} hours", "1 hour"), "codigo_barras")
             .agg(F.count("*").alias("requests"))
             .select(F.col("window.start").alias("window_start"), "codigo_barras", "requests")

@@ -59,6 +59,23 @@ def test_ingest_reports_problems_and_loads_the_rest(spark, tmp_path, target):
     assert tables.read("stores").count() == 0
 
 
+def test_an_archive_that_turns_unreadable_keeps_its_earlier_rows(spark, tmp_path, target):
+    download = tmp_path / "feed.zip"
+    for content in (daily_archive("2025-06-01", ["9|1|7|5|a|"]), b"<html>a made-up error page</html>"):
+        download.write_bytes(content)
+        summary = ingest(spark, [str(download)], target)
+    assert not summary.first().readable
+    products, _ = read_ingested(spark, target)
+    assert rows_of(products.select(*PRICES)) == [("7", 5)]
+
+
+@pytest.mark.parametrize("source", ["--ingested", "--served"])
+def test_a_folder_without_tables_is_an_error_and_not_a_miss(spark, target, capsys, source):
+    with pytest.raises(SystemExit, match="2"):
+        main(["lookup", "7", source, target])
+    assert target in capsys.readouterr().err
+
+
 def test_without_quarantine_only_the_unstorable_record_is_lost(spark, tmp_path, target):
     (tmp_path / "feed.zip").write_bytes(daily_archive("2025-06-01", ["9|1|7|5|a|", "9|1|8|1e9|a|", "9|1||5|a|"]))
     summary = ingest(spark, [str(tmp_path / "feed.zip")], target, quarantine=False)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from shelfprice.plans import streams
 from shelfprice.sinks.versioned import AppendTables
 from shelfprice.streaming import job
+from shelfprice.streaming.deduplication import first_deliveries
 from shelfprice.streaming.deliveries import SnapshotRefresh
 from tests.support.by_hand import Archive
 from tests.support.frames import assert_same_rows, table_rows
@@ -60,6 +61,17 @@ def test_result_survives_disorder_and_crashes(spark, awkward_dir, tmp_path, targ
     assert_same_rows(query(spark, str(tmp_path), target), query(spark, awkward_dir))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    log = spark.range(30_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS request_id")
+    log.write.parquet(str(tmp_path / "log"))
+    once = first_deliveries(spark.readStream.schema(log.schema).parquet(str(tmp_path / "log")), "request_id")
+    writer = once.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query = writer.start(str(tmp_path / "once"), format="parquet")
+    query.awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "once")), log.distinct())
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_finished_archives_are_not_loaded_again_and_unreadable_ones_are_reported(spark, awkward_dir, target):
     for _ in range(2):
         streams.snapshot_refresh_stream(spark, awkward_dir, target)
