@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 
 def task_count(spark: SparkSession) -> int:
-    """Return how many tasks a CPU-bound stage should have: one per core, or the session's setting if greater."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    """Return how many tasks a CPU-bound stage should have: one per core, or the session's setting if greater.
+
+    Spark's default of 200 is ignored on one machine. On a cluster it counts, since more cores may yet join.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(setting)), context.defaultParallelism)
 
 
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:

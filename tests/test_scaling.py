@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.scaling.components import connected_components
 from shelfprice.scaling.joins import fits_broadcast, lookup_join
+from shelfprice.scaling.partitioning import task_count
 from shelfprice.scaling.ranking import top_per_group, with_latest
 from shelfprice.scaling.workspace import materialize, scratch, shared_folder
 from tests.support.builders import june
@@ -104,3 +105,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("master", "cores", "tasks"), [("local[2]", 2, 2), ("yarn", 2, 200), ("yarn", 4000, 4000)])
+def test_a_cluster_that_starts_small_still_gets_many_tasks(spark, master, cores, tasks):
+    unconfigured = spark.newSession().conf
+    unconfigured.unset("spark.sql.shuffle.partitions")
+    context = SimpleNamespace(master=master, defaultParallelism=cores)
+    assert task_count(SimpleNamespace(sparkContext=context, conf=unconfigured)) == tasks
