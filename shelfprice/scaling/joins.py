@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.scaling.partitioning import estimated_bytes, task_count
+from shelfprice.scaling.partitioning import estimated_bytes, is_scan, task_count
+from shelfprice.scaling.workspace import materialize
 
 # A key with more rows than this is shared among several tasks.
 ROWS_PER_SLICE = 200_000
@@ -33,9 +33,11 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join `facts`, where keys may be hot, to `lookup`. `how` is inner, left, left_semi or left_anti.
 
-    A lookup within the broadcast threshold is broadcast, so the facts are not shuffled at all. With a
-    larger one, every key that has more than `rows_per_slice` facts is salted. Pass a lower number when
-    each fact brings a lot of work or output. The result is always that of the plain join.
+    A lookup that seems to fit the broadcast threshold is left to Spark, which can still change its mind
+    once it has measured it. With a larger one, every key that has more than `rows_per_slice` facts is
+    salted. Pass a lower number when each fact brings a lot of work or output. Only facts that are read
+    straight from a table are sampled for hot keys. Others would have to be computed twice, and are left
+    to adaptive execution's skew join. The result is always that of the plain join.
 
     Materialize a lookup that multiplies its input rows before passing it here, so that its size is
     measured and not estimated.
@@ -43,17 +45,18 @@ def lookup_join(
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup join cannot be of type {how!r}.")
     keys = list(keys)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
-    if estimated_bytes(facts) > rows_per_slice * _TYPICAL_ROW_BYTES:
+    if not fits_broadcast(lookup) and _worth_sampling(facts, rows_per_slice):
         hot_keys = _hot_keys(facts, keys, rows_per_slice)
-        if hot_keys.num_rows:
-            schema = facts.select(*keys).schema.add("_slices", "long")
-            return _salted_join(facts, lookup, keys, how, facts.sparkSession.createDataFrame(hot_keys, schema))
+        if not hot_keys.isEmpty():
+            return _salted_join(facts, lookup, keys, how, hot_keys)
     return facts.join(lookup, keys, how)
 
 
-def _hot_keys(facts: DataFrame, keys: list[str], rows_per_slice: int) -> pa.Table:
+def _worth_sampling(facts: DataFrame, rows_per_slice: int) -> bool:
+    return is_scan(facts) and estimated_bytes(facts) > rows_per_slice * _TYPICAL_ROW_BYTES
+
+
+def _hot_keys(facts: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:
     """Return at most `HEAVIEST_KEYS` keys that outgrow one slice, with the number of `_slices` that each needs.
 
     Keys are counted in a sample. A wrong count only makes slices uneven, and never changes the result.
@@ -62,7 +65,7 @@ def _hot_keys(facts: DataFrame, keys: list[str], rows_per_slice: int) -> pa.Tabl
     counts = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
     heaviest = counts.filter(F.col("_rows") > rows_per_slice).orderBy(F.desc("_rows")).limit(HEAVIEST_KEYS)
     slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(4 * task_count(facts.sparkSession)))
-    return heaviest.select(*keys, slices.alias("_slices")).toArrow()
+    return materialize(heaviest.select(*keys, slices.alias("_slices")))
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_ROW_BY_ROW = {"Project", "Filter", "Generate", "Union"}
+
 
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks a CPU-bound stage should have: one per core, or the session's setting if greater.
@@ -30,6 +32,18 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_scan(df: DataFrame) -> bool:
+    """Tell whether `df` comes row by row from stored tables, with no join, shuffle or Python step."""
+    pending = [df._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        node = pending.pop()
+        children = node.children()
+        if children.size() and node.nodeName() not in _ROW_BY_ROW:
+            return False
+        pending += [children.apply(number) for number in range(children.size())]
+    return True
+
+
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace columns so that later filters read their values instead of computing them again.
 

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,3 +71,18 @@ def materialize(df: DataFrame, large_rows: bool = False) -> DataFrame:
     path = scratch_path(spark)
     df.write.options(**(_LARGE_ROW_OPTIONS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result, and remove the tables that it wrote on the way."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = df.sparkSession
+        path = scratch_path(spark)
+        with scratch(spark):
+            result = operator(df, *args, **kwargs)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run

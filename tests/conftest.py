@@ -73,5 +73,5 @@ def without_broadcasts(setting):
 def all_keys_hot(without_broadcasts, monkeypatch):
     """Make every lookup join salt each key that has more than two rows."""
     hot_keys = joins._hot_keys
-    monkeypatch.setattr(joins, "_TYPICAL_ROW_BYTES", 0)
+    monkeypatch.setattr(joins, "_worth_sampling", lambda facts, rows_per_slice: True)
     monkeypatch.setattr(joins, "_hot_keys", lambda facts, keys, _: hot_keys(facts, keys, rows_per_slice=2))

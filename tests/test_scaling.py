@@ -13,7 +13,7 @@ from shelfprice.scaling.components import connected_components
 from shelfprice.scaling.joins import fits_broadcast, lookup_join
 from shelfprice.scaling.partitioning import task_count
 from shelfprice.scaling.ranking import top_per_group, with_latest
-from shelfprice.scaling.workspace import materialize, scratch, shared_folder
+from shelfprice.scaling.workspace import keeps_only_result, materialize, scratch, shared_folder
 from tests.support.builders import june
 from tests.support.frames import assert_same_rows, plan_of
 
@@ -45,6 +45,30 @@ def test_small_lookup_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, spark.range(5).toDF("key"), ["key"]))
 
 
+def test_no_broadcast_is_forced_on_an_estimate(spark, skewed):
+    underestimated = spark.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(1_000_000))).alias("key")).distinct()
+    assert fits_broadcast(underestimated)
+    assert "Hint" not in lookup_join(skewed, underestimated, ["key"])._jdf.queryExecution().analyzed().toString()
+
+
+def test_derived_facts_are_not_computed_just_to_find_hot_keys(spark, skewed, without_broadcasts):
+    failing = skewed.distinct().withColumn("key", F.raise_error("computed too early").cast("long"))
+    assert "_salt" not in plan_of(lookup_join(failing, spark.range(5).toDF("key"), ["key"], rows_per_slice=10))
+
+
+def test_an_operator_can_keep_only_its_result(spark):
+    steps = []
+
+    @keeps_only_result
+    def doubled(numbers):
+        stored = materialize(numbers)
+        steps.extend(stored.inputFiles())
+        return stored.select((F.col("id") * 2).alias("id"))
+
+    assert_same_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert steps and not any(os.path.exists(file.removeprefix("file://")) for file in steps)
+
+
 @pytest.mark.parametrize(("threshold", "fits"), [("8000b", True), ("7999", False), ("8KB", True), ("7k", False)])
 def test_the_broadcast_threshold_is_read_in_any_unit(spark, setting, threshold, fits):
     setting("spark.sql.autoBroadcastJoinThreshold", threshold)
