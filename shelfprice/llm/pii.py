@@ -8,6 +8,7 @@ Those soft labels train a span classifier, which also learns from wording that n
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.batches import Batches, text_slices
+from shelfprice.llm.batches import Batches, hash_strings, text_slices
 from shelfprice.llm.documents import doc_id, whole_text
 from shelfprice.llm.logistic import fit_logistic, sigmoid
 from shelfprice.llm.pii_labelers import (
@@ -39,6 +40,8 @@ _KIND_ORDER = {kind: place for place, kind in enumerate([*CERTAIN_PATTERNS, *CAN
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _FEATURES = 1 << 18
 _L1, _L2 = 0.02, 0.05
+# The soft label of a candidate on which every labeler abstains.
+_UNSUPPORTED = 0.2
 # A labeler starts out as if it had been right in 16 of 20 votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
 _EM_STEPS = 200
@@ -68,7 +71,7 @@ class SpanModel:
         return F.arrow_udf(find, "array<struct<kind string, start int, end int>>")(F.coalesce(text, F.lit("")))
 
     def _chance(self, candidate: Candidate) -> float:
-        features = _features(candidate, _votes(candidate))
+        features = _wording(candidate) + _vote_features(_votes(candidate))
         return sigmoid(sum(self.weights.get(feature, 0.0) for feature in features))
 
 
@@ -80,19 +83,16 @@ def fit_span_model(docs: DataFrame, max_examples: int = 20_000) -> SpanModel:
     at least one. A corpus without candidates gives a model that adds nothing to the certain spans.
     """
     with scratch(docs.sparkSession):
-        voted = docs.select(whole_text()).mapInArrow(_vote, "votes array<tinyint>, features array<int>")
-        candidates = materialize(voted.groupBy("votes", "features").count())
+        voted = docs.select(whole_text()).mapInArrow(_vote, "votes array<tinyint>, wording array<int>, value long")
+        candidates = materialize(voted.groupBy("votes", "wording", "value").count())
         # Each labeler has three choices, which bounds the number of patterns.
         patterns = sorted(candidates.groupBy("votes").agg(F.sum("count")).collect())
         each = max(1, max_examples // max(len(patterns), 20))
-        sample = top_per_group(candidates, ["votes"], [F.xxhash64("features")], each)
-        examples = sorted(sample.select("votes", "features").collect())
+        sample = top_per_group(candidates, ["votes"], [F.xxhash64("wording", "value")], each)
+        examples = sorted(sample.select("votes", "wording").collect())
     accuracies = estimate_accuracies(_matrix(patterns), np.array([count for _, count in patterns]))
-    targets = _posteriors(_matrix(examples), accuracies)
-    # Without a bias, a candidate unlike any seen so far stays at even odds and is not reported.
-    weights, _ = fit_logistic([row.features for row in examples], targets, _FEATURES, _L1, _L2, fit_bias=False)
     reliabilities = {labeler.__name__: float(accuracy) for labeler, accuracy in zip(LABELERS, accuracies)}
-    return SpanModel(reliabilities, {int(used): float(weights[used]) for used in np.flatnonzero(weights)})
+    return SpanModel(reliabilities, _fit_classifier(examples, accuracies))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -120,6 +120,21 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return accuracies
 
 
+def _fit_classifier(examples: list, accuracies: np.ndarray) -> dict[int, float]:
+    """Fit weights to the soft labels. Each example is shown once more without its votes, so wording is learned too.
+
+    Wording that only one example has is left out. There is no bias, so an unfamiliar candidate stays at even odds.
+    """
+    votes = _matrix(examples)
+    labels = np.where(votes.any(axis=1), _posteriors(votes, accuracies), _UNSUPPORTED)
+    uses = Counter(feature for row in examples for feature in row.wording)
+    unvoted = [[feature for feature in row.wording if uses[feature] > 1] for row in examples]
+    voted = [wording + _vote_features(row.votes) for wording, row in zip(unvoted, examples)]
+    features = _FEATURES + 2 * len(LABELERS)
+    weights, _ = fit_logistic(voted + unvoted, np.tile(labels, 2), features, _L1, _L2, fit_bias=False)
+    return {int(used): float(weights[used]) for used in np.flatnonzero(weights)}
+
+
 def _posteriors(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
     return sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
 
@@ -158,26 +173,28 @@ def _votes(candidate: Candidate) -> list[int]:
     return [labeler(candidate) for labeler in LABELERS]
 
 
-def _features(candidate: Candidate, votes: list[int]) -> list[int]:
-    """Hash what the classifier sees: the votes, the shape and words of the value, and the words around it."""
+def _vote_features(votes: list[int]) -> list[int]:
+    return [_FEATURES + 2 * labeler + (vote > 0) for labeler, vote in enumerate(votes) if vote]
+
+
+def _wording(candidate: Candidate) -> list[int]:
+    """Hash what the classifier sees besides the votes: the shape of the value, and the words around it."""
     shape = re.sub("[0-9]", "9", re.sub(r"[^\W\d]\w*", "a", candidate.value[:24]))
-    wording = [
+    names = [
         f"shape {shape}",
-        *(f"word {word}" for word in candidate.words),
         *(f"before {word}" for word in candidate.before[-2:]),
         *(f"after {word}" for word in candidate.after[:1]),
     ]
-    names = [f"{candidate.span.kind} {name}" for name in wording]
-    names += [f"vote {labeler} {vote}" for labeler, vote in enumerate(votes) if vote]
-    return sorted({zlib.crc32(name.encode()) % _FEATURES for name in names})
+    return sorted({zlib.crc32(f"{candidate.span.kind} {name}".encode()) % _FEATURES for name in names})
 
 
 def _vote(batches: Batches) -> Batches:
     for batch in text_slices(batches, 8 << 20):
         candidates = [candidate for _, found in _scan(batch["text"]) for candidate in found]
-        votes = [_votes(candidate) for candidate in candidates]
-        features = pa.array(map(_features, candidates, votes), pa.list_(pa.int32()))
-        yield pa.record_batch({"votes": pa.array(votes, pa.list_(pa.int8())), "features": features})
+        votes = pa.array(map(_votes, candidates), pa.list_(pa.int8()))
+        wording = pa.array(map(_wording, candidates), pa.list_(pa.int32()))
+        values = hash_strings(candidate.value for candidate in candidates).view(np.int64)
+        yield pa.record_batch({"votes": votes, "wording": wording, "value": values})
 
 
 def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:

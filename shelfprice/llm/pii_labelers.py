@@ -22,6 +22,7 @@ CERTAIN_PATTERNS = {
 
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}"
 _TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear)\.?"
+_TITLED_NAME = f"(?:{_CAPITALISED} ){{0,3}}{_TITLE} ({_CAPITALISED}(?: {_CAPITALISED})?)"
 _STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Way)"
 # In order of precedence. Where a pattern has groups, the last one that matched is the candidate.
 CANDIDATE_PATTERNS = {
@@ -33,7 +34,7 @@ CANDIDATE_PATTERNS = {
     "local_phone": r"(?:\([0-9]{2,4}\) ?|\b[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
     "account": r"\b[0-9]{8,19}\b",
     "address": rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} {_STREET}\b",
-    "name": rf"\b(?:{_TITLE} ({_CAPITALISED}(?: {_CAPITALISED})?)|({_CAPITALISED}(?: {_CAPITALISED}){{1,2}}))\b",
+    "name": rf"\b(?:{_TITLED_NAME}|({_CAPITALISED}(?: {_CAPITALISED}){{1,3}}))\b",
 }
 
 # Common given names and family names in English, Spanish, German and French.
@@ -141,8 +142,13 @@ def _is_phone(value: str) -> bool:
 
 
 def candidate_spans(kind: str, text: str) -> Iterator[Span]:
-    """Yield the matches of a candidate kind."""
-    return (Span(kind, *match.span(match.lastindex or 0)) for match in re.finditer(CANDIDATE_PATTERNS[kind], text))
+    """Yield the matches of a candidate kind. A name that holds a known given name starts there."""
+    for match in re.finditer(CANDIDATE_PATTERNS[kind], text):
+        start, end = match.span(match.lastindex or 0)
+        if kind == "name":
+            given = (word.start() for word in _LETTERS.finditer(text, start, end) if word[0].lower() in _GIVEN_NAMES)
+            start = next(given, start)
+        yield Span(kind, start, end)
 
 
 def in_context(span: Span, text: str) -> Candidate:
