@@ -44,9 +44,9 @@ IDENTITY_TERMS = tuple(
 )
 
 _NOT_A_WORD = r"[^\pL\pM\pN ]+"
-# The G-statistic that a term's excess of toxic texts must reach. Chance exceeds it once in a hundred times.
-_LEAST_EVIDENCE = 6.63
-_L1, _L2 = 0.5, 0.02
+# The G-statistic that a term's excess of toxic texts must reach. Chance exceeds it once in 10,000 times.
+_LEAST_EVIDENCE = 15.1
+_L1, _L2 = 0.1, 0.02
 _SWAPS_PER_TEXT = 3
 _SIEVE_BITS = 20
 
@@ -86,8 +86,8 @@ def fit_toxicity(
     score changes when a word of `identity_terms`, in lower case, is swapped for another of its group.
 
     Null ids and labels are ignored, and conflicting labels are averaged. An id counts once, with its smallest
-    text. A null text is empty, and a long one is read whole. Other columns are ignored. Without labels every
-    text scores one half.
+    text, and so do copies of a text. A null text is empty, and a long one is read whole. Other columns are
+    ignored. Without labels every text scores one half.
     """
     with scratch(docs.sparkSession):
         examples = materialize(_examples(docs.select(doc_id(), whole_text()), labels, max_examples))
@@ -95,10 +95,13 @@ def fit_toxicity(
         describe = partial(_describe, terms=terms, identity_terms=identity_terms)
         schema = "toxic double, terms array<int>, changes array<array<array<int>>>, fingerprint long"
         described = examples.mapInArrow(describe, schema).toArrow()
-    described = described.sort_by([("fingerprint", "ascending"), ("toxic", "ascending")])
+    described = described.sort_by("fingerprint")
     changes = pc.list_flatten(described["changes"]).to_pylist()
-    present, targets = described["terms"].to_numpy(), described["toxic"].to_numpy()
-    weights, bias = fit_logistic(present, targets, len(terms), _L1, _L2, changes, invariance)
+    present, targets = list(described["terms"].to_numpy()), described["toxic"].to_numpy()
+    # Insults come in company. A second showing with half the terms keeps a rare one from leaning on the others.
+    random = np.random.default_rng(0)
+    halved = [numbers[random.random(len(numbers)) < 0.5] for numbers in present]
+    weights, bias = fit_logistic(present + halved, np.tile(targets, 2), len(terms), _L1, _L2, changes, invariance)
     return ToxicityModel(terms[weights != 0], weights[weights != 0], bias)
 
 
@@ -111,7 +114,8 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     targets = labels.groupBy(doc_id()).agg(F.avg(F.col("toxic").cast("double")).alias("toxic")).dropna()
     chosen = targets.join(texts.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    return examples.select("toxic", "text", F.xxhash64("text").alias("fingerprint"))
+    copies = examples.groupBy(F.xxhash64("text").alias("fingerprint"))
+    return copies.agg(F.avg("toxic").alias("toxic"), F.min("text").alias("text"))
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
