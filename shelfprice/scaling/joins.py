@@ -35,9 +35,10 @@ def lookup_join(
 
     A lookup that seems to fit the broadcast threshold is left to Spark, which can still change its mind
     once it has measured it. With a larger one, every key that has more than `rows_per_slice` facts is
-    salted. Pass a lower number when each fact brings a lot of work or output. Only facts that are read
-    straight from a table are sampled for hot keys. Others would have to be computed twice, and are left
-    to adaptive execution's skew join. The result is always that of the plain join.
+    salted. Only facts that are read straight from a table are sampled for hot keys. Others would have to be
+    computed twice, and are left to adaptive execution's skew join. That goes by bytes, so pass a lower
+    number when each fact brings a lot of work or output: derived facts are then stored and sampled too.
+    The result is always that of the plain join.
 
     Materialize a lookup that multiplies its input rows before passing it here, so that its size is
     measured and not estimated.
@@ -46,6 +47,7 @@ def lookup_join(
         raise ValueError(f"A lookup join cannot be of type {how!r}.")
     keys = list(keys)
     if not fits_broadcast(lookup) and _worth_sampling(facts, rows_per_slice):
+        facts = facts if is_scan(facts) else materialize(facts)
         hot_keys = _hot_keys(facts, keys, rows_per_slice)
         if not hot_keys.isEmpty():
             return _salted_join(facts, lookup, keys, how, hot_keys)
@@ -53,7 +55,8 @@ def lookup_join(
 
 
 def _worth_sampling(facts: DataFrame, rows_per_slice: int) -> bool:
-    return is_scan(facts) and estimated_bytes(facts) > rows_per_slice * _TYPICAL_ROW_BYTES
+    is_large = estimated_bytes(facts) > rows_per_slice * _TYPICAL_ROW_BYTES
+    return is_large and (rows_per_slice < ROWS_PER_SLICE or is_scan(facts))
 
 
 def _hot_keys(facts: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:

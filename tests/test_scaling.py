@@ -51,9 +51,9 @@ def test_no_broadcast_is_forced_on_an_estimate(spark, skewed):
     assert "Hint" not in lookup_join(skewed, underestimated, ["key"])._jdf.queryExecution().analyzed().toString()
 
 
-def test_derived_facts_are_not_computed_just_to_find_hot_keys(spark, skewed, without_broadcasts):
-    failing = skewed.distinct().withColumn("key", F.raise_error("computed too early").cast("long"))
-    assert "_salt" not in plan_of(lookup_join(failing, spark.range(5).toDF("key"), ["key"], rows_per_slice=10))
+def test_derived_facts_are_not_computed_just_to_find_hot_keys(spark, without_broadcasts):
+    failing = spark.range(10**7).repartition(2).withColumn("key", F.raise_error("computed too early").cast("long"))
+    assert "_salt" not in plan_of(lookup_join(failing, spark.range(5).toDF("key"), ["key"]))
 
 
 def test_an_operator_can_keep_only_its_result(spark):
