@@ -30,10 +30,15 @@ def _plain_letters() -> dict[str, str]:
 _PLAIN_LETTERS = _plain_letters()
 
 
+def folded(text: Column) -> Column:
+    """Return `text` with the letters a to z in place of their capital and accented forms."""
+    plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.regexp_replace(plain, r"\p{M}+", "")
+
+
 def words(text: Column) -> Column:
     """Return the runs of a-z and 0-9 in `text`, in order, once case and accents are removed."""
-    folded = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_extract_all(F.regexp_replace(folded, r"\p{M}+", ""), F.lit("[a-z0-9]+"), 0)
+    return F.regexp_extract_all(folded(text), F.lit("[a-z0-9]+"), 0)
 
 
 def word_set(text: Column) -> Column:

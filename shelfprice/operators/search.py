@@ -4,6 +4,7 @@ A result is a barcode under one spelling of its description and brand, with its
 widely available come first. Stores are not checked, so a search also finds orphans.
 """
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from shelfprice.operators.term_join import join_terms, term_probes
 from shelfprice.rules import DEFAULT_SEARCH_LIMIT
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import spread
-from shelfprice.scaling.ranking import top_per_group
+from shelfprice.scaling.ranking import MAP_SIDE_RANK_LIMIT, top_per_group
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BARCODE, BRAND, DESCRIPTION, PRICE, STORE
 
@@ -85,35 +86,62 @@ def distinct_searches(requests: DataFrame) -> DataFrame:
     return requests.select("search_id", "termino", "limite").fillna({"limite": DEFAULT_SEARCH_LIMIT}).distinct()
 
 
-def distinct_terms(searches: DataFrame) -> tuple[DataFrame, int]:
-    """Return a table of the terms that want results, each with its largest `limite`, and the largest of all."""
+def distinct_terms(searches: DataFrame) -> DataFrame:
+    """Return a table of the terms that want results, each with its largest `limite`."""
     wanted = searches.filter(F.col("termino").isNotNull() & (F.col("limite") > 0))
-    terms = materialize(wanted.groupBy("termino").agg(F.max("limite").alias("limite")))
-    return terms, terms.agg(F.max("limite")).first()[0] or 0
+    return materialize(wanted.groupBy("termino").agg(F.max("limite").alias("limite")))
 
 
 def term_results(products: DataFrame, searches: DataFrame) -> DataFrame:
-    """Number the results of every distinct term, as far as its largest limit.
+    """Number the results of every distinct term, as far as its largest limit."""
+    summary = materialize(price_summary(products))
+    probes = term_probes(distinct_terms(searches), summary, "descripcion")
+    is_blank = F.col("literal") == ""
+
+    def find(rows: DataFrame, open_probes: DataFrame, limit: int) -> DataFrame:
+        # Wildcards alone ask only for a length, so only the first rows of each length can be their results.
+        by_length = rows.withColumn("length", F.length("descripcion"))
+        leading = top_per_group(by_length, ["length"], _most_available_first(), limit).select(*rows.columns)
+        found = join_terms(spread(rows, "codigo_barras", "descripcion"), "descripcion", open_probes.filter(~is_blank))
+        return found.unionByName(join_terms(leading, "descripcion", open_probes.filter(is_blank)))
+
+    return ranked_results(probes, summary, "cantidad_comercios", find, _most_available_first())
+
+
+def ranked_results(
+    terms: DataFrame,
+    catalog: DataFrame,
+    availability: str,
+    find: Callable[[DataFrame, DataFrame, int], DataFrame],
+    order: Sequence[str | Column],
+) -> DataFrame:
+    """Number in `order` what `find` returns for each `termino`, as far as its `limite`.
+
+    `find` takes some rows of `catalog`, some of `terms` and the largest limit among those. Its results are
+    ordered by their `availability` first, which is at most that of the catalog row they come from.
 
     A broad term matches much of the catalog, but its first results are all among the most widely
     available products. Those are tried first, and only terms that they do not satisfy go on to the rest.
+    Terms with a huge limit are ranked apart, so that all others are cut down before the shuffle.
     """
-    terms, largest_limit = distinct_terms(searches)
-    summary = materialize(price_summary(products))
-    probes = term_probes(terms, summary, "descripcion")
+    is_huge = F.col("limite") > MAP_SIDE_RANK_LIMIT
+    limits = dict(terms.groupBy(is_huge).agg(F.max("limite")).collect()) or {False: 0}
 
-    def ranked_matches(rows: DataFrame, open_probes: DataFrame) -> DataFrame:
-        found = join_terms(spread(rows, "codigo_barras", "descripcion"), "descripcion", open_probes)
-        ranked = top_per_group(found, ["termino"], _most_available_first(), largest_limit, "result_no")
-        return materialize(ranked.filter(F.col("result_no") <= F.col("limite")))
+    def ranked(rows: DataFrame, open_terms: DataFrame) -> DataFrame:
+        parts = [
+            top_per_group(find(rows, open_terms.filter(is_huge == huge), limit), ["termino"], order, limit, "result_no")
+            for huge, limit in limits.items()
+        ]
+        return materialize(reduce(DataFrame.unionByName, parts).filter(F.col("result_no") <= F.col("limite")))
 
     results = []
-    for availability in _tier_thresholds(summary):
-        found = ranked_matches(summary.filter(F.col("cantidad_comercios") >= availability), probes)
-        satisfied = found.filter(F.col("result_no") == F.col("limite")).select("termino")
+    for least in _tier_thresholds(catalog, availability):
+        in_tier = F.col(availability) >= least
+        found = ranked(catalog.filter(in_tier), terms)
+        satisfied = found.filter(in_tier & (F.col("result_no") == F.col("limite"))).select("termino")
         results.append(lookup_join(found, satisfied, ["termino"], "left_semi"))
-        probes = lookup_join(probes, satisfied, ["termino"], "left_anti")
-    results.append(ranked_matches(summary, probes))
+        terms = materialize(lookup_join(terms, satisfied, ["termino"], "left_anti"))
+    results.append(ranked(catalog, terms))
     return reduce(DataFrame.unionByName, results).drop("limite")
 
 
@@ -132,10 +160,10 @@ def _most_available_first() -> list[Column]:
     return [F.desc("cantidad_comercios"), F.asc("codigo_barras"), F.asc("descripcion"), F.asc_nulls_last("marca")]
 
 
-def _tier_thresholds(summary: DataFrame) -> list[float]:
+def _tier_thresholds(catalog: DataFrame, availability: str) -> list[float]:
     """Return the availability that a product needs to be in each tier, highest first."""
-    rows = summary.count()
+    rows = catalog.count()
     quantiles = [1 - share for share in TIER_SHARES if share * rows >= SMALLEST_TIER]
     if not quantiles:
         return []
-    return sorted(set(summary.approxQuantile("cantidad_comercios", quantiles, min(TIER_SHARES) / 2)), reverse=True)
+    return sorted(set(catalog.approxQuantile(availability, quantiles, min(TIER_SHARES) / 2)), reverse=True)

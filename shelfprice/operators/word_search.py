@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.text import word_set
-from shelfprice.operators.search import distinct_searches, distinct_terms, hand_out, term_results
+from shelfprice.functions.text import folded, word_set
+from shelfprice.operators.search import distinct_searches, distinct_terms, hand_out, ranked_results, term_results
+from shelfprice.operators.term_join import join_terms, term_probes
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import spread
-from shelfprice.scaling.ranking import top_per_group
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BARCODE, DESCRIPTION, PRICE, STORE
 
@@ -15,22 +15,27 @@ from shelfprice.schemas import BARCODE, DESCRIPTION, PRICE, STORE
 def search_by_words(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every logged search with the barcodes described by all of its words, those in most stores first."""
     searches = distinct_searches(requests).withColumn("termino", _wording(F.col("termino")))
-    terms, largest_limit = distinct_terms(searches)
     postings = _postings(products)
-    descriptions = materialize(_matching_descriptions(postings, _with_rarest_word(terms, postings)))
-
-    listings = products.groupBy(DESCRIPTION, BARCODE, *STORE).agg(F.min(PRICE).alias("price"))
-    barcodes = (
-        lookup_join(listings, descriptions, [DESCRIPTION])
-        .groupBy(F.col(BARCODE).alias("codigo_barras"), "termino", "limite")
-        .agg(
-            F.min(DESCRIPTION).alias("descripcion"),
-            F.count_distinct(*STORE).alias("stores"),
-            F.min("price").alias("min_price"),
+    listings = materialize(products.groupBy(DESCRIPTION, BARCODE, *STORE).agg(F.min(PRICE).alias("price")))
+    stocked = materialize(listings.groupBy(BARCODE).agg(F.count_distinct(*STORE).alias("stores")))
+
+    def find(barcodes: DataFrame, anchors: DataFrame, _: int) -> DataFrame:
+        rows, worded = listings, postings
+        if barcodes is not stocked:
+            rows = materialize(lookup_join(listings, barcodes, [BARCODE], "left_semi"))
+            worded = materialize(postings.join(rows.select(DESCRIPTION).distinct(), DESCRIPTION, "left_semi"))
+        return (
+            lookup_join(rows, materialize(_matching_descriptions(worded, anchors)), [DESCRIPTION])
+            .groupBy(F.col(BARCODE).alias("codigo_barras"), "termino", "limite")
+            .agg(
+                F.min(DESCRIPTION).alias("descripcion"),
+                F.count_distinct(*STORE).alias("stores"),
+                F.min("price").alias("min_price"),
+            )
         )
-    )
-    ranked = top_per_group(barcodes, ["termino"], [F.desc("stores"), "codigo_barras"], largest_limit, "result_no")
-    results = materialize(ranked.filter(F.col("result_no") <= F.col("limite")).drop("limite"))
+
+    terms = _with_rarest_word(distinct_terms(searches), postings)
+    results = ranked_results(terms, stocked, "stores", find, [F.desc("stores"), "codigo_barras"])
     return hand_out(searches, results).select(
         "search_id", "result_no", "codigo_barras", "descripcion", "stores", "min_price"
     )
@@ -39,13 +44,18 @@ def search_by_words(products: DataFrame, requests: DataFrame) -> DataFrame:
 def search_misses(products: DataFrame, requests: DataFrame) -> DataFrame:
     """List the logged terms for which the wildcard search finds nothing, with their `searches` and the `cause`.
 
-    The cause is no_words, unknown_word (one that no description has, which is named), words_apart (no
-    description has them all), or spelling (only case, accents, spacing or order stand in the way).
+    The cause is spelling if the same pattern matches once case and accents are set aside, or else if its
+    words do in another spacing or order. `descriptions` counts those matches. The other causes are no_words,
+    unknown_word (one that no description has, which is named) and words_apart (no description has them all).
     """
     demand = distinct_searches(requests).dropna(subset="termino").groupBy("termino").agg(F.count("*").alias("searches"))
     answered = term_results(products, demand.withColumn("limite", F.lit(1)))
     missed = materialize(demand.join(answered, "termino", "left_anti"))
-    missed = missed.withColumn("wording", _wording(F.col("termino")))
+    missed = missed.withColumns({"wording": _wording(F.col("termino")), "pattern": folded(F.col("termino"))})
+
+    texts = materialize(products.select(DESCRIPTION).distinct().select(folded(F.col(DESCRIPTION)).alias("text")))
+    probes = term_probes(missed.select(F.col("pattern").alias("termino")).distinct(), texts, "text")
+    retried = join_terms(spread(texts, "text"), "text", probes).groupBy("termino").count().toDF("pattern", "matches")
 
     postings = _postings(products)
     anchors = _with_rarest_word(missed.select(F.col("wording").alias("termino")).distinct(), postings)
@@ -53,17 +63,18 @@ def search_misses(products: DataFrame, requests: DataFrame) -> DataFrame:
     findings = anchors.join(rescued, "termino", "left").withColumnRenamed("termino", "wording")
 
     cause = (
-        F.when(F.col("wording") == "", "no_words")
+        F.when(F.col("matches").isNotNull(), "spelling")
+        .when(F.col("wording") == "", "no_words")
         .when(F.col("frequency").isNull(), "unknown_word")
         .when(F.col("descriptions").isNull(), "words_apart")
         .otherwise("spelling")
     )
-    return lookup_join(missed, findings, ["wording"]).select(
+    return lookup_join(lookup_join(missed, retried, ["pattern"], "left"), findings, ["wording"]).select(
         "termino",
         "searches",
         cause.alias("cause"),
         F.when(cause == "unknown_word", F.col("word")).alias("unknown_word"),
-        F.zeroifnull("descriptions").alias("descriptions"),
+        F.coalesce("matches", "descriptions", F.lit(0)).alias("descriptions"),
     )
 
 

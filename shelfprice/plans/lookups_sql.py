@@ -8,6 +8,7 @@ from shelfprice.plans.shared_sql import (
     OFFERS,
     STORE_NAME,
     STORE_PRICES,
+    folded,
     words_of,
 )
 
@@ -105,12 +106,16 @@ QUALIFY row_number() OVER (PARTITION BY word ORDER BY distance, barcodes DESC, s
 
 SEARCH_MISS_CAUSES = rf"""
 WITH described AS MATERIALIZED (
-    SELECT *, {words_of("description")} AS words
+    SELECT *, {words_of("description")} AS words, {folded("description")} AS plain
     FROM (SELECT DISTINCT productos_descripcion AS description FROM productos)),
 terms AS MATERIALIZED (
     SELECT termino, count(DISTINCT search_id) AS searches, {words_of("termino")} AS wanted
     FROM search_requests WHERE termino IS NOT NULL GROUP BY termino),
 answered AS (SELECT DISTINCT termino FROM terms JOIN described ON description LIKE ('%' || termino || '%') ESCAPE '\'),
+retried AS (
+    SELECT termino, count(*) AS matches
+    FROM (SELECT termino, '%' || {folded("termino")} || '%' AS pattern FROM terms ANTI JOIN answered USING (termino))
+    JOIN described ON plain LIKE pattern ESCAPE '\' GROUP BY termino),
 rescued AS (
     SELECT termino, count(*) AS found FROM terms JOIN described ON len(wanted) > 0 AND list_has_all(words, wanted)
     GROUP BY termino),
@@ -118,7 +123,9 @@ strange AS (
     SELECT termino, min(word) AS unknown_word FROM (SELECT termino, unnest(wanted) AS word FROM terms)
     WHERE word NOT IN (SELECT unnest(words) FROM described) GROUP BY termino)
 SELECT termino, searches,
-       CASE WHEN len(wanted) = 0 THEN 'no_words' WHEN unknown_word IS NOT NULL THEN 'unknown_word'
-            WHEN found IS NULL THEN 'words_apart' ELSE 'spelling' END AS cause,
-       unknown_word, coalesce(found, 0) AS descriptions
-FROM terms ANTI JOIN answered USING (termino) LEFT JOIN rescued USING (termino) LEFT JOIN strange USING (termino)"""
+       CASE WHEN matches IS NOT NULL THEN 'spelling' WHEN len(wanted) = 0 THEN 'no_words'
+            WHEN unknown_word IS NOT NULL THEN 'unknown_word' WHEN found IS NULL THEN 'words_apart'
+            ELSE 'spelling' END AS cause,
+       CASE WHEN matches IS NULL THEN unknown_word END AS unknown_word, coalesce(matches, found, 0) AS descriptions
+FROM terms ANTI JOIN answered USING (termino) LEFT JOIN retried USING (termino)
+LEFT JOIN rescued USING (termino) LEFT JOIN strange USING (termino)"""

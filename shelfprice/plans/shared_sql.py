@@ -13,9 +13,14 @@ def _integer(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS INTEGER)::BIGINT END"
 
 
+def folded(text: str) -> str:
+    """Return SQL for a text without case and accents."""
+    return f"lower(strip_accents(replace({text}, chr(0), chr(1))))"
+
+
 def words_of(text: str) -> str:
     """Return SQL for the distinct words of a text, case and accents aside."""
-    return f"list_distinct(regexp_extract_all(lower(strip_accents(replace({text}, chr(0), ' '))), '[a-z0-9]+'))"
+    return f"list_distinct(regexp_extract_all({folded(text)}, '[a-z0-9]+'))"
 
 
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from shelfprice.models.price_levels import price_levels
-from shelfprice.operators import baskets, search, similarity, spelling, store_pairs
+from shelfprice.operators import baskets, search, similarity, spelling, store_pairs, word_search
 from shelfprice.operators.comparison import store_prices
 from shelfprice.plans import comparisons, lookups, lookups_sql
 from shelfprice.plans.shared_sql import STORE_PRICES
+from shelfprice.scaling import ranking
 from shelfprice.sources.tables import read_served, read_table
 from tests.support.builders import june, served_products, table
 from tests.support.frames import assert_same_rows, rows_of, run_sql, table_rows
@@ -84,11 +85,44 @@ def test_pair_totals_do_not_depend_on_the_size_of_the_matrices(spark, awkward_di
     assert_same_rows(comparisons.store_pair_comparison(spark, awkward_dir), whole)
 
 
-def test_trying_the_most_available_products_first_changes_no_answer(spark, data_dir, monkeypatch):
+@pytest.mark.parametrize("name", ["answer_search_requests", "search_by_words"])
+def test_trying_the_most_available_products_first_changes_no_answer(spark, data_dir, monkeypatch, name):
     monkeypatch.setattr(search, "TIER_SHARES", (0.05, 0.4))
     monkeypatch.setattr(search, "SMALLEST_TIER", 1)
-    expected = run_sql(data_dir, lookups_sql.ANSWER_SEARCH_REQUESTS)[1]
-    assert_same_rows(lookups.answer_search_requests(spark, data_dir), expected)
+    expected = run_sql(data_dir, getattr(lookups_sql, name.upper()))[1]
+    assert_same_rows(getattr(lookups, name)(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("answer", [search.answer_searches, word_search.search_by_words])
+def test_one_huge_limit_leaves_the_other_terms_on_the_cut_before_the_shuffle(spark, monkeypatch, answer):
+    fully_ranked, number_rows = set(), ranking.number_rows
+
+    def recording(rows, keys, *rest):
+        fully_ranked.update(row.termino for row in rows.collect() if keys == ["termino"])
+        return number_rows(rows, keys, *rest)
+
+    monkeypatch.setattr(ranking, "number_rows", recording)
+    products = served_products(spark, [(9, 1, f"{n:02}", 5, "leche" if n < 40 else "yerba") for n in range(43)])
+    requests = [(1, june(1), june(1), "leche", 2), (2, june(1), june(1), "yerba", 10**9)]
+    searches = table(spark, "search_requests", requests)
+    answers = rows_of(answer(products, searches).select("search_id", "codigo_barras"))
+    assert answers == [(1, "00"), (1, "01"), (2, "40"), (2, "41"), (2, "42")]
+    assert fully_ranked == {"yerba"}
+
+
+def test_terms_of_wildcards_alone_meet_only_the_first_rows_of_each_length(spark, monkeypatch):
+    met, join_terms = [], search.join_terms
+
+    def recording(rows, text, probes):
+        met.append(rows.count() * probes.count())
+        return join_terms(rows, text, probes)
+
+    monkeypatch.setattr(search, "join_terms", recording)
+    products = served_products(spark, [(9, 1, f"{n:03}", 5, "te" if n < 300 else "mate") for n in range(600)])
+    searches = table(spark, "search_requests", [(1, june(1), june(1), "%", 2), (2, june(1), june(1), "_%__", 1)])
+    answers = rows_of(search.answer_searches(products, searches).select("search_id", "codigo_barras"))
+    assert answers == [(1, "000"), (1, "001"), (2, "300")]
+    assert sum(met) == 8
 
 
 def mutated(rng, items, alphabet, edits):
