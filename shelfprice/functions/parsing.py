@@ -17,8 +17,8 @@ INFINITY_PATTERN = r"[+-]?(?i:inf|infinity)"
 # A double holds these 15 digits without loss.
 _SHORT_DECIMAL_PATTERN = r"[0-9]{1,8}(?:\.[0-9]{1,7})?"
 # Shelf notation: points between thousands and a comma before the cents, or else a point before the cents.
-_COMMA_CENTS_PATTERN = r"(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:,[0-9]{1,2})?"
-_POINT_CENTS_PATTERN = r"[0-9]+\.[0-9]{1,2}"
+_COMMA_CENTS_PATTERN = r"[+-]?(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:,[0-9]{1,2})?"
+_POINT_CENTS_PATTERN = r"[+-]?[0-9]+\.[0-9]{1,2}"
 
 
 def trimmed(text: Column) -> Column:
@@ -60,8 +60,8 @@ def parse_price(text: Column) -> Column:
 
 
 def parse_local_price(text: Column) -> Column:
-    """Read a price as it is written on a shelf, such as `$99.90`, `12,50` or `$ 1.234,50`, or else give null."""
-    amount = F.regexp_replace(text, r"\A\$ ?", "")
+    """Read a price as it is written on a shelf, such as `$99.90`, `-12,50` or `$ 1.234,50`, or else give null."""
+    amount = F.regexp_replace(text, r"\A([+-]?)\$ ?", "$1")
     plain = F.when(_is_wholly(amount, _POINT_CENTS_PATTERN), amount).when(
         _is_wholly(amount, _COMMA_CENTS_PATTERN), F.translate(amount, ",.", ".")
     )

@@ -1,17 +1,20 @@
 """What the served barcodes stand for: their usual text, their validity, their pack size and their aliases."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.functions.aggregates import most_voted
+from shelfprice.functions.aggregates import middle, most_voted
 from shelfprice.functions.barcodes import barcode_status, padded, without_leading_zeros
-from shelfprice.functions.text import last_size, measure, words
+from shelfprice.functions.parsing import empty_to_null
+from shelfprice.functions.text import last_size, measure, name_words, words
 from shelfprice.scaling.components import connected_components
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import with_columns_once
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BARCODE, BRAND, DESCRIPTION, PRICE, PRICE_TYPE, STORE
 
+_SHORTEST_ABBREVIATION = 4
+
 
 def canonical_texts(products: DataFrame) -> DataFrame:
     """Choose each barcode's description and, independently, its brand by majority. Every row is one vote."""
@@ -47,28 +50,31 @@ def with_unit_prices(products: DataFrame) -> DataFrame:
     return measured.withColumn("unit_price", F.try_divide(F.col(PRICE).cast("double"), "quantity"))
 
 
-def cheaper_substitutes(offered: DataFrame) -> DataFrame:
+def cheaper_substitutes(offered: DataFrame, factor: int = 5) -> DataFrame:
     """For each offer, name the cheapest article of the same kind and pack size at its store, if that costs less.
 
-    The kind is the first word of the description. Offers without a kind, a size or a positive price are left out.
+    The `kind` is all words of the description, sorted, but for the size and the brand. A price is taken for a
+    mistake, and never recommended, if it is `factor` times below the offer's. So is one that is that far from
+    the median of a barcode which three or more stores price. Offers with such a price, or without a kind, a
+    size or a positive price, are left out.
     """
-    shelf = [*STORE, "kind", "unit", "quantity"]
-    sized = with_unit_prices(offered.filter(F.col(PRICE) > 0)).withColumn("kind", F.get(words(F.col(DESCRIPTION)), 0))
-    items = materialize(sized.select(*shelf, BARCODE, F.col(PRICE).alias("price"))).dropna(subset=shelf)
-    cheapest = items.groupBy(*shelf).agg(F.min(F.struct("price", BARCODE)).alias("cheapest"))
-    saving = F.col("price") - F.col("cheapest.price")
-    return (
-        lookup_join(items, cheapest, shelf)
-        .filter(saving > 0)
-        .select(
-            *STORE,
-            BARCODE,
-            "kind",
-            "price",
-            F.col("cheapest")[BARCODE].alias("substitute"),
-            F.col("cheapest.price").alias("substitute_price"),
-            saving.cast(PRICE_TYPE).alias("saving"),
-        )
+    shelf, price = [*STORE, "kind", "unit", "quantity"], F.col("price")
+    items = materialize(_shelved(offered, factor).select(*shelf, BARCODE, "price")).dropna(subset=shelf)
+    levels = items.groupBy(*shelf, "price").agg(F.min(BARCODE).alias(BARCODE))
+    # Going down a shelf's distinct prices, each becomes a candidate at the highest price that it may stand in for.
+    steps = levels.withColumn("is_candidate", F.explode(F.lit([False, True])))
+    candidate = F.col("is_candidate")
+    downwards = Window.partitionBy(*shelf).orderBy(F.when(candidate, price * factor).otherwise(price).desc(), candidate)
+    cheapest = F.min(F.when(candidate, F.struct("price", BARCODE))).over(downwards)
+    choices = steps.withColumn("cheapest", cheapest).filter(~candidate & (F.col("cheapest.price") < price))
+    return lookup_join(items, choices.drop(BARCODE), [*shelf, "price"]).select(
+        *STORE,
+        BARCODE,
+        "kind",
+        "price",
+        F.col("cheapest")[BARCODE].alias("substitute"),
+        F.col("cheapest.price").alias("substitute_price"),
+        (price - F.col("cheapest.price")).cast(PRICE_TYPE).alias("saving"),
     )
 
 
@@ -90,6 +96,26 @@ def identity_groups(products: DataFrame, max_shared: int = 10) -> DataFrame:
     return sized.select(BARCODE, "group_id", (F.zeroifnull("count") + 1).alias("group_size"))
 
 
+def _shelved(offered: DataFrame, factor: int) -> DataFrame:
+    """Return the offers with a believable `price`, each with its `kind` and pack size. A barcode has one per store."""
+    price, ladder, of_barcode = F.col(PRICE), F.col("ladder"), Window.partitionBy(BARCODE)
+    compared = offered.filter(price > 0).withColumns(
+        {
+            "ladder": F.sort_array(F.collect_list(price).over(of_barcode)),
+            "brands": F.array_join(F.collect_set(BRAND).over(of_barcode), " "),
+        }
+    )
+    is_outlier = (F.size(ladder) >= 3) & ((price >= middle(ladder) * factor) | (price * factor <= middle(ladder)))
+    believable = with_columns_once(compared.filter(~is_outlier).drop("ladder"), {"brands": words(F.col("brands"))})
+
+    def is_generic(word: Column) -> Column:
+        abbreviates = F.length(word) >= _SHORTEST_ABBREVIATION
+        return ~F.exists("brands", lambda brand: (brand == word) | (abbreviates & brand.startswith(word)))
+
+    generic = F.sort_array(F.array_distinct(F.filter(name_words(F.col(DESCRIPTION)), is_generic)))
+    return with_unit_prices(believable).withColumns({"kind": empty_to_null(F.array_join(generic, " ")), "price": price})
+
+
 def _links_to_smallest(barcodes: DataFrame, trait: str, max_shared: int | None = None) -> DataFrame:
     kinds = barcodes.groupBy(trait).agg(F.count("*").alias("sharing"), F.min(BARCODE).alias("smallest"))
     sharing = F.col("sharing")

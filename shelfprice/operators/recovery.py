@@ -10,6 +10,8 @@ from shelfprice.functions.parsing import parse_local_price, trimmed
 from shelfprice.operators.catalog import daily_prices
 from shelfprice.operators.validation import (
     check_records,
+    classify,
+    is_storable,
     parse_fields,
     quarantined_files,
     staged_records,
@@ -71,22 +73,29 @@ def recover_barcodes(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHA
 
 
 def repair_prices(raw: DataFrame, factor: int = 2, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
-    """Read the prices that were rejected only for their notation, such as `$99` or `1.234,50`.
+    """Try again every record that was rejected for a price with a peso sign or a comma, such as `$99` or `1.234,50`.
 
-    A `repaired_price` is `plausible` if it is within `factor` of the `catalog_price` that the store's
-    other branches gave that day. Both are null if they gave none.
+    The `status` is repaired only if the record would now load. Otherwise it is unreadable for a notation that
+    makes no sense, unstorable, or the next rule that the record breaks, and there is no `repaired_price`.
+    That price is `plausible` if it is within `factor` of the `catalog_price` that the store's other branches
+    gave that day. Both are null if they gave none.
     """
     listing = ["feed_date", *STORE, BARCODE]
     in_local_notation = raw.filter(F.col(PRICE).contains("$") | F.col(PRICE).contains(","))
-    checked = check_records(in_local_notation.withColumn("sent_price", trimmed(F.col(PRICE))), allowed_chains)
-    repaired = materialize(
-        checked.filter("reject_reason = 'sin_precio'")
-        .select(*RECORD_ID, *listing, "sent_price", parse_local_price(F.col("sent_price")).alias("repaired_price"))
-        .dropna(subset="repaired_price")
-        .distinct()
+    rejected = classify(in_local_notation, allowed_chains).filter("reject_reason = 'sin_precio'").drop("reject_reason")
+    sent = trimmed(F.col(PRICE))
+    reread = with_columns_once(rejected, {"sent_price": sent, PRICE: parse_local_price(sent).cast("string")})
+    status = (
+        F.when(F.col(PRICE).isNull(), "unreadable")
+        .when(F.col("unstorable"), "unstorable")
+        .otherwise(F.coalesce("reject_reason", F.lit("repaired")))
     )
+    outcome = status.alias("status"), F.when(is_storable(), F.col(PRICE)).alias("repaired_price")
+    checked = check_records(reread, allowed_chains)
+    repaired = materialize(checked.select(*RECORD_ID, *listing, "sent_price", *outcome).distinct())
     catalog = daily_prices(raw, allowed_chains).withColumnRenamed("price", "catalog_price")
     price, usual = F.col("repaired_price"), F.col("catalog_price")
-    plausible = (price <= usual * factor) & (usual <= price * factor)
+    in_scale = (F.abs(price) <= F.abs(usual) * factor) & (F.abs(usual) <= F.abs(price) * factor)
+    plausible = in_scale & (F.signum(price) == F.signum(usual))
     compared = lookup_join(repaired, catalog, listing, "left")
     return compared.select(*repaired.columns, usual, plausible.alias("plausible"))

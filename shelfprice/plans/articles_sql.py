@@ -42,15 +42,27 @@ FROM sizes"""
 
 CHEAPER_SUBSTITUTES = f"""
 WITH {OFFERS},
-items AS (
-    SELECT id_comercio, id_bandera, id_producto, productos_precio_lista AS price, unit, quantity,
-           regexp_extract(lower(strip_accents(replace(productos_descripcion, chr(0), ' '))), '[a-z0-9]+') AS kind
-    FROM offers JOIN ({UNIT_PRICES}) USING (id, id_producto))
-SELECT id_comercio, id_bandera, id_producto, kind, price, first_value(id_producto) OVER shelf AS substitute,
-       first_value(price) OVER shelf AS substitute_price, (price - substitute_price)::DECIMAL(10, 2) AS saving
-FROM items WHERE price > 0 AND unit IS NOT NULL AND kind <> ''
-WINDOW shelf AS (PARTITION BY id_comercio, id_bandera, kind, unit, quantity ORDER BY price, id_producto)
-QUALIFY saving > 0"""
+compared AS (
+    SELECT *, productos_precio_lista AS price, count(*) OVER barcode AS stores,
+           median(productos_precio_lista::DECIMAL(11, 3)) OVER barcode AS usual,
+           coalesce(string_agg(productos_marca, ' ') OVER barcode, '') AS brands,
+           regexp_replace(productos_descripcion, '{_SIZE}', ' ', 'g') AS name
+    FROM offers JOIN ({UNIT_PRICES}) USING (id, id_producto) WHERE productos_precio_lista > 0
+    WINDOW barcode AS (PARTITION BY id_producto)),
+worded AS (
+    SELECT *, {words_of("name")} AS words, ' ' || array_to_string({words_of("brands")} || ['x'], ' ') AS brand_words
+    FROM compared WHERE stores < 3 OR (price < 5 * usual AND usual < 5 * price)),
+items AS MATERIALIZED (
+    SELECT *, array_to_string(list_sort([
+               word FOR word IN words
+               IF NOT contains(brand_words || ' ', ' ' || word || CASE WHEN length(word) < 4 THEN ' ' ELSE '' END)
+           ]), ' ') AS kind
+    FROM worded)
+SELECT id_comercio, id_bandera, own.id_producto, kind, own.price, other.id_producto AS substitute,
+       other.price AS substitute_price, (own.price - other.price)::DECIMAL(10, 2) AS saving
+FROM items own JOIN items other USING (id_comercio, id_bandera, kind, unit, quantity)
+WHERE kind <> '' AND other.price < own.price AND own.price < 5 * other.price
+QUALIFY row_number() OVER (PARTITION BY own.id ORDER BY other.price, other.id_producto) = 1"""
 
 BARCODE_IDENTITY_GROUPS = """
 WITH RECURSIVE traits AS (

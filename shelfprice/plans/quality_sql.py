@@ -59,16 +59,25 @@ FROM lost LEFT JOIN tallies USING (id_comercio, productos_descripcion) GROUP BY
 
 REJECTED_PRICE_REPAIR = rf"""
 WITH {DAILY_PRODUCTS},
+reread AS (
+    SELECT *, replace(replace(price_text, '$', ''), ' ', '') AS amount,
+           try_cast(CASE WHEN regexp_full_match(price_text, '([+-]\$ ?|\$ ?[+-]?)\d+\.\d\d?') THEN amount
+                         WHEN regexp_full_match(
+                             price_text, '([+-]\$ ?|(\$ ?)?[+-]?)(\d+|\d\d?\d?(\.\d\d\d)+)(,\d\d?)?')
+                         THEN replace(replace(amount, '.', ''), ',', '.')
+                    END AS DECIMAL(10, 2)) AS price
+    FROM checked WHERE reject_reason = 'sin_precio' AND regexp_matches(price_text, '[$,]')),
 repaired AS (
     SELECT DISTINCT source_file, row_no, feed_date, {PRODUCT_KEY}, price_text AS sent_price,
-           try_cast(CASE WHEN regexp_full_match(price_text, '\$ ?\d+\.\d\d?') THEN ltrim(price_text, '$ ')
-                         WHEN regexp_full_match(price_text, '(\$ ?)?(\d+|\d\d?\d?(\.\d\d\d)+)(,\d\d?)?')
-                         THEN replace(replace(ltrim(price_text, '$ '), '.', ''), ',', '.')
-                    END AS DECIMAL(10, 2)) AS repaired_price
-    FROM checked WHERE reject_reason = 'sin_precio')
+           CASE WHEN price IS NULL THEN 'unreadable' WHEN productos_descripcion IS NULL THEN 'sin_descripcion'
+                WHEN id_bandera IS NULL OR contains(concat(id_producto, productos_descripcion, productos_marca), chr(0))
+                THEN 'unstorable' ELSE 'repaired' END AS status,
+           CASE WHEN status = 'repaired' THEN price END AS repaired_price
+    FROM reread)
 SELECT repaired.*, productos_precio_lista AS catalog_price,
-       repaired_price <= 2 * catalog_price AND catalog_price <= 2 * repaired_price AS plausible
-FROM repaired LEFT JOIN daily_products USING (feed_date, {PRODUCT_KEY}) WHERE repaired_price IS NOT NULL"""
+       repaired_price BETWEEN least(catalog_price * 0.5, catalog_price * 2)
+                          AND greatest(catalog_price * 0.5, catalog_price * 2) AS plausible
+FROM repaired LEFT JOIN daily_products USING (feed_date, {PRODUCT_KEY})"""
 
 STORE_FEED_COVERAGE = f"""
 WITH {DAILY_PRODUCTS}, {DAILY_STORES},
