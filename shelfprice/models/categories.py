@@ -1,68 +1,51 @@
-"""Browsable categories, found by clustering descriptions, since the feed has none."""
+"""Browsable categories, found by clustering descriptions, since the feed has none.
+
+Descriptions tend to open with the kind of article. So the catalog itself tells which words name a kind:
+those that lead most descriptions they are in, where flavours and brands follow. Every word of every
+description of a barcode then votes, and the barcodes that elect the same word form a category.
+"""
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.functions.aggregates import most_voted
 from shelfprice.functions.text import name_words
 from shelfprice.operators.articles import canonical_texts
-from shelfprice.scaling.partitioning import spread, with_columns_once
+from shelfprice.scaling.joins import lookup_join
+from shelfprice.scaling.partitioning import spread
+from shelfprice.scaling.ranking import number_rows
 from shelfprice.scaling.workspace import materialize
-from shelfprice.schemas import BARCODE
+from shelfprice.schemas import BARCODE, DESCRIPTION
 
 UNCATEGORIZED = "sin categoria"
-# A description starts with the kind of article, so its first word counts this many times more.
-_HEAD_WORD_BONUS = 2
-_NAME_WORDS = 3
-
 
-def discover_categories(
-    products: DataFrame, categories: int = 60, vocabulary_size: int = 2048, seed: int = 0
-) -> DataFrame:
-    """Put every barcode in one of at most `categories` clusters, each named after its leading words.
+# A row gives its n-th word this many points, divided by n. Whole numbers make the sums reproducible.
+_POINTS = 60
 
-    This is k-means on the commonest words of each barcode's usual description. A barcode without any
-    of them gets category 0. Barcodes with the same words are clustered as one weighted point.
-    """
-    articles = spread(canonical_texts(products).select(BARCODE, "descripcion"), BARCODE)
-    wording = F.filter(name_words(F.col("descripcion")), lambda word: word.rlike("^[a-z]{3}"))
-    articles = materialize(with_columns_once(articles, {"words": F.array_distinct(wording)}))
-    vocabulary = _commonest_words(articles, vocabulary_size)
 
-    names = [UNCATEGORIZED]
-    assigned = articles.select(BARCODE, "descripcion", F.lit(0).alias("category_id"))
-    if vocabulary:
-        points = _as_points(articles, vocabulary)
-        is_known = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-        weighted = materialize(points.filter(is_known).groupBy("features").count())
-        # The block solver fails when there are fewer distinct points than clusters.
-        model = KMeans(k=categories, seed=seed, weightCol="count", maxIter=10, solver="row").fit(weighted)
-        names += [_name(centre, vocabulary) for centre in model.clusterCenters()]
-        category = F.when(is_known, F.col("prediction") + 1).otherwise(0)
-        assigned = materialize(model.transform(points).select(BARCODE, "descripcion", category.alias("category_id")))
+def discover_categories(products: DataFrame) -> DataFrame:
+    """Put every barcode in a category, of which there are as many as the catalog has kinds.
 
-    sizes = assigned.groupBy("category_id").agg(F.count("*").alias("category_size"))
-    # One row per category.
-    return assigned.join(F.broadcast(sizes), "category_id").select(
-        BARCODE, "descripcion", "category_id", F.get(F.lit(names), "category_id").alias("category"), "category_size"
+    Categories are numbered from 1, the largest first. Only a barcode without a single word gets category 0.
+    """
+    articles = canonical_texts(products).select(BARCODE, "descripcion").join(_kinds(products), BARCODE, "left")
+    assigned = materialize(articles.fillna({"category": UNCATEGORIZED}))
+    sizes = assigned.groupBy("category").agg(F.count("*").alias("category_size"))
+    is_rest = F.col("category") == UNCATEGORIZED
+    numbered = number_rows(sizes, [], [is_rest, F.desc("category_size"), "category"], "place")
+    category_id = F.when(is_rest, 0).otherwise(F.col("place")).alias("category_id")
+    return lookup_join(assigned, numbered, ["category"]).select(
+        BARCODE, "descripcion", category_id, "category", "category_size"
     )
 
 
-def _commonest_words(articles: DataFrame, size: int) -> list[str]:
-    counts = articles.select(F.explode("words").alias("word")).groupBy("word").count().filter("count >= 2")
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
-
-
-def _as_points(articles: DataFrame, vocabulary: list[str]) -> DataFrame:
-    head_word = F.flatten(F.array_repeat(F.slice("words", 1, 1), _HEAD_WORD_BONUS))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
-    counted = counter.transform(articles.withColumn("terms", F.concat("words", head_word)))
-    return Normalizer(inputCol="counts", outputCol="features").transform(counted)
-
-
-def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """Join the words that weigh at least a third as much as the cluster's heaviest."""
-    heaviest = np.argsort(-centre, kind="stable")[:_NAME_WORDS]
-    return ", ".join(vocabulary[index] for index in heaviest if centre[index] >= centre.max() / 3)
+def _kinds(products: DataFrame) -> DataFrame:
+    """Elect each barcode's `category` among its words, by how early it has them and how often they lead elsewhere."""
+    spellings = spread(products.groupBy(BARCODE, DESCRIPTION).count(), BARCODE, DESCRIPTION)
+    placed = spellings.select(BARCODE, "count", F.posexplode(name_words(F.col(DESCRIPTION))).alias("place", "word"))
+    points = F.sum(F.col("count") * F.ceil(_POINTS / (F.col("place") + 1))).alias("points")
+    uses = materialize(placed.groupBy(BARCODE, "word").agg(points, F.bool_or(F.col("place") == 0).alias("leads")))
+    # One barcode more in the divisor keeps a lone misspelling from counting as a sure kind.
+    leading = uses.groupBy("word").agg((F.count_if("leads") / (F.count("*") + 1)).alias("leading"))
+    votes = lookup_join(uses, leading, ["word"]).withColumn("votes", F.col("points") * F.col("leading"))
+    return votes.groupBy(BARCODE).agg(most_voted("word", "votes").alias("category"))

@@ -1,9 +1,11 @@
 """Matching one chain's products to other chains' by text and price, for when barcodes cannot be trusted.
 
-Every spelling of a listing is filed under three keys, which combine its pack size with its word stems,
-its initials or its brand. Under one key only price tells listings apart, so the candidates are the other
-chains' next cheaper and next dearer listing. Sorting finds them without forming pairs. A logistic
-regression, which sees barcodes only as its labels, then picks among the candidates of all keys.
+Every spelling of a listing is filed under keys that combine its pack size with more or less of its text.
+Under one key only price tells listings apart, so the candidates are the other chains' next cheaper and
+next dearer listing. Sorting finds them without forming pairs. Listings that crowd one rung of a coarse
+key are told apart by the finer ones. The finest holds every word and the brand, so a listing stands behind
+another there only if the model would see no difference between them. A logistic regression, which sees
+barcodes only as its labels, then picks among the candidates of all keys.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +42,7 @@ def match_listings(products: DataFrame) -> DataFrame:
             other[CHAIN].alias("match_comercio"),
             other[BARCODE].alias("match_producto"),
             "other_spelling",
+            (F.sort_array(own["words"]) == F.sort_array(other["words"])).alias("same_words"),
             *(feature.alias(name) for name, feature in features.items()),
         )
     )
@@ -48,7 +51,7 @@ def match_listings(products: DataFrame) -> DataFrame:
     training = pairs.filter(~is_held_out(barcode) & ~is_held_out(partner))
     labelled = training.withColumn("is_match", _same_article(barcode, partner))
     score = fit_log_odds(labelled, list(features), "is_match", fallback=F.col("coverage") + F.col("same_size"))
-    choice = F.struct(score, "other_spelling", "match_comercio", "match_producto")
+    choice = F.struct(score, "same_words", "other_spelling", "match_comercio", "match_producto")
     best = pairs.filter(is_held_out(barcode)).groupBy(CHAIN, BARCODE).agg(F.max(choice).alias("best"))
     matched = _held_out_listings(spellings).join(best, [CHAIN, BARCODE], "left")
     return matched.select(CHAIN, BARCODE, "has_match", "best.match_comercio", "best.match_producto")
@@ -90,10 +93,16 @@ def _spellings(products: DataFrame) -> DataFrame:
 def _keyed(spellings: DataFrame) -> DataFrame:
     """File every spelling under its keys, with its chain and price `step`."""
     kind = F.get("stems", 0)
-    # Each key survives another kind of difference: short filler words, deep abbreviations, or a rewording.
     long_stems = F.sort_array(F.filter("stems", lambda stem: F.length(stem) == _STEM_LENGTH))
-    initials = F.sort_array(F.transform("words", lambda word: F.left(word, F.lit(1))))
-    keys = F.array(*(F.xxhash64("size", *parts) for parts in ([long_stems], [kind, initials], [kind, "brand"])))
+    wording = F.sort_array("words")
+
+    def cut_to(letters: int) -> Column:
+        return F.sort_array(F.transform("words", lambda word: F.left(word, F.lit(letters))))
+
+    # Each coarse key survives another kind of difference: short filler words, deep abbreviations, or a rewording.
+    coarse = [long_stems], [kind, cut_to(1)], [kind, "brand"]
+    fine = [cut_to(3)], [wording], [wording, "brand"]
+    keys = F.array(*(F.xxhash64("size", *parts) for parts in (*coarse, *fine)))
     step = F.zeroifnull(F.floor(F.col("log_price") * _STEPS_PER_LOG_UNIT))
     return spellings.select("spelling", CHAIN, step.alias("step"), F.explode(F.array_distinct(keys)).alias("key"))
 

@@ -1,7 +1,9 @@
 """Models are accurate on held-out data, and that data has no influence on them."""
 
 import math
+import unicodedata
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean, median
 
 import numpy as np
@@ -105,6 +107,17 @@ def test_matching_goes_by_text_and_not_by_barcode(spark):
     assert rows_of(matching.match_listings(served_products(spark, rows)))[0] == (9, "10", True, 10, "77")
 
 
+def test_flavours_of_one_brand_size_and_price_all_match(spark):
+    flavours = ["frutilla", "frutal", "frambuesa", "frutos", "fresa", "fruta", "frio", "fresco"]
+    rows = [
+        (chain, 1, f"{number}0", 100, f"yogur Tambo {flavour} 200 g", "Tambo")
+        for chain in (9, 10)
+        for number, flavour in enumerate(flavours, 1)
+    ]
+    matches = matching.match_listings(served_products(spark, rows)).collect()
+    assert len(matches) == 16 and all(row.match_producto == row.id_producto for row in matches)
+
+
 def test_price_change_forecast(spark, data_dir, sample_dir, target):
     days = defaultdict(dict)
     for day, *key, price, _, _ in run_sql(data_dir, loading_sql.DAILY_CATALOG)[1]:
@@ -145,11 +158,31 @@ def test_categories_cover_every_barcode_and_keep_kinds_together(spark, data_dir,
     if data_dir == sample_dir:
         kinds = defaultdict(Counter)
         for row in rows:
-            kinds[row.descripcion.split()[0].lower()][row.category_id] += 1
+            first_word = unicodedata.normalize("NFD", row.descripcion.split()[0].lower())
+            kinds[first_word.encode("ascii", "ignore").decode()][row.category_id] += 1
         assert sum(max(counts.values()) for counts in kinds.values()) >= 0.9 * len(rows)
         assert max(sizes.values()) <= 0.25 * len(rows)
+        for category, size in sizes.items():
+            assert max(counts[category] for counts in kinds.values()) >= 0.8 * size - 1
+        bleach, oats, lettuce = (kinds[kind].keys() for kind in ("lavandina", "avena", "lechuga"))
+        assert bleach and not (bleach & oats or bleach & lettuce or oats & lettuce)
+
+
+def test_there_are_as_many_categories_as_kinds(spark):
+    kinds = ["té", *map("".join, product("bcdfghjklmnprst", repeat=3))]
+    rows = [(9, 1, f"{kind} {n}", 5, f"{kind} marca{n} suave 1 kg") for kind in kinds for n in range(3)]
+    found = categories.discover_categories(served_products(spark, rows)).collect()
+    assert len({row.category_id for row in found}) == len(kinds) > 3000
+    assert all(row.category == row.id_producto.split()[0].replace("é", "e") for row in found)
+
+
+def test_all_descriptions_of_a_barcode_decide_its_category(spark):
+    texts = {1: "lehce", 2: "lehce", 3: "leche entera", 4: "LECHE ENT"}
+    rows = [(9, banner, "7", 5, text) for banner, text in texts.items()] + [(9, 1, "8", 5, "leche descremada")]
+    found = categories.discover_categories(served_products(spark, rows))
+    assert rows_of(found.drop("id_producto")) == [("leche descremada", 1, "leche", 2), ("lehce", 1, "leche", 2)]
 
 
-def test_descriptions_without_common_words_stay_uncategorized(spark):
+def test_descriptions_without_words_stay_uncategorized(spark):
     found = categories.discover_categories(served_products(spark, [(9, 1, "1", 5, "???"), (9, 1, "2", 5, "")]))
     assert rows_of(found.select("category_id", "category").distinct()) == [(0, categories.UNCATEGORIZED)]
