@@ -112,7 +112,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     targets = labels.groupBy(doc_id()).agg(F.avg(F.col("toxic").cast("double")).alias("toxic")).dropna()
-    chosen = targets.join(texts.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    labelled = materialize(targets.join(texts.select("doc_id").distinct(), "doc_id"))
+    # Thinning first to about twice the sample spares the task that takes it the rest.
+    draw, likely = F.xxhash64("doc_id") / 2.0**64 + 0.5, (2 * max_examples + 100) / max(labelled.count(), 1)
+    chosen = labelled.filter(draw <= likely).orderBy(draw, "doc_id").limit(max_examples)
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     copies = examples.groupBy(F.xxhash64("text").alias("fingerprint"))
     return copies.agg(F.avg("toxic").alias("toxic"), F.min("text").alias("text"))
