@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.jobs.database import publish_to_database, read_from_database
 from shelfprice.jobs.ingest import ingest, read_ingested
-from shelfprice.jobs.refresh import read_market, refresh_market
+from shelfprice.jobs.refresh import read_market, refresh_from_zip, refresh_market
 from shelfprice.jobs.staging import load_uploads
+from shelfprice.jobs.uploads import serve_files
 from shelfprice.operators import offers, search
 from shelfprice.plans.registry import all_queries
 from shelfprice.rules import ALLOWED_CHAINS, DEFAULT_SEARCH_LIMIT, STATUS_FOUND, WEEKDAY_FEEDS
 from shelfprice.session import build_session
 from shelfprice.sinks.database import URL_SETTING, Database
 from shelfprice.sinks.versioned import NotPublishedError
-from shelfprice.sources.archives import stream_archives
 from shelfprice.sources.csv_files import find_uploads
 from shelfprice.sources.tables import read_served, read_table
+from shelfprice.storage import list_names
 from shelfprice.streaming.deliveries import SnapshotRefresh
 
 
@@ -49,17 +50,24 @@ def _load(args: argparse.Namespace) -> int:
     return 0
 
 
+def _serve(args: argparse.Namespace) -> int:
+    """Serve loose store and product files, along with what load has staged, in place of a market's tables."""
+    serve_files(build_session(), args.paths, args.target, args.chains, args.market, args.staging)
+    return 0
+
+
 def _refresh(args: argparse.Namespace) -> int:
-    """Serve the weekday's archive of one market. Fails, and changes nothing, if there is no readable one."""
-    archives = read_table(build_session(), args.data_dir, "feed_archives")
+    """Serve one market a downloaded ZIP, or the weekday's archive. Fails, and changes nothing, if it is unreadable."""
+    spark = build_session()
+    if "feed_archives.parquet" not in list_names(spark, args.source):
+        return refresh_from_zip(spark, args.source, args.target, args.market, args.chains)
+    archives = read_table(spark, args.source, "feed_archives")
     return refresh_market(archives, args.market, args.at, args.target, args.chains, args.feeds)
 
 
 def _watch(args: argparse.Namespace) -> int:
     """Serve each market the newest of the archives that land in a folder."""
-    spark = build_session()
-    job = SnapshotRefresh(spark, args.target, args.chains)
-    job.start(stream_archives(spark, args.landing), args.every).awaitTermination()
+    SnapshotRefresh(build_session(), args.target, args.chains).watch(args.landing, args.every).awaitTermination()
     return 0
 
 
@@ -133,7 +141,7 @@ def _reading_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--ingested", metavar="FOLDER", help="the target of ingest")
-    source.add_argument("--served", metavar="FOLDER", help="the target of refresh or watch")
+    source.add_argument("--served", metavar="FOLDER", help="the target of serve, refresh or watch")
     source.add_argument("--tables", metavar="FOLDER", help="folder with productos.parquet and comercios.parquet")
     source.add_argument("--database", action="store_true", help=f"the database that {URL_SETTING} names")
     options.add_argument("--archive", type=int, help="the archive id to read with --ingested, by default the newest")
@@ -167,9 +175,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load", _load, loading).add_argument("paths", nargs="+", help="CSV files, or folders of them")
 
+    serving = add("serve", _serve, loading)
+    serving.add_argument("paths", nargs="+", help="CSV files, or folders of them")
+    serving.add_argument("--staging", metavar="FOLDER", help="the target of load, whose rows are served too")
+    serving.add_argument("--market", type=int, default=0)
+
     refresh = add("refresh", _refresh, loading)
-    refresh.add_argument("data_dir", help="folder with feed_archives.parquet")
-    refresh.add_argument("--market", type=int, required=True)
+    refresh.add_argument("source", help="a ZIP file, or a folder with feed_archives.parquet")
+    refresh.add_argument("--market", type=int, default=0)
     refresh.add_argument("--at", type=_utc_time, default="now", help="ISO time of the run, in UTC unless it has a zone")
     refresh.add_argument("--feeds", nargs=7, default=WEEKDAY_FEEDS, metavar="FEED", help="per weekday, Monday first")
 

@@ -1,6 +1,6 @@
 """The steps from opened daily archives to their stores, prices and counts, which several jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,13 +28,20 @@ SUMMARY_COUNTS = (
 
 
 class ArchiveLoad:
-    """Everything that follows from a stored table of opened archives.
+    """Everything that follows from those of a file table of `archives` that the stored table `opened` lists.
 
     However many of its parts are used, each inner ZIP is unpacked once and each product record is parsed
     once. With `quarantine` false, an unstorable record is dropped alone instead of with its whole file.
     """
 
-    def __init__(self, opened: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS, quarantine: bool = True):
+    def __init__(
+        self,
+        archives: DataFrame,
+        opened: DataFrame,
+        allowed_chains: Sequence[int] = ALLOWED_CHAINS,
+        quarantine: bool = True,
+    ):
+        self.archives = archives
         self.opened = opened
         self.allowed_chains = allowed_chains
         self.quarantine = quarantine
@@ -44,7 +51,7 @@ class ArchiveLoad:
         cls, archives: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS, quarantine: bool = True
     ) -> "ArchiveLoad":
         """Open a file table of archives."""
-        return cls(materialize(open_archives(archives, allowed_chains), large_rows=True), allowed_chains, quarantine)
+        return cls(archives, materialize(open_archives(archives, allowed_chains)), allowed_chains, quarantine)
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -65,8 +72,15 @@ class ArchiveLoad:
         report = zip_status(self._blocks).join(self._product_files.drop("first_unstorable_row"), INNER_ZIP, "left")
         return report.fillna(0, RECORD_COUNTS).fillna({"quarantined": False})
 
-    def summary(self) -> DataFrame:
-        """Return the opened archives with their `SUMMARY_COUNTS` in place of their members."""
+    def summary(self, written: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Return the opened archives with their `SUMMARY_COUNTS` in place of their members.
+
+        If their `stores` and `products` have been `written`, those are counted and not worked out again.
+        """
+        kept = written or {
+            "stores": self.stores,
+            "products": self.candidates.select("archive_id", *PRODUCT_KEY).distinct(),
+        }
 
         def counted(rows: DataFrame, **amounts: Column | int) -> DataFrame:
             return rows.select("archive_id", *(F.lit(amount).alias(name) for name, amount in amounts.items()))
@@ -76,8 +90,8 @@ class ArchiveLoad:
             counted(self.opened, zips_selected=_members_with("selected"), zips_skipped=_members_with("skipped")),
             counted(found, zips_processed=1),
             counted(self._product_files, rows_staged=F.col("loaded"), rows_rejected=F.col("rejected")),
-            counted(self.stores, stores=1),
-            counted(self.candidates.select("archive_id", *PRODUCT_KEY).distinct(), products=1),
+            counted(kept["stores"], stores=1),
+            counted(kept["products"], products=1),
         ]
         counts = (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -91,7 +105,7 @@ class ArchiveLoad:
         """Both CSV files of every selected inner ZIP. Store records have their own column, to be read alone."""
         is_store_file, records = F.col("csv_name") == STORES_FILE, F.col("records")
         apart = {"records": F.when(~is_store_file, records), "store_records": F.when(is_store_file, records)}
-        return materialize(unpack(self.opened).withColumns(apart), large_rows=True)
+        return materialize(unpack(self.archives, self.opened).withColumns(apart), large_rows=True)
 
     @cached_property
     def _condensed(self) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import total
-from shelfprice.operators.catalog import daily_catalog
+from shelfprice.operators.catalog import cheapest
 from shelfprice.operators.offers import with_listed_flag
 from shelfprice.operators.stores import daily_stores
+from shelfprice.operators.validation import screen_days, staged_records
 from shelfprice.rules import ALLOWED_CHAINS
 from shelfprice.scaling.workspace import scratch
 from shelfprice.schemas import BARCODE, PRICE, PRODUCT_KEY, PRODUCT_SCHEMA, STORE_SCHEMA
@@ -31,7 +32,8 @@ def publish_catalog(raw: DataFrame, target: str, allowed_chains: Sequence[int] =
     """Publish the catalog of every day in `raw`. To reload one day, pass only that day's records."""
     tables = catalog_tables(raw.sparkSession, target)
     with scratch(raw.sparkSession):
-        tables.replace_days({"products": _sorted_catalog(raw, allowed_chains)}, _days(raw))
+        catalog, days = _catalog_and_days(raw, allowed_chains)
+        tables.replace_days({"products": catalog}, days)
     return tables
 
 
@@ -46,11 +48,9 @@ def publish_snapshots(
     """Publish each day's stores and products together, in date order. Readers are served the latest day."""
     tables = snapshot_tables(raw_products.sparkSession, target)
     with scratch(raw_products.sparkSession):
-        loads = {
-            "stores": daily_stores(raw_stores, allowed_chains),
-            "products": _sorted_catalog(raw_products, allowed_chains),
-        }
-        tables.replace_days(loads, _days(raw_products, raw_stores))
+        catalog, days = _catalog_and_days(raw_products, allowed_chains)
+        loads = {"stores": daily_stores(raw_stores, allowed_chains), "products": catalog}
+        tables.replace_days(loads, {*days, *(row.feed_date for row in feed_dates(raw_stores).collect())})
     return tables
 
 
@@ -72,9 +72,7 @@ def snapshot_figures(tables: DailyTables) -> DataFrame:
     return days.join(stores, "feed_date", "left").join(products, "feed_date", "left").fillna(0)
 
 
-def _sorted_catalog(raw: DataFrame, allowed_chains: Sequence[int]) -> DataFrame:
-    return daily_catalog(raw, allowed_chains).sortWithinPartitions("feed_date", *PRODUCT_KEY)
-
-
-def _days(*raw_tables: DataFrame) -> list[date]:
-    return [row.feed_date for row in feed_dates(*raw_tables).collect()]
+def _catalog_and_days(raw: DataFrame, allowed_chains: Sequence[int]) -> tuple[DataFrame, list[date]]:
+    quarantined, days = screen_days(raw, allowed_chains)
+    catalog = cheapest(staged_records(raw, allowed_chains, quarantined), within=["feed_date"])
+    return catalog.sortWithinPartitions("feed_date", *PRODUCT_KEY), days

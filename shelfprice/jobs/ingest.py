@@ -53,7 +53,7 @@ def ingest(
         load = ArchiveLoad.of(find_archives(spark, paths), allowed_chains, quarantine)
         version = tables.publish(
             {
-                "archives": load.summary(),
+                "archives": load.summary,
                 "inner_zips": load.inner_zips(),
                 "stores": load.stores,
                 "products": sorted_catalog(load.candidates, within=["archive_id"]),

@@ -1,4 +1,4 @@
-"""The daily refresh: fetch the weekday's archive and serve it in place of the market's earlier one."""
+"""The daily refresh: serve the weekday's archive, or a downloaded one, in place of the market's earlier one."""
 
 import logging
 from collections.abc import Sequence
@@ -7,15 +7,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.jobs.archive_load import ArchiveLoad
+from shelfprice.jobs.archive_load import SUMMARY_COUNTS, ArchiveLoad
 from shelfprice.operators.catalog import sorted_catalog
 from shelfprice.rules import ALLOWED_CHAINS, WEEKDAY_FEEDS
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.ranking import with_latest
 from shelfprice.scaling.workspace import materialize, scratch
 from shelfprice.schemas import PRODUCT_SCHEMA, STORE_SCHEMA, TABLES
-from shelfprice.sinks.versioned import AppendTables, KeyedTables, NotPublishedError
+from shelfprice.sinks.versioned import AppendTables, KeyedTables, NotPublishedError, Tables
+from shelfprice.sources.archives import find_archives, open_archives
 from shelfprice.sources.schedule import select_feeds
+from shelfprice.storage import is_file
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +52,59 @@ def snapshot_date() -> Column:
     return F.coalesce("snapshot_folder", F.to_date("landed_at").cast("string")).alias("snapshot_date")
 
 
-def serve(served: KeyedTables, load: ArchiveLoad, markets: DataFrame, label: str) -> None:
-    """Replace the stores and products of some markets in one commit. `markets` holds one `load.summary` row each."""
-    owners = markets.select("market_id", "archive_id")
-    candidates = lookup_join(load.candidates, owners, ["archive_id"])
-    served.publish(
-        {
-            "markets": markets.withColumn("snapshot_date", snapshot_date()),
-            "stores": lookup_join(load.stores, owners, ["archive_id"]),
-            "products": sorted_catalog(candidates, within=owners.columns),
-        },
-        label,
-    )
+def serve(served: KeyedTables, load: ArchiveLoad, owners: DataFrame, label: str) -> str:
+    """Replace the stores and products of some markets in one commit, and return its version.
+
+    `owners` has one row per market, with the `archive_id` that it takes from `load`.
+    """
+    owners = owners.select("market_id", "archive_id")
+
+    def markets(written: Tables) -> DataFrame:
+        return load.summary(written).join(owners, "archive_id", "left_semi").select("*", snapshot_date())
+
+    products = sorted_catalog(lookup_join(load.candidates, owners, ["archive_id"]), within=owners.columns)
+    stores = lookup_join(load.stores, owners, ["archive_id"])
+    return served.publish({"markets": markets, "stores": stores, "products": products}, label)
+
+
+def download_log(spark: SparkSession, target: str) -> AppendTables:
+    """Open the list of `downloads` that `refresh_downloads` was given, and whether each was readable."""
+    downloads = "market_id bigint, archive_id bigint, landed_at timestamp_ntz, path string, readable boolean"
+    return AppendTables(spark, f"{target}/download_log", {"downloads": downloads})
+
+
+def refresh_downloads(downloads: DataFrame, target: str, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
+    """Serve each market the last readable of its downloads (`archive_id`, `market_id`, `landed_at`, `path`).
+
+    That one replaces whatever was served, even if it is older or empty, and is the only one to be unpacked.
+    The files are left where they are. Returns the rows added to the `download_log`.
+    """
+    spark = downloads.sparkSession
+    served, journal = served_tables(spark, target), download_log(spark, target)
+    with scratch(spark):
+        opened = materialize(open_archives(downloads, allowed_chains))
+        last = F.max(F.struct("landed_at", "archive_id"))["archive_id"].alias("archive_id")
+        owners = materialize(opened.filter("readable").groupBy("market_id").agg(last))
+        if not owners.isEmpty():
+            load = ArchiveLoad(downloads, opened.join(owners, "archive_id", "left_semi"), allowed_chains)
+            version = serve(served, load, owners, "download")
+            if log.isEnabledFor(logging.INFO):
+                summary = load.summary({name: served.read_version(name, version) for name in ("stores", "products")})
+                totals = summary.agg(*(F.sum(name).alias(name) for name in SUMMARY_COUNTS)).first()
+                log.info("Refresh finished: %s", totals.asDict())
+        return journal.read_version("downloads", journal.publish({"downloads": opened}))
+
+
+def refresh_from_zip(
+    spark: SparkSession, path: str, target: str, market_id: int = 0, allowed_chains: Sequence[int] = ALLOWED_CHAINS
+) -> int:
+    """Serve one market the archive at `path`. Return the exit code: 0, or 1 if it is missing or unreadable."""
+    if is_file(spark, path):
+        download = find_archives(spark, [path]).withColumn("market_id", F.lit(market_id).cast("bigint"))
+        if refresh_downloads(download, target, allowed_chains).first().readable:
+            return 0
+    log.error("%s is missing or unreadable. The served tables are unchanged.", path)
+    return 1
 
 
 def run_refreshes(
@@ -83,16 +126,14 @@ def run_refreshes(
         fetched = materialize(select_feeds(runs, archives, weekday_feeds))
         needed = lookup_join(archives, fetched.select("archive_id").distinct(), ["archive_id"], "left_semi")
         load = ArchiveLoad.of(needed, allowed_chains)
-        summary = materialize(load.summary())
-        report = materialize(_run_report(fetched, summary, served.read("markets")))
-        last_loads = (
+        report = materialize(_run_report(fetched, materialize(load.summary()), served.read("markets")))
+        last_loads = materialize(
             report.filter("outcome = 'loaded'")
             .groupBy("market_id")
             .agg(F.max_by("archive_id", F.struct("run_at", "run_id")).alias("archive_id"))
         )
-        markets = materialize(summary.join(last_loads, "archive_id", "left_semi"))
-        if not markets.isEmpty():
-            serve(served, load, markets, "refresh")
+        if not last_loads.isEmpty():
+            serve(served, load, last_loads, "refresh")
         return run_log.read_version("runs", run_log.publish({"runs": report}))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import total
-from shelfprice.operators.validation import RECORD_COUNTS, file_report, staged_records
+from shelfprice.operators.validation import RECORD_COUNTS, check_records, is_storable, staged_records, summarize_files
 from shelfprice.rules import ALLOWED_CHAINS, PRODUCTS_FILE
+from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.workspace import materialize, scratch
 from shelfprice.schemas import BARCODE, PRICE, PRODUCT_SCHEMA, count_columns
 from shelfprice.sinks.exports import write_clean_csv
@@ -44,8 +45,8 @@ def validate_uploads(uploads: DataFrame, allowed_chains: Sequence[int] = ALLOWED
     A file's `status` is bad_encoding, no_chain_column, quarantined, no_valid_rows or loaded.
     """
     blocks = materialize(csv_blocks(uploads_named(uploads, PRODUCTS_FILE)), large_rows=True)
-    records = product_records(blocks, ["file_id"])
-    report = materialize(file_report(records, allowed_chains, ["file_id"]))
+    checked = materialize(check_records(product_records(blocks, ["file_id"]), allowed_chains))
+    report = materialize(summarize_files(checked.withColumn("weight", F.lit(1)), ["file_id"]))
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("chain_column").isNull(), "no_chain_column")
@@ -55,7 +56,8 @@ def validate_uploads(uploads: DataFrame, allowed_chains: Sequence[int] = ALLOWED
     )
     files = first_blocks(blocks).join(report, "file_id", "left").fillna(0, RECORD_COUNTS).withColumn("status", status)
     quarantined = report.filter("quarantined").select("file_id")
-    return {"files": files, "staging": staged_records(records, allowed_chains, quarantined)}
+    staged = lookup_join(checked.filter(is_storable()), quarantined, ["file_id"], "left_anti")
+    return {"files": files, "staging": staged}
 
 
 def load_uploads(uploads: DataFrame, target: str, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:

@@ -5,6 +5,7 @@ value that the typed tables cannot, which *quarantines* its file: a file loads w
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cache, reduce
 from operator import or_
 
@@ -60,6 +61,16 @@ def quarantined_files(
     return materialize(check_records(suspects, allowed_chains).filter("unstorable").select(*file_key).distinct())
 
 
+def screen_days(raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> tuple[DataFrame, list[date]]:
+    """Return `quarantined_files` and every `feed_date` of the records, both from one scan."""
+    suspect = F.when(_may_be_unstorable(), F.array(F.struct(*SOURCE_FILE, *PRODUCT_FIELDS)))
+    checked = check_records(raw.select("feed_date", F.inline_outer(suspect)), allowed_chains)
+    culprit = F.when(F.col("unstorable"), F.col("source_file")).alias("source_file")
+    findings = materialize(checked.select("feed_date", culprit).distinct())
+    days = [row.feed_date for row in findings.select("feed_date").distinct().collect()]
+    return findings.select(*SOURCE_FILE).dropna(), days
+
+
 def staged_records(
     raw: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS, quarantined: DataFrame | None = None
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.jobs import ingest, refresh, staging
+from shelfprice.jobs import ingest, refresh, staging, uploads
 from shelfprice.jobs.archive_load import SUMMARY_COUNTS, ArchiveLoad, archive_stores
-from shelfprice.operators import republication
+from shelfprice.operators import offers, republication
 from shelfprice.rules import PRODUCTS_FILE, STORES_FILE
+from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import spread
 from shelfprice.scaling.workspace import materialize, new_folder, scratch_path
 from shelfprice.sinks.exports import export_parquet
@@ -27,7 +28,7 @@ def ingest_archives(spark: SparkSession, data_dir: str, target: str | None = Non
 def ingest_archive_stores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write and return each archive's store table, beside a list of the inner ZIPs without a readable store file."""
     target = target or new_folder(spark, "archive-stores")
-    blocks = materialize(archives.unpack(_opened_archives(spark, data_dir), [STORES_FILE]), large_rows=True)
+    blocks = materialize(_unpacked(_archive_bytes(spark, data_dir), [STORES_FILE]), large_rows=True)
     export_parquet(blocks.filter("status <> 'ok'").select(*INNER_ZIP, "status"), f"{target}/problems")
     return export_parquet(archive_stores(blocks), f"{target}/stores")
 
@@ -45,24 +46,23 @@ def archive_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every archive's members, its snapshot folder, and which inner ZIPs are to be loaded."""
-    return archives.manifest(_opened_archives(spark, data_dir))
+    return archives.manifest(archives.open_archives(_archive_bytes(spark, data_dir)))
 
 
 def inner_zip_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether the store and product files of each selected inner ZIP can be found and read."""
-    return archives.zip_status(archives.unpack(_opened_archives(spark, data_dir), records=False))
+    return archives.zip_status(_unpacked(_archive_bytes(spark, data_dir), [PRODUCTS_FILE, STORES_FILE], records=False))
 
 
 def archive_product_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the product records of all chains out of the archives' ZIP files, as sent."""
-    opened = archives.open_archives(archives.find_archives(spark, [_landed_archives(spark, data_dir)]))
-    blocks = archives.unpack(opened, [PRODUCTS_FILE])
+    blocks = _unpacked(archives.find_archives(spark, [_landed_archives(spark, data_dir)]), [PRODUCTS_FILE])
     return csv_files.product_records(spread(blocks, *INNER_ZIP, "first_row_no"), INNER_ZIP)
 
 
 def archive_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the store records of all chains out of the archives, as sent."""
-    blocks = archives.unpack(_opened_archives(spark, data_dir), [STORES_FILE])
+    blocks = _unpacked(_archive_bytes(spark, data_dir), [STORES_FILE])
     return csv_files.store_records(spread(blocks, *INNER_ZIP, "first_row_no"), INNER_ZIP)
 
 
@@ -94,6 +94,20 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, target: str | None = N
     return refresh.run_refreshes(runs, landed, target or new_folder(spark, "served"))
 
 
+def downloaded_zip_to_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Refresh each market from its downloaded ZIP files, and build the price comparisons that it then serves."""
+    target = target or new_folder(spark, "served")
+    files = archives.find_archives(spark, [_landed_archives(spark, data_dir)]).drop("landed_at")
+    arrivals = read_table(spark, data_dir, "feed_archives").select("archive_id", "market_id", "landed_at")
+    downloads = refresh.refresh_downloads(files.join(arrivals, "archive_id"), target)
+    failures = downloads.groupBy("market_id").agg(F.count_if(~F.col("readable")).alias("failed_refreshes"))
+
+    served, market = refresh.served_tables(spark, target).snapshot(), ["market_id", "archive_id"]
+    documents = offers.documents(offers.catalog_offers(served["products"], served["stores"], market), market)
+    columns = [*market, "failed_refreshes", *documents.drop(*market).columns]
+    return lookup_join(documents, failures, ["market_id"]).select(*columns)
+
+
 def product_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read loose product files with differing headers into one raw table."""
     return csv_files.product_records(_upload_blocks(spark, data_dir, PRODUCTS_FILE), ["file_id"])
@@ -106,8 +120,7 @@ def store_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which header layouts the chains send, which column is taken as the chain, and which are absent."""
-    uploads = csv_files.uploads_named(read_table(spark, data_dir, "feed_files"), PRODUCTS_FILE)
-    return csv_files.header_layouts(uploads)
+    return csv_files.header_layouts(csv_files.uploads_named(read_table(spark, data_dir, "feed_files"), PRODUCTS_FILE))
 
 
 def load_product_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -115,8 +128,20 @@ def load_product_files(spark: SparkSession, data_dir: str, target: str | None =
     return staging.load_uploads(_landed_uploads(spark, data_dir, PRODUCTS_FILE), target or new_folder(spark, "uploads"))
 
 
-def _opened_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.open_archives(read_table(spark, data_dir, "feed_archives").select("archive_id", "content"))
+def serve_uploaded_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Take all loose store and product files through staging to the served tables, and return the served prices."""
+    files = _landed_uploads(spark, data_dir, PRODUCTS_FILE, STORES_FILE).drop("landed_at")
+    arrivals = read_table(spark, data_dir, "feed_files").select("file_id", "landed_at")
+    landed = spread(materialize(files.join(arrivals, "file_id")), "file_id")
+    return uploads.serve_uploads(landed, target or new_folder(spark, "served"))
+
+
+def _archive_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_archives").select("archive_id", "content")
+
+
+def _unpacked(files: DataFrame, names: list[str], records: bool = True) -> DataFrame:
+    return archives.unpack(files, materialize(archives.open_archives(files)), names, records)
 
 
 def _landed_archives(spark: SparkSession, data_dir: str) -> str:
@@ -125,9 +150,10 @@ def _landed_archives(spark: SparkSession, data_dir: str) -> str:
     return landing
 
 
-def _landed_uploads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _landed_uploads(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     landing = scratch_path(spark)
-    land_files(csv_files.uploads_named(read_table(spark, data_dir, "feed_files"), name), "file_id", name, landing)
+    for name in names:
+        land_files(csv_files.uploads_named(read_table(spark, data_dir, "feed_files"), name), "file_id", name, landing)
     return csv_files.find_uploads(spark, [landing])
 
 

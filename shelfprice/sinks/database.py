@@ -1,18 +1,36 @@
 """Bulk loading of the served tables into a relational database, over JDBC."""
 
+import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.storage import qualified
 
+log = logging.getLogger(__name__)
+
+PRIMARY_KEY = "primary_key"
+
 _SETTINGS_PREFIX = "spark.shelfprice.jdbc."
 URL_SETTING = f"{_SETTINGS_PREFIX}url"
 
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_TRIP = 10_000
+# What a foreign key does when its target changes, in the order in which JDBC numbers these.
+_KEY_ACTIONS = ("CASCADE", "RESTRICT", "SET NULL", "NO ACTION", "SET DEFAULT")
+
+
+class Index(NamedTuple):
+    """An index, or under the name `PRIMARY_KEY` a primary key. All names are in lower case."""
+
+    table: str
+    name: str
+    columns: tuple[str, ...]
+    is_unique: bool = False
 
 
 class Database:
@@ -48,17 +66,20 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
         return cls(spark, f"jdbc:derby:{path};create=true", connections=spark.sparkContext.defaultParallelism)
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, DataFrame], indexes: Sequence[Index] = ()) -> None:
         """Replace the contents of the named tables, creating them if absent.
 
-        Executors fill staging tables in parallel, and one transaction then moves everything over.
-        Readers never see a part of a load, and existing tables keep their indexes and grants.
+        Executors fill staging tables in parallel, and one transaction then moves everything over, column by
+        name, and adds the `indexes` that are missing. Readers never see a part of a load, and existing tables
+        keep their indexes and grants. Foreign keys among the tables do not hold up any row: PostgreSQL
+        gets them back unvalidated, and Derby, which cannot do that, loses them.
         """
         staging = {name: f"{name}_load_{uuid.uuid4().hex[:8]}" for name in tables}
         try:
             for name, rows in tables.items():
-                self._stage(rows, staging[name])
-            self._transact(self._takeover(staging))
+                keys = {column for index in indexes if index.table == name for column in index.columns}
+                self._stage(rows, staging[name], keys)
+            self._transact([*self._takeover(staging), *self._missing_indexes(indexes)])
         finally:
             self._transact([f"DROP TABLE {staged}" for staged in staging.values() if self.has_table(staged)])
 
@@ -72,28 +93,47 @@ class Database:
             **self.options,
         )
         if split_by is not None:
-            bounds = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}) bounds'
+            column = self.columns(table).get(split_by, split_by)
+            bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
             low, high = reader.load(dbtable=bounds).first()
             if low is not None:
                 reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
-        return reader.load(dbtable=table, numPartitions=self.connections)
+        rows = reader.load(dbtable=table, numPartitions=self.connections)
+        return rows.toDF(*map(str.lower, rows.columns))
 
     def has_table(self, table: str) -> bool:
-        """Tell whether a table of this name can be read."""
-        try:
-            self.read(table)
-        except Py4JJavaError:
-            return False
-        return True
+        """Tell whether the database's catalog lists a table of this name."""
+        return bool(self.columns(table))
+
+    def columns(self, table: str) -> dict[str, str]:
+        """Map the names of a table's columns, in lower case, to how they are written in a statement."""
+        found = self._catalog("getColumns", table, [None], "TABLE_NAME", "COLUMN_NAME")
+        # JDBC takes the name for a pattern, in which an underscore matches anything.
+        return {column.lower(): f'"{column}"' for owner, column in found if owner.lower() == table.lower()}
+
+    def indexes(self, table: str) -> list[Index]:
+        """List the primary key and the other indexes that the database reports for a table."""
+        key_parts = self._catalog("getPrimaryKeys", table, [], "KEY_SEQ", "COLUMN_NAME")
+        key = tuple(column.lower() for _, column in sorted(key_parts))
+        fields = "INDEX_NAME", "NON_UNIQUE", "ORDINAL_POSITION", "COLUMN_NAME"
+        columns = defaultdict(tuple)
+        for name, repeats, _, column in sorted(self._catalog("getIndexInfo", table, [False, True], *fields)):
+            columns[name.lower(), not repeats] += (column.lower(),)
+        others = [Index(table, name, listed, is_unique) for (name, is_unique), listed in columns.items()]
+        primary = [Index(table, PRIMARY_KEY, key, True)] if key else []
+        return primary + [index for index in others if not (index.is_unique and index.columns == key)]
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _stage(self, rows: DataFrame, table: str) -> None:
+    def _stage(self, rows: DataFrame, table: str, keys: set[str]) -> None:
         """Load a staging table. A task lost just after it committed inserts its rows twice, so the count is checked."""
         expected = rows.count()
         writer = rows.write.format("jdbc").options(url=self.url, batchsize=_ROWS_PER_TRIP, **self.options)
+        if self._is_derby and (texts := [name for name, kind in rows.dtypes if name in keys and kind == "string"]):
+            # Derby cannot index a CLOB. This is its longest other type of text.
+            writer.option("createTableColumnTypes", ", ".join(f"{name} VARCHAR(32672)" for name in texts))
         for _ in range(_LOAD_ATTEMPTS):
             writer.save(mode="append", dbtable=table, numPartitions=self.connections)
             if self.read(f"(SELECT COUNT(*) AS total FROM {table}) counted").first()[0] == expected:
@@ -102,29 +142,84 @@ class Database:
         raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it.")
 
     def _takeover(self, staging: Mapping[str, str]) -> list[str]:
-        """Return the statements that put staged rows in service. A table that is new is just renamed.
-
-        Tables are emptied last to first and filled first to last, so a foreign key may point to an earlier one.
-        """
+        """Return the statements that put staged rows in service. A table that is new is just renamed."""
         existing = [name for name in staging if self.has_table(name)]
+        foreign_keys = {
+            (name, key): definition
+            for name in existing
+            for key, definition in self._foreign_keys(name, existing).items()
+        }
+        statements = [f'ALTER TABLE {name} DROP CONSTRAINT "{key}"' for name, key in foreign_keys]
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-        return [
-            *(f"DELETE FROM {name}" for name in reversed(existing)),
-            *(f"INSERT INTO {name} SELECT * FROM {staging[name]}" for name in existing),
-            *(rename.format(staged, name) for name, staged in staging.items() if name not in existing),
-        ]
+        for name, staged in staging.items():
+            if name in existing:
+                given, own = self.columns(staged), self.columns(name)
+                into, values = ", ".join(own.get(column, column) for column in given), ", ".join(given.values())
+                statements += [f"DELETE FROM {name}", f"INSERT INTO {name} ({into}) SELECT {values} FROM {staged}"]
+            else:
+                statements.append(rename.format(staged, name))
+        for (name, key), definition in foreign_keys.items():
+            if self._is_derby:
+                log.warning("Dropping the foreign key %s of %s, which would refuse rows without a match.", key, name)
+            else:
+                statements.append(f'ALTER TABLE {name} ADD CONSTRAINT "{key}" {definition} NOT VALID')
+        return statements
+
+    def _foreign_keys(self, table: str, targets: Sequence[str]) -> dict[str, str]:
+        """Return the definition of each foreign key that leads from `table` to one of `targets`, by its name."""
+        fields = "FK_NAME", "PKTABLE_NAME", "UPDATE_RULE", "DELETE_RULE", "KEY_SEQ", "FKCOLUMN_NAME", "PKCOLUMN_NAME"
+        pairs, definitions = defaultdict(list), {}
+        for *key, _, own, other in sorted(self._catalog("getImportedKeys", table, [], *fields)):
+            pairs[tuple(key)].append((f'"{own}"', f'"{other}"'))
+        for (name, target, on_update, on_delete), columns in pairs.items():
+            if target.lower() in targets:
+                own, other = map(", ".join, zip(*columns))
+                actions = f"ON UPDATE {_KEY_ACTIONS[on_update]} ON DELETE {_KEY_ACTIONS[on_delete]}"
+                definitions[name] = f"FOREIGN KEY ({own}) REFERENCES {target.lower()} ({other}) {actions}"
+        return definitions
+
+    def _missing_indexes(self, indexes: Sequence[Index]) -> list[str]:
+        """Return the statements that add those `indexes` which their table lacks, or will lack once it is made."""
+        statements = []
+        for table, name, columns, is_unique in indexes:
+            own = self.columns(table)
+            if own and any(index.name == name for index in self.indexes(table)):
+                continue
+            quoted = [own.get(column, f'"{column}"') for column in columns]
+            if name == PRIMARY_KEY:
+                statements += [f"ALTER TABLE {table} ALTER COLUMN {column} SET NOT NULL" for column in quoted]
+                statements.append(f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(quoted)})")
+            else:
+                statements.append(f"CREATE {'UNIQUE ' * is_unique}INDEX {name} ON {table} ({', '.join(quoted)})")
+        return statements
+
+    def _catalog(self, question: str, table: str, arguments: Sequence, *fields: str) -> list[tuple]:
+        """Ask JDBC's metadata about a table of the current schema, and return some fields of each row."""
+        with self._connection() as connection:
+            metadata = connection.getMetaData()
+            stored = table.upper() if metadata.storesUpperCaseIdentifiers() else table.lower()
+            answer, rows = getattr(metadata, question)(None, connection.getSchema(), stored, *arguments), []
+            while answer.next():
+                rows.append(tuple(answer.getObject(field) for field in fields))
+            return rows
 
     def _transact(self, statements: Iterable[str]) -> None:
         """Run SQL statements as one transaction."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        """Open a JDBC connection that undoes whatever has not been committed when the block ends."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self.options)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
+            yield connection
         finally:
             connection.rollback()
             connection.close()

@@ -22,6 +22,8 @@ from shelfprice.sinks.layout import LOOKUP_OPTIONS
 from shelfprice.storage import OwnFolder, create_empty_file, list_names
 
 Tables = Mapping[str, DataFrame]
+# A table to write, or a function that derives it from the others of its version once those are written.
+Contents = Mapping[str, DataFrame | Callable[[Tables], DataFrame]]
 
 _COMPACTED = "compacted"
 
@@ -47,7 +49,7 @@ class AppendTables:
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
 
-    def publish(self, tables: Tables, label: str = "load") -> str:
+    def publish(self, tables: Contents, label: str = "load") -> str:
         """Write one DataFrame per table, make them visible together, and return the version."""
         version = self.write(tables)
         self.commit(version, label)
@@ -57,21 +59,25 @@ class AppendTables:
         """Return the version that was published under `label`, publishing `tables` first if there is none."""
         return self.version_of(label) or self.publish(tables, label)
 
-    def write(self, tables: Tables) -> str:
+    def write(self, tables: Contents) -> str:
         """Write a version that no reader sees yet, and return its name. If that fails, it is removed again."""
         commits = self.commits()
+        if commits and not self.schemas.keys() & set(list_names(self.spark, self.root)):
+            raise ValueError(f"{self.root} already holds the tables of another job.")
         sequence = int(commits[-1].version.partition("_")[0]) + 1 if commits else 1
         version = f"{sequence:010d}_{uuid.uuid4().hex[:12]}"
         folders = {name: OwnFolder(self.spark, self._folder(name, version)) for name in self.schemas}
 
-        @inheritable_thread_target(self.spark)
-        def write_table(name: str) -> None:
-            rows = tables[name].select(*StructType.fromDDL(self.schemas[name]).names)
+        def write_table(name: str, rows: DataFrame) -> None:
+            rows = rows.select(*StructType.fromDDL(self.schemas[name]).names)
             rows.write.options(**LOOKUP_OPTIONS).partitionBy(*self.partition_by).parquet(folders[name].path)
 
+        given = {name: tables[name] for name in self.schemas if isinstance(tables[name], DataFrame)}
         try:
-            with ThreadPoolExecutor(len(self.schemas)) as pool:
-                list(pool.map(write_table, self.schemas))
+            with ThreadPoolExecutor(len(given)) as pool:
+                list(pool.map(inheritable_thread_target(self.spark)(write_table), given, given.values()))
+            for name in self.schemas.keys() - given.keys():
+                write_table(name, tables[name]({other: self.read_version(other, version) for other in given}))
         except Exception:
             for folder in folders.values():
                 folder.remove()

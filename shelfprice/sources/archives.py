@@ -1,17 +1,22 @@
 """Daily feed archives: a ZIP that holds one ZIP per chain, each with a store file and a product file.
 
-Archives are read in two steps, so that a large one is shared among tasks. The first checks each
-outer ZIP and lists its members, from which Spark picks the inner ZIPs to load. The second gives
-each of those to a task of its own, which streams its CSV files out as blocks.
+An archive is read twice, and never held unpacked. The first pass checks it and lists its members, from
+which Spark picks the inner ZIPs to load by name. The second unpacks only those, each once, and gives
+each to a task of its own, which streams its CSV files out as blocks. An inner ZIP that is too large for
+memory goes through the cluster's shared folder, since reading a ZIP needs seeking.
 """
 
 import io
 import lzma
+import math
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from functools import partial
+from itertools import islice
 from typing import BinaryIO
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +24,25 @@ from pyspark.sql import functions as F
 from shelfprice.functions.paths import dated_folder, file_name, path_id, zip_chain
 from shelfprice.rules import ALLOWED_CHAINS, PRODUCTS_FILE, STORES_FILE
 from shelfprice.scaling.partitioning import spread
+from shelfprice.scaling.workspace import scratch_path
 from shelfprice.schemas import CHAIN
-from shelfprice.sources.csv_files import BLOCK_COLUMNS, first_blocks, read_blocks, status_block, with_header_names
-from shelfprice.sources.files import READ_BYTES, SizedRow, list_files, read_files
+from shelfprice.sources.csv_files import (
+    BLOCK_COLUMNS,
+    cut_blocks,
+    first_blocks,
+    is_utf8,
+    status_block,
+    with_header_names,
+)
+from shelfprice.sources.files import READ_BYTES, SizedRow, list_files, read_files, seekable_copy, store_copy
+from shelfprice.storage import qualified
 
 INNER_ZIP = ["archive_id", "member"]
 
-_IN_MEMORY_BYTES = 64 << 20
+_IN_MEMORY_BYTES = 32 << 20
+# An archive that unpacks to more than this has its members checked by several tasks.
+_CHECKED_PER_TASK = 256 << 20
+_LISTING = "readable boolean, entries array<struct<member: string, size_bytes: bigint>>"
 # What a damaged, encrypted or unsupported ZIP makes the standard library raise.
 _DAMAGE = (
     BadZipFile,
@@ -41,8 +58,8 @@ _DAMAGE = (
 
 
 def find_archives(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Return the files at or below `paths` as archives: `archive_id` and `path`."""
-    return list_files(spark, paths).select(path_id(F.col("path"), "archive_id").alias("archive_id"), "path")
+    """Return the files at or below `paths` as archives: `archive_id`, `landed_at` and `path`."""
+    return _as_arrivals(list_files(spark, paths)).drop("market_id")
 
 
 def stream_archives(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
@@ -55,30 +72,24 @@ def stream_archives(spark: SparkSession, landing: str, files_per_batch: int = 10
         "path string, modificationTime timestamp, length bigint, content binary"
     )
     files = reader.load(landing, recursiveFileLookup=True, pathGlobFilter="*.zip", maxFilesPerTrigger=files_per_batch)
-    market = F.regexp_extract("path", "/market_id=(-?[0-9]+)/", 1).try_cast("bigint")
     since_epoch = F.make_dt_interval(secs=F.unix_millis("modificationTime") / 1000)
-    return files.select(
-        path_id(F.col("path"), "archive_id").alias("archive_id"),
-        F.coalesce(market, F.lit(0)).alias("market_id"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("landed_at"),
-        "path",
-    )
+    return _as_arrivals(files.withColumn("landed_at", F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch))
+
+
+def empty_arrivals(spark: SparkSession, landing: str) -> DataFrame:
+    """Return the ZIP files below `landing` that hold no byte. They start a batch of `stream_archives`, but no row."""
+    return _as_arrivals(list_files(spark, [landing]).filter("size_bytes = 0 AND endswith(path, '.zip')"))
 
 
 def open_archives(archives: DataFrame, allowed_chains: Sequence[int] = ALLOWED_CHAINS) -> DataFrame:
-    """Check and list a file table of archives, keeping one row for each.
+    """Check and list a file table of archives, keeping one row for each and none of its bytes.
 
     Adds `readable`, `snapshot_folder` (the greatest top-level folder named like a date) and `members`.
     A member's `role` is selected for a ZIP directly in that folder, or in the root if there is none,
     that is named for an allowed chain. It is skipped for the other ZIPs there, and otherwise ignored.
     """
-    entries = "entries array<struct<member: string, size_bytes: bigint, content: binary>>"
-    listed = read_files(archives, _list_archive, entries).withColumns(
-        {
-            "readable": F.col("entries").isNotNull(),
-            "snapshot_folder": F.array_max(F.transform("entries.member", dated_folder)),
-        }
-    )
+    listed = _list_in_shares(archives) if "path" in archives.columns else read_files(archives, _list_archive, _LISTING)
+    listed = listed.withColumn("snapshot_folder", F.array_max(F.transform("entries.member", dated_folder)))
     files = F.filter("entries", lambda entry: ~entry["member"].endswith("/"))
     members = F.transform(files, lambda entry: _with_role(entry, F.col("snapshot_folder"), allowed_chains))
     return listed.withColumn("members", members).drop("entries")
@@ -97,26 +108,33 @@ def manifest(opened: DataFrame) -> DataFrame:
     )
 
 
-def unpack(opened: DataFrame, names: Sequence[str] = (PRODUCTS_FILE, STORES_FILE), records: bool = True) -> DataFrame:
-    """Return the blocks of the CSV files called `names` in every selected inner ZIP.
+def unpack(
+    archives: DataFrame, opened: DataFrame, names: Sequence[str] = (PRODUCTS_FILE, STORES_FILE), records: bool = True
+) -> DataFrame:
+    """Return the blocks of the CSV files called `names` in the selected inner ZIPs of the `opened` among `archives`.
 
     Each inner ZIP gives at least one block per name, with status ok, bad_encoding, missing or corrupt.
     With `records` false it gives only that first block.
     """
-    location = ["path"] if "path" in opened.columns else []
-    members = opened.select("archive_id", *location, F.inline("members")).filter("role = 'selected'")
-    inner_zips = spread(members.select(*INNER_ZIP, *location, "content"), *INNER_ZIP)
+    folder = qualified(archives.sparkSession, scratch_path(archives.sparkSession))
+    selected = F.filter("members", lambda member: member["role"] == "selected")["member"]
+    is_nested = "path" in archives.columns
+    if is_nested:
+        inner_zips = opened.select("archive_id", "path", F.explode(selected).alias("member"))
+    else:
+        wanted = opened.select("archive_id", selected.alias("selected")).filter(F.size("selected") > 0)
+        outer_zips = archives.select("archive_id", "content").join(wanted, "archive_id")
+        extract = partial(_extract_selected, folder=folder)
+        inner_zips = read_files(outer_zips, extract, "member string, content binary, path string").drop("selected")
 
     def read(stream: BinaryIO, row: dict) -> Iterator[SizedRow]:
-        inner = _intact_zip(_open_member(ZipFile(stream), row["member"]) if location else stream)
-        for name in names:
-            for block, size in _csv_blocks(inner, name):
-                yield block | {"csv_name": name}, size
-                if not records:
-                    break
+        with _open_member(ZipFile(stream), row["member"], folder) if is_nested else nullcontext(stream) as inner:
+            for name, csv_blocks in _csv_files(inner, names).items():
+                for block, size in islice(csv_blocks, None if records else 1):
+                    yield block | {"csv_name": name}, size
 
-    blocks = read_files(inner_zips, read, f"csv_name string, csv_path string, {BLOCK_COLUMNS}")
-    return with_header_names(blocks.drop(*location))
+    blocks = read_files(spread(inner_zips, *INNER_ZIP), read, f"csv_name string, csv_path string, {BLOCK_COLUMNS}")
+    return with_header_names(blocks.drop("path"))
 
 
 def blocks_of(blocks: DataFrame, name: str) -> DataFrame:
@@ -134,6 +152,12 @@ def zip_status(blocks: DataFrame) -> DataFrame:
     return first_blocks(blocks).groupBy(*INNER_ZIP).agg(*columns)
 
 
+def _as_arrivals(files: DataFrame) -> DataFrame:
+    market = F.regexp_extract("path", "/market_id=(-?[0-9]+)/", 1).try_cast("bigint")
+    archive_id = path_id(F.col("path"), "archive_id").alias("archive_id")
+    return files.select(archive_id, F.coalesce(market, F.lit(0)).alias("market_id"), "landed_at", "path")
+
+
 def _with_role(entry: Column, folder: Column, allowed_chains: Sequence[int]) -> Column:
     path = entry["member"]
     is_candidate = path.endswith(".zip") & (path == F.concat_ws("/", folder, file_name(path)))
@@ -144,51 +168,88 @@ def _with_role(entry: Column, folder: Column, allowed_chains: Sequence[int]) ->
         entry["size_bytes"].alias("size_bytes"),
         chain.alias(CHAIN),
         F.when(is_selected, "selected").when(is_candidate, "skipped").otherwise("ignored").alias("role"),
-        F.when(is_selected, entry["content"]).alias("content"),
     )
 
 
-def _list_archive(stream: BinaryIO, row: dict) -> Iterator[SizedRow]:
-    """Yield an archive's entries. Inner ZIPs bring their bytes along only if no path leads back to them."""
-    archive = _intact_zip(stream)
-    if archive is None:
-        yield {"entries": None}, 0
-        return
-    sizes = {info.filename: info.file_size for info in archive.infolist()}
-    inline = {} if "path" in row else {name: archive.read(name) for name in sizes if name.endswith(".zip")}
-    entries = [{"member": name, "size_bytes": size, "content": inline.get(name)} for name, size in sizes.items()]
-    yield {"entries": entries}, sum(map(len, inline.values()))
+def _list_in_shares(archives: DataFrame) -> DataFrame:
+    """List archives that any task can open by their path, sharing out the members of large ones for checking."""
+    share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    shares = read_files(archives, _count_shares, "shares int").withColumn("share", share)
+    checked = read_files(spread(shares, "archive_id", "share"), _list_archive, _LISTING)
+    readable = F.bool_and("readable")
+    entries = F.when(readable, F.first("entries")).alias("entries")
+    return checked.groupBy(*archives.columns).agg(readable.alias("readable"), entries)
 
 
-def _intact_zip(stream: BinaryIO) -> ZipFile | None:
-    """Open a ZIP if every file in it unpacks with the right checksum."""
+def _count_shares(stream: BinaryIO, _: dict) -> Iterator[SizedRow]:
+    try:
+        sizes = [info.file_size for info in ZipFile(stream).infolist()]
+    except _DAMAGE:
+        sizes = []
+    yield {"shares": max(1, min(len(sizes), math.ceil(sum(sizes) / _CHECKED_PER_TASK)))}, 0
+
+
+def _list_archive(stream: BinaryIO, row: dict) -> Iterator[SizedRow]:
+    """Yield an archive's entries, if the row's share of its members unpacks with the right checksums."""
     try:
         archive = ZipFile(stream)
-        for info in archive.infolist():
-            if not info.is_dir():
-                with archive.open(info) as member:
-                    while member.read(READ_BYTES):
-                        pass
+        _read_through(archive, archive.infolist()[row.get("share", 0) :: row.get("shares", 1)])
     except _DAMAGE:
-        return None
-    return archive
+        yield {"readable": False}, 0
+        return
+    sizes = {info.filename: info.file_size for info in archive.infolist()}
+    entries = [{"member": name, "size_bytes": size} for name, size in sizes.items()]
+    yield {"readable": True, "entries": entries}, sum(map(len, sizes))
+
+
+def _read_through(archive: ZipFile, members: Sequence[ZipInfo], texts: Sequence[str] = ()) -> dict[str, bool]:
+    """Unpack members without keeping them, which raises on any damage. Tell which of the `texts` are UTF-8."""
+    decodable = {}
+    for info in members:
+        if not info.is_dir():
+            with archive.open(info) as member:
+                if info.filename in texts:
+                    decodable[info.filename] = is_utf8(member)
+                while member.read(READ_BYTES):
+                    pass
+    return decodable
+
+
+def _extract_selected(stream: BinaryIO, row: dict, folder: str) -> Iterator[SizedRow]:
+    """Yield each selected inner ZIP as a row of a file table: with its bytes, or if large with the path of a copy."""
+    archive = ZipFile(stream)
+    for member in row["selected"]:
+        if (size := archive.getinfo(member).file_size) <= _IN_MEMORY_BYTES:
+            yield {"member": member, "content": archive.read(member)}, size
+        else:
+            yield {"member": member, "path": store_copy(archive.open(member), folder)}, 0
+
+
+def _open_member(archive: ZipFile, member: str, folder: str) -> AbstractContextManager[BinaryIO]:
+    """Unpack a member once, to where seeking in it is cheap."""
+    if archive.getinfo(member).file_size <= _IN_MEMORY_BYTES:
+        return io.BytesIO(archive.read(member))
+    return seekable_copy(archive.open(member), folder)
+
+
+def _csv_files(stream: BinaryIO, names: Sequence[str]) -> dict[str, Iterator[SizedRow]]:
+    """Return the blocks of each named file of an inner ZIP, after one pass that checks checksums and encodings."""
+    try:
+        inner = ZipFile(stream)
+        paths = [_nearest_path(inner, name) for name in names]
+        decodable = _read_through(inner, inner.infolist(), paths)
+    except _DAMAGE:
+        return {name: iter([(status_block("corrupt"), 0)]) for name in names}
+    return {name: _csv_blocks(inner, path, decodable.get(path)) for name, path in zip(names, paths)}
 
 
-def _open_member(archive: ZipFile, path: str) -> BinaryIO:
-    """Open a member for seeking. Seeking back unpacks it anew, so a small one is kept in memory."""
-    is_small = archive.getinfo(path).file_size <= _IN_MEMORY_BYTES
-    return io.BytesIO(archive.read(path)) if is_small else archive.open(path)
+def _nearest_path(inner: ZipFile, name: str) -> str | None:
+    """Find the file called `name` that lies under the fewest folders, then comes first by path."""
+    paths = (path for path in inner.namelist() if path.rpartition("/")[2] == name)
+    return min(paths, key=lambda path: (path.count("/"), path), default=None)
 
 
-def _csv_blocks(inner: ZipFile | None, name: str) -> Iterator[SizedRow]:
-    """Yield the blocks of the file called `name` that lies under the fewest folders, then comes first by path."""
-    if inner is None:
-        yield status_block("corrupt"), 0
-        return
-    paths = [path for path in inner.namelist() if path.rpartition("/")[2] == name]
-    if not paths:
-        yield status_block("missing"), 0
-        return
-    chosen = min(paths, key=lambda path: (path.count("/"), path))
-    for block, size in read_blocks(_open_member(inner, chosen)):
-        yield block | {"csv_path": chosen}, size
+def _csv_blocks(inner: ZipFile, path: str | None, decodable: bool | None) -> Iterator[SizedRow]:
+    problem = status_block("missing" if path is None else "bad_encoding")
+    for block, size in cut_blocks(inner.open(path)) if decodable else [(problem, 0)]:
+        yield block | {"csv_path": path}, size

@@ -32,9 +32,10 @@ _RECORD = re.compile(r'(?:[^"\n]+|(?<![^|\n])"[^"]*(?:""[^"]*)*"?|")+')
 
 
 def find_uploads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Return the files at or below `paths` as uploads: `file_id`, `file_path` and `path`."""
+    """Return the files at or below `paths` as uploads: `file_id`, `file_path`, `landed_at` and `path`."""
     path = F.col("path")
-    return list_files(spark, paths).select(path_id(path, "file_id").alias("file_id"), path.alias("file_path"), path)
+    file_id = path_id(path, "file_id").alias("file_id")
+    return list_files(spark, paths).select(file_id, path.alias("file_path"), "landed_at", path)
 
 
 def uploads_named(uploads: DataFrame, name: str) -> DataFrame:
@@ -104,10 +105,15 @@ def read_blocks(stream: BinaryIO, block_chars: int = BLOCK_CHARS) -> Iterator[Si
     Every file gives exactly one block whose `first_row_no` is 1. Its `status` is ok, or bad_encoding
     if any byte of the file is not UTF-8, in which case the file gives no records at all.
     """
-    if not _is_utf8(stream):
+    if not is_utf8(stream):
         yield status_block("bad_encoding"), 0
         return
     stream.seek(0)
+    yield from cut_blocks(stream, block_chars)
+
+
+def cut_blocks(stream: BinaryIO, block_chars: int = BLOCK_CHARS) -> Iterator[SizedRow]:
+    """Yield the blocks of a CSV file that is known to be UTF-8, reading it once from start to end."""
     header, row_no = None, 1
     for records in _record_runs(io.TextIOWrapper(stream, encoding="utf-8-sig"), block_chars):
         if header is None:
@@ -119,6 +125,18 @@ def read_blocks(stream: BinaryIO, block_chars: int = BLOCK_CHARS) -> Iterator[Si
         yield status_block("ok") | {"header": header}, 0
 
 
+def is_utf8(stream: BinaryIO) -> bool:
+    """Read a stream for as long as it is UTF-8, and tell whether that was to its end."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        while chunk := stream.read(READ_BYTES):
+            decoder.decode(chunk)
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
 def _bound_records(blocks: DataFrame, file_key: Sequence[str], headers: Mapping[str, Column]) -> DataFrame:
     """Explode blocks into records, and take each field from the column that `headers` names for it."""
     indexes = F.struct(*(column_index(F.col("names"), header).alias(field) for field, header in headers.items()))
@@ -131,17 +149,6 @@ def _bound_records(blocks: DataFrame, file_key: Sequence[str], headers: Mapping[
     return split.withColumns({field: F.get("fields", F.col("indexes")[field]) for field in headers})
 
 
-def _is_utf8(stream: BinaryIO) -> bool:
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    try:
-        while chunk := stream.read(READ_BYTES):
-            decoder.decode(chunk)
-        decoder.decode(b"", final=True)
-    except UnicodeDecodeError:
-        return False
-    return True
-
-
 def _record_runs(text: TextIO, size: int) -> Iterator[list[str]]:
     """Yield non-empty runs of whole records. Empty lines are skipped, except a first one, which is the header."""
     unfinished = text.read(1)

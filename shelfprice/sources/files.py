@@ -5,6 +5,8 @@ named by path are streamed by the task that needs them, so they may be of any si
 """
 
 import io
+import shutil
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -23,6 +25,7 @@ from shelfprice.storage import locate, qualified
 READ_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 _ROW_OVERHEAD_BYTES = 1 << 10
+_ENTRIES = "path string, is_file boolean, size_bytes bigint, landed_at timestamp_ntz"
 
 # An output row of a file reader, with its rough size in bytes.
 SizedRow = tuple[dict, int]
@@ -59,14 +62,17 @@ class _StoredFile(io.RawIOBase):
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Return a file table of `paths` and everything below them, hidden files aside.
 
+    Each file has its `size_bytes`, and as `landed_at` the time of its last change.
+
     Spark's binaryFile source leaves out empty files, but an empty delivery has to be reported. So the
     top level of each path is listed first, and tasks then share out the folders found there.
     """
     uris = F.lit([qualified(spark, path) for path in paths]).cast("array<string>")
     roots = spark.range(1, numPartitions=1).select(F.explode(uris).alias("path"), F.lit(False).alias("is_file"))
-    top_level = roots.mapInArrow(partial(_list_entries, recursive=False), roots.schema)
-    entries = spread(top_level, "path").mapInArrow(partial(_list_entries, recursive=True), roots.schema)
-    return spread(entries.filter("is_file").select("path"), "path").distinct()
+    list_entries = partial(_list_entries, schema=to_arrow_schema(StructType.fromDDL(_ENTRIES)))
+    top_level = roots.mapInArrow(partial(list_entries, recursive=False), _ENTRIES)
+    entries = spread(top_level, "path").mapInArrow(partial(list_entries, recursive=True), _ENTRIES)
+    return spread(entries.filter("is_file").drop("is_file"), "path").dropDuplicates(["path"])
 
 
 def read_files(files: DataFrame, reader: FileReader, columns: str) -> DataFrame:
@@ -97,6 +103,28 @@ def read_files(files: DataFrame, reader: FileReader, columns: str) -> DataFrame:
     return files.mapInArrow(read, schema)
 
 
+def store_copy(stream: BinaryIO, folder: str) -> str:
+    """From inside a task, copy a stream to a new file in the folder at a `qualified` URI, and return its URI."""
+    name = uuid.uuid4().hex
+    file_system, path = locate(folder)
+    file_system.create_dir(path)
+    with file_system.open_output_stream(f"{path}/{name}") as file:
+        shutil.copyfileobj(stream, file, READ_BYTES)
+    return f"{folder}/{name}"
+
+
+@contextmanager
+def seekable_copy(stream: BinaryIO, folder: str) -> Iterator[BinaryIO]:
+    """Open a `store_copy` of a stream, and remove that copy afterwards."""
+    uri = store_copy(stream, folder)
+    try:
+        with _open(None, uri) as copy:
+            yield copy
+    finally:
+        file_system, path = locate(uri)
+        file_system.delete_file(path)
+
+
 @contextmanager
 def _open(content: bytes | None, uri: str | None) -> Iterator[BinaryIO]:
     if content is not None:
@@ -108,22 +136,24 @@ def _open(content: bytes | None, uri: str | None) -> Iterator[BinaryIO]:
         yield io.BytesIO(file.read()) if is_small else io.BufferedReader(_StoredFile(file), READ_BYTES)
 
 
-def _list_entries(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+def _list_entries(batches: Iterator[pa.RecordBatch], schema: pa.Schema, recursive: bool) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace every other entry with what it holds."""
     for batch in batches:
         entries = []
         for entry in batch.to_pylist():
             entries += [entry] if entry["is_file"] else _entries_at(entry["path"], recursive)
-        yield pa.RecordBatch.from_pylist(entries, batch.schema)
+        yield pa.RecordBatch.from_pylist(entries, schema)
 
 
 def _entries_at(uri: str, recursive: bool) -> list[dict]:
     file_system, path = locate(uri)
-    if file_system.get_file_info(path).is_file:
-        return [{"path": uri, "is_file": True}]
-    found = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
-    below = ((info.path.removeprefix(path), info.is_file) for info in found)
-    return [{"path": uri + rest, "is_file": is_file} for rest, is_file in below if not _is_hidden(rest)]
+    own = file_system.get_file_info(path)
+    found = [own] if own.is_file else file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+    return [
+        {"path": uri + rest, "is_file": info.is_file, "size_bytes": info.size, "landed_at": info.mtime}
+        for info in found
+        if not _is_hidden(rest := info.path.removeprefix(path))
+    ]
 
 
 def _is_hidden(relative_path: str) -> bool:

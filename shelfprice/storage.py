@@ -25,6 +25,12 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether `path` names an existing file."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names of a folder's entries, or none if the folder does not exist."""
     file_system, location = _hadoop_path(spark, folder)

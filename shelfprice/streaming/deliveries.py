@@ -4,27 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.jobs.archive_load import ArchiveLoad
 from shelfprice.jobs.refresh import serve, served_tables, snapshot_date
 from shelfprice.jobs.staging import upload_staging, validate_uploads
 from shelfprice.operators.stores import accepted_stores, last_record
 from shelfprice.rules import ALLOWED_CHAINS, STORES_FILE
-from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import spread
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import STORE, STORE_SCHEMA
 from shelfprice.sinks.versioned import AppendTables, KeyedTables
-from shelfprice.sources.archives import open_archives
+from shelfprice.sources.archives import empty_arrivals, open_archives, stream_archives
 from shelfprice.sources.csv_files import csv_blocks, store_records, uploads_named
-from shelfprice.streaming.job import StreamJob, UpsertJob
+from shelfprice.streaming.job import MAX_VERSIONS, StreamJob, UpsertJob
 
 
 class SnapshotRefresh(StreamJob):
     """Serves each market its newest readable archive, by snapshot date, then landing time, then id.
 
-    An archive that is older than the served one is never unpacked. Unreadable archives replace
-    nothing and are listed in `failures`.
+    Archives are ranked on their listing, and only a market's winner is unpacked. Unreadable archives
+    replace nothing and are listed in `failures`.
     """
 
     def __init__(self, spark: SparkSession, target: str, allowed_chains: Sequence[int] = ALLOWED_CHAINS):
@@ -32,18 +32,30 @@ class SnapshotRefresh(StreamJob):
         self.allowed_chains = allowed_chains
         unreadable = "archive_id bigint, market_id bigint, landed_at timestamp_ntz"
         self.failures = AppendTables(spark, f"{target}/failures", {"unreadable": unreadable})
+        self._landing: str | None = None
+
+    def watch(self, landing: str, interval: str | None = None) -> StreamingQuery:
+        """Start the job on the ZIP files that appear below `landing`."""
+        self._landing = landing
+        return self.start(stream_archives(self.spark, landing), interval)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        opened = materialize(open_archives(batch, self.allowed_chains), large_rows=True)
-        self.failures.publish_once({"unreadable": opened.filter("NOT readable")}, label)
+        opened = materialize(open_archives(batch, self.allowed_chains))
+        unreadable = opened.filter("NOT readable")
+        if self._landing:
+            reported = self.failures.read("unreadable")
+            empty = empty_arrivals(self.spark, self._landing).join(reported, "archive_id", "left_anti")
+            unreadable = unreadable.unionByName(empty, allowMissingColumns=True)
+        self.failures.publish_once({"unreadable": unreadable}, label)
 
         rank = ["snapshot_date", "landed_at", "archive_id"]
         arrivals = opened.filter("readable").withColumn("snapshot_date", snapshot_date())
         contenders = arrivals.select("market_id", *rank).union(self.tables.read("markets").select("market_id", *rank))
         newest = contenders.groupBy("market_id").agg(F.max(F.struct(*rank))["archive_id"].alias("archive_id"))
-        winners = lookup_join(opened, materialize(newest), ["archive_id"], "left_semi")
-        load = ArchiveLoad(winners, self.allowed_chains)
-        serve(self.tables, load, materialize(load.summary()), label)
+        winners = materialize(opened.join(newest, ["market_id", "archive_id"], "left_semi"))
+        serve(self.tables, ArchiveLoad(batch, winners, self.allowed_chains), winners, label)
+        self.tables.compact(beyond=MAX_VERSIONS)
+        self.failures.compact(beyond=MAX_VERSIONS)
 
     def result(self) -> DataFrame:
         return self.tables.read("products")

@@ -7,10 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import task_count
 from shelfprice.scaling.workspace import scratch
-from shelfprice.sinks.versioned import AppendTables, KeyedTables
+from shelfprice.sinks.versioned import AppendTables
+from shelfprice.storage import create_empty_file, list_names
 
 # Tables that readers must merge are compacted once they have more versions than this.
 MAX_VERSIONS = 32
@@ -18,11 +18,19 @@ MAX_VERSIONS = 32
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class ForeignCheckpointError(RuntimeError):
+    """The tables were written from another checkpoint, whose batch numbers mean other rows."""
+
+    def __init__(self, root: str):
+        super().__init__(f"The tables at {root} belong to another checkpoint. Restore it, or choose a new target.")
+
+
 class StreamJob(ABC):
     """A stream that keeps `tables` current.
 
     Each batch is committed under a label made of its number. Spark repeats a batch that was cut short,
-    and the label tells whether it has already been applied.
+    and the label tells whether it has already been applied. Numbers hold for one checkpoint only, so the
+    tables remember the id of theirs, and refuse any other.
     """
 
     output_mode = "append"
@@ -45,6 +53,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job. It polls every `interval`, or without one stops once it has caught up."""
+        checkpoint = f"{self.tables.root}/_checkpoint"
+        if not list_names(self.spark, checkpoint) and self.tables.version_of("batch-0"):
+            raise ForeignCheckpointError(self.tables.root)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # Nothing is dropped for lateness, so state only grows and belongs on disk, not on the heap.
@@ -55,14 +66,23 @@ class StreamJob(ABC):
             "spark.sql.shuffle.partitions": str(task_count(self.spark)),
         }
         with _unless_configured(self.spark, defaults):
-            return writer.start(checkpointLocation=f"{self.tables.root}/_checkpoint")
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the `result`."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _claim_tables(self) -> None:
+        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        owners = list_names(self.spark, f"{self.tables.root}/_stream")
+        if not owners:
+            create_empty_file(self.spark, f"{self.tables.root}/_stream/{stream_id}")
+        elif owners != [stream_id]:
+            raise ForeignCheckpointError(self.tables.root)
+
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        self._claim_tables()
         label = f"batch-{batch_id}"
         if self.tables.version_of(label):
             # State is saved only as a batch is computed, so even one that is not needed has to be.
@@ -86,41 +106,6 @@ class UpsertJob(StreamJob):
         return rows
 
 
-class RevisingJob(StreamJob):
-    """A report that rows of any age can revise, which no watermark would allow.
-
-    Each batch is condensed to *facts*, which are appended to a table. The report is then worked out
-    again, and replaced, for just the groups that the batch touches. History stays in Parquet and takes
-    no memory. `group`, `facts` and `report` are the three schemas, and the last two include the first.
-    """
-
-    def __init__(self, spark: SparkSession, target: str, group: str, facts: str, report: str):
-        key = [column.split()[0] for column in group.split(",")]
-        super().__init__(KeyedTables(spark, target, {"groups": group, "report": report}, key))
-        self.history = AppendTables(spark, f"{target}/history", {"facts": facts})
-
-    @abstractmethod
-    def condense(self, facts: DataFrame) -> DataFrame:
-        """Merge facts that say the same. It must not matter how often, or on which parts, this is done."""
-
-    @abstractmethod
-    def report(self, facts: DataFrame) -> DataFrame:
-        """Work out the report from all the condensed facts of some groups."""
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        version = self.history.publish_once({"facts": self.condense(batch)}, label)
-        facts = self.history.read_version("facts", version)
-        touched = facts.select(*self.tables.key).distinct()
-        if len(self.history.commits()) > 1:
-            facts = self.condense(lookup_join(self.history.read("facts"), touched, self.tables.key, "left_semi"))
-        self.tables.publish({"groups": touched, "report": self.report(facts)}, label)
-        self.tables.compact(beyond=MAX_VERSIONS)
-        self.history.compact(beyond=MAX_VERSIONS, merge=lambda tables: {"facts": self.condense(tables["facts"])})
-
-    def result(self) -> DataFrame:
-        return self.tables.read("report")
-
-
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those `settings` that the session leaves open, for the block only. A stream copies them as it starts."""

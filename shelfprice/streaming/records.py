@@ -1,8 +1,9 @@
 """Streams of raw product records. A file is never known to be complete here, so none is quarantined."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.times import floor_time
@@ -11,8 +12,9 @@ from shelfprice.operators.price_moves import price_jumps
 from shelfprice.operators.validation import check_records, storable_records
 from shelfprice.rules import ALLOWED_CHAINS
 from shelfprice.schemas import PRICE, PRICE_TYPE, PRODUCT_KEY, PRODUCT_KEY_SCHEMA, PRODUCT_SCHEMA
-from shelfprice.sinks.versioned import KeyedTables
-from shelfprice.streaming.job import RevisingJob, UpsertJob
+from shelfprice.sinks.versioned import AppendTables, KeyedTables
+from shelfprice.streaming.job import MAX_VERSIONS, UpsertJob
+from shelfprice.streaming.revision import RevisingJob
 
 
 class CurrentPrices(UpsertJob):
@@ -33,11 +35,17 @@ class RejectMonitor(RevisingJob):
     """
 
     def __init__(self, spark: SparkSession, target: str, allowed_chains: Sequence[int] = ALLOWED_CHAINS):
-        hour = "window_start timestamp_ntz"
-        facts = f"{hour}, outcome string, source_file string, word bigint, seen bigint"
-        super().__init__(spark, target, hour, facts, report=f"{hour}, outcome string, records bigint, share double")
+        key = "window_start timestamp_ntz, outcome string"
+        facts = f"{key}, source_file string, word bigint, seen bigint"
+        super().__init__(spark, target, ["window_start"], facts, key, report=f"{key}, records bigint, share double")
         self.allowed_chains = allowed_chains
 
+    def day(self) -> Column:
+        return F.to_date("window_start")
+
+    def affected_days(self, touched: Sequence[date]) -> Sequence[date]:
+        return touched
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return check_records(stream, self.allowed_chains).select(
             floor_time(F.col("landed_at"), 60).alias("window_start"),
@@ -63,9 +71,25 @@ class PriceAlerts(RevisingJob):
     ):
         day = f"{PRODUCT_KEY_SCHEMA}, feed_date date"
         alerts = f"{day}, previous_date date, old_price {PRICE_TYPE}, new_price {PRICE_TYPE}"
-        super().__init__(spark, target, PRODUCT_KEY_SCHEMA, facts=f"{day}, price {PRICE_TYPE}", report=alerts)
+        super().__init__(spark, target, PRODUCT_KEY, facts=f"{day}, price {PRICE_TYPE}", key=day, report=alerts)
         self.min_change = min_change
         self.allowed_chains = allowed_chains
+        # Each listing's first date, so that the history is not searched for one that is new.
+        self.debuts = AppendTables(spark, f"{target}/debuts", {"dates": day})
+
+    def day(self) -> Column:
+        return F.col("feed_date")
+
+    def revise(self, fresh: DataFrame, version: str, label: str) -> None:
+        self.debuts.publish_once({"dates": _first_dates(fresh)}, label)
+        super().revise(fresh, version, label)
+        self.debuts.compact(MAX_VERSIONS, lambda tables: {"dates": _first_dates(tables["dates"])})
+
+    def reaching_back(self, earlier: DataFrame, fresh: DataFrame, since: date) -> DataFrame:
+        known = _first_dates(earlier).withColumnRenamed("feed_date", "known_from")
+        openings = _first_dates(fresh).join(known, PRODUCT_KEY, "left")
+        unpreceded = openings.filter("known_from IS NULL OR known_from >= feed_date").select(*PRODUCT_KEY)
+        return unpreceded.join(self.debuts.read("dates").filter(F.col("feed_date") < since), PRODUCT_KEY, "left_semi")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         priced = storable_records(stream, self.allowed_chains).filter(F.col(PRICE) > 0)
@@ -76,3 +100,7 @@ class PriceAlerts(RevisingJob):
 
     def report(self, facts: DataFrame) -> DataFrame:
         return price_jumps(facts, self.min_change)
+
+
+def _first_dates(prices: DataFrame) -> DataFrame:
+    return prices.groupBy(*PRODUCT_KEY).agg(F.min("feed_date").alias("feed_date"))

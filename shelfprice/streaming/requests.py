@@ -1,6 +1,8 @@
 """Streams of barcode requests. A request counts once, however late or often it is logged."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import total
@@ -13,7 +15,8 @@ from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BANNER, BARCODE, CHAIN, TOTAL_TYPE
 from shelfprice.sinks.versioned import AppendTables, KeyedTables
 from shelfprice.streaming.deduplication import first_deliveries
-from shelfprice.streaming.job import MAX_VERSIONS, RevisingJob, StreamJob
+from shelfprice.streaming.job import MAX_VERSIONS, StreamJob
+from shelfprice.streaming.revision import RevisingJob
 
 
 class BarcodeAnswers(StreamJob):
@@ -84,11 +87,9 @@ class ShoppingVisits(RevisingJob):
 
     def __init__(self, spark: SparkSession, target: str, products: DataFrame, stores: DataFrame, gap_minutes: int = 30):
         scans = "client_id bigint, request_id bigint, requested_at timestamp_ntz, codigo_barras string"
-        visits = (
-            "client_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
-            f"requests bigint, barcodes bigint, priced bigint, best_total {TOTAL_TYPE}"
-        )
-        super().__init__(spark, target, "client_id bigint", facts=scans, report=visits)
+        key = "client_id bigint, started_at timestamp_ntz"
+        figures = f"ended_at timestamp_ntz, requests bigint, barcodes bigint, priced bigint, best_total {TOTAL_TYPE}"
+        super().__init__(spark, target, ["client_id"], facts=scans, key=key, report=f"{key}, {figures}")
         self.gap_minutes = gap_minutes
         prices = store_prices(products, stores).groupBy(F.col(BARCODE).alias("codigo_barras"))
         self.best_prices = materialize(prices.agg(F.min("price").alias("price")))
@@ -96,6 +97,13 @@ class ShoppingVisits(RevisingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.filter(F.col("client_id").isNotNull()).drop("logged_at")
 
+    def day(self) -> Column:
+        return F.to_date("requested_at")
+
+    def reaching_back(self, earlier: DataFrame, fresh: DataFrame, since: date) -> DataFrame:
+        soon_after_midnight = F.col("requested_at") < F.lit(since).cast("timestamp_ntz") + minutes(self.gap_minutes)
+        return earlier.unionByName(fresh).filter(soon_after_midnight).select("client_id").distinct()
+
     def condense(self, facts: DataFrame) -> DataFrame:
         return facts.distinct()
 

@@ -15,10 +15,10 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, tables=TABLES):
     """Return the column names and rows of a DuckDB statement over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create(name)
         result = connection.sql(statement)
         return result.columns, result.fetchall()

@@ -190,3 +190,31 @@ def test_stream_store_files(spark, data_dir):
             accepted[row[:2]] += 1
             stores[row[:2]] = (*row, file_id, accepted[row[:2]])
     assert_same_rows(streams.stream_store_files(spark, data_dir), stores.values())
+
+
+def test_serve_uploaded_files(spark, data_dir):
+    store_files = uploads(data_dir, "comercio.csv")
+    stores = {row[:2]: row for _, content in store_files for row in by_hand.accepted_stores(content)}
+    staged = defaultdict(list)
+    for _, content in uploads(data_dir, "productos.csv"):
+        for row in by_hand.load_product_file(content).staged:
+            staged[row[1:4]].append(row[1:])
+    expected = []
+    for key, rows in staged.items():
+        cheapest = min(rows, key=lambda row: (*row[3:5], row[5] is None, row[5] or ""))
+        *_, legal_name, name, url = stores.get(key[:2], [None] * 3)
+        expected.append((*cheapest, len(rows), key[:2] in stores, name or legal_name, url))
+    assert_same_rows(deliveries.serve_uploaded_files(spark, data_dir), expected)
+
+
+def test_downloaded_zip_to_documents(spark, data_dir, archives):
+    failures, expected = Counter(archive.market for archive in archives if not archive.readable), {}
+    for *_, served in by_market(archives):
+        for chain, banner, barcode, price, description, brand in map(served.products.get, sorted(served.products)):
+            if store := served.stores.get((chain, banner)):
+                name = store[3] or store[2]
+                shown = f"Carrefour {name}" if chain == 10 and name in ("Express", "Market") else name
+                header = served.market, served.id, failures[served.market], barcode, description, brand or ""
+                document = expected.setdefault((served.market, barcode), (*header, []))
+                document[-1].append((str(chain), str(banner), shown, f"${round(price)}"))
+    assert_same_rows(deliveries.downloaded_zip_to_documents(spark, data_dir), expected.values())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfprice.plans import lookups
+from shelfprice.plans import loading, lookups
 from shelfprice.plans.registry import all_queries
 from shelfprice.schemas import TABLES
 from tests.support.awkward_tables import write_table
@@ -17,11 +17,15 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", all_queries())
+@pytest.mark.parametrize("name", [name for name in all_queries() if name != "database_keys_indexes"])
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).collect() == []
 
 
+def test_empty_database_tables_still_get_their_keys_and_indexes(spark, empty_dir):
+    assert [row[-3:] for row in loading.database_keys_indexes(spark, empty_dir).collect()] == [(0, 0, 0)] * 4
+
+
 def test_a_lookup_filters_in_the_scan_and_broadcasts_the_stores(spark, sample_dir):
     plan = plan_of(lookups.lookup_barcode(spark, sample_dir, "0012"))
     assert "EqualTo(id_producto,0012)" in plan and "BroadcastHashJoin" in plan

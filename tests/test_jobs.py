@@ -11,11 +11,12 @@ from shelfprice.cli import main
 from shelfprice.jobs import daily, staging, upserts
 from shelfprice.jobs.ingest import ingest, ingested_tables, read_ingested
 from shelfprice.jobs.refresh import refresh_market, served_tables
+from shelfprice.jobs.uploads import serve_files
 from shelfprice.plans.registry import all_queries
 from shelfprice.scaling.workspace import shared_folder
 from shelfprice.sinks.database import URL_SETTING, Database
 from tests.support.awkward_tables import write_table
-from tests.support.builders import PRODUCT_HEADER, chain_zip, daily_archive, june, raw_rows, table, zipped
+from tests.support.builders import PRODUCT_HEADER, STORE_HEADER, chain_zip, daily_archive, june, raw_rows, table, zipped
 from tests.support.frames import plan_of, rows_of
 
 PRICES = ("id_producto", "productos_precio_lista")
@@ -114,6 +115,47 @@ def test_refresh_keeps_serving_through_failed_runs(spark, tmp_path, target):
     assert rows_of(runs) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
 
 
+def test_refresh_takes_a_downloaded_zip_again_and_again(spark, tmp_path, target, capsys):
+    def refreshed(content):
+        download.write_bytes(content)
+        exit_code = main(["refresh", str(download), "--target", target])
+        assert main(["lookup", "7", "--served", target]) == 0 and download.read_bytes() == content
+        return exit_code, json.loads(capsys.readouterr().out)["comercios"][0]["precio_producto"]
+
+    download, before = tmp_path / "today.zip", set(os.listdir(shared_folder(spark)))
+    assert main(["refresh", str(download), "--target", target]) == 1
+    assert refreshed(daily_archive("2025-06-02", ["9|1|7|12|a|"])) == (0, "$12")
+    assert refreshed(b"") == (1, "$12")
+    assert refreshed(daily_archive("2025-06-01", ["9|1|7|10|a|"])) == (0, "$10")
+    assert set(os.listdir(shared_folder(spark))) == before
+
+
+def test_loose_files_are_staged_served_and_looked_up(spark, tmp_path, target, capsys):
+    files = {
+        "early/productos.csv": [PRODUCT_HEADER, "9|1|7|10|yerba|"],
+        "late/productos.csv": [PRODUCT_HEADER, "9|1|7|12|yerba|", "9|2|8|5|sin tienda|"],
+        "late/new/comercio.csv": [STORE_HEADER, "9|1|Nueve SA|Nuevo|"],
+        "late/old/comercio.csv": [STORE_HEADER, "9|1|Nueve SA|Viejo|"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines))
+    os.utime(tmp_path / "late/old/comercio.csv", (1e9, 1e9))
+    staging_dir = str(tmp_path / "staging")
+    assert main(["load", str(tmp_path / "early"), "--target", staging_dir]) == 0
+    with pytest.raises(ValueError, match="tables of another job"):
+        served_tables(spark, staging_dir).write({})
+    assert main(["serve", str(tmp_path / "late"), "--target", target, "--staging", staging_dir]) == 0
+    capsys.readouterr()
+    assert main(["lookup", "7", "--served", target]) == 0
+    (offer,) = json.loads(capsys.readouterr().out)["comercios"]
+    assert (offer["nombre_comercio"], offer["precio_producto"]) == ("Nuevo", "$10")
+    tables = staging.upload_staging(spark, staging_dir)
+    assert (tables.read("staging").count(), tables.read("files").count()) == (0, 2)
+    again = serve_files(spark, [str(tmp_path / "late")], target)
+    assert rows_of(again.select(*PRICES, "staged", "listed")) == [("7", 12, 1, True), ("8", 5, 1, False)]
+
+
 def test_loaded_uploads_get_a_clean_copy_and_failed_ones_leave_nothing(spark, tmp_path, target):
     for file_id, lines in {1: [" 9|01|7 |1.005| a |", "9|1||1|a|"], 2: ["9|1|8|1|a|", "9|1|8|inf|a|"]}.items():
         folder = tmp_path / "in" / f"file_id={file_id}"

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfprice.jobs.database import index_report, publish_to_database, read_from_database
 from shelfprice.plans import loading, lookups, lookups_sql
 from shelfprice.sinks.database import Database
 from shelfprice.sinks.exports import read_clean_csv, write_clean_csv
 from shelfprice.sinks.layout import fetch_barcode, fetch_store
 from shelfprice.sinks.versioned import AppendTables, DailyTables, KeyedTables
 from tests.support import by_hand
-from tests.support.builders import PRODUCT_HEADER, served_products
+from tests.support.builders import PRODUCT_HEADER, served_products, table
 from tests.support.frames import assert_same_rows, plan_of, rows_of, run_sql, table_rows
 
 PAIRS = "k int, v int"
@@ -155,3 +156,63 @@ def test_database_load_replaces_everything_or_nothing(spark, target, pairs):
     assert_same_rows(database.read("texts", split_by="k"), texts)
     tables = database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
     assert rows_of(tables) == [("PAIRS",), ("TEXTS",)]
+
+
+@pytest.fixture
+def served(spark):
+    """Two products of a listed store and one of another, under barcodes that differ only in padding."""
+    products = served_products(spark, [(9, 1, "7", 5, "a"), (9, 1, "7 ", 6, "b"), (9, 2, "7", 7, "c", "M")])
+    return products, table(spark, "comercios", [(9, 1, "Nueve SA", "Uno", None)])
+
+
+@pytest.fixture
+def hand_made(spark, target):
+    """A database whose tables have other column orders and types than Spark's, and a foreign key."""
+    database = Database.embedded(spark, target)
+    database._transact(
+        [
+            """CREATE TABLE comercios (
+                id_bandera INT NOT NULL, id_comercio INT NOT NULL, comercio_bandera_url VARCHAR(99),
+                comercio_bandera_nombre VARCHAR(99), comercio_razon_social VARCHAR(99),
+                PRIMARY KEY (id_comercio, id_bandera))""",
+            """CREATE TABLE productos (
+                productos_marca VARCHAR(99), productos_descripcion VARCHAR(99), id_producto VARCHAR(99), id INT,
+                id_bandera INT, id_comercio INT, productos_precio_lista DECIMAL(10, 2), nota VARCHAR(9),
+                CONSTRAINT de_comercio FOREIGN KEY (id_comercio, id_bandera) REFERENCES comercios ON DELETE CASCADE)""",
+        ]
+    )
+    return database
+
+
+@pytest.mark.parametrize("is_new", [True, False])
+def test_every_load_leaves_the_keys_and_indexes_in_place(spark, request, target, served, is_new):
+    database = Database.embedded(spark, target) if is_new else request.getfixturevalue("hand_made")
+    for _ in range(2):
+        publish_to_database(database, *served)
+        assert rows_of(index_report(database)) == [
+            ("comercios", "primary_key", ("id_comercio", "id_bandera"), True, 1, 1, 1),
+            ("productos", "idx_codigo_barras", ("id_producto",), False, 3, 2, 2),
+            ("productos", "idx_comercio_bandera", ("id_comercio", "id_bandera"), False, 3, 2, 2),
+            ("productos", "primary_key", ("id",), True, 3, 3, 1),
+        ]
+    for loaded, given in zip(read_from_database(database), served):
+        assert_same_rows(loaded.select(*given.columns), given)
+
+
+def test_other_databases_get_their_foreign_key_back_unvalidated(hand_made, monkeypatch):
+    hand_made._transact(['CREATE TABLE new_stores ("id_comercio" INT)', 'CREATE TABLE new_products ("id" INT)'])
+    monkeypatch.setattr(Database, "_is_derby", False)
+    assert hand_made._takeover({"comercios": "new_stores", "productos": "new_products"}) == [
+        'ALTER TABLE productos DROP CONSTRAINT "DE_COMERCIO"',
+        "DELETE FROM comercios",
+        'INSERT INTO comercios ("ID_COMERCIO") SELECT "id_comercio" FROM new_stores',
+        "DELETE FROM productos",
+        'INSERT INTO productos ("ID") SELECT "id" FROM new_products',
+        'ALTER TABLE productos ADD CONSTRAINT "DE_COMERCIO" FOREIGN KEY ("ID_COMERCIO", "ID_BANDERA") '
+        'REFERENCES comercios ("ID_COMERCIO", "ID_BANDERA") ON UPDATE NO ACTION ON DELETE CASCADE NOT VALID',
+    ]
+
+
+def test_an_unreachable_database_is_not_taken_for_an_empty_one(spark):
+    with pytest.raises(Exception, match="No suitable driver"):
+        Database(spark, "jdbc:made-up:nowhere").has_table("productos")

@@ -2,14 +2,18 @@
 
 import io
 import random
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfprice.plans import deliveries, streams
+from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import STORE_FIELDS
 from shelfprice.sources import archives, csv_files, files
 from tests.support import by_hand
-from tests.support.builders import PRODUCT_HEADER, STORE_HEADER, chain_zip, zipped
+from tests.support.awkward_tables import write_table
+from tests.support.builders import PRODUCT_HEADER, STORE_HEADER, chain_zip, june, with_wrong_checksum, zipped
 from tests.support.frames import assert_same_rows, rows_of
 
 
@@ -66,17 +70,60 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
         files.list_files(spark, [str(tmp_path / "absent")]).collect()
 
 
-def test_a_large_archive_is_streamed_from_its_path_in_many_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "_IN_MEMORY_BYTES", 0)
+@pytest.mark.parametrize("by_path", [True, False])
+def test_a_large_archive_is_read_twice_at_most_and_streamed_in_many_blocks(spark, tmp_path, monkeypatch, by_path):
     rng = random.Random(0)
     lines = [f"9|1|{number}|5|{rng.randbytes(40).hex()}|" for number in range(1, 40_001)]
-    (tmp_path / "feed.zip").write_bytes(zipped({"comercio-lista-9.zip": chain_zip(lines)}))
-    blocks = archives.unpack(archives.open_archives(archives.find_archives(spark, [str(tmp_path)])), ["productos.csv"])
+    content = zipped({"comercio-lista-9.zip": chain_zip(lines), "comercio-lista-2.zip": chain_zip(lines)})
+    (tmp_path / "feed.zip").write_bytes(content)
+    tally = str(tmp_path / "_bytes_read")
+
+    class Tallied:
+        def __init__(self, stream):
+            self.stream, self.is_outer = stream, stream.seek(0, io.SEEK_END) == size
+
+        def __getattr__(self, name):
+            return getattr(self.stream, name)
+
+        def read(self, count=-1):
+            chunk = self.stream.read(count)
+            with open(tally, "a") as file:
+                print(len(chunk) * self.is_outer, file=file)
+            return chunk
+
+    size = len(content)
+    monkeypatch.setattr(archives, "ZipFile", lambda stream: zipfile.ZipFile(Tallied(stream)))
+    monkeypatch.setattr(archives, "_IN_MEMORY_BYTES", 0)
+    monkeypatch.setattr(archives, "_CHECKED_PER_TASK", 1)
+    in_a_table = spark.createDataFrame([(1, content)], "archive_id bigint, content binary")
+    source = archives.find_archives(spark, [str(tmp_path)]) if by_path else in_a_table
+    blocks = materialize(archives.unpack(source, archives.open_archives(source), ["productos.csv"]))
+    assert 1.4 * size < sum(map(int, open(tally))) < 1.6 * size
     assert blocks.count() > 10
     records = csv_files.product_records(blocks, archives.INNER_ZIP)
     assert records.filter(F.col("row_no") == F.col("id_producto")).distinct().count() == len(lines)
 
 
+def test_damage_in_any_share_of_an_archive_makes_it_unreadable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_CHECKED_PER_TASK", 1)
+    (tmp_path / "feed.zip").write_bytes(with_wrong_checksum({"comercio-lista-9.zip": chain_zip()}))
+    opened = archives.open_archives(archives.find_archives(spark, [str(tmp_path)]))
+    assert rows_of(opened.select("readable", "members")) == [(False, None)]
+
+
+def test_gigabytes_of_skipped_members_are_never_held(spark, tmp_path):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.writestr("comercio-lista-9.zip", chain_zip(["9|1|7|5|a|"]))
+        with archive.open("comercio-lista-2.zip", "w", force_zip64=True) as skipped:
+            for _ in range(2100):
+                skipped.write(bytes(1 << 20))
+    write_table(tmp_path / "feed_archives.parquet", "feed_archives", [(1, 1, "lunes", june(2), content.getvalue())])
+    manifest = deliveries.archive_manifest(spark, str(tmp_path))
+    assert rows_of(manifest.filter("role = 'skipped'").select("size_bytes")) == [(2100 << 20,)]
+    assert rows_of(streams.snapshot_refresh_stream(spark, str(tmp_path))) == [(1, 1, 9, 1, "7", 5, "a", None)]
+
+
 def test_a_storage_failure_is_not_taken_for_a_corrupt_archive():
     class Unreachable(io.BytesIO):
         def readinto(self, buffer):
@@ -84,7 +131,7 @@ def test_a_storage_failure_is_not_taken_for_a_corrupt_archive():
 
     stream = io.BufferedReader(files._StoredFile(Unreachable(chain_zip())))
     with pytest.raises(files.StorageError):
-        archives._intact_zip(stream)
+        next(archives._list_archive(stream, {}))
 
 
 def test_randomly_damaged_archives_never_stop_the_scan(spark):
@@ -96,6 +143,7 @@ def test_randomly_damaged_archives_never_stop_the_scan(spark):
     inner = chain_zip(["9|1|7|5|a|"])
     contents = [damaged(zipped({"comercio-a-9.zip": inner})) for _ in range(1000)]
     contents += [zipped({"comercio-a-9.zip": damaged(inner)}) for _ in range(1000)]
-    opened = archives.open_archives(spark.createDataFrame(enumerate(contents), "archive_id bigint, content binary"))
-    records = csv_files.product_records(archives.unpack(opened, ["productos.csv"]), archives.INNER_ZIP)
+    source = spark.createDataFrame(enumerate(contents), "archive_id bigint, content binary")
+    blocks = archives.unpack(source, archives.open_archives(source), ["productos.csv"])
+    records = csv_files.product_records(blocks, archives.INNER_ZIP)
     assert rows_of(records.drop(*archives.INNER_ZIP).distinct()) == [(1, "9", "1", "7", "5", "a", None)]

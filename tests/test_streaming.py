@@ -2,18 +2,23 @@
 
 import random
 import shutil
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfprice.jobs import archive_load
 from shelfprice.plans import streams
 from shelfprice.sinks.versioned import AppendTables
 from shelfprice.streaming import job
 from shelfprice.streaming.deduplication import first_deliveries
 from shelfprice.streaming.deliveries import SnapshotRefresh
+from shelfprice.streaming.revision import History
+from tests.support.awkward_tables import write_table
+from tests.support.builders import daily_archive, june, raw_rows
 from tests.support.by_hand import Archive
-from tests.support.frames import assert_same_rows, table_rows
+from tests.support.frames import assert_same_rows, rows_of, table_rows
 
 SOURCES = {
     streams.snapshot_refresh_stream: "feed_archives",
@@ -86,3 +91,99 @@ def test_a_stream_leaves_the_session_settings_as_they_were(spark, awkward_dir):
     before = spark.conf.getAll
     streams.stream_store_files(spark, awkward_dir)
     assert spark.conf.getAll == before
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, target):
+    """Add a file of rows to a query's stream, let the query catch up, and return its result."""
+    for name in ("productos", "comercios"):
+        write_table(tmp_path / f"{name}.parquet", name, [])
+
+    def deliver_rows(query, rows, to=target):
+        arrivals = tmp_path / f"{SOURCES[query]}.parquet"
+        arrivals.mkdir(exist_ok=True)
+        write_table(arrivals / f"{len(list(arrivals.iterdir()))}.parquet", SOURCES[query], rows)
+        return rows_of(query(spark, str(tmp_path), to))
+
+    return deliver_rows
+
+
+@pytest.fixture
+def days_read(monkeypatch):
+    """The days of June whose history streams have read."""
+    read, read_days = set(), History.read_days
+
+    def recording(history, days, before):
+        read.update(day.day for day in days)
+        return read_days(history, days, before)
+
+    monkeypatch.setattr(History, "read_days", recording)
+    return read
+
+
+def test_a_small_batch_reads_little_of_a_long_history(deliver, days_read):
+    month = [row for day in range(1, 30) for row in raw_rows(f"file {day}", day, ["9|1|7|5|a"])]
+    deliver(streams.stream_reject_monitor, month)
+    counts = deliver(streams.stream_reject_monitor, raw_rows("file 9", 9, ["9|1|7|5|a", "9|1|7||a"]))
+    assert days_read == {9}
+    assert len(counts) == 30 and counts[8:10] == [(june(9, 12), "sin_precio", 1, 0.5), (june(9, 12), "valid", 1, 0.5)]
+
+
+def test_alerts_look_back_only_as_far_as_the_previous_price(deliver, days_read):
+    def alerts(day, *lines):
+        found = deliver(streams.stream_price_changes, raw_rows(f"late {day}", day, lines))
+        return [(barcode, on.day, since.day) for _, _, barcode, on, since, *_ in found]
+
+    month = [row for day in range(1, 29) for row in raw_rows(f"file {day}", day, ["9|1|daily|5|a"])]
+    deliver(streams.stream_price_changes, month + raw_rows("once", 2, ["9|1|rare|5|a"]))
+    assert alerts(29, "9|1|daily|9|a", "9|1|new|9|a") == [("daily", 29, 28)]
+    assert days_read == {27, 28, 29}
+    assert alerts(30, "9|1|rare|9|a") == [("daily", 29, 28), ("rare", 30, 2)]
+    assert alerts(15, "9|1|rare|9|a") == [("daily", 29, 28), ("rare", 15, 2)]
+
+
+def test_visits_look_back_only_across_a_midnight_that_they_span(deliver, days_read):
+    def visits(*moments):
+        scans = [(int(moment.strftime("%d%H%M")), moment, moment, 1, "7") for moment in moments]
+        return [row[1:4] for row in deliver(streams.stream_session_baskets, scans) if row[1].date() > date(2025, 6, 27)]
+
+    visits(*(june(day, 12) for day in range(1, 28)), june(28, 23, 50))
+    assert visits(june(29, 0, 45)) == [(june(28, 23, 50),) * 2 + (1,), (june(29, 0, 45),) * 2 + (1,)]
+    assert days_read == {29}
+    assert visits(june(29, 0, 20)) == [(june(28, 23, 50), june(29, 0, 45), 3)]
+    assert days_read == {27, 28, 29}
+
+
+def test_tables_refuse_a_checkpoint_that_is_not_theirs(deliver, tmp_path, target):
+    query, other, copy = streams.stream_current_prices, str(tmp_path / "other"), str(tmp_path / "copy")
+    deliver(query, raw_rows("first", 1, ["9|1|7|5|a"]), to=other)
+    deliver(query, raw_rows("second", 1, ["9|1|8|5|a"]))
+    shutil.copytree(target, copy, ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(job.ForeignCheckpointError):
+        deliver(query, raw_rows("third", 1, ["9|1|9|5|a"]), to=copy)
+    shutil.copytree(f"{other}/_checkpoint", f"{copy}/_checkpoint")
+    with pytest.raises(StreamingQueryException, match="belong to another checkpoint"):
+        deliver(query, [], to=copy)
+
+
+def test_only_the_winning_archive_of_a_market_is_unpacked(deliver, monkeypatch):
+    unpacked, unpack = [], archive_load.unpack
+
+    def recording(archives, opened):
+        unpacked.extend(row.archive_id for row in opened.collect())
+        return unpack(archives, opened)
+
+    monkeypatch.setattr(archive_load, "unpack", recording)
+    arrivals = [(day, 1, "lunes", june(day), daily_archive(f"2025-06-0{day}", ["9|1|7|5|a|"])) for day in (1, 3, 2)]
+    deliver(streams.snapshot_refresh_stream, arrivals[:2])
+    deliver(streams.snapshot_refresh_stream, arrivals[2:])
+    assert unpacked == [3]
+
+
+def test_watching_reports_each_empty_file_once(spark, tmp_path, target):
+    landing, refresh = tmp_path / "landing", SnapshotRefresh(spark, target)
+    for market, content in enumerate([b"", b"deliberately not a ZIP"], 1):
+        (landing / f"market_id={market}").mkdir(parents=True)
+        (landing / f"market_id={market}" / "feed.zip").write_bytes(content)
+        refresh.watch(str(landing)).awaitTermination()
+        assert rows_of(refresh.failures.read("unreadable").select("market_id")) == [(1,), (2,)][:market]
