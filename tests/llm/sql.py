@@ -1,14 +1,9 @@
 """Comparing a corpus query with its DuckDB statement."""
 
-import duckdb
-
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_same_rows, run_sql
 
 
 def assert_matches_sql(result, data_dir, statement):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create(name)
-        expected = connection.sql(statement)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+    columns, expected = run_sql(data_dir, statement, ["documents", "pages"])
+    assert result.columns == columns
+    assert_same_rows(result, expected)

@@ -16,10 +16,10 @@ EMBEDDINGS = "vec_id long, embedding array<double>"
 
 
 def is_linked(left, right):
-    if not left or not right or len(left) != len(right) or not all(v is not None and math.isfinite(v) for v in left + right):
+    if not left or not right or len(left) != len(right) or None in left + right:
         return False
     squares = math.sumprod(left, left) * math.sumprod(right, right)
-    return squares > 0 and math.sumprod(left, right) / math.sqrt(squares) >= 0.9
+    return 0 < squares < math.inf and math.sumprod(left, right) / math.sqrt(squares) >= 0.9
 
 
 def by_brute_force(rows):

@@ -17,7 +17,8 @@ from tests.support.frames import assert_same_rows
 def by_brute_force(rows):
     groups = defaultdict(list)
     for doc_id, text, _ in rows:
-        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+        rank = -len(text or ""), doc_id is None, doc_id or 0
+        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((*rank, doc_id))
     return [
         (row[-1], min(group)[-1], len(group), place == 0, hashlib.sha256(bare.encode()).hexdigest())
         for bare, group in groups.items()
@@ -54,4 +55,5 @@ def test_empty_table(no_docs):
 
 
 def test_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.exact_duplicate_groups(spark, sample_dir), sample_dir, queries_sql.EXACT_DUPLICATE_GROUPS)
+    groups = queries.exact_duplicate_groups(spark, sample_dir)
+    assert_matches_sql(groups, sample_dir, queries_sql.EXACT_DUPLICATE_GROUPS)

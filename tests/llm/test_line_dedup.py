@@ -32,14 +32,16 @@ def by_brute_force(rows, ratio=0.3):
 def test_a_line_goes_only_above_the_ratio_and_only_on_its_own_site(spark):
     big = [(n, "big", f"story {n}" + "\nmenu" * (n < 4) + "\nquote" * (n < 3)) for n in range(10)]
     small = [(10, "small", "menu\nmenu\nmenu\nquote"), (11, "small", " quote\r\n\nnews")]
-    cleaned = dict(drop_boilerplate_lines(spark.createDataFrame(big + small, PAGES)).select("page_id", "text").collect())
-    assert (cleaned[0], cleaned[3], cleaned[10], cleaned[11]) == ("story 0\nquote", "story 3", "menu\nmenu\nmenu", "\nnews")
+    cleaned = drop_boilerplate_lines(spark.createDataFrame(big + small, PAGES))
+    texts = {row.page_id: row.text for row in cleaned.collect()}
+    assert [texts[page] for page in (0, 3, 10, 11)] == ["story 0\nquote", "story 3", "menu\nmenu\nmenu", "\nnews"]
 
 
 def test_odd_rows(spark):
     long_text = "\n".join(f"line {number}" for number in range(30_000))
     rows = [(1, "a", None), (2, "a", ""), (3, "a", "\n \n"), (4, "a", f"{long_text}\nfooter"), (None, "a", "x\nfooter")]
-    rows += [(5, "b", "only\npage")] * 3 + [(6, None, "same\n1"), (7, None, "same\n2"), (8, "", "same\n1"), (9, "", "same")]
+    rows += [(5, "b", "only\npage")] * 3
+    rows += [(6, None, "same\n1"), (7, None, "same\n2"), (8, "", "same\n1"), (9, "", "same")]
     cleaned = drop_boilerplate_lines(with_clashing_columns(spark.createDataFrame(rows, PAGES))).collect()
     assert_same_rows(cleaned, by_brute_force(rows))
     assert sum(row.n_dropped for row in cleaned) == 2

@@ -55,7 +55,8 @@ def test_crowded_nodes_lose_no_link(spark, settings):
     hot, loose, template = prose("hot", 200), prose("loose", 200), prose("template", 60)
     texts = [edited(hot, seed, 1) for seed in range(150)] + [edited(loose, seed, 4 + seed % 4) for seed in range(80)]
     templated = [f"{template} {prose(seed, 45)}" for seed in range(120)]
-    groups = assert_groups_are_exact(spark, texts + templated + [edited(text, 0, 2) for text in templated[:40]], **settings)
+    texts += templated + [edited(text, 0, 2) for text in templated[:40]]
+    groups = assert_groups_are_exact(spark, texts, **settings)
     assert groups.count(0) == 150 and len(set(groups)) > 120
 
 

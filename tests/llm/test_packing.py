@@ -56,7 +56,8 @@ def test_the_segment_tree_finds_the_tightest_window(lengths, capacity):
 def test_remembering_words_changes_no_id(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, tokenizer = Encoder(path), Tokenizer.from_file(path)
-    parts = st.sampled_from([" ", "\n", "\v", "\x1c", "\xa0", "\u0301", "Σ", "'s", "<|endoftext|>"]) | st.text(max_size=4)
+    awkward = [" ", "\n", "\v", "\x1c", "\xa0", "\u0301", "Σ", "'s", "<|endoftext|>"]
+    parts = st.sampled_from(awkward) | st.text(max_size=4)
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(parts, max_size=8).map("".join), min_size=1, max_size=4))

@@ -34,7 +34,8 @@ def test_odd_urls(spark):
     ]
     rows = [*enumerate(cases), (3, cases[3]), (None, cases[3])]
     pages = with_clashing_columns(spark.createDataFrame([(number, case[0]) for number, case in rows], PAGES))
-    rules = spark.createDataFrame([*queries.URL_RULES, (None, "", "block"), ("", "", "block"), ("org", "/", None)], RULES)
+    unusable = [(None, "", "block"), ("", "", "block"), ("org", "/", None)]
+    rules = spark.createDataFrame([*queries.URL_RULES, *unusable], RULES)
     assert_same_rows(judge_urls(pages, rules), [(number, *case[1:]) for number, case in rows])
 
 
