@@ -96,10 +96,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each page's visible text without the lines that over 30% of its host's pages hold."""
+    """Return each page's visible text without the lines that over 5% of its host's pages, and 3 at least, hold."""
     pages = read_corpus_table(spark, data_dir, "pages")
     texts = pages.select("page_id", url_host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
-    return drop_boilerplate_lines(texts, max_ratio=0.3)
+    return drop_boilerplate_lines(texts, max_ratio=0.05, min_pages=3)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.support.frames import assert_same_rows, plan_of
 PAGES = "page_id long, host string, text string"
 
 
-def by_brute_force(rows, ratio=0.3):
+def by_brute_force(rows, ratio=0.3, least=2):
     def lines_of(text):
         return text.split("\n") if text else []
 
@@ -24,7 +24,7 @@ def by_brute_force(rows, ratio=0.3):
     expected = []
     for page_id, host, text in rows:
         pages = [counts[host][line.strip()] if host else 0 for line in lines_of(text)]
-        kept = [line for line, seen in zip(lines_of(text), pages) if seen < 2 or seen / len(sites[host]) <= ratio]
+        kept = [line for line, seen in zip(lines_of(text), pages) if seen < least or seen / len(sites[host]) <= ratio]
         expected.append((page_id, host, len(pages), len(pages) - len(kept), "\n".join(kept)))
     return expected
 
@@ -72,4 +72,5 @@ def test_query_on_the_sample_stays_in_the_jvm(spark, sample_dir):
     texts = pages.select("page_id", url_host(F.col("url")), visible_text(F.col("html"))).collect()
     cleaned = queries.pages_without_boilerplate(spark, sample_dir)
     assert not any(operator in plan_of(cleaned) for operator in ("Python", "Arrow", "Pandas"))
-    assert_same_rows(cleaned, by_brute_force(texts))
+    assert_same_rows(cleaned, by_brute_force(texts, 0.05, 3))
+    assert not cleaned.filter("n_dropped > 0").isEmpty()
