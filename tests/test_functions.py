@@ -46,7 +46,8 @@ def test_prices(spark):
 
 def test_prices_in_shelf_notation(spark):
     good = {"$99": "99", "$ 99.9": "99.9", "12,50": "12.5", "1.234,50": "1234.5", "$1.234": "1234", "$1.23": "1.23"}
-    bad = dict.fromkeys(["1.6162,00", "1,234", "$", "$$9", "9$", "-1,50", "100.000.000,00", None])
+    good |= {"-1,50": "-1.5", "-$3": "-3", "$ +3.5": "3.5"}
+    bad = dict.fromkeys(["1.6162,00", "1,234", "$", "$$9", "9$", "-$-1,50", "100.000.000,00", None])
     assert_maps(spark, parsing.parse_local_price, {sent: Decimal(kept) for sent, kept in good.items()} | bad)
 
 
