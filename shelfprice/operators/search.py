@@ -99,10 +99,12 @@ def term_results(products: DataFrame, searches: DataFrame) -> DataFrame:
     is_blank = F.col("literal") == ""
 
     def find(rows: DataFrame, open_probes: DataFrame, limit: int) -> DataFrame:
+        found = join_terms(spread(rows, "codigo_barras", "descripcion"), "descripcion", open_probes.filter(~is_blank))
+        if open_probes.filter(is_blank).isEmpty():
+            return found
         # Wildcards alone ask only for a length, so only the first rows of each length can be their results.
         by_length = rows.withColumn("length", F.length("descripcion"))
         leading = top_per_group(by_length, ["length"], _most_available_first(), limit).select(*rows.columns)
-        found = join_terms(spread(rows, "codigo_barras", "descripcion"), "descripcion", open_probes.filter(~is_blank))
         return found.unionByName(join_terms(leading, "descripcion", open_probes.filter(is_blank)))
 
     return ranked_results(probes, summary, "cantidad_comercios", find, _most_available_first())
