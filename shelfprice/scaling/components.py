@@ -4,7 +4,9 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 and the number of passes grows with the logarithm of a component's size, not with its diameter.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,13 @@ def connected_components(links: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).filter("node <> root")
+    edges = materialize(edges)
+    # Paths are shortened within a chunk, so thinly filled tasks would cost whole passes. No step adds edges.
+    chunks = max(1, math.ceil(edges.count() / chunk_size))
     while True:
-        edges = materialize(edges.distinct().mapInArrow(lambda batches: _combine(batches, chunk_size), edges.schema))
-        if _only_stars(edges):
+        combined = edges.distinct().coalesce(chunks).mapInArrow(partial(_combine, chunk_size=chunk_size), edges.schema)
+        edges = materialize(combined)
+        if chunks == 1 or _only_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
 
