@@ -8,7 +8,8 @@ the same shingles are one set from the start. Then:
    the hub's other followers. That links a group of near copies, however large, in linear time.
 3. Nodes whose sets are all connected by now are dropped. Crowded ones branch further for as long as that
    separates their sets. What remains is compared exhaustively by signature, in tiles of bounded size.
-4. Promising pairs meet block by block, so a set is shipped once per block and not once per partner.
+4. Promising pairs meet block by block, so a set is shipped once per block and not once per partner. For
+   this, followers that did not link with their hub get blocks of their own.
 
 Every link is confirmed on the full sets, and only a spanning forest of the links is ever written.
 """
@@ -67,11 +68,13 @@ def near_duplicates(
     sets = materialize(_distinct_sets(rows))
 
     members = materialize(_shared_nodes(sets, forest, seed))
-    suspects = materialize(_with_shingles(_in_blocks(members, sets, block_shingles), texts, shingle_words))
-    followers = suspects.select(F.col("block").alias("meeting"), F.explode(F.array("id", "hub")).alias("id"))
-    components = connected_components(_confirm(followers, suspects, forest))
+    followers = _hubs(members).join(sets.select("id", "rank.doc_key", "n_shingles", "signature"), "id")
+    followers = _in_blocks(followers, ["hub"], block_shingles)
+    suspects = materialize(_with_shingles(followers, texts, shingle_words))
+    with_hubs = suspects.select(F.col("block").alias("meeting"), F.explode(F.array("id", "hub")).alias("id"))
+    components = connected_components(_confirm(with_hubs, suspects, forest))
 
-    sketches = materialize(with_roots(suspects.select("id", "block", "signature"), components))
+    sketches = materialize(_regrouped(suspects.drop("shingles"), components, block_shingles))
     tiles = _tiles(_leaves(members, sketches, forest, leaf_size), leaf_size).join(sketches, "id")
     promising = map_groups(tiles, "tile", partial(_compare_signatures, forest=forest), "meeting long, id long")
     links = materialize(_confirm(promising, suspects, forest))
@@ -136,17 +139,30 @@ def _shared_nodes(sets: DataFrame, forest: Forest, seed: int) -> DataFrame:
     return counted.filter("in_company OR batches > 1").select("node", "id")
 
 
-def _in_blocks(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Give each set of a shared node its `hub`, and a `block` of bounded size among that hub's followers."""
+def _hubs(members: DataFrame) -> DataFrame:
+    """Return for each `id` its `hub`: the set, itself included, with the most company of all that it met."""
     sized = lookup_join(members, members.groupBy("node").count(), ["node"])
-    standing = F.struct(F.sum("count").over(Window.partitionBy("id")).alias("met"), "id")
+    standing = F.struct(F.sum("count").over(Window.partitionBy("id")).alias("company"), "id")
     rated = materialize(sized.select("node", "id", standing.alias("standing")))
     best = lookup_join(rated.drop("standing"), rated.groupBy("node").agg(F.max("standing").alias("best")), ["node"])
-    followers = materialize(best.groupBy("id").agg(F.max("best")["id"].alias("hub")).join(sets, "id"))
+    return best.groupBy("id").agg(F.max("best")["id"].alias("hub"))
+
+
+def _in_blocks(sets: DataFrame, party: list[str], block_shingles: int) -> DataFrame:
+    """Give each set a `block` of bounded size among those that agree in the columns of `party`."""
+    sets = materialize(sets)
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    blocks = followers.groupBy("hub").agg(F.ceil(weight / block_shingles).alias("blocks"))
-    block = F.xxhash64("hub", _slice_among(F.col("blocks"))).alias("block")
-    return lookup_join(followers, blocks, ["hub"]).select("rank.doc_key", "id", "hub", block, "signature")
+    blocks = sets.groupBy(*party).agg(F.ceil(weight / block_shingles).alias("blocks"))
+    block = F.xxhash64(*party, _slice_among(F.col("blocks")))
+    return lookup_join(sets, blocks, party).withColumn("block", block).drop("blocks")
+
+
+def _regrouped(followers: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
+    """Return each set's `root`, the block that it has `met`, and a new `block` by whether it reached its hub."""
+    hubs = with_roots(followers.select(F.col("hub").alias("id")).distinct(), components).toDF("hub", "hub_root")
+    rooted = with_roots(lookup_join(followers, hubs, ["hub"]), components).withColumnRenamed("block", "met")
+    parted = rooted.withColumn("reached", F.col("root") == F.col("hub_root"))
+    return _in_blocks(parted, ["hub", "reached"], block_shingles).select("id", "root", "met", "block", "signature")
 
 
 def _slice_among(slices: Column) -> Column:
@@ -236,7 +252,7 @@ def _leaves(members: DataFrame, sketches: DataFrame, forest: Forest, leaf_size:
     columns, leaves = members.columns, []
     while not (crowded := members.filter(F.col("outsiders") > leaf_size)).isEmpty():
         parents = crowded.select("id", F.col("node").alias("parent"), F.col("pairs").alias("parent_pairs"))
-        parents = parents.join(sketches.drop("block"), "id")
+        parents = parents.join(sketches.select("id", "root", "signature"), "id")
         children = materialize(parents.mapInArrow(descend, parents.drop("signature").schema.add("node", "long")))
         children = _unsettled(children)
         left = children.groupBy("parent", "parent_pairs").agg(F.sum(F.col("pairs") / F.col("size")).alias("pairs"))
@@ -263,17 +279,17 @@ def _tiles(leaves: DataFrame, leaf_size: int) -> DataFrame:
 
 def _compare_signatures(tile: pa.RecordBatch, forest: Forest) -> Batches:
     """Invite both sets of each promising pair that has not met yet to the meeting of their two blocks."""
-    ids, roots, blocks = (tile[name].to_numpy() for name in ("id", "root", "block"))
-    if (blocks == blocks[0]).all():
+    ids, roots, met, blocks = (tile[name].to_numpy() for name in ("id", "root", "met", "block"))
+    if (met == met[0]).all():
         return
     signatures = read_signatures(tile["signature"])
     distinct, counts = np.unique(roots, return_counts=True)
     unasked, invited = np.ones(len(ids), bool), set()
     for member in np.flatnonzero(roots != distinct[counts.argmax()]):
         unasked[member] = False
-        others = np.flatnonzero(unasked & (roots != roots[member]) & (blocks != blocks[member]))
+        others = np.flatnonzero(unasked & (roots != roots[member]) & (met != met[member]))
         others = others[forest.promising(signatures[member], signatures[others])]
-        meetings = (blocks[others] ^ blocks[member]).tolist()
+        meetings = (blocks[others] + blocks[member]).tolist()
         invited.update(zip(meetings, ids[others].tolist()))
         invited.update((meeting, int(ids[member])) for meeting in set(meetings))
     if invited:
