@@ -26,6 +26,8 @@ POOL_TOKENS = 1 << 22
 
 # A window that is less full than this after the first packing is packed again.
 _WELL_FILLED = 0.98
+# Up to 32 MB of sequence numbers are broadcast, which spares a shuffle of all token ids.
+_BROADCAST_SHARDS = 2_000_000
 _PIECES = "doc_id long, order string, start long, length long, doc_tokens long, ids binary, window long, offset long"
 
 
@@ -124,12 +126,13 @@ def training_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
-    """Number the windows of all shards in one series. The table of shards has one row per task or pool."""
+    """Number the windows of all shards, of which there is one per task or pool, in one series."""
     shards = pieces.groupBy("shard").agg((F.max("window") + 1).alias("windows"), F.min("order").alias("order"))
     so_far = Window.orderBy(F.col("shard") < 0, "order", "shard")
-    starts = shards.select("shard", (F.sum("windows").over(so_far) - F.col("windows")).alias("first_window"))
+    first_window = (F.sum("windows").over(so_far) - F.col("windows")).alias("first_window")
+    starts = materialize(shards.select("shard", first_window))
     sequence_id = (F.col("first_window") + F.col("window")).alias("sequence_id")
-    numbered = pieces.join(F.broadcast(starts), "shard")
+    numbered = pieces.join(F.broadcast(starts) if starts.count() <= _BROADCAST_SHARDS else starts, "shard")
     return numbered.select("doc_id", "start", "length", "doc_tokens", sequence_id, "offset", "ids")
 
 
