@@ -11,59 +11,82 @@ from shelfprice.llm.batches import offsets_of, split_words
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_200_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 256
-_PROBE = " It's\ta  probe,\r\n12 3\vof\fwhite space. "
+_CLOSING_MARKS = [".", ",", ";", ":", "!", "?"]
+_PROBE = " It's\ta  probe,\r\n12 3\vof\fwhite space. Marks: one; two! three? "
 
 
 class Encoder:
     """A tokenizer that can be broadcast. Only the application needs to reach its file.
 
-    If the tokenizer discards white space, the ids of a text are those of its words in turn. Each worker
-    then encodes a word once and remembers a bounded number of them, which is many times faster.
+    If the tokenizer marks the ends of words and discards white space, the ids of a text are those of its
+    words and closing marks in turn. Each worker then encodes a word once and remembers a bounded number
+    of them, which is many times faster.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._tokenizer = None
-        self._by_word = False
+        self._ends_word = np.zeros(0, bool)
+        self._goes_by_words = False
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the offsets of the texts, none of them null, and all their ids. No special token is added."""
         if self._tokenizer is None:
             self._load()
-        if not self._by_word:
-            ids = [np.array(self._ids(text), TOKEN) for text in texts.to_pylist()]
-            return offsets_of([len(text_ids) for text_ids in ids]), np.concatenate(ids)
-        words = split_words(texts)
-        spelled = self._spell(words.distinct.to_numpy(zero_copy_only=False).tolist()).take(words.codes)
-        ends = offsets_of(pc.binary_length(spelled).to_numpy()) // TOKEN.itemsize
-        return ends[words.offsets], np.frombuffer(spelled.buffers()[2] or b"", TOKEN, ends[-1])
+        if self._goes_by_words:
+            return self._by_words(texts)
+        ids = [self._ids(text) for text in texts.to_pylist()]
+        return offsets_of([len(text_ids) for text_ids in ids]), np.concatenate(ids)
 
     def _load(self) -> None:
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
+        self._tokenizer = tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            self._goes_by_words = np.array_equal(self._ids(_PROBE), self._by_words(pa.array([_PROBE]))[1])
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        distinct = words.distinct.cast(pa.string())
+        marks = pc.index_in(pc.utf8_slice_codeunits(distinct, -1), pa.array(_CLOSING_MARKS))
+        is_closed = pc.and_(marks.is_valid(), pc.ascii_is_alpha(pc.utf8_slice_codeunits(distinct, -2, -1)))
+        stems = pc.if_else(is_closed, pc.utf8_slice_codeunits(distinct, 0, -1), distinct).dictionary_encode()
+        of_stems = self._spell(stems.dictionary.to_numpy(zero_copy_only=False).tolist()).take(stems.indices)
+        of_marks = pc.if_else(is_closed, self._spell(_CLOSING_MARKS).take(marks), b"")
+        spelled = pc.binary_join_element_wise(of_stems, of_marks, b"").take(words.codes)
+        ends = offsets_of(pc.binary_length(spelled).to_numpy()) // TOKEN.itemsize
+        return ends[words.offsets], np.frombuffer(spelled.buffers()[2] or b"", TOKEN, ends[-1])
 
     def _spell(self, words: list[str]) -> pa.Array:
         """Return the ids of each word as bytes."""
         spellings = list(map(self._known.get, words))
         unknown = [number for number, spelling in enumerate(spellings) if spelling is None]
+        unknown.sort(key=lambda number: words[number].isalpha())
         for first in range(0, len(unknown), _WORDS_PER_CALL):
             numbers = unknown[first : first + _WORDS_PER_CALL]
-            asked = [words[number] for number in numbers]
-            encoding = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN).tobytes()
-            cuts = (np.searchsorted(encoding.word_ids, np.arange(len(asked) + 1)) * TOKEN.itemsize).tolist()
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for number, word, start, stop in zip(numbers, asked, cuts, cuts[1:]):
-                spellings[number] = ids[start:stop]
+            asked, has_room = [words[number] for number in numbers], len(self._known) < _REMEMBERED_WORDS
+            for number, word, spelling in zip(numbers, asked, self._spell_anew(asked)):
+                spellings[number] = spelling
                 if has_room and len(word) <= _LONGEST_REMEMBERED:
-                    self._known[word] = spellings[number]
-        return pa.array(spellings, pa.large_binary())
+                    self._known[word] = spelling
+        return pa.array(spellings, pa.binary())
+
+    def _spell_anew(self, words: list[str]) -> list[bytes]:
+        """Encode plain words in one call, where each has exactly one end mark to cut at, and any others one by one."""
+        if all(map(str.isalpha, words)):
+            ids = self._ids(" ".join(words))
+            stops = ((np.flatnonzero(self._ends_word[ids]) + 1) * TOKEN.itemsize).tolist()
+            if len(stops) == len(words):
+                spelled = ids.tobytes()
+                return [spelled[start:stop] for start, stop in zip([0, *stops], stops)]
+        return [self._ids(word).tobytes() for word in words]

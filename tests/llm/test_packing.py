@@ -56,7 +56,7 @@ def test_the_segment_tree_finds_the_tightest_window(lengths, capacity):
 def test_remembering_words_changes_no_id(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, tokenizer = Encoder(path), Tokenizer.from_file(path)
-    awkward = [" ", "\n", "\v", "\x1c", "\xa0", "\u0301", "Σ", "'s", "<|endoftext|>"]
+    awkward = [" ", "\n", "\v", "\x1c", "\xa0", "\u0301", "Σ", "İ", "\u0958", "a", ".", ",", "'s", "<|endoftext|>"]
     parts = st.sampled_from(awkward) | st.text(max_size=4)
 
     @settings(deadline=None, max_examples=300)
