@@ -3,12 +3,14 @@
 The top of the tree is a net of centres, chosen farthest first from a sample. Every vector joins the
 cell of its nearest centre, and each cell's covering radius is measured on all its vectors. Cells are cut
 into blocks of bounded size, each with a cover tree of its own. A block meets only the blocks of cells
-that the radii leave within reach, and a task traverses each such pair of trees.
+that the radii leave within reach. Such pairs are gathered in tiles of a few dozen blocks, so that a
+block is shipped once for many traversals.
 
 The sample shapes the work and never the result. Pruning needs clustered data: vectors that fill many
 dimensions evenly leave every pair of blocks to be visited.
 """
 
+import io
 import math
 from functools import partial
 from typing import NamedTuple
@@ -16,23 +18,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.llm.batches import Batches, expand, map_groups
+from shelfprice.llm.batches import Batches, map_groups
 from shelfprice.llm.cover_tree import ROUNDING, CoverTree, DualTraversal, arrange, distance, unit
 from shelfprice.llm.documents import with_leaders
 from shelfprice.scaling.components import connected_components
 from shelfprice.scaling.joins import lookup_join
-from shelfprice.scaling.partitioning import spread
+from shelfprice.scaling.partitioning import task_count
 from shelfprice.scaling.workspace import keeps_only_result, materialize
 
 MAX_CELLS = 1024
 SAMPLED_PER_CELL = 8
 
-# A block's number is its cell's in the upper bits, and its own within the cell in these lower ones.
-_BLOCK_BITS = 32
-_TREES = "block long, partners array<long>, tree struct<ids binary, copies binary, vectors binary, levels binary>"
+_BLOCKS_PER_BAND = 16
+_TREES = "block long, partners array<long>, tree binary"
 
 
 class Cells(NamedTuple):
@@ -40,7 +41,7 @@ class Cells(NamedTuple):
 
     centres: np.ndarray
     radii: dict[int, float]
-    blocks: dict[int, int]
+    blocks: dict[int, range]
 
     def blocks_within(self, reach: float, cell: int, points: np.ndarray) -> np.ndarray:
         """Return the blocks of all cells that may hold a vector within `reach` of one of a cell's `points`."""
@@ -48,8 +49,7 @@ class Cells(NamedTuple):
         if cell >= 0:
             nearest = distance((points @ self.centres.T).max(axis=0)) - ROUNDING
             cells = [other for other, radius in self.radii.items() if other >= 0 and nearest[other] <= reach + radius]
-        owners, numbers = expand(np.array([self.blocks[other] for other in cells]))
-        return (np.array(cells)[owners] << _BLOCK_BITS) + numbers
+        return np.concatenate([self.blocks[other] for other in cells])
 
 
 @keeps_only_result
@@ -57,7 +57,7 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.9, block_si
     """Link every two rows (`vec_id`, `embedding`) whose cosine, in double precision, is `threshold` or more.
 
     Returns one row per row: `vec_id`, `n_links` to other rows, `component_id` as the smallest id that links
-    reach, and `kept` where that is the row's own. A task holds two blocks of about `block_size` vectors.
+    reach, and `kept` where that is the row's own. A block has about `block_size` vectors.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Vectors
     of different lengths never link. Repeated rows link with each other, and share one verdict. A null id names
@@ -72,9 +72,9 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.9, block_si
     vectors = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
 
     trees = materialize(_trees(vectors, threshold, block_size), large_rows=True)
-    visitors = spread(trees.select("block", "tree", F.explode("partners").alias("partner")), "partner")
-    pairs = visitors.join(trees.select(F.col("block").alias("partner"), F.col("tree").alias("other")), "partner")
-    found = materialize(pairs.mapInArrow(partial(_traverse, threshold=threshold), "id long, links long, root long"))
+    tiles, bands = _tiles(trees)
+    traverse = partial(_traverse, bands=bands, threshold=threshold)
+    found = materialize(map_groups(tiles, "tile", traverse, "id long, links long, root long"))
 
     grouped = with_leaders(vectors.select("id", "rank"), connected_components(found.select("id", "root")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -105,14 +105,27 @@ def _trees(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
     schema = members.withColumns({"cell": F.lit(0).cast("long"), "distance": F.lit(0.0)}).schema
     placed = materialize(members.mapInArrow(partial(_place, centres=centres), schema))
     # One row per centre, and one for each other length of vector.
-    extents = materialize(
-        placed.groupBy("cell").agg(F.max("distance").alias("radius"), F.ceil(F.count("*") / block_size).alias("blocks"))
-    )
+    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
+    extents = placed.groupBy("cell").agg(F.max("distance").alias("radius"), blocks)
+    extents = materialize(extents.withColumn("stop", F.sum("blocks").over(Window.orderBy("cell"))))
     measured = extents.collect()
-    cells = Cells(centres, {row.cell: row.radius for row in measured}, {row.cell: row.blocks for row in measured})
-    block = F.shiftleft("cell", _BLOCK_BITS) + F.pmod(F.xxhash64("vector"), F.col("blocks"))
-    blocks = placed.join(F.broadcast(extents), "cell").select(block.alias("block"), *members.columns)
-    return map_groups(blocks, "block", partial(_build, cells=cells, threshold=threshold), _TREES)
+    numbers = {row.cell: range(row.stop - row.blocks, row.stop) for row in measured}
+    cells = Cells(centres, {row.cell: row.radius for row in measured}, numbers)
+    block = F.col("stop") - 1 - F.pmod(F.xxhash64("vector"), F.col("blocks"))
+    dealt = placed.join(F.broadcast(extents), "cell").select(block.alias("block"), "cell", *members.columns)
+    return map_groups(dealt, "block", partial(_build, cells=cells, threshold=threshold), _TREES)
+
+
+def _tiles(trees: DataFrame) -> tuple[DataFrame, int]:
+    """Deal blocks into bands, and copy each to every `tile`, a pair of bands, in which it has a pair to traverse."""
+    enough_for_all_tasks = math.isqrt(2 * task_count(trees.sparkSession)) + 1
+    bands = max(math.ceil(trees.count() / _BLOCKS_PER_BAND), enough_for_all_tasks)
+    own, other = F.col("block") % bands, F.col("partner") % bands
+    tile = (F.least(own, other) * bands + F.greatest(own, other)).alias("tile")
+    pairs = trees.select("block", F.explode("partners").alias("partner"))
+    needed = pairs.select(tile, F.explode(F.array("block", "partner")).alias("block"))
+    routes = needed.groupBy("block").agg(F.collect_set("tile").alias("tiles"))
+    return trees.join(routes, "block").select(F.explode("tiles").alias("tile"), *trees.columns), bands
 
 
 def _top_centres(vectors: DataFrame, block_size: int) -> np.ndarray:
@@ -144,37 +157,33 @@ def _place(batches: Batches, centres: np.ndarray) -> Batches:
 
 
 def _build(members: pa.RecordBatch, cells: Cells, threshold: float) -> Batches:
-    block, vectors = members["block"][0].as_py(), _matrix(members["vector"])
-    points = unit(vectors)
+    block, points = members["block"][0].as_py(), unit(_matrix(members["vector"]))
     order, first_levels = arrange(points)
-    partners = cells.blocks_within(distance(threshold), block >> _BLOCK_BITS, points)
-    # Either block of a pair may rule it out. Taking turns at that gives every block as many visitors.
-    parity = (partners + block + (partners >> _BLOCK_BITS) + (block >> _BLOCK_BITS)) % 2
-    partners = partners[(partners == block) | ((partners > block) == parity)]
-    tree = {
-        "ids": [members["id"].to_numpy()[order].tobytes()],
-        "copies": [members["copies"].to_numpy()[order].tobytes()],
-        "vectors": [vectors[order].tobytes()],
-        "levels": [first_levels.tobytes()],
-    }
-    yield pa.record_batch({"block": [block], "partners": [partners], "tree": pa.record_batch(tree).to_struct_array()})
-
-
-def _load(stored: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, CoverTree]:
-    ids, copies = np.frombuffer(stored["ids"], np.int64), np.frombuffer(stored["copies"], np.int64)
-    vectors = np.frombuffer(stored["vectors"]).reshape(len(ids), -1)
-    return ids, copies, CoverTree(vectors, copies, np.frombuffer(stored["levels"], np.int8))
-
-
-def _traverse(batches: Batches, threshold: float) -> Batches:
+    members = members.take(order)
+    partners = cells.blocks_within(distance(threshold), members["cell"][0].as_py(), points)
+    tree = io.BytesIO()
+    for column in (members["id"], members["copies"], members["vector"].flatten(), first_levels):
+        np.save(tree, column)
+    yield pa.record_batch({"block": [block], "partners": [partners[partners >= block]], "tree": [tree.getvalue()]})
+
+
+def _load(stored: pa.Scalar) -> tuple[np.ndarray, np.ndarray, CoverTree]:
+    tree = io.BytesIO(stored.as_py())
+    ids, copies, vectors, first_levels = (np.load(tree) for _ in range(4))
+    return ids, copies, CoverTree(vectors.astype(np.float64).reshape(len(ids), -1), copies, first_levels)
+
+
+def _traverse(tile: pa.RecordBatch, bands: int, threshold: float) -> Batches:
     """Report for each pair of blocks the vectors that have links in it: how many, and one vector that they reach."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            (pair,) = batch.slice(row, 1).to_pylist()
-            (left_ids, copies, left), (right_ids, _, right) = _load(pair["tree"]), _load(pair["other"])
+    blocks, both_bands = tile["block"].to_numpy(), sum(divmod(tile["tile"][0].as_py(), bands))
+    for row, block in enumerate(blocks):
+        left_ids, copies, left = _load(tile["tree"][row])
+        is_partner = np.isin(blocks, tile["partners"][row].values) & (blocks % bands + block % bands == both_bands)
+        for other in np.flatnonzero(is_partner):
+            right_ids, _, right = _load(tile["tree"][other])
             traversal = DualTraversal(left, right, threshold)
             ids, links = np.concatenate([left_ids, right_ids]), traversal.links()
-            if pair["block"] == pair["partner"]:
+            if other == row:
                 links = links[: len(left)] - copies
             linked = np.flatnonzero(links)
             yield pa.record_batch({"id": ids[linked], "links": links[linked], "root": ids[traversal.roots()[linked]]})

@@ -64,8 +64,9 @@ def test_traversal_counts_every_pair_once(dimensions, threshold):
 
 
 def test_cells_out_of_reach_are_never_visited():
-    cells = Cells(np.array([[1.0, 0], [0, 1], [-1, 0]]), {0: 0.1, 1: 1.0, 2: 1.0, -5: 0}, {0: 2, 1: 1, 2: 1, -5: 1})
-    assert cells.blocks_within(0.45, 0, np.array([[1.0, 0]])).tolist() == [0, 1, 1 << 32]
+    blocks = {-5: range(1), 0: range(1, 3), 1: range(3, 4), 2: range(4, 5)}
+    cells = Cells(np.array([[1.0, 0], [0, 1], [-1, 0]]), {-5: 0, 0: 0.1, 1: 1.0, 2: 1.0}, blocks)
+    assert cells.blocks_within(0.45, 0, np.array([[1.0, 0]])).tolist() == [1, 2, 3]
 
 
 @pytest.mark.parametrize("dimensions", [3, 24])
