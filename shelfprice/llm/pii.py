@@ -31,7 +31,6 @@ from shelfprice.llm.pii_labelers import (
     certain_spans,
     in_context,
 )
-from shelfprice.scaling.ranking import top_per_group
 from shelfprice.scaling.workspace import materialize, scratch
 
 CERTAIN_KINDS = tuple(CERTAIN_PATTERNS)
@@ -79,18 +78,21 @@ def fit_span_model(docs: DataFrame, max_examples: int = 20_000) -> SpanModel:
     """Learn from the `text` of `docs` which labelers to trust, and which candidates are personal data.
 
     Reliabilities are estimated from all candidates, counted by their pattern of votes. The classifier is
-    fitted on at most `max_examples` distinct candidates, shared evenly among the patterns, of which each gets
-    at least one. A corpus without candidates gives a model that adds nothing to the certain spans.
+    fitted on at most `max_examples` distinct candidates, shared evenly among the patterns, of which none gets
+    much over a twentieth. A corpus without candidates gives a model that adds nothing to the certain spans.
     """
     with scratch(docs.sparkSession):
         voted = docs.select(whole_text()).mapInArrow(_vote, "votes array<tinyint>, wording array<int>, value long")
         candidates = materialize(voted.groupBy("votes", "wording", "value").count())
         # Each labeler has three choices, which bounds the number of patterns.
-        patterns = sorted(candidates.groupBy("votes").agg(F.sum("count")).collect())
-        each = max(1, max_examples // max(len(patterns), 20))
-        sample = top_per_group(candidates, ["votes"], [F.xxhash64("wording", "value")], each)
-        examples = sorted(sample.select("votes", "wording").collect())
-    accuracies = estimate_accuracies(_matrix(patterns), np.array([count for _, count in patterns]))
+        by_pattern = candidates.groupBy("votes")
+        tallies = materialize(by_pattern.agg(F.sum("count").alias("seen"), F.count("*").alias("distinct")))
+        patterns = sorted(tallies.collect())
+        # A hash gives each candidate about its place in a shuffle of its pattern, with no need to gather that.
+        place = (F.xxhash64("wording", "value") / 2.0**64 + 0.5) * F.col("distinct")
+        sample = candidates.join(F.broadcast(tallies), "votes").filter(place <= max_examples / max(len(patterns), 20))
+        examples = sorted(sample.orderBy(place).limit(max_examples).select("votes", "wording").collect())
+    accuracies = estimate_accuracies(_matrix(patterns), np.array([pattern.seen for pattern in patterns]))
     reliabilities = {labeler.__name__: float(accuracy) for labeler, accuracy in zip(LABELERS, accuracies)}
     return SpanModel(reliabilities, _fit_classifier(examples, accuracies))
 
