@@ -4,10 +4,11 @@ See Garg et al., "Counterfactual Fairness in Text Classification through Robustn
 often names its target, so a plain classifier learns that the name is toxic. Here the identity terms in the
 labelled texts are swapped for others of their kind, and any change that this makes to the score is
 penalised. The model is a sparse logistic regression on the presence of words and pairs of words, so a
-few insults weigh as much in a long text as in a short one.
+few insults weigh as much in a long text as in a short one. It also sees the stems that stand out in a
+text, which carries what it learns of an insult over to inflected forms that no labelled text holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.batches import Batches, hash_strings, offsets_of, scramble, split_words, text_slices
+from shelfprice.llm.batches import Batches, Words, hash_strings, offsets_of, scramble, split_words, text_slices
 from shelfprice.llm.documents import doc_id, whole_text
 from shelfprice.llm.logistic import fit_logistic, sigmoid
 from shelfprice.scaling.workspace import materialize, scratch
@@ -47,6 +48,9 @@ _NOT_A_WORD = r"[^\pL\pM\pN ]+"
 # The G-statistic that a term's excess of toxic texts must reach. Chance exceeds it once in 10,000 times.
 _LEAST_EVIDENCE = 15.1
 _L1, _L2 = 0.1, 0.02
+_STEM_LETTERS = range(3, 8)
+# Two degrees to which a stem stands out: so many of its forms, and one more per so many different words of the text.
+_STEM_DEGREES = ((1, 100), (2, 400))
 _SWAPS_PER_TEXT = 3
 _SIEVE_BITS = 20
 
@@ -66,7 +70,7 @@ class ToxicityModel:
     def _scores(self, texts: pa.Array) -> pa.Array:
         logits = []
         for batch in text_slices([pa.record_batch({"text": texts})]):
-            owners, present = _present(*_terms(*_words(batch["text"])), self.terms)
+            owners, present = _present(*_terms(_words(batch["text"])), self.terms)
             logits.append(self.bias + np.bincount(owners, self.weights[present], batch.num_rows))
         return pa.array(sigmoid(np.concatenate(logits)))
 
@@ -142,17 +146,41 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     return np.array([row.term for row in clearest], np.int64).view(np.uint64)
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the text and the hash of every run of letters and digits, in lower case."""
-    words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _NOT_A_WORD, " "))
-    return words.owners(), words.hashes()
+def _words(texts: pa.Array) -> Words:
+    """Return the runs of letters and digits, in lower case."""
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _NOT_A_WORD, " "))
 
 
-def _terms(owners: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add the pairs of neighbouring words to the words."""
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Return the text and the hash of every word, pair of neighbouring words and stem that stands out."""
+    owners, hashes = words.owners(), words.hashes()
     together = owners[1:] == owners[:-1]
-    pairs = scramble(words[:-1]) + words[1:]
-    return np.concatenate([owners, owners[1:][together]]), np.concatenate([words, pairs[together]])
+    pairs = scramble(hashes[:-1]) + hashes[1:]
+    owners, terms = zip((owners, hashes), (owners[1:][together], pairs[together]), *_stems(words))
+    return np.concatenate(owners), np.concatenate(terms)
+
+
+def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the texts and hashes of the stems that stand out, for each length and degree.
+
+    Harmless words share stems with insults, and the richer a text is, the more of them it holds by chance.
+    """
+    forms = _sorted_set(words.owners() << 32 | words.codes)
+    owners, codes = forms >> 32, forms.astype(np.int32)
+    variety, letters = np.bincount(owners), pc.utf8_length(words.distinct).to_numpy()[codes]
+    for length in _STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(words.distinct, 0, length).dictionary_encode()
+        hashes = hash_strings(stems.dictionary.to_numpy(zero_copy_only=False))
+        uses = (owners << 32 | stems.indices.to_numpy()[codes])[letters >= length]
+        uses, counts = np.unique(uses, return_counts=True)
+        for least, words_per_form in _STEM_DEGREES:
+            marked = uses[counts >= (least + variety // words_per_form)[uses >> 32]]
+            yield marked >> 32, scramble(hashes[marked.astype(np.int32)] + np.uint64(least))
+
+
+def _sorted_set(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
 
 
 def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,10 +202,9 @@ def _present(owners: np.ndarray, terms: np.ndarray, known: np.ndarray) -> tuple[
 
 def _count_terms(batches: Batches) -> Batches:
     for batch in text_slices(batches, 2 << 20):
-        owners, terms = _terms(*_words(batch["text"]))
+        owners, terms = _terms(_words(batch["text"]))
         distinct, numbers = np.unique(terms, return_inverse=True)
-        uses = np.sort(owners << 32 | numbers)
-        uses = uses[np.diff(uses, prepend=-1) != 0]
+        uses = _sorted_set(owners << 32 | numbers)
         numbers, toxic = uses.astype(np.int32), batch["toxic"].to_numpy()[uses >> 32]
         counts = {"texts": np.bincount(numbers), "toxic": np.bincount(numbers, toxic).astype(float)}
         yield pa.record_batch({"term": distinct.view(np.int64), **counts})
@@ -185,20 +212,21 @@ def _count_terms(batches: Batches) -> Batches:
 
 def _describe(batches: Batches, terms: np.ndarray, identity_terms: Sequence[Sequence[str]]) -> Batches:
     """List each example's known `terms`, and those that it gains and loses when its identity terms are swapped."""
-    identities = hash_strings(term for group in identity_terms for term in group)
+    identities = [term for group in identity_terms for term in group]
     sizes = np.array([len(group) for group in identity_terms], np.int64)
     firsts, sizes = np.repeat(offsets_of(sizes)[:-1], sizes), np.repeat(sizes, sizes)
     for batch in text_slices(batches):
-        owners, words = _words(batch["text"])
-        places, named = _find(words, identities)
+        words = _words(batch["text"])
+        owners, (places, named) = words.owners(), _find(words.hashes(), hash_strings(identities))
+        with_identities = pa.concat_arrays([words.distinct, pa.array(identities, words.distinct.type)])
         draws = batch["fingerprint"].to_numpy()[owners[places]] >> 8
-        original = _by_text(*_present(*_terms(owners, words), terms), batch.num_rows)
+        original = _by_text(*_present(*_terms(words), terms), batch.num_rows)
         changes = [[] for _ in original]
         for swap in range(_SWAPS_PER_TEXT if len(places) else 0):
             step = 1 + (draws + swap) % np.maximum(sizes[named] - 1, 1)
-            swapped = words.copy()
-            swapped[places] = identities[firsts[named] + (named - firsts[named] + step) % sizes[named]]
-            edited = _by_text(*_present(*_terms(owners, swapped), terms), batch.num_rows)
+            codes = words.codes.copy()
+            codes[places] = len(words.distinct) + firsts[named] + (named - firsts[named] + step) % sizes[named]
+            edited = _by_text(*_present(*_terms(Words(words.offsets, codes, with_identities)), terms), batch.num_rows)
             for text in np.unique(owners[places]):
                 before, after = original[text], edited[text]
                 changes[text].append([np.setdiff1d(after, before), np.setdiff1d(before, after)])

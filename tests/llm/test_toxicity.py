@@ -52,6 +52,16 @@ def test_an_insult_counts_anywhere_in_a_long_text(spark, model):
     assert short == long > 0.7 > clean
 
 
+def test_unseen_forms_of_an_insult_count_unless_they_are_strays(spark):
+    # The insult and its endings are made up for the test. No form occurs twice.
+    rows = [(n, prose(n, 30, 300) + (f" grumblo{n}a grumblo{n}b" if n % 5 == 0 else ""), "a") for n in range(400)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(400)], LABELS)
+    fitted = fit_toxicity(spark.createDataFrame(rows, DOCUMENTS), labels)
+    rich = " ".join(f"{number}th" for number in range(2000))
+    abusive, stray = scores_of(spark, fitted, "such grumblos and grumbloes", f"{rich} grumblology")
+    assert abusive > 0.7 and stray < 0.1
+
+
 def test_odd_rows(spark, odd_docs, model):
     labels = [(None, 1), (1, 1), (2, 0), (4, None), (5, 1), (5, 0), (10, 1), (11, 1), (13, 0), (13, 0), (99, 1)]
     fitted = fit_toxicity(odd_docs, with_clashing_columns(spark.createDataFrame(labels, LABELS)))
@@ -76,4 +86,4 @@ def test_query_is_accurate_on_held_out_labels(spark, sample_dir):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
     caught, false_alarms, missed = map(judged.count, [(1, 1), (1, 0), (0, 1)])
-    assert caught / (caught + false_alarms) > 0.95 and 2 * caught / (2 * caught + false_alarms + missed) > 0.9
+    assert caught / (caught + false_alarms) > 0.95 and caught / (caught + missed) > 0.9
