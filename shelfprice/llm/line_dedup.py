@@ -30,6 +30,8 @@ _ENTITIES = {
     "&amp;": "&",
 }
 _PADDING = " \t\v\f\r"
+# Spark searches an array from its start, so a host's boilerplate is kept in this many short ones.
+_BUCKETS = 256
 
 
 def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
@@ -51,7 +53,8 @@ def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages:
     split = lookup_join(pages, boilerplate, ["host"], "left").withColumn("lines", _lines(F.col("text")))
 
     def is_content(line: Column) -> Column:
-        return F.col("boilerplate").isNull() | ~F.array_contains("boilerplate", F.xxhash64(_trimmed(line)))
+        digest = F.xxhash64(_trimmed(line))
+        return ~F.array_contains(F.col("boilerplate")[_bucket(digest)], digest).eqNullSafe(True)
 
     return split.withColumn("content", F.filter("lines", is_content)).select(
         "page_id",
@@ -70,9 +73,9 @@ def visible_text(html: Column) -> Column:
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Return each host's `boilerplate` as an array of line hashes.
+    """Return each host's `boilerplate` as a map from buckets to arrays of line hashes.
 
-    However many pages a host has, the array is at most its mean number of lines divided by `max_ratio`.
+    However many pages a host has, the hashes are at most its mean number of lines divided by `max_ratio`.
     """
     filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
     hashes = F.array_distinct(F.transform(filled, lambda line: F.xxhash64(line)))
@@ -81,7 +84,14 @@ def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFram
     counts = outlines.select("host", F.explode("hashes").alias("line")).groupBy("host", "line").count()
     shared = lookup_join(counts.filter(F.col("count") >= min_pages), totals, ["host"])
     frequent = shared.filter(F.col("count") / F.col("host_pages") > max_ratio)
-    return frequent.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    bucket = _bucket(F.col("line")).alias("bucket")
+    buckets = frequent.groupBy("host", bucket).agg(F.collect_list("line").alias("lines"))
+    entries = F.collect_list(F.struct("bucket", "lines"))
+    return buckets.groupBy("host").agg(F.map_from_entries(entries).alias("boilerplate"))
+
+
+def _bucket(digest: Column) -> Column:
+    return F.pmod(digest, F.lit(_BUCKETS))
 
 
 def _lines(text: Column) -> Column:

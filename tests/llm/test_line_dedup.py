@@ -47,6 +47,13 @@ def test_odd_rows(spark):
     assert sum(row.n_dropped for row in cleaned) == 2
 
 
+def test_long_pages_that_are_nearly_all_boilerplate(spark):
+    shared = "\n".join(f"entry {number}" for number in range(50_000))
+    pages = spark.createDataFrame([(n, "a", f"top {n}\n{shared}\nend {n}") for n in range(3)], PAGES)
+    expected = [(n, "a", 50_002, 50_000, f"top {n}\nend {n}") for n in range(3)]
+    assert_same_rows(drop_boilerplate_lines(pages), expected)
+
+
 def test_a_hot_host_is_salted(spark, all_keys_hot):
     rows = [(n, "hot" if n % 3 else f"site{n % 12}", f"top\nbody {n}\nad {n % 2}") for n in range(300)]
     cleaned = drop_boilerplate_lines(spark.createDataFrame(rows, PAGES))
