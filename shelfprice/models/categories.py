@@ -3,24 +3,30 @@
 Descriptions tend to open with the kind of article. So the catalog itself tells which words name a kind:
 those that lead most descriptions they are in, where flavours and brands follow. Every word of every
 description of a barcode then votes, and the barcodes that elect the same word form a category.
+A word that hardly ever stands without one of a few complements is split by them, as `crema` is into
+`crema de leche` and `crema corporal`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.aggregates import most_voted
-from shelfprice.functions.text import name_words
+from shelfprice.functions.text import name_words, words
 from shelfprice.operators.articles import canonical_texts
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import spread
 from shelfprice.scaling.ranking import number_rows
 from shelfprice.scaling.workspace import materialize
-from shelfprice.schemas import BARCODE, DESCRIPTION
+from shelfprice.schemas import BARCODE, BRAND, DESCRIPTION
 
 UNCATEGORIZED = "sin categoria"
 
 # A row gives its n-th word this many points, divided by n. Whole numbers make the sums reproducible.
 _POINTS = 60
+# The first word and its complement, with any particles between them.
+_OPENING = r"^\w++(?: \w{1,2}\b)*+ \w++"
+# An opening is usual if it has this many barcodes and this share of its word's. The usual ones must cover most.
+_USUAL_BARCODES, _USUAL_SHARE, _COVERED_SHARE = 5, 0.2, 0.8
 
 
 def discover_categories(products: DataFrame) -> DataFrame:
@@ -28,7 +34,10 @@ def discover_categories(products: DataFrame) -> DataFrame:
 
     Categories are numbered from 1, the largest first. Only a barcode without a single word gets category 0.
     """
-    articles = canonical_texts(products).select(BARCODE, "descripcion").join(_kinds(products), BARCODE, "left")
+    spellings = spread(products.groupBy(BARCODE, DESCRIPTION, BRAND).count(), BARCODE, DESCRIPTION)
+    spellings = materialize(spellings.select(BARCODE, BRAND, "count", name_words(F.col(DESCRIPTION)).alias("words")))
+    kinds = _with_complements(materialize(_kinds(spellings)), spellings)
+    articles = canonical_texts(products).select(BARCODE, "descripcion").join(kinds, BARCODE, "left")
     assigned = materialize(articles.fillna({"category": UNCATEGORIZED}))
     sizes = assigned.groupBy("category").agg(F.count("*").alias("category_size"))
     is_rest = F.col("category") == UNCATEGORIZED
@@ -39,13 +48,31 @@ def discover_categories(products: DataFrame) -> DataFrame:
     )
 
 
-def _kinds(products: DataFrame) -> DataFrame:
+def _kinds(spellings: DataFrame) -> DataFrame:
     """Elect each barcode's `category` among its words, by how early it has them and how often they lead elsewhere."""
-    spellings = spread(products.groupBy(BARCODE, DESCRIPTION).count(), BARCODE, DESCRIPTION)
-    placed = spellings.select(BARCODE, "count", F.posexplode(name_words(F.col(DESCRIPTION))).alias("place", "word"))
+    placed = spellings.select(BARCODE, "count", F.posexplode("words").alias("place", "word"))
     points = F.sum(F.col("count") * F.ceil(_POINTS / (F.col("place") + 1))).alias("points")
     uses = materialize(placed.groupBy(BARCODE, "word").agg(points, F.bool_or(F.col("place") == 0).alias("leads")))
     # One barcode more in the divisor keeps a lone misspelling from counting as a sure kind.
     leading = uses.groupBy("word").agg((F.count_if("leads") / (F.count("*") + 1)).alias("leading"))
     votes = lookup_join(uses, leading, ["word"]).withColumn("votes", F.col("points") * F.col("leading"))
     return votes.groupBy(BARCODE).agg(most_voted("word", "votes").alias("category"))
+
+
+def _with_complements(kinds: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Replace a `category` by the barcode's opening where a few openings, none ending in a brand, cover it."""
+    opening = F.col("opening")
+    opened = spellings.withColumn("opening", F.regexp_extract(F.array_join("words", " "), _OPENING, 0))
+    is_brand = F.array_contains(words(F.coalesce(BRAND, F.lit(""))), F.substring_index(opening, " ", -1))
+    uses = opened.groupBy(BARCODE, opening).agg(F.sum("count").alias("votes"), F.bool_or(is_brand).alias("branded"))
+    names_kind = (F.substring_index(opening, " ", 1) == F.col("category")) & ~F.col("branded")
+    votes = materialize(uses.join(kinds, BARCODE).filter(names_kind))
+
+    sizes = kinds.groupBy("category").agg(F.count("*").alias("size"))
+    counted = lookup_join(votes.groupBy("category", opening).count(), sizes, ["category"])
+    usual = counted.filter(F.col("count") >= F.greatest(F.lit(_USUAL_BARCODES), _USUAL_SHARE * F.col("size")))
+    covered = usual.withColumn("covered", F.sum("count").over(Window.partitionBy("category")) / F.col("size"))
+    compounds = covered.filter(F.col("covered") >= _COVERED_SHARE).select(opening)
+    ballots = lookup_join(votes, compounds, ["opening"], "left_semi")
+    elected = ballots.groupBy(BARCODE).agg(most_voted("opening", "votes").alias("opening"))
+    return kinds.join(elected, BARCODE, "left").select(BARCODE, F.coalesce(opening, "category").alias("category"))

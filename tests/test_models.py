@@ -17,7 +17,7 @@ from shelfprice.operators.comparison import store_prices
 from shelfprice.plans import articles_sql, loading_sql, predictions
 from shelfprice.plans.shared_sql import STORE_PRICES
 from shelfprice.scaling.workspace import materialize
-from shelfprice.schemas import BARCODE, BRAND, CHAIN, PRICE
+from shelfprice.schemas import BARCODE, BRAND, CHAIN, DESCRIPTION, PRICE
 from shelfprice.sources.tables import read_served, read_table
 from tests.support.builders import raw_rows, served_products, table
 from tests.support.frames import assert_same_rows, rows_of, run_sql, table_rows
@@ -183,6 +183,15 @@ def test_all_descriptions_of_a_barcode_decide_its_category(spark):
     assert rows_of(found.drop("id_producto")) == [("leche descremada", 1, "leche", 2), ("lehce", 1, "leche", 2)]
 
 
+def test_a_word_that_needs_a_complement_is_split_by_it(spark):
+    texts = ["Crema de Leche 200 g"] * 6 + ["CREMA CORPORAL aloe"] * 5 + ["soda Norte 2 l", "soda Sureña 2 l"] * 6
+    texts += ["leche chocolatada"] * 5 + [f"leche sabor{number}" for number in range(7)]
+    products = served_products(spark, [(9, 1, str(number), 5, text) for number, text in enumerate(texts)])
+    branded = products.withColumn(BRAND, F.nullif(F.regexp_extract(DESCRIPTION, r"soda (\S+)", 1), F.lit("")))
+    found = categories.discover_categories(branded).select("category", "category_size").distinct()
+    assert rows_of(found) == [("crema corporal", 5), ("crema de leche", 6), ("leche", 12), ("soda", 12)]
+
+
 def test_descriptions_without_words_stay_uncategorized(spark):
     found = categories.discover_categories(served_products(spark, [(9, 1, "1", 5, "???"), (9, 1, "2", 5, "")]))
     assert rows_of(found.select("category_id", "category").distinct()) == [(0, categories.UNCATEGORIZED)]
