@@ -49,7 +49,9 @@ def url_path(url: Column) -> Column:
 
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     """Return (`key`, `row`) with one whole row of `docs` per key: the first by its columns other than the text."""
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # A stored key has nullable fields. A join with one would cast a stricter key, and shuffle every text again.
+    [(_, nullable_type)] = docs.select(key).dtypes
+    rows = docs.select(key.cast(nullable_type).alias("key"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     return rows.withColumn("repeat", F.row_number().over(repeats)).filter("repeat = 1").drop("repeat")
 
