@@ -1,14 +1,13 @@
 """Matching one chain's products to other chains' by text and price, for when barcodes cannot be trusted.
 
 Every spelling of a listing is filed under keys that combine its pack size with more or less of its text.
-Under one key only price tells listings apart, so the candidates are the other chains' next cheaper and
-next dearer listing. Sorting finds them without forming pairs. Listings that crowd one rung of a coarse
-key are told apart by the finer ones. The finest holds every word and the brand, so a listing stands behind
-another there only if the model would see no difference between them. A logistic regression, which sees
-barcodes only as its labels, then picks among the candidates of all keys.
+Its candidates are all spellings of other chains that share one of these keys, whatever their price, and all
+of its pack size that hold its rarest stem. A crowded key is paired in tiles of bounded size, so its work is
+shared among tasks and none of its members is left out. A logistic regression, which sees barcodes only as
+its labels, then picks among the candidates of all keys.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.barcodes import without_leading_zeros
@@ -22,8 +21,8 @@ from shelfprice.schemas import BARCODE, BRAND, CHAIN, DESCRIPTION, PRICE
 
 # Words are compared by stems of this many letters, which survive the usual abbreviations.
 _STEM_LENGTH = 5
-# Prices are sorted in steps of half a percent, so a key has a bounded number of rungs however full it is.
-_STEPS_PER_LOG_UNIT = 200
+# A tile pairs about this many spellings of a key with as many others.
+_TILE_SIDE = 512
 
 
 def match_listings(products: DataFrame) -> DataFrame:
@@ -31,18 +30,18 @@ def match_listings(products: DataFrame) -> DataFrame:
     spellings = materialize(_spellings(products))
     pairs = _candidates(spellings)
     details = spellings.select("spelling", F.struct(*spellings.drop("spelling").columns))
-    # A spelling has few candidates of its own, but may be the candidate of many.
     pairs = lookup_join(pairs, details.toDF("other_spelling", "other"), ["other_spelling"])
     pairs = pairs.join(details.toDF("own_spelling", "own"), "own_spelling")
     own, other = F.col("own"), F.col("other")
     features = _features(own, other)
+    shared, either = (F.size(merge(own["words"], other["words"])) for merge in (F.array_intersect, F.array_union))
     pairs = materialize(
         pairs.select(
             *(own[name].alias(name) for name in (CHAIN, BARCODE)),
             other[CHAIN].alias("match_comercio"),
             other[BARCODE].alias("match_producto"),
             "other_spelling",
-            (F.sort_array(own["words"]) == F.sort_array(other["words"])).alias("same_words"),
+            (shared - either).alias("likeness"),
             *(feature.alias(name) for name, feature in features.items()),
         )
     )
@@ -51,7 +50,8 @@ def match_listings(products: DataFrame) -> DataFrame:
     training = pairs.filter(~is_held_out(barcode) & ~is_held_out(partner))
     labelled = training.withColumn("is_match", _same_article(barcode, partner))
     score = fit_log_odds(labelled, list(features), "is_match", fallback=F.col("coverage") + F.col("same_size"))
-    choice = F.struct(score, "same_words", "other_spelling", "match_comercio", "match_producto")
+    # Whole words decide between candidates whose stems are alike: the fewer that differ, the better.
+    choice = F.struct(score, "likeness", "other_spelling", "match_comercio", "match_producto")
     best = pairs.filter(is_held_out(barcode)).groupBy(CHAIN, BARCODE).agg(F.max(choice).alias("best"))
     matched = _held_out_listings(spellings).join(best, [CHAIN, BARCODE], "left")
     return matched.select(CHAIN, BARCODE, "has_match", "best.match_comercio", "best.match_producto")
@@ -91,37 +91,46 @@ def _spellings(products: DataFrame) -> DataFrame:
 
 
 def _keyed(spellings: DataFrame) -> DataFrame:
-    """File every spelling under its keys, with its chain and price `step`."""
+    """File every spelling, with its chain, under the keys of its text and under one key per stem (`is_stem`)."""
     kind = F.get("stems", 0)
     long_stems = F.sort_array(F.filter("stems", lambda stem: F.length(stem) == _STEM_LENGTH))
-    wording = F.sort_array("words")
 
     def cut_to(letters: int) -> Column:
         return F.sort_array(F.transform("words", lambda word: F.left(word, F.lit(letters))))
 
-    # Each coarse key survives another kind of difference: short filler words, deep abbreviations, or a rewording.
-    coarse = [long_stems], [kind, cut_to(1)], [kind, "brand"]
-    fine = [cut_to(3)], [wording], [wording, "brand"]
-    keys = F.array(*(F.xxhash64("size", *parts) for parts in (*coarse, *fine)))
-    step = F.zeroifnull(F.floor(F.col("log_price") * _STEPS_PER_LOG_UNIT))
-    return spellings.select("spelling", CHAIN, step.alias("step"), F.explode(F.array_distinct(keys)).alias("key"))
+    def filed(keys: Column, is_stem: bool) -> DataFrame:
+        return spellings.select("spelling", CHAIN, F.lit(is_stem).alias("is_stem"), F.explode(keys).alias("key"))
+
+    # Each key survives another kind of difference: short filler words, deep abbreviations, a rewording or a new order.
+    texts = [long_stems], [kind, cut_to(1)], [kind, "brand"], [cut_to(3)]
+    text_keys = F.array_distinct(F.array(*(F.xxhash64("size", *parts) for parts in texts)))
+    stem_keys = F.transform("stems", lambda stem: F.xxhash64(F.lit(True), "size", stem))
+    return filed(text_keys, is_stem=False).union(filed(stem_keys, is_stem=True))
 
 
 def _candidates(spellings: DataFrame) -> DataFrame:
-    """Pair each spelling with the nearest in price from another chain, below and above, under each of its keys."""
-    rung = ["key", "step", CHAIN]
-    keyed = _keyed(spellings)
-    rungs = keyed.groupBy(*rung).agg(F.min("spelling").alias("spelling"))
-
-    def nearest_rival(*order: str | Column) -> Column:
-        ladder = Window.partitionBy("key").orderBy(*order)
-        at_chain_change = F.when(F.lag(CHAIN).over(ladder) != F.col(CHAIN), F.lag("spelling").over(ladder))
-        return F.last(at_chain_change, ignorenulls=True).over(ladder.rowsBetween(Window.unboundedPreceding, 0))
-
-    rivals = F.array(nearest_rival("step", CHAIN), nearest_rival(F.desc("step"), F.desc(CHAIN)))
-    neighbours = materialize(rungs.select(*rung, rivals.alias("rivals")))
-    pairs = lookup_join(keyed, neighbours, rung).select("spelling", F.explode("rivals")).dropna()
-    return materialize(spread(pairs.toDF("own_spelling", "other_spelling"), "own_spelling").distinct())
+    """Pair each spelling with all of other chains under its text keys, and under the rarest stem that they share."""
+    keyed = materialize(_keyed(spellings))
+    keys = keyed.groupBy("key").agg(F.count("*").alias("members"), (F.min(CHAIN) != F.max(CHAIN)).alias("is_shared"))
+    filed = materialize(lookup_join(keyed, keys.filter("is_shared").drop("is_shared"), ["key"]))
+    rarest = filed.filter("is_stem").groupBy("spelling", CHAIN).agg(F.min(F.struct("members", "key")).alias("stem"))
+    seeking = filed.filter("NOT is_stem").drop("is_stem").unionByName(rarest.select("spelling", CHAIN, "stem.*"))
+    tile, strips = ["key", "own_strip", "other_strip"], F.ceil(F.col("members") / _TILE_SIDE)
+
+    def tiled(members: DataFrame, side: str, opposite: str) -> DataFrame:
+        """Put each member in one strip of its own side, and copy it to every strip of the opposite one."""
+        copies = members.select(
+            "key",
+            F.col("spelling").alias(f"{side}_spelling"),
+            F.col(CHAIN).alias(f"{side}_chain"),
+            F.pmod("spelling", strips).alias(f"{side}_strip"),
+            F.explode(F.sequence(F.lit(0), strips - 1)).alias(f"{opposite}_strip"),
+        )
+        return spread(copies, *tile)
+
+    pairs = tiled(seeking, "own", "other").join(tiled(filed, "other", "own").hint("merge"), tile)
+    rivals = pairs.filter("own_chain <> other_chain").select("own_spelling", "other_spelling")
+    return materialize(spread(rivals, "own_spelling").distinct())
 
 
 def _features(own: Column, other: Column) -> dict[str, Column]:

@@ -118,6 +118,25 @@ def test_flavours_of_one_brand_size_and_price_all_match(spark):
     assert len(matches) == 16 and all(row.match_producto == row.id_producto for row in matches)
 
 
+@pytest.mark.parametrize("brand", ["Tambo", None])
+def test_flavours_all_match_when_one_chain_adds_a_word(spark, brand):
+    flavours = ["frutilla", "frutal", "frambuesa", "frutos", "fresa", "fruta", "frio", "fresco"]
+    rows = [
+        (chain, 1, f"{number}0", 100, f"yogur Tambo {filler}{flavour} 200 g", label)
+        for chain, filler, label in ((9, "", "Tambo"), (10, "sabor ", brand))
+        for number, flavour in enumerate(flavours, 1)
+    ]
+    matches = matching.match_listings(served_products(spark, rows)).collect()
+    assert len(matches) == sum(row.match_producto == row.id_producto for row in matches) == 16
+
+
+def test_tiles_pair_every_member_of_a_crowded_key_at_any_price(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_TILE_SIDE", 7, raising=False)
+    rows = [(chain, 1, str(n), 100 + n % 4 * 50, "yogur Tambo 200 g") for chain in (9, 10, 12) for n in range(20)]
+    spellings = materialize(matching._spellings(served_products(spark, rows)))
+    assert matching._candidates(spellings).count() == 60 * 40
+
+
 def test_price_change_forecast(spark, data_dir, sample_dir, target):
     days = defaultdict(dict)
     for day, *key, price, _, _ in run_sql(data_dir, loading_sql.DAILY_CATALOG)[1]:
