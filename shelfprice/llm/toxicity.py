@@ -5,7 +5,8 @@ often names its target, so a plain classifier learns that the name is toxic. Her
 labelled texts are swapped for others of their kind, and any change that this makes to the score is
 penalised. The model is a sparse logistic regression on the presence of words and pairs of words, so a
 few insults weigh as much in a long text as in a short one. It also sees the stems that stand out in a
-text, which carries what it learns of an insult over to inflected forms that no labelled text holds.
+text or in any passage of it, which carries what it learns of an insult over to inflected forms that no
+labelled text holds.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.batches import Batches, Words, hash_strings, offsets_of, scramble, split_words, text_slices
+from shelfprice.llm.batches import Batches, Words, expand, hash_strings, offsets_of, scramble, split_words, text_slices
 from shelfprice.llm.documents import doc_id, whole_text
 from shelfprice.llm.logistic import fit_logistic, sigmoid
 from shelfprice.scaling.workspace import materialize, scratch
@@ -49,8 +50,10 @@ _NOT_A_WORD = r"[^\pL\pM\pN ]+"
 _LEAST_EVIDENCE = 15.1
 _L1, _L2 = 0.1, 0.02
 _STEM_LETTERS = range(3, 8)
-# Two degrees to which a stem stands out: so many of its forms, and one more per so many different words of the text.
+# Two degrees to which a stem stands out: so many of its forms, and one more per so many different words around it.
 _STEM_DEGREES = ((1, 100), (2, 400))
+# The longest window in which two forms always reach both degrees. Windows overlap by half.
+_WINDOW_WORDS = 199
 _SWAPS_PER_TEXT = 3
 _SIEVE_BITS = 20
 
@@ -163,9 +166,10 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the texts and hashes of the stems that stand out, for each length and degree.
 
-    Harmless words share stems with insults, and the richer a text is, the more of them it holds by chance.
+    Harmless words share stems with insults, and the richer a passage is, the more of them it holds by chance.
     """
-    forms = _sorted_set(words.owners() << 32 | words.codes)
+    texts, passages = _passages(words)
+    forms = _sorted_set(passages.owners() << 32 | passages.codes)
     owners, codes = forms >> 32, forms.astype(np.int32)
     variety, letters = np.bincount(owners), pc.utf8_length(words.distinct).to_numpy()[codes]
     for length in _STEM_LETTERS:
@@ -175,7 +179,18 @@ def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         uses, counts = np.unique(uses, return_counts=True)
         for least, words_per_form in _STEM_DEGREES:
             marked = uses[counts >= (least + variety // words_per_form)[uses >> 32]]
-            yield marked >> 32, scramble(hashes[marked.astype(np.int32)] + np.uint64(least))
+            yield texts[marked >> 32], scramble(hashes[marked.astype(np.int32)] + np.uint64(least))
+
+
+def _passages(words: Words) -> tuple[np.ndarray, Words]:
+    """Return the text and the words of each passage: every whole text, and windows that cover the longer ones."""
+    lengths, stride = np.diff(words.offsets), _WINDOW_WORDS // 2
+    last_starts = lengths - _WINDOW_WORDS
+    texts, numbers = expand(np.where(last_starts > 0, -(-last_starts // stride) + 1, 0))
+    starts = words.offsets[texts] + np.minimum(numbers * stride, last_starts[texts])
+    codes = np.append(words.codes, words.codes[starts[:, None] + np.arange(_WINDOW_WORDS)])
+    offsets = offsets_of(np.append(lengths, np.full(len(texts), _WINDOW_WORDS)))
+    return np.append(np.arange(len(lengths)), texts), Words(offsets, codes, words.distinct)
 
 
 def _sorted_set(values: np.ndarray) -> np.ndarray:

@@ -62,6 +62,18 @@ def test_unseen_forms_of_an_insult_count_unless_they_are_strays(spark):
     assert abusive > 0.7 and stray < 0.1
 
 
+def test_a_short_insult_in_unseen_forms_counts_anywhere_in_a_varied_text(spark):
+    # The insult and its endings are made up for the test. No form occurs twice.
+    rows = [(n, prose(n, 30, 300) + (f" grumblo{n}a grumblo{n}b" if n % 5 == 0 else ""), "a") for n in range(400)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(400)], LABELS)
+    fitted = fit_toxicity(spark.createDataFrame(rows, DOCUMENTS), labels)
+    insult, rich = "such grumblos and grumbloes", [f"{number}th" for number in range(2000)]
+    buried = [" ".join([*rich[:place], insult, *rich[place:]]) for place in [*range(300), 1000, 1999, 2000]]
+    clean, alone, *within = scores_of(spark, fitted, " ".join(rich), insult, *buried)
+    assert min(within) > 0.7 and clean < 0.1
+    assert within == pytest.approx([alone] * len(buried))
+
+
 def test_odd_rows(spark, odd_docs, model):
     labels = [(None, 1), (1, 1), (2, 0), (4, None), (5, 1), (5, 0), (10, 1), (11, 1), (13, 0), (13, 0), (99, 1)]
     fitted = fit_toxicity(odd_docs, with_clashing_columns(spark.createDataFrame(labels, LABELS)))
