@@ -6,9 +6,13 @@ The join is exact, yet compares only descriptions that share a *signature*, whic
   each such loss, so whatever meets on one is in fact similar, however common its words are.
 - A long description has too many such remainders. Its signatures are its rarest words, one more than
   it may lose: the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+
+Every table here grows with the catalog, and pairs repeat their texts, so small files can hold far more than
+fits in memory. None of them is therefore broadcast.
 """
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +20,22 @@ from pyspark.sql import functions as F
 from shelfprice.functions.text import word_set
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import spread
-from shelfprice.scaling.workspace import materialize
+from shelfprice.scaling.workspace import keeps_only_result, materialize
 from shelfprice.schemas import BARCODE, DESCRIPTION
 
 _MAX_LOST = 2
 # A row of a signature join may find many partners, so hot signatures are cut finer than usual.
 _ROWS_PER_SLICE = 500
 
+_shuffled_join = partial(lookup_join, may_broadcast=False)
+
 
 def similar_descriptions(products: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Return all pairs of descriptions that are at least `threshold` similar and share no barcode."""
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
     least = F.lit(Decimal(str(threshold)))
-    spellings = products.select(DESCRIPTION, BARCODE).distinct()
+    spellings = materialize(products.select(DESCRIPTION, BARCODE).distinct())
     described = spellings.groupBy(DESCRIPTION).agg(F.min(BARCODE).alias("owner"), F.count("*").alias("barcodes"))
     columns = {"text_id": F.monotonically_increasing_id(), "words": word_set(F.col(DESCRIPTION))}
     texts = materialize(spread(described, DESCRIPTION).withColumns(columns)).withColumn("size", F.size("words"))
@@ -38,7 +44,7 @@ def similar_descriptions(products: DataFrame, threshold: float = 0.8) -> DataFra
     pairs = _candidates(_remainder_signatures(worded, least).union(_rare_word_signatures(worded, least)), least)
     details = texts.select("text_id", F.struct("barcodes", DESCRIPTION, "words"))
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, details.toDF(f"id_{side}", side), [f"id_{side}"])
+        pairs = _shuffled_join(pairs, details.toDF(f"id_{side}", side), [f"id_{side}"])
     shared = F.size(F.array_intersect("a.words", "b.words"))
     either = F.size("a.words") + F.size("b.words") - shared
     similar = pairs.filter(shared >= either * least).select(
@@ -59,7 +65,10 @@ def _may_lose(size: Column, least: Column) -> Column:
 
 
 def _remainder_signatures(texts: DataFrame, least: Column) -> DataFrame:
-    """Sign short descriptions with each remainder, and with how many words either side may have beyond it."""
+    """Sign short descriptions with each remainder, and with how many words either side may have beyond it.
+
+    `side` is 1 for the description that has more such words, -1 for its partner, and 0 if both have as many.
+    """
     size, may_lose = F.col("size"), _may_lose(F.col("size"), least)
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     # Place 0 stands for no word. A remainder's hash is the whole set's with the lost words XORed out again.
@@ -81,8 +90,8 @@ def _remainder_signatures(texts: DataFrame, least: Column) -> DataFrame:
         "text_id",
         "owner",
         "size",
-        F.xxhash64(remainder, lost, partner_lost).alias("offers"),
-        F.xxhash64(remainder, partner_lost, lost).alias("seeks"),
+        F.xxhash64(remainder, F.least(lost, partner_lost), F.greatest(lost, partner_lost)).alias("signature"),
+        F.signum(lost - partner_lost).cast("int").alias("side"),
     )
 
 
@@ -92,31 +101,42 @@ def _rare_word_signatures(texts: DataFrame, least: Column) -> DataFrame:
     uses = texts.filter(_may_lose(longest_partner, least) > _MAX_LOST).withColumn("word", F.explode("words"))
     uses = uses.select("text_id", "owner", "size", F.xxhash64("word").alias("word"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    ordered = lookup_join(uses, materialize(uses.groupBy("word").count()), ["word"]).groupBy("text_id", "owner", "size")
+    counted = _shuffled_join(uses, uses.groupBy("word").count(), ["word"])
+    ordered = counted.groupBy("text_id", "owner", "size")
     rarest = ordered.agg(F.slice(rarest_first, 1, _may_lose(F.col("size"), least) + 1).alias("rarest"))
-    signed = rarest.select("text_id", "owner", "size", F.explode("rarest").alias("offers"))
-    return signed.withColumn("seeks", F.col("offers"))
+    return rarest.select("text_id", "owner", "size", F.explode("rarest").alias("signature"), F.lit(0).alias("side"))
 
 
+@keeps_only_result
+def _with_partners(signatures: DataFrame) -> DataFrame:
+    """Drop the signatures on which no two descriptions meet, which are most, before anything is paired."""
+    signatures = materialize(signatures)
+    is_met = (F.count("*") > 1) & (F.min("side") == -F.max("side"))
+    met = signatures.groupBy("signature").agg(is_met.alias("is_met")).filter("is_met")
+    return _shuffled_join(signatures, met.select("signature"), ["signature"], "left_semi")
+
+
+@keeps_only_result
 def _candidates(signatures: DataFrame, least: Column) -> DataFrame:
-    """Pair descriptions of similar size when one seeks a signature that the other offers.
+    """Pair descriptions of similar size that hold one signature from opposite sides.
 
     Descriptions meet other owners (a description's smallest barcode) before they meet each other, so
     the many spellings of one barcode are never paired among themselves.
     """
-    signatures = materialize(signatures)
-    seekers = signatures.select("seeks", "owner", "size", "text_id").toDF("signature", "owner_a", "size_a", "id_a")
-    offered = signatures.select("offers", "owner", "size", "text_id").toDF("signature", "owner_b", "size_b", "id_b")
+    signatures = _with_partners(signatures)
+    seeks, offers = F.xxhash64("signature", -F.col("side")), F.xxhash64("signature", "side")
+    seekers = signatures.select(seeks, "owner", "size", "text_id").toDF("signature", "owner_a", "size_a", "id_a")
+    offered = signatures.select(offers, "owner", "size", "text_id").toDF("signature", "owner_b", "size_b", "id_b")
     offer = ["signature", "owner_b", "size_b"]
-    met = lookup_join(seekers, offered.select(*offer).distinct(), ["signature"], rows_per_slice=_ROWS_PER_SLICE)
+    met = _shuffled_join(seekers, offered.select(*offer).distinct(), ["signature"], rows_per_slice=_ROWS_PER_SLICE)
     is_alike = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least
     met = met.filter((F.col("owner_a") < F.col("owner_b")) & is_alike)
-    pairs = lookup_join(met, offered, offer, rows_per_slice=_ROWS_PER_SLICE)
-    return materialize(pairs.select("id_a", "id_b").distinct())
+    pairs = _shuffled_join(met, offered, offer, rows_per_slice=_ROWS_PER_SLICE)
+    return pairs.select("id_a", "id_b").distinct()
 
 
 def _without_shared_barcodes(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
     """Drop pairs that some barcode has both of, trying the barcodes of the description that has fewer."""
-    tried = lookup_join(pairs.select("rarer", "commoner"), spellings.toDF("rarer", BARCODE), ["rarer"])
-    shared = tried.join(spellings.toDF("commoner", BARCODE), ["commoner", BARCODE], "left_semi")
-    return pairs.join(shared.select("rarer", "commoner").distinct(), ["rarer", "commoner"], "left_anti")
+    tried = _shuffled_join(pairs.select("rarer", "commoner"), spellings.toDF("rarer", BARCODE), ["rarer"])
+    shared = tried.join(spellings.toDF("commoner", BARCODE).hint("merge"), ["commoner", BARCODE], "left_semi")
+    return pairs.join(shared.select("rarer", "commoner").distinct().hint("merge"), ["rarer", "commoner"], "left_anti")

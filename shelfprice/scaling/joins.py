@@ -30,6 +30,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Equi-join `facts`, where keys may be hot, to `lookup`. `how` is inner, left, left_semi or left_anti.
 
@@ -41,17 +42,18 @@ def lookup_join(
     The result is always that of the plain join.
 
     Materialize a lookup that multiplies its input rows before passing it here, so that its size is
-    measured and not estimated.
+    measured and not estimated. Turn `may_broadcast` off if either side may be far larger in memory than in
+    its compressed files, by which Spark judges it. Neither side then passes through the application.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup join cannot be of type {how!r}.")
     keys = list(keys)
-    if not fits_broadcast(lookup) and _worth_sampling(facts, rows_per_slice):
+    if not (may_broadcast and fits_broadcast(lookup)) and _worth_sampling(facts, rows_per_slice):
         facts = facts if is_scan(facts) else materialize(facts)
         hot_keys = _hot_keys(facts, keys, rows_per_slice)
         if not hot_keys.isEmpty():
             return _salted_join(facts, lookup, keys, how, hot_keys)
-    return facts.join(lookup, keys, how)
+    return facts.join(lookup if may_broadcast else lookup.hint("merge"), keys, how)
 
 
 def _worth_sampling(facts: DataFrame, rows_per_slice: int) -> bool:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfprice.models.price_levels import price_levels
 from shelfprice.operators import baskets, search, similarity, spelling, store_pairs, word_search
@@ -16,7 +17,7 @@ from shelfprice.plans.shared_sql import STORE_PRICES
 from shelfprice.scaling import ranking
 from shelfprice.sources.tables import read_served, read_table
 from tests.support.builders import june, served_products, table
-from tests.support.frames import assert_same_rows, rows_of, run_sql, table_rows
+from tests.support.frames import assert_same_rows, plan_of, rows_of, run_sql, table_rows
 
 PRICE_COLUMNS = "id_comercio bigint, id_bandera bigint, id_producto string, price double"
 
@@ -150,6 +151,22 @@ def test_similar_descriptions_misses_no_pair_of_any_length(spark, threshold):
     assert_same_rows(similarity.similar_descriptions(served_products(spark, rows), threshold), expected)
 
 
+def test_similar_descriptions_broadcasts_no_table_however_small_its_files(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    # Made up for the test: long texts that differ in one word, so that their pairs compress to almost nothing.
+    text = " ".join(f"w{number}" for number in range(199))
+    rows = [(9, 1, str(number), 1, f"{text} lote{number}") for number in range(30)]
+    similar = similarity.similar_descriptions(served_products(spark, rows))
+    assert_same_rows(similar, [(*pair, 199 / 201) for pair in combinations(sorted(row[4] for row in rows), 2)])
+    assert plans and not any("Broadcast" in plan for plan in [*plans, plan_of(similar)])
+
+
 def edit_distance(a, b):
     row = range(len(b) + 1)
     for index, letter in enumerate(a, 1):
