@@ -11,21 +11,34 @@ from shelfprice.scaling.workspace import materialize
 
 
 def fit_log_odds(examples: DataFrame, features: Sequence[str], label: str, fallback: Column) -> Column:
-    """Learn the log-odds of a boolean `label` from numeric `features`, or return `fallback` if it never varies.
+    """Learn the log-odds of a boolean `label` from numeric `features`, or return `fallback` if it never varies."""
+    model = fit_weights(examples, features, label)
+    if model is None:
+        return fallback
+    intercept, weights = model
+    return sum((F.col(name).cast("double") * weight for name, weight in weights.items()), F.lit(intercept))
+
+
+def fit_weights(
+    examples: DataFrame, features: Sequence[str], label: str, copies: str | None = None
+) -> tuple[float, dict[str, float]] | None:
+    """Return the intercept and each feature's weight in the log-odds of `label`, or None if that never varies.
+
+    `copies` may name a column that tells how many examples each row stands for.
 
     Examples whose features agree to one decimal are merged into one weighted row first, so the solver's
     many passes stop growing with the data. Coefficients keep four decimals, which hides the noise
     that the order of summation leaves in them.
     """
     cell = [F.round(F.col(name).cast("double"), 1).alias(name) for name in features]
-    cells = materialize(examples.groupBy(*cell, F.col(label).cast("double").alias("label")).count())
+    count = (F.sum(copies) if copies else F.count("*")).alias("count")
+    cells = materialize(examples.groupBy(*cell, F.col(label).cast("double").alias("label")).agg(count))
     lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return fallback
+        return None
     training = cells.withColumn("features", array_to_vector(F.array(*features)))
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
-    weights = zip(features, model.coefficients.toArray().round(4).tolist())
-    return sum((F.col(name).cast("double") * weight for name, weight in weights), F.lit(round(model.intercept, 4)))
+    return round(model.intercept, 4), dict(zip(features, model.coefficients.toArray().round(4).tolist()))
 
 
 def probability(log_odds: Column) -> Column:

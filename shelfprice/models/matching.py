@@ -2,58 +2,64 @@
 
 Every spelling of a listing is filed under keys that combine its pack size with more or less of its text.
 Its candidates are all spellings of other chains that share one of these keys, whatever their price, and all
-of its pack size that hold its rarest stem. A crowded key is paired in tiles of bounded size, so its work is
-shared among tasks and none of its members is left out. A logistic regression, which sees barcodes only as
-its labels, then picks among the candidates of all keys.
+of its pack size that hold its rarest stem. A logistic regression, which sees barcodes only as its labels,
+then picks among the candidates of all keys.
+
+There are far more candidate pairs than spellings, so no pair is ever stored or shuffled. Spellings are dealt
+into tiles of bounded size, in which each pair meets exactly once. A tile returns only its counts of training
+examples and, in a second pass, each held-out spelling's best candidate.
 """
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.barcodes import without_leading_zeros
 from shelfprice.functions.text import last_size, measure, name_words, words
 from shelfprice.models.evaluation import accuracy, is_held_out
-from shelfprice.models.logistic import fit_log_odds
+from shelfprice.models.logistic import fit_weights
+from shelfprice.models.match_tiles import FEATURES, STEM_LENGTH, best_matches, counted_examples, listed_pairs
 from shelfprice.scaling.joins import lookup_join
 from shelfprice.scaling.partitioning import spread, with_columns_once
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BARCODE, BRAND, CHAIN, DESCRIPTION, PRICE
 
-# Words are compared by stems of this many letters, which survive the usual abbreviations.
-_STEM_LENGTH = 5
-# A tile pairs about this many spellings of a key with as many others.
-_TILE_SIDE = 512
+# A tile brings together two strips of about this many spellings at most.
+_TILE_SIDE = 100_000
+# Where keys are crowded, strips are cut finer, to leave a tile about this many pairs.
+_PAIRS_PER_TILE = 16_000_000
+# Those pairs are estimated from one spelling in this many. A wrong estimate only makes tiles uneven.
+_ESTIMATED_FROM = 16
+_USUAL_KEYS_PER_SPELLING = 9
+
+_LANE = ["pack", "lane"]
+_TILE = [*_LANE, "low_strip", "high_strip"]
+_EXAMPLES = ", ".join([*(f"{name} double" for name in FEATURES), "is_match boolean", "pairs bigint"])
+_CHOICES = (
+    f"{CHAIN} bigint, {BARCODE} string, "
+    "score double, likeness bigint, other_spelling bigint, match_comercio bigint, match_producto string"
+)
+_UNTRAINED = 0.0, {"coverage": 1.0, "same_size": 1.0}
 
 
 def match_listings(products: DataFrame) -> DataFrame:
     """Name, for each held-out chain and barcode, the most likely same article among other chains' listings."""
     spellings = materialize(_spellings(products))
-    pairs = _candidates(spellings)
-    details = spellings.select("spelling", F.struct(*spellings.drop("spelling").columns))
-    pairs = lookup_join(pairs, details.toDF("other_spelling", "other"), ["other_spelling"])
-    pairs = pairs.join(details.toDF("own_spelling", "own"), "own_spelling")
-    own, other = F.col("own"), F.col("other")
-    features = _features(own, other)
-    shared, either = (F.size(merge(own["words"], other["words"])) for merge in (F.array_intersect, F.array_union))
-    pairs = materialize(
-        pairs.select(
-            *(own[name].alias(name) for name in (CHAIN, BARCODE)),
-            other[CHAIN].alias("match_comercio"),
-            other[BARCODE].alias("match_producto"),
-            "other_spelling",
-            (shared - either).alias("likeness"),
-            *(feature.alias(name) for name, feature in features.items()),
-        )
-    )
+    members, stems = _tiles(spellings)
+    barcode = F.col(BARCODE)
 
-    barcode, partner = F.col(BARCODE), F.col("match_producto")
-    training = pairs.filter(~is_held_out(barcode) & ~is_held_out(partner))
-    labelled = training.withColumn("is_match", _same_article(barcode, partner))
-    score = fit_log_odds(labelled, list(features), "is_match", fallback=F.col("coverage") + F.col("same_size"))
+    training = members.filter(~is_held_out(barcode)).withColumn(BARCODE, without_leading_zeros(barcode))
+    examples = _per_tile(training.drop("spelling"), stems, counted_examples, _EXAMPLES)
+    model = fit_weights(examples, list(FEATURES), "is_match", copies="pairs") or _UNTRAINED
+
+    tested = members.withColumn("seeks", is_held_out(barcode).eqNullSafe(True))
+    choices = _per_tile(tested, stems, lambda tile, shared: best_matches(tile, shared, *model), _CHOICES)
     # Whole words decide between candidates whose stems are alike: the fewer that differ, the better.
-    choice = F.struct(score, "likeness", "other_spelling", "match_comercio", "match_producto")
-    best = pairs.filter(is_held_out(barcode)).groupBy(CHAIN, BARCODE).agg(F.max(choice).alias("best"))
-    matched = _held_out_listings(spellings).join(best, [CHAIN, BARCODE], "left")
+    choice = F.struct("score", "likeness", "other_spelling", "match_comercio", "match_producto")
+    best = choices.groupBy(CHAIN, BARCODE).agg(F.max(choice).alias("best"))
+    matched = _held_out_listings(spellings).join(best.hint("merge"), [CHAIN, BARCODE], "left")
     return matched.select(CHAIN, BARCODE, "has_match", "best.match_comercio", "best.match_producto")
 
 
@@ -70,91 +76,100 @@ def _held_out_listings(spellings: DataFrame) -> DataFrame:
     """List held-out listings, and whether another chain has the article. Its barcode there ends alike, or is empty."""
     listings = spellings.select(CHAIN, BARCODE, without_leading_zeros(F.col(BARCODE)).alias("number")).distinct()
     articles = listings.groupBy("number").agg((F.min(CHAIN) != F.max(CHAIN)).alias("has_match"))
-    return lookup_join(listings.filter(is_held_out(F.col(BARCODE))), articles, ["number"])
+    return lookup_join(listings.filter(is_held_out(F.col(BARCODE))), articles, ["number"], may_broadcast=False)
 
 
 def _spellings(products: DataFrame) -> DataFrame:
-    """Describe each chain, barcode and description by its words, brand, pack size and lowest positive price."""
+    """Describe each chain, barcode and description by its words, brand, pack size, lowest positive price and keys."""
     listing = [CHAIN, BARCODE, DESCRIPTION]
     rows = products.groupBy(*listing).agg(F.min(F.log(PRICE)).alias("log_price"), F.min(BRAND).alias(BRAND))
     texts = {"words": name_words(F.col(DESCRIPTION)), "size": last_size(F.col(DESCRIPTION))}
-    return with_columns_once(spread(rows, *listing), texts).select(
+    spellings = with_columns_once(spread(rows, *listing), texts).select(
         F.xxhash64(*listing).alias("spelling"),
         CHAIN,
         BARCODE,
         "log_price",
         F.array_distinct("words").alias("words"),
-        F.array_distinct(F.transform("words", lambda word: F.left(word, F.lit(_STEM_LENGTH)))).alias("stems"),
+        F.array_distinct(F.transform("words", lambda word: F.left(word, F.lit(STEM_LENGTH)))).alias("stems"),
         F.array_join(words(F.col(BRAND)), " ").alias("brand"),
         measure(F.col("size")).alias("size"),
     )
+    return spellings.withColumns({"pack": F.xxhash64("size"), "keys": _text_keys()})
 
 
-def _keyed(spellings: DataFrame) -> DataFrame:
-    """File every spelling, with its chain, under the keys of its text and under one key per stem (`is_stem`)."""
+def _text_keys() -> Column:
     kind = F.get("stems", 0)
-    long_stems = F.sort_array(F.filter("stems", lambda stem: F.length(stem) == _STEM_LENGTH))
+    long_stems = F.sort_array(F.filter("stems", lambda stem: F.length(stem) == STEM_LENGTH))
 
     def cut_to(letters: int) -> Column:
         return F.sort_array(F.transform("words", lambda word: F.left(word, F.lit(letters))))
 
-    def filed(keys: Column, is_stem: bool) -> DataFrame:
-        return spellings.select("spelling", CHAIN, F.lit(is_stem).alias("is_stem"), F.explode(keys).alias("key"))
-
     # Each key survives another kind of difference: short filler words, deep abbreviations, a rewording or a new order.
     texts = [long_stems], [kind, cut_to(1)], [kind, "brand"], [cut_to(3)]
-    text_keys = F.array_distinct(F.array(*(F.xxhash64("size", *parts) for parts in texts)))
-    stem_keys = F.transform("stems", lambda stem: F.xxhash64(F.lit(True), "size", stem))
-    return filed(text_keys, is_stem=False).union(filed(stem_keys, is_stem=True))
+    return F.array_distinct(F.array(*(F.xxhash64("size", *parts) for parts in texts)))
+
+
+def _stem_key(stem: Column) -> Column:
+    return F.xxhash64(F.lit(True), "size", stem)
 
 
 def _candidates(spellings: DataFrame) -> DataFrame:
-    """Pair each spelling with all of other chains under its text keys, and under the rarest stem that they share."""
-    keyed = materialize(_keyed(spellings))
-    keys = keyed.groupBy("key").agg(F.count("*").alias("members"), (F.min(CHAIN) != F.max(CHAIN)).alias("is_shared"))
-    filed = materialize(lookup_join(keyed, keys.filter("is_shared").drop("is_shared"), ["key"]))
-    rarest = filed.filter("is_stem").groupBy("spelling", CHAIN).agg(F.min(F.struct("members", "key")).alias("stem"))
-    seeking = filed.filter("NOT is_stem").drop("is_stem").unionByName(rarest.select("spelling", CHAIN, "stem.*"))
-    tile, strips = ["key", "own_strip", "other_strip"], F.ceil(F.col("members") / _TILE_SIDE)
-
-    def tiled(members: DataFrame, side: str, opposite: str) -> DataFrame:
-        """Put each member in one strip of its own side, and copy it to every strip of the opposite one."""
-        copies = members.select(
-            "key",
-            F.col("spelling").alias(f"{side}_spelling"),
-            F.col(CHAIN).alias(f"{side}_chain"),
-            F.pmod("spelling", strips).alias(f"{side}_strip"),
-            F.explode(F.sequence(F.lit(0), strips - 1)).alias(f"{opposite}_strip"),
-        )
-        return spread(copies, *tile)
-
-    pairs = tiled(seeking, "own", "other").join(tiled(filed, "other", "own").hint("merge"), tile)
-    rivals = pairs.filter("own_chain <> other_chain").select("own_spelling", "other_spelling")
-    return materialize(spread(rivals, "own_spelling").distinct())
-
-
-def _features(own: Column, other: Column) -> dict[str, Column]:
-    def common(field: str) -> Column:
-        return F.size(F.array_intersect(own[field], other[field]))
-
-    def unexplained(one: Column, another: Column) -> Column:
-        """Count the words of one side that neither abbreviate a word of the other nor spell one out."""
-        spare = F.array_except(another["words"], one["words"])
-        strays = F.filter(
-            F.array_except(one["words"], another["words"]),
-            lambda word: ~F.exists(spare, lambda partner: word.startswith(partner) | partner.startswith(word)),
-        )
-        return F.least(F.size(strays), F.lit(4))
-
-    def flag(condition: Column) -> Column:
-        return F.coalesce(condition, F.lit(False)).cast("int")
-
-    price_gap = F.least(F.abs(own["log_price"] - other["log_price"]), F.lit(0.5))
-    return {
-        "coverage": common("stems") / F.greatest(F.size(own["stems"]), F.size(other["stems"]), F.lit(1)),
-        "strays": F.sqrt(unexplained(own, other) + unexplained(other, own)),
-        "same_size": flag(own["size"] == other["size"]),
-        "same_brand": flag(own["brand"] == other["brand"]),
-        "other_brand": flag(own["brand"] != other["brand"]),
-        "price_gap": price_gap * 4,
-    }
+    """List the pairs that meet in the tiles, for inspection. Matching sums them up where they meet instead."""
+    return _per_tile(*_tiles(spellings), listed_pairs, "own_spelling bigint, other_spelling bigint")
+
+
+def _per_tile(
+    members: DataFrame, stems: DataFrame, summary: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    members, stems = (spread(side, *_TILE).groupBy(*_TILE) for side in (members, stems))
+    return members.cogroup(stems).applyInArrow(summary, schema)
+
+
+def _tiles(spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the members of every tile, and those of their stems that chains share, each with all its `members`."""
+
+    def by_stem(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("stem", F.explode("stems")).withColumn("key", _stem_key(F.col("stem")))
+
+    def tiled(rows: DataFrame, *columns: str | Column) -> DataFrame:
+        """Copy each row to the tiles in which its strip meets the strips of its lane."""
+        copies = rows.withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        ends = {"low_strip": F.least("strip", "opposite"), "high_strip": F.greatest("strip", "opposite")}
+        return copies.withColumns(ends).select(*_TILE, *columns)
+
+    placed = _in_strips(spellings)
+    is_shared = (F.min(CHAIN) != F.max(CHAIN)).alias("is_shared")
+    shared = by_stem(spellings).groupBy("key").agg(F.count("*").alias("members"), is_shared).filter("is_shared")
+    held = by_stem(placed).select(*_LANE, "strips", "strip", "stem", "key").distinct()
+    stems = materialize(lookup_join(held, shared.drop("is_shared"), ["key"], may_broadcast=False))
+    stem_count = F.greatest(F.size("stems"), F.lit(1))
+    extras = {"stem_count": stem_count, "has_size": F.isnotnull("size"), "seeks": F.lit(True)}
+    details = "lanes", "strip", "spelling", CHAIN, BARCODE, "log_price", "words", "brand", "keys", *extras
+    return tiled(placed.withColumns(extras), *details), tiled(stems, "stem", "key", "members")
+
+
+def _in_strips(spellings: DataFrame) -> DataFrame:
+    """Give each spelling a `strip`, one of `strips`, in every `lane` of its pack size that has one of its keys.
+
+    A spelling is copied once per strip of its lane. The keys of a very common size are therefore dealt into
+    several `lanes`, which takes no more copies than a spelling has keys.
+    """
+    count, lanes = F.col("count"), F.col("lanes")
+    common = spellings.groupBy("pack").count().filter(count > _USUAL_KEYS_PER_SPELLING * _TILE_SIDE)
+    common = common.select("pack", F.ceil(2 * _USUAL_KEYS_PER_SPELLING * count / _TILE_SIDE).alias("lanes"))
+    spellings = lookup_join(spellings, materialize(common), ["pack"], "left").fillna({"lanes": 1})
+    of_keys = F.transform(F.flatten(F.array_compact(F.array("keys", F.transform("stems", _stem_key)))), _lane)
+    laned = spellings.withColumn("lane", F.explode(F.when(lanes > 1, F.array_distinct(of_keys)).otherwise(F.lit([0]))))
+
+    sample = spellings.filter(F.xxhash64("spelling") % _ESTIMATED_FROM == 0).withColumn("key", F.explode("keys"))
+    crowds = sample.groupBy("pack", _lane(F.col("key")).alias("lane"), "key").count()
+    pairs = crowds.select(*_LANE, (count * (count - 1) * _ESTIMATED_FROM**2).alias("pairs"))
+    loads = laned.groupBy(*_LANE).count().unionByName(pairs, allowMissingColumns=True)
+    strips = F.ceil(F.greatest(F.sum(count) / _TILE_SIDE, F.sqrt(F.sum("pairs") / _PAIRS_PER_TILE)))
+    divided = materialize(loads.groupBy(*_LANE).agg(strips.alias("strips")).filter("strips > 1"))
+    placed = lookup_join(laned, divided, _LANE, "left").fillna({"strips": 1})
+    return placed.withColumn("strip", F.pmod("spelling", "strips"))
+
+
+def _lane(key: Column) -> Column:
+    return F.pmod(key, "lanes")

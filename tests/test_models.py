@@ -1,13 +1,15 @@
 """Models are accurate on held-out data, and that data has no influence on them."""
 
 import math
+import random
 import unicodedata
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import accumulate, product
 from statistics import mean, median
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfprice.models import brands, categories, matching, missing_prices, price_changes
@@ -137,6 +139,85 @@ def test_tiles_pair_every_member_of_a_crowded_key_at_any_price(spark, monkeypatc
     assert matching._candidates(spellings).count() == 60 * 40
 
 
+def test_matching_stores_no_table_of_pairs(spark, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows = [(chain, 1, str(n), 100, f"yogur Tambo s{n} 200 g", "Tambo") for chain in (9, 10) for n in range(1, 101)]
+    matches = matching.match_listings(served_products(spark, rows)).collect()
+    assert len(matches) == sum(row.match_producto == row.id_producto for row in matches) == 40
+    assert max(stored) <= len(rows)
+
+
+def candidates_by_hand(spellings):
+    holders = defaultdict(list)
+    for row in spellings:
+        for key in row["keys"] + row.stem_keys:
+            holders[key].append(row)
+    for row in spellings:
+        shared = [key for key in row.stem_keys if len({other[CHAIN] for other in holders[key]}) > 1]
+        sought = row["keys"] + sorted(shared, key=lambda key: (len(holders[key]), key))[:1]
+        met = {other.spelling: other for key in sought for other in holders[key] if other[CHAIN] != row[CHAIN]}
+        yield from ((row, other) for other in met.values())
+
+
+def features_by_hand(own, other):
+    def strays(words, partners):
+        return min(4, sum(not any(a.startswith(b) or b.startswith(a) for b in partners) for a in words))
+
+    spare, other_spare = set(own.words) - set(other.words), set(other.words) - set(own.words)
+    are_branded, are_priced = (None not in (own[name], other[name]) for name in ("brand", "log_price"))
+    return {
+        "coverage": len(set(own.stems) & set(other.stems)) / max(len(own.stems), len(other.stems), 1),
+        "strays": math.sqrt(strays(spare, other_spare) + strays(other_spare, spare)),
+        "same_size": own.size is not None and own.size == other.size,
+        "same_brand": are_branded and own.brand == other.brand,
+        "other_brand": are_branded and own.brand != other.brand,
+        "price_gap": 4 * (min(abs(own.log_price - other.log_price), 0.5) if are_priced else 0.5),
+    }
+
+
+@pytest.mark.parametrize("tile_side", [1000, 30, 8], ids=["whole", "strips", "lanes"])
+def test_tiles_count_and_rank_every_candidate_once(spark, monkeypatch, tile_side):
+    rng = random.Random(4)
+    vocabulary = ["yog", "yogur", "yogurt", "fru", "fruta", "frutal", "de", "d", *(f"w{n}" for n in range(30))]
+    rows = []
+    for _ in range(240):
+        length = rng.choice([0, 1, 2, 3, 3, 4, 8, 30])
+        text = " ".join(rng.sample(vocabulary[: length + 8], length)) + rng.choice(["", " 200 g", " 200 g", " 1 l"])
+        barcode, price = f"{rng.randrange(1, 30):0{rng.choice([2, 3])}}", rng.choice([0, 100, 100, 110, 900])
+        rows.append((rng.choice([9, 10, 12]), 1, barcode, price, text, rng.choice([None, "", "Tambo", "Vaca"])))
+    weights, examples = dict(zip(matching.FEATURES, [3.0, -1.0, 0.5, 1.0, -1.0, -2.0])), Counter()
+
+    def fixed_model(counted, *_, **__):
+        for *cell, pairs in counted.collect():
+            examples[tuple(cell)] += pairs
+        return 0.0, weights
+
+    monkeypatch.setattr(matching, "_TILE_SIDE", tile_side)
+    monkeypatch.setattr(matching, "fit_weights", fixed_model)
+    matches = matching.match_listings(served_products(spark, rows)).dropna().collect()
+
+    spellings = matching._spellings(served_products(spark, rows))
+    spellings = spellings.withColumn("stem_keys", F.transform("stems", matching._stem_key)).collect()
+    expected, choices = Counter(), defaultdict(list)
+    for own, other in candidates_by_hand(spellings):
+        features = features_by_hand(own, other)
+        if own[BARCODE].endswith(("0", "5")):
+            *_, score = accumulate(features[name] * weight for name, weight in weights.items())
+            likeness = -len(set(own.words) ^ set(other.words))
+            choices[own[CHAIN], own[BARCODE]].append((score, likeness, other.spelling, other[CHAIN], other[BARCODE]))
+        elif not other[BARCODE].endswith(("0", "5")):
+            cell = (math.floor(value * 10 + 0.5) / 10 for value in features.values())
+            expected[*cell, int(own[BARCODE]) == int(other[BARCODE])] += 1
+    assert examples == expected
+    assert {row[:2]: row[3:] for row in matches} == {listing: max(found)[3:] for listing, found in choices.items()}
+
+
 def test_price_change_forecast(spark, data_dir, sample_dir, target):
     days = defaultdict(dict)
     for day, *key, price, _, _ in run_sql(data_dir, loading_sql.DAILY_CATALOG)[1]:
