@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from shelfprice.functions.aggregates import total
 from shelfprice.operators.comparison import price_ladders
 from shelfprice.scaling.joins import lookup_join
-from shelfprice.scaling.partitioning import spread
+from shelfprice.scaling.partitioning import spread, task_count
 from shelfprice.scaling.workspace import materialize
 from shelfprice.schemas import BANNER, BARCODE, CHAIN, STORE, TOTAL_TYPE
 
 BASKET = ["client_id", "basket_date"]
 # Baskets with at most this many priced items are planned inside a single row.
 SMALL_BASKET = 5000
+# A task adds up about this many store prices, and holds at most one running total for each.
+OFFERS_PER_TASK = 250_000
 
 
 def basket_items(requests: DataFrame, prices: DataFrame) -> DataFrame:
@@ -31,8 +33,14 @@ def basket_items(requests: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def cheapest_store(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Choose the best single store for each basket. `split_total` prices the same items wherever each is cheapest."""
-    items = basket_items(requests, prices)
+    """Choose the best single store for each basket. `split_total` prices the same items wherever each is cheapest.
+
+    There is a running total for every basket and store, far more than there are items. Baskets are therefore
+    dealt out by the number of their offers, and each is settled in its task, so that no total is shuffled.
+    """
+    items = materialize(basket_items(requests, prices))
+    offered = items.agg(F.zeroifnull(F.sum(F.greatest(F.size(f"ladder.{CHAIN}"), F.lit(1))))).first()[0]
+    items = items.repartition(max(task_count(items.sparkSession), offered // OFFERS_PER_TASK + 1), *BASKET)
     offers = items.select(*BASKET, F.get("ladder", 0)["price"].alias("lowest"), F.posexplode_outer("ladder"))
     visits = offers.groupBy(*BASKET, *(f"col.{name}" for name in STORE)).agg(
         # Each item is counted once, at its cheapest store or under the null store.

@@ -53,6 +53,17 @@ def test_outsize_baskets_get_the_same_plan(spark, awkward_dir, small_basket):
     assert_same_rows(baskets.store_cover(requests, prices, small_basket), greedy_stops(awkward_dir))
 
 
+def test_baskets_are_dealt_out_by_their_offers_and_no_running_total_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "OFFERS_PER_TASK", 100, raising=False)
+    scans = [(number, june(1), june(1), number // 3, str(number % 3)) for number in range(120)]
+    prices = [(9, banner, str(code), 20.0 - banner) for banner in range(10) for code in range(3)]
+    requests = table(spark, "barcode_requests", scans)
+    chosen = baskets.cheapest_store(requests, spark.createDataFrame(prices, PRICE_COLUMNS))
+    assert_same_rows(chosen.drop("basket_date"), [(client, 3, 9, 9, 3, 33, 33) for client in range(40)])
+    assert chosen.rdd.getNumPartitions() >= 120 * 10 / 100
+    assert not any("hashpartitioning" in line and "id_bandera" in line for line in plan_of(chosen).splitlines())
+
+
 def least_squares_levels(prices):
     """Fit store effects on the full design matrix, centred within each barcode."""
     by_barcode = defaultdict(list)
